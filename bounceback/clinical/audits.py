@@ -32,16 +32,17 @@ _ADMISSION_RULE_SETS = {
     "disposition": "discharge_disposition",
 }
 _AUDITED = "position int, table_name string, column_name string"
-_PATIENT_ESTIMATE_ERROR = 0.01
+# A sketch of 2 ** 14 registers has a standard error of 0.8%.
+_SKETCH_BITS = 14
 
 
 def _key_counts(warehouse: Warehouse, columns: list[tuple[int, str, str]]) -> DataFrame:
-    """How often each ``key`` occurs in each numbered column, from one scan per table."""
-    scans = []
-    for table in dict.fromkeys(table for _, table, _ in columns):
-        pairs = [f"{position}, {column}" for position, owner, column in columns if owner == table]
-        scans.append(warehouse.table(table).selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (position, key)"))
-    return union_all(scans).groupBy("position", "key").agg(F.count("*").alias("uses"))
+    """How often each ``key`` occurs in each numbered column. Later steps see only the distinct keys."""
+    keys = union_all(
+        warehouse.table(table).selectExpr(f"{position} AS position", f"{column} AS key")
+        for position, table, column in columns
+    )
+    return keys.groupBy("position", "key").agg(F.count("*").alias("uses"))
 
 
 def _valid_keys(warehouse: Warehouse, target: str) -> DataFrame:
@@ -108,11 +109,14 @@ def unmatched_values(warehouse: Warehouse) -> DataFrame:
 
 def patient_estimates(warehouse: Warehouse) -> DataFrame:
     """Rows and estimated distinct patients per fact table and in ``all``; only sketches are shuffled."""
-    rows = union_all(warehouse.table(name).selectExpr(f"'{name}' AS source", PATIENT) for name in _PATIENT_FACTS)
-    sizes = rows.rollup("source").agg(
-        F.count("*").alias("row_count"),
-        F.approx_count_distinct(PATIENT, _PATIENT_ESTIMATE_ERROR).alias("patient_estimate"),
+    summaries = [F.count("*").alias("row_count"), F.hll_sketch_agg(PATIENT, _SKETCH_BITS).alias("sketch")]
+    tables = union_all(
+        warehouse.table(name).agg(*summaries).withColumn("table_name", F.explode(F.lit([name, "all"])))
+        for name in _PATIENT_FACTS
+    )
+    merged = tables.groupBy("table_name").agg(
+        F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch")
     )
-    sizes = sizes.selectExpr("coalesce(source, 'all') AS table_name", "row_count", "patient_estimate")
-    names = [(name,) for name in (*_PATIENT_FACTS, "all")]
-    return with_every(sizes, names, "table_name string", ["row_count", "patient_estimate"])
+    # Merging a sketch with itself discards its running estimate, which depends on the order of the rows.
+    estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
+    return merged.select("table_name", "row_count", estimate.alias("patient_estimate"))

@@ -1,6 +1,6 @@
 """Random forests and boosted trees, fitted by MLlib, with the stopping rules that MLlib lacks.
 
-MLlib can neither wait several rounds for an improvement nor judge by AUC. A booster's first k trees
+MLlib can neither wait several rounds for an improvement nor stop by AUC. A booster's first k trees
 do not depend on the later ones, though, so it is fitted longer, measured after every round in one
 pass, and cut where the rule would have stopped it.
 """
@@ -19,6 +19,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from bounceback.columns import ENCOUNTER, LABEL
 from bounceback.functions.numbers import constants, flag
 from bounceback.models.encoding import Encoder
 from bounceback.models.spec import ModelSpec
+from bounceback.models.splits import labelled_stays
 from bounceback.operators.frames import unpivoted
 from bounceback.operators.metrics import roc_auc
 from bounceback.sources.storage import checkpointed
@@ -54,13 +56,25 @@ class EncodedSet:
     positives: int
 
     @classmethod
-    def of(cls, stays: DataFrame, encoder: Encoder) -> Self:
-        """Encode stored stays. MLlib draws by position in a partition, so the keys fix the layout."""
-        size, positives = stays.selectExpr("count(*)", f"count_if({LABEL} = 1)").first()
+    def of(cls, rows: DataFrame, encoder: Encoder) -> Self:
+        """Encode each stay of the rows once. MLlib draws by position, so the keys fix the layout."""
+        size, positives = labelled_stays(rows).selectExpr("count(*)", f"count_if({LABEL} = 1)").first()
+        stays = labelled_stays(rows, encoder.columns)
         laid_out = stays.repartition(tasks_for(size), ENCOUNTER).sortWithinPartitions(ENCOUNTER)
         label = F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES)
-        rows = laid_out.select(ENCOUNTER, label, encoder.vector().alias("features"))
-        return cls(encoder, checkpointed(rows), size, positives)
+        encoded = laid_out.select(ENCOUNTER, label, encoder.vector().alias("features"))
+        return cls(encoder, checkpointed(encoded), size, positives)
+
+    def where(self, condition: Column) -> Self:
+        """The stays that meet a condition on their key."""
+        rows = self.rows.where(condition)
+        return type(self)(self.encoder, rows, *rows.selectExpr("count(*)", "count_if(label = 1)").first())
+
+    def keeping(self, indexes: Sequence[int]) -> Self:
+        """The same stays with only these slots, in their present order."""
+        sliced = VectorSlicer(indices=sorted(indexes), inputCol="features", outputCol="kept").transform(self.rows)
+        rows = sliced.drop("features").withColumnRenamed("kept", "features")
+        return replace(self, encoder=self.encoder.keeping(indexes), rows=checkpointed(rows))
 
     @property
     def has_both_classes(self) -> bool:
@@ -97,14 +111,17 @@ class Classifier:
         shares = self.model.featureImportances.toArray().tolist() if self.model else []
         return shares + [0.0] * (len(self.encoder.slots) - len(shares))
 
-    def score(self, stays: DataFrame) -> DataFrame:
-        """Add the ``probability`` of label 1, and ``prediction``, which is 1 if that exceeds a half."""
+    def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Each stay once, with the ``probability`` of label 1 and a ``prediction`` that is 1 above a half.
+
+        ``keep`` names the columns to carry along, the key among them. Repeated rows are merged after
+        scoring, when they are narrow.
+        """
         if self.model:
-            scored = self.model.transform(stays.withColumn("features", self.encoder.vector()))
-            scored = scored.withColumn("probability", vector_to_array("probability")[1])
-        else:
-            scored = stays.withColumn("probability", F.lit(0.5))
-        return scored.withColumn("prediction", flag(F.col("probability") > 0.5)).drop("features", "rawPrediction")
+            rows = self.model.transform(rows.select(*keep, self.encoder.vector().alias("features")))
+        probability = vector_to_array("probability")[1] if self.model else F.lit(0.5)
+        scored = rows.select(*keep, probability.alias("probability")).distinct()
+        return scored.withColumn("prediction", flag(F.col("probability") > 0.5))
 
     def cut_at(self, rounds: int) -> Self:
         """The booster as it was after its first rounds. Only the JVM class has a constructor for that."""

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.columns import CATEGORIES, NUMERIC_FEATURES
-from bounceback.functions.numbers import doubles, finite_or_zero, is_finite
+from bounceback.functions.numbers import constants, doubles, finite_or_zero, is_finite
 from bounceback.functions.text import sql_name, sql_text
 from bounceback.operators.frames import literal_frame, name_at, union_all, unpivoted
 from bounceback.operators.ordered import numbered
@@ -70,6 +70,11 @@ class Encoder:
         """The slots' names, in order."""
         return [slot.name for slot in self.slots]
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that the slots are filled from."""
+        return list(dict.fromkeys(slot.column for slot in self.slots))
+
     def keeping(self, indexes: Iterable[int]) -> Self:
         """An encoder of only these slots, in their present order."""
         return type(self)(tuple(self.slots[index] for index in sorted(indexes)))
@@ -77,18 +82,44 @@ class Encoder:
     def values(self) -> Column:
         """A row's slots as ``array<double>``."""
         blocks = []
-        for category, slots in groupby(self.slots, key=lambda slot: None if slot.value is None else slot.column):
+        for category, slots in self._blocks():
             if category is None:
                 blocks.append(F.transform(doubles(slot.column for slot in slots), finite_or_zero))
             else:
-                known = ", ".join(sql_text(slot.value) for slot in slots)
-                blocks.append(F.expr(f"transform(array({known}), _known -> IF(_known = {sql_name(category)}, 1D, 0D))"))
+                # Sliding a window over a constant row with a single 1 replaces a comparison per slot.
+                width = len(slots)
+                spike = constants([0.0] * (width - 1) + [1.0] + [0.0] * width)
+                blocks.append(F.slice(spike, width + 1 - _place(category, slots), width))
         return F.concat(*blocks)
 
+    def weighted_sum(self, weights: Sequence[float]) -> Column:
+        """The inner product of a row's slots with one weight per slot, without spelling the slots out."""
+        weight_of, parts = dict(zip(self.slots, weights, strict=True)), []
+        for category, slots in self._blocks():
+            factors = [weight_of[slot] for slot in slots]
+            if category is None:
+                numbers = doubles(slot.column for slot in slots)
+                products = F.zip_with(numbers, constants(factors), lambda value, factor: finite_or_zero(value) * factor)
+                parts.append(F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product))
+            else:
+                parts.append(constants([0.0, *factors])[_place(category, slots)])
+        return sum(parts, F.lit(0.0))
+
     def vector(self) -> Column:
         """A row's slots as an MLlib vector."""
         return array_to_vector(self.values())
 
+    def _blocks(self) -> list[tuple[str | None, list[Slot]]]:
+        """Runs of slots: those of one category under its name, and numeric ones under None."""
+        runs = groupby(self.slots, key=lambda slot: None if slot.value is None else slot.column)
+        return [(category, list(slots)) for category, slots in runs]
+
+
+def _place(category: str, slots: Sequence[Slot]) -> Column:
+    """Which of the slots a row's value belongs to, counted from 1; 0 if it is null or unseen."""
+    known = ", ".join(sql_text(slot.value) for slot in slots)
+    return F.expr(f"int(coalesce(array_position(array({known}), {sql_name(category)}), 0))")
+
 
 def _filled_slots(rows: DataFrame, numeric: Sequence[str], categories: Sequence[str], *keep: str) -> DataFrame:
     """A row for each feature that fills a slot: its ``position``, ``category_value`` and ``slot_value``."""

@@ -18,14 +18,15 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from bounceback.models.classifiers import BINS
+from bounceback.models.classifiers import BINS, EncodedSet, tasks_for
 from bounceback.models.spec import ModelSpec
 from bounceback.operators.frames import unpivoted
 from bounceback.operators.profiling import distributions
-from bounceback.sources.storage import checkpoint_folder
+from bounceback.sources.storage import checkpointed
 
 # Tasks carry this module's functions with them, so executors need only numpy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -51,10 +52,10 @@ class _Models(NamedTuple):
     recent: list[tuple[np.ndarray, np.ndarray]]
 
 
-def _blocks(features: np.ndarray, thresholds: np.ndarray, rows: Iterable[Row]) -> Iterator[Block]:
+def _blocks(ranks: np.ndarray, thresholds: np.ndarray, rows: Iterable[Row]) -> Iterator[Block]:
     for chunk in batched(rows, _BLOCK_ROWS):
         values, labels, folds = (np.array(column) for column in zip(*chunk, strict=True))
-        below = values.T[features] <= thresholds[:, None]
+        below = values.T[ranks] <= thresholds[:, None]
         yield np.packbits(below, axis=1), 2.0 * labels - 1, folds, np.zeros((1, len(chunk)))
 
 
@@ -105,7 +106,7 @@ def _test_results(models: _Models, block: Block) -> np.ndarray:
     return np.array([tested.sum(axis=1), (tested & right).sum(axis=1)])
 
 
-def _thresholds(rows: DataFrame, ranking: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+def _thresholds(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Candidate splits as ranks and thresholds: every value of a feature that has few, else its quantiles.
 
     The first candidate sends all rows left. It yields a node's totals, and stands for "do not split".
@@ -114,8 +115,7 @@ def _thresholds(rows: DataFrame, ranking: Sequence[int]) -> tuple[np.ndarray, np
     cuts = distributions(unpivoted(rows, F.col("slots"))).where(
         f"rows_before + row_count < value_count AND (distinct_count <= {BINS} OR {crosses_quantile})"
     )
-    ranked = sorted((ranking.index(position), value) for position, value in cuts.select("position", "value").collect())
-    ranks, thresholds = zip((0, math.inf), *ranked, strict=True)
+    ranks, thresholds = zip((0, math.inf), *sorted(cuts.select("position", "value").collect()), strict=True)
     return np.array(ranks), np.array(thresholds)
 
 
@@ -178,17 +178,19 @@ class _Boosters:
 
 
 def cross_validate_nested(
-    rows: DataFrame, ranking: Sequence[int], counts: Sequence[int], spec: ModelSpec
+    stays: EncodedSet, fold_number: Column, ranking: Sequence[int], counts: Sequence[int], spec: ModelSpec
 ) -> list[list[float]]:
-    """For each count, the accuracy in each non-empty fold of a booster on that many best features.
+    """For each count, the accuracy in each non-empty fold of a booster on that many best slots.
 
-    ``rows`` are stored and not empty. They hold ``slots`` as ``array<double>``, a 0/1 ``label`` and a
-    ``fold_number``; ``ranking`` lists the positions in ``slots`` from the best feature down.
+    ``ranking`` lists slot indexes from the best down, and ``fold_number`` is an expression of the key.
     """
-    checkpoint_folder(rows.sparkSession)
-    ranks, thresholds = _thresholds(rows, ranking)
-    to_blocks = partial(_blocks, np.array(ranking)[ranks], thresholds)
-    blocks = rows.select("slots", "label", "fold_number").rdd.mapPartitions(to_blocks)
+    if not stays.size:
+        return [[] for _ in counts]
+    best_first = F.expr(f"array({', '.join(f'slots[{index}]' for index in ranking[: max(counts)])})")
+    rows = stays.rows.select(vector_to_array("features").alias("slots"), "label", fold_number.alias("fold"))
+    rows = checkpointed(rows.repartition(tasks_for(spec.folds * stays.size)).withColumn("slots", best_first))
+    ranks, thresholds = _thresholds(rows)
+    blocks = rows.rdd.mapPartitions(partial(_blocks, ranks, thresholds))
     allowed = ranks < np.repeat(counts, spec.folds)[:, None]
     boosters = _Boosters(blocks, np.tile(np.arange(spec.folds), len(counts)), allowed, spec)
     try:

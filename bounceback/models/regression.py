@@ -10,7 +10,7 @@ from bounceback.models.least_squares import Design, LinearFit
 from bounceback.models.spec import DEFAULT_MODELS, ModelSpec
 from bounceback.operators.metrics import error_measures
 from bounceback.session import computed_once
-from bounceback.sources.storage import staged
+from bounceback.sources.storage import checkpointed
 
 
 class RegressionStudy:
@@ -18,37 +18,35 @@ class RegressionStudy:
 
     def __init__(self, extract: DataFrame, spec: ModelSpec = DEFAULT_MODELS):
         self.spec = spec
-        self._extract = extract
-
-    @computed_once
-    def stays(self) -> DataFrame:
-        """Each stay that has a number of days, once."""
-        known = self._extract.where(F.col(GAP).isNotNull())
-        return staged(known.selectExpr(ENCOUNTER, GAP, *FEATURES).distinct(), "regression-stays")
+        self._rows = extract.where(F.col(GAP).isNotNull()).selectExpr(ENCOUNTER, GAP, *FEATURES)
 
     @computed_once
     def design(self) -> Design:
-        """All the stays, for fits that explain rather than predict."""
-        return Design.of(self.stays, Encoder.fit(self.stays), GAP)
+        """All stays that have a number of days, for fits that explain rather than predict."""
+        return _design(self._rows)
 
     def residual_diagnostics(self) -> DataFrame:
         """The diagnostics of the fit to all stays without an intercept, in encounter order."""
-        return self.design.fit(intercept=False).residual_diagnostics(self.stays, GAP, ENCOUNTER)
+        return self.design.fit(intercept=False).residual_diagnostics(self._rows, GAP, ENCOUNTER)
 
     @computed_once
     def _split(self) -> DataFrame:
-        return self.stays.withColumn("set_name", splits.train_or_test(self.stays, self.spec.seed, splits.FIFTH))
+        keys = checkpointed(self._rows.select(ENCOUNTER).distinct())
+        return self._rows.withColumn("set_name", splits.train_or_test(keys, self.spec.seed, splits.FIFTH))
 
     @computed_once
     def predictor(self) -> LinearFit:
         """The fit with an intercept to a random four fifths of the stays."""
-        train = self._split.where("set_name = 'train'")
-        return Design.of(train, Encoder.fit(train), GAP).fit(intercept=True)
+        return _design(self._split.where("set_name = 'train'")).fit(intercept=True)
 
     def predictions(self) -> DataFrame:
         """Every stay's set, true and predicted days, and the distance between the two."""
         predicted = self._split.select(ENCOUNTER, "set_name", GAP, self.predictor.prediction().alias("predicted_days"))
-        return predicted.withColumn("absolute_residual", F.abs(F.col(GAP) - F.col("predicted_days")))
+        return predicted.distinct().withColumn("absolute_residual", F.abs(F.col(GAP) - F.col("predicted_days")))
+
+
+def _design(rows: DataFrame) -> Design:
+    return Design.of(rows.distinct(), Encoder.fit(rows), GAP)
 
 
 def prediction_errors(predictions: DataFrame, *by: str) -> DataFrame:

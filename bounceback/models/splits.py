@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bounceback.columns import ADMIT_KEY, ENCOUNTER, LABEL, PATIENT
-from bounceback.operators.sampling import draw, shuffled, ticket
+from bounceback.functions.numbers import flag
+from bounceback.operators.sampling import draw, ticket
 from bounceback.sources.storage import checkpointed
 
 QUARTER = Fraction(1, 4)
@@ -20,9 +21,14 @@ FIFTH = Fraction(1, 5)
 FIT_PERIOD_END = 20190101
 
 
-def labelled_stays(extract: DataFrame, columns: Sequence[str]) -> DataFrame:
+def labelled_rows(extract: DataFrame) -> DataFrame:
+    """The rows labelled 0 or 1, repeats included."""
+    return extract.where(F.col(LABEL).isin(0, 1))
+
+
+def labelled_stays(extract: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Each encounter labelled 0 or 1 once, with its key, its label and the named columns."""
-    return extract.where(F.col(LABEL).isin(0, 1)).selectExpr(ENCOUNTER, LABEL, *columns).distinct()
+    return labelled_rows(extract).selectExpr(ENCOUNTER, LABEL, *columns).distinct()
 
 
 def in_fit_period() -> Column:
@@ -77,7 +83,7 @@ def class_balance(stays: DataFrame) -> DataFrame:
     )
 
 
-def with_folds(stays: DataFrame, folds: int, seed: int) -> DataFrame:
-    """Add ``fold_number``: random folds whose sizes differ by at most one. Only the keys are ordered."""
-    dealt = shuffled(stays.select(ENCOUNTER), ENCOUNTER, seed, "folds")
-    return stays.join(dealt.selectExpr(ENCOUNTER, f"int(row_index % {folds}) AS fold_number"), ENCOUNTER)
+def fold_numbers(stays: DataFrame, folds: int, seed: int) -> Column:
+    """Each stay's fold, counted from 0. The folds are random, and their sizes differ by at most one."""
+    within_first = (random_stays(stays, Fraction(count, folds), seed, "folds") for count in range(1, folds))
+    return sum((flag(~within) for within in within_first), F.lit(0))

@@ -4,10 +4,10 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bounceback.columns import ENCOUNTER, FEATURES, LABEL
+from bounceback.columns import ENCOUNTER, LABEL
 from bounceback.models import splits
 from bounceback.models.classifiers import (
     Classifier,
@@ -18,7 +18,6 @@ from bounceback.models.classifiers import (
     fit_forest,
     fit_until_auc_peaks,
     fit_until_loss_stalls,
-    tasks_for,
 )
 from bounceback.models.encoding import Encoder, vocabulary
 from bounceback.models.nested_boosting import cross_validate_nested
@@ -26,7 +25,10 @@ from bounceback.models.spec import DEFAULT_MODELS, ModelSpec
 from bounceback.operators.frames import literal_frame, union_all
 from bounceback.operators.ordered import numbered
 from bounceback.session import computed_once, in_parallel
-from bounceback.sources.storage import checkpointed, staged
+from bounceback.sources.storage import checkpointed
+
+# What a score is reported with.
+SCORED_STAY = (ENCOUNTER, LABEL, "set_name")
 
 
 class ClassifierStudy:
@@ -40,29 +42,41 @@ class ClassifierStudy:
     def __init__(self, extract: DataFrame, spec: ModelSpec = DEFAULT_MODELS):
         self.spark = extract.sparkSession
         self.spec = spec
-        self._extract = extract
+        self._labelled = splits.labelled_rows(extract)
+
+    @computed_once
+    def _keys(self) -> DataFrame:
+        return checkpointed(splits.labelled_stays(self._labelled))
 
     @computed_once
+    def _set_name(self) -> Column:
+        return splits.balanced_sets(self._keys, self.spec.seed, self.spec.negatives)
+
+    @property
     def stays(self) -> DataFrame:
-        """Each labelled stay once, with its features and its ``set_name``."""
-        stored = staged(splits.labelled_stays(self._extract, FEATURES), "labelled-stays")
-        return stored.withColumn("set_name", splits.balanced_sets(stored, self.spec.seed, self.spec.negatives))
+        """Each labelled stay's key, label and ``set_name``."""
+        return self._keys.withColumn("set_name", self._set_name)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The extract's labelled rows, repeats included, with their ``set_name``."""
+        return self._labelled.withColumn("set_name", self._set_name)
 
-    def members(self, *set_names: str) -> DataFrame:
-        """The stays of the named sets."""
-        return self.stays.where(F.col("set_name").isin(*set_names))
+    def _rows_of(self, *set_names: str) -> DataFrame:
+        return self.rows.where(F.col("set_name").isin(*set_names))
 
     @computed_once
     def encoder(self) -> Encoder:
         """The encoding of all features, with the category values of the fit set."""
-        return Encoder.fit(self.members("fit"))
+        return Encoder.fit(self._rows_of("fit"))
 
     @computed_once
     def _fit_set(self) -> EncodedSet:
-        return EncodedSet.of(self.members("fit"), self.encoder)
+        return EncodedSet.of(self._rows_of("fit"), self.encoder)
 
-    def _validated_booster(self, fit_set: EncodedSet) -> StoppedFit:
-        return fit_until_auc_peaks(fit_set, EncodedSet.of(self.members("validation"), fit_set.encoder), self.spec)
+    @computed_once
+    def _validation_set(self) -> EncodedSet:
+        return EncodedSet.of(self._rows_of("validation"), self.encoder)
 
     @computed_once
     def forest(self) -> Classifier:
@@ -71,7 +85,7 @@ class ClassifierStudy:
 
     @computed_once
     def _booster_fit(self) -> StoppedFit:
-        return self._validated_booster(self._fit_set)
+        return fit_until_auc_peaks(self._fit_set, self._validation_set, self.spec)
 
     @property
     def booster(self) -> Classifier:
@@ -84,13 +98,13 @@ class ClassifierStudy:
         importances = self.booster.importances()
         return sorted(range(len(importances)), key=lambda index: -importances[index])
 
-    @computed_once
-    def _top_encoder(self) -> Encoder:
-        return self.encoder.keeping(self.ranking[: self.spec.top_slots])
+    @property
+    def _top_slots(self) -> list[int]:
+        return self.ranking[: self.spec.top_slots]
 
     @computed_once
     def _top_fit_set(self) -> EncodedSet:
-        return EncodedSet.of(self.members("fit"), self._top_encoder)
+        return self._fit_set.keeping(self._top_slots)
 
     @computed_once
     def forest_top(self) -> Classifier:
@@ -100,7 +114,8 @@ class ClassifierStudy:
     @computed_once
     def booster_top(self) -> Classifier:
         """The booster again, on the best slots."""
-        return self._validated_booster(self._top_fit_set).classifier
+        validation = self._validation_set.keeping(self._top_slots)
+        return fit_until_auc_peaks(self._top_fit_set, validation, self.spec).classifier
 
     @computed_once
     def fixed_length(self) -> Classifier:
@@ -109,10 +124,8 @@ class ClassifierStudy:
 
     @computed_once
     def _early_stop_fit(self) -> StoppedFit:
-        fit = self.members("fit")
-        held_back = splits.random_stays(fit, splits.FIFTH, self.spec.seed, "held back")
-        train, check = (EncodedSet.of(fit.where(part), self.encoder) for part in (~held_back, held_back))
-        return fit_until_loss_stalls(train, check, self.spec)
+        held_back = splits.random_stays(self.stays.where("set_name = 'fit'"), splits.FIFTH, self.spec.seed, "held back")
+        return fit_until_loss_stalls(self._fit_set.where(~held_back), self._fit_set.where(held_back), self.spec)
 
     @property
     def early_stop(self) -> Classifier:
@@ -127,9 +140,7 @@ class ClassifierStudy:
     def scores(self, sets_by_model: Mapping[str, Sequence[str]]) -> DataFrame:
         """The scores of each named model on its sets."""
         return union_all(
-            model.score(self.members(*sets_by_model[name])).select(
-                F.lit(name).alias("model_name"), ENCOUNTER, "set_name", LABEL, "probability", "prediction"
-            )
+            model.score(self._rows_of(*sets_by_model[name]), SCORED_STAY).select(F.lit(name).alias("model_name"), "*")
             for name, model in self.models(list(sets_by_model)).items()
         )
 
@@ -154,7 +165,7 @@ class ClassifierStudy:
     def kept_slots(self) -> DataFrame:
         """The slots of the refitted models, by rank."""
         names, importances = self.encoder.names, self.booster.importances()
-        kept = enumerate(self.ranking[: self.spec.top_slots], start=1)
+        kept = enumerate(self._top_slots, start=1)
         rows = [(rank, index, names[index], importances[index]) for rank, index in kept]
         schema = "importance_rank int, slot_index int, slot_name string, importance double"
         return literal_frame(self.spark, rows, schema)
@@ -167,7 +178,7 @@ class ClassifierStudy:
             for slot, share in zip(model.encoder.names, model.importances(), strict=True)
         ]
         known = literal_frame(self.spark, shares, "model_name string, slot_name string, importance double")
-        slots = vocabulary(self.stays).select(F.explode(F.lit(list(model_names))).alias("model_name"), "slot_name")
+        slots = vocabulary(self._labelled).select(F.explode(F.lit(list(model_names))).alias("model_name"), "slot_name")
         rated = slots.join(known, ["model_name", "slot_name"], "left").fillna(0.0, ["importance"])
         rated = rated.withColumn("descending", -F.col("importance"))
         return numbered(rated, ["model_name"], ["descending", "slot_name"], "place", start=1).selectExpr(
@@ -175,13 +186,13 @@ class ClassifierStudy:
         )
 
     @computed_once
-    def _folded(self) -> DataFrame:
-        return staged(splits.with_folds(self.members("fit"), self.spec.folds, self.spec.seed), "folds")
+    def _fold_number(self) -> Column:
+        return splits.fold_numbers(self.stays.where("set_name = 'fit'"), self.spec.folds, self.spec.seed)
 
     def _test_fold(self, fold: int) -> tuple:
-        is_test = F.col("fold_number") == fold
-        train = EncodedSet.of(self._folded.where(~is_test), self._top_encoder)
-        scored = fit_booster(train, self.spec.rounds, self.spec).score(self._folded.where(is_test))
+        is_test = self._fold_number == fold
+        train = self._top_fit_set.where(~is_test)
+        scored = fit_booster(train, self.spec.rounds, self.spec).score(self._rows_of("fit").where(is_test), SCORED_STAY)
         return fold, train.size, *scored.selectExpr("count(*)", f"count_if(prediction = {LABEL})").first()
 
     def cross_validation(self) -> DataFrame:
@@ -194,19 +205,10 @@ class ClassifierStudy:
         results = literal_frame(self.spark, folds, schema)
         return results.withColumn("accuracy", F.try_divide("correct_count", "test_count"))
 
-    def _accuracies_by_count(self, counts: Sequence[int]) -> list[list[float]]:
-        size, best = self._folded.count(), self.ranking[: max(counts)]
-        if not size:
-            return [[] for _ in counts]
-        rows = self._folded.repartition(tasks_for(self.spec.folds * size), ENCOUNTER).select(
-            self.encoder.keeping(best).values().alias("slots"), F.col(LABEL).alias("label"), "fold_number"
-        )
-        return cross_validate_nested(checkpointed(rows), [sorted(best).index(slot) for slot in best], counts, self.spec)
-
     def feature_count_sweep(self) -> DataFrame:
         """The cross-validated accuracy for each number of best slots, with the smallest best number marked."""
         counts = list(self.spec.feature_counts)
-        accuracies = self._accuracies_by_count(counts)
+        accuracies = cross_validate_nested(self._fit_set, self._fold_number, self.ranking, counts, self.spec)
         spreads = [(fmean(folds), min(folds), max(folds)) if folds else (None, None, None) for folds in accuracies]
         winner = max(range(len(counts)), key=lambda place: spreads[place][0] or 0.0)
         rows = [(count, *spreads[place], int(place == winner)) for place, count in enumerate(counts)]

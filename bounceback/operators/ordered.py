@@ -54,8 +54,9 @@ def fold_preceding(
     The columns are null on a group's first row. ``order`` must have no ties within a group. With no
     keys, all rows form one group. Without ``hot``, the rows are stored and probed for hot groups.
     """
-    if hot is None:
+    if hot is None or hot:
         rows = checkpointed(rows)
+    if hot is None:
         hot = find_hot_keys(rows, keys)
     if not hot:
         return _fold_whole_groups(rows, keys, order, folds, descending)

@@ -44,6 +44,13 @@ def _numbers(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return unpivoted(table, doubles(columns)).where(is_finite(F.col("value")))
 
 
+def _finite(table: DataFrame, columns: Sequence[str]) -> list[str]:
+    """SQL for each column as a double that is null where it is not finite."""
+    floating = {name for name, kind in table.dtypes if kind in ("float", "double")}
+    values = {name: f"double({sql_name(name)})" for name in columns}
+    return [f"IF(abs({x}) < double('inf'), {x}, NULL)" if name in floating else x for name, x in values.items()]
+
+
 def _texts(columns: Sequence[str]) -> Column:
     values = ", ".join(f"string({sql_name(name)})" for name in columns)
     return F.expr(f"CAST(array({values}) AS array<string>)")
@@ -130,22 +137,23 @@ def approximate_quartiles(table: DataFrame, columns: Sequence[str], rank_error:
 
 def histograms(table: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
     """Counts of each column's finite values in equal-width bins; the last bin includes the maximum."""
-    values = _numbers(table, columns)
-    widening = "IF(min(value) = max(value), 0.5D, 0D)"
-    per_column = values.groupBy("position").agg(
-        F.expr(f"min(value) - {widening} AS range_low"), F.expr(f"max(value) + {widening} AS range_high")
-    )
-    binned = values.join(F.broadcast(per_column), "position").withColumn(
-        "bin", F.expr(f"least(floor(try_divide({bins} * (value - range_low), range_high - range_low)), {bins - 1})")
-    )
-    counts = binned.groupBy("position").agg(
-        F.min("range_low").alias("range_low"),
-        F.min("range_high").alias("range_high"),
-        F.array(*(F.expr(f"count_if(bin = {n})") for n in range(bins))).alias("counts"),
+    extremes = ", ".join(f"struct(min({value}) AS low, max({value}) AS high)" for value in _finite(table, columns))
+    ranges = unpivoted(table.selectExpr(f"array({extremes}) AS ranges"), F.col("ranges")).select("position", "value.*")
+    per_column = checkpointed(
+        ranges.where("low IS NOT NULL").selectExpr(
+            "position", "low - IF(low = high, 0.5D, 0D) AS range_low", "high + IF(low = high, 0.5D, 0D) AS range_high"
+        )
     )
-    return counts.selectExpr("*", "posexplode(counts) AS (bin_index, row_count)").select(
-        name_at(columns).alias("column_name"), "bin_index", "range_low", "range_high", "row_count"
+    place = f"floor(try_divide({bins} * (value - range_low), range_high - range_low))"
+    counts = (
+        _numbers(table, columns)
+        .join(F.broadcast(per_column), "position")
+        .groupBy("position", F.expr(f"int(least({place}, {bins - 1})) AS bin_index"))
+        .agg(F.count("*").alias("row_count"))
     )
+    every_bin = per_column.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin_index")
+    filled = every_bin.join(counts, ["position", "bin_index"], "left").fillna(0, ["row_count"])
+    return filled.select(name_at(columns).alias("column_name"), "bin_index", "range_low", "range_high", "row_count")
 
 
 def text_summary(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -195,7 +203,10 @@ def distinct_rows(table: DataFrame) -> DataFrame:
 
 def preview(table: DataFrame, key: str, rows: int = 5) -> DataFrame:
     """The first rows by key, transposed so that a wide table fits a screen: one row per column."""
-    first = table.orderBy(key).limit(rows).select(F.struct(key, _texts(table.columns).alias("cells")).alias("shown"))
+    # Finding the last key first reads one column, and lets Parquet skip nearly all of the others.
+    last_key = table.select(key).orderBy(key).limit(rows).agg(F.max(key)).first()[0]
+    first = table.where((F.col(key) <= last_key) | F.col(key).isNull()).orderBy(key).limit(rows)
+    first = first.select(F.struct(key, _texts(table.columns).alias("cells")).alias("shown"))
     return (
         first.selectExpr("sort_array(collect_list(shown)).cells AS shown")
         .selectExpr("shown", f"explode(sequence(0, {len(table.columns) - 1})) AS position")

@@ -62,7 +62,7 @@ def draw(candidates: DataFrame, tickets: Column, size: int | Fraction) -> Draw:
         buckets = _histogram(remaining, shift)
 
 
-def shuffled(rows: DataFrame, key: str, seed: int, purpose: str = "shuffle") -> DataFrame:
+def shuffled(rows: DataFrame, key: str, seed: int) -> DataFrame:
     """Add ``row_index``, a random permutation of 0 to n - 1, to rows with distinct keys."""
-    ticketed = rows.withColumn("_ticket", ticket(seed, purpose, key))
+    ticketed = rows.withColumn("_ticket", ticket(seed, "shuffle", key))
     return numbered(ticketed, [], ["_ticket", key], "row_index").drop("_ticket")

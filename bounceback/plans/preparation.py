@@ -53,7 +53,7 @@ def run_balanced_split(
 ) -> DataFrame:
     """Write each labelled stay once, under ``sets``, as the classifiers' fit, validation and holdout sets."""
     output = JobOutput(spark, output_folder, [path], "balanced sets", spec.seed, spec.negatives)
-    labelled = read_extract(spark, path).where(F.col(LABEL).isin(0, 1))
+    labelled = splits.labelled_rows(read_extract(spark, path))
     return _stored_sets(output, labelled, partial(splits.balanced_sets, seed=spec.seed, negatives=spec.negatives))
 
 
@@ -87,7 +87,7 @@ def balanced_training_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_set_balance(spark: SparkSession, folder: str) -> DataFrame:
     """The size and class balance of each set that the classifiers are trained and tested on."""
-    stays = checkpointed(splits.labelled_stays(extract_in(spark, folder), []))
+    stays = checkpointed(splits.labelled_stays(extract_in(spark, folder)))
     return splits.class_balance(stays.withColumn("set_name", splits.balanced_sets(stays, DEFAULT_MODELS.seed)))
 
 

@@ -9,7 +9,8 @@ FROM (
     UNION ALL SELECT 'admissions', 'discharge_date_key', list(discharge_date_key) FROM admissions
     UNION ALL SELECT 'ed_visits', 'arrival_date_key', list(arrival_date_key) FROM ed_visits
     UNION ALL SELECT 'outpatient_visits', 'appointment_date_key', list(appointment_date_key) FROM outpatient_visits
-    UNION ALL SELECT 'procedure_events', 'procedure_start_date_key', list(procedure_start_date_key) FROM procedure_events
+    UNION ALL SELECT 'procedure_events', 'procedure_start_date_key', list(procedure_start_date_key)
+    FROM procedure_events
     UNION ALL SELECT 'flowsheet_values', 'date_key', list(date_key) FROM flowsheet_values
     UNION ALL SELECT 'acuity_scores', 'score_date_key', list(score_date_key) FROM acuity_scores
 ) checked (table_name, column_name, all_keys)

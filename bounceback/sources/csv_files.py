@@ -1,8 +1,8 @@
 """The CSV form in which feature tables travel between hospitals.
 
-Files have a header, may start with a byte-order mark, end their lines in CRLF or LF, double the quotes
-inside quoted fields, hold dates as ``M/d/yy`` and leave nulls empty. Quoted fields may span lines, so
-each file is read by one task: deliver a large table as many files.
+Files have a header, may start with a byte-order mark, double the quotes inside quoted fields, hold dates
+as ``M/d/yy`` and leave nulls empty. The files of a folder all end their lines in CRLF, or all in LF.
+Quoted fields may span lines, so each file is read by one task: deliver a large table as many files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from bounceback.columns import DATES, EXTRACT
 from bounceback.functions.dates import SHORT_DATE_FORMAT, short_text_to_date
 from bounceback.sources.schemas import ddl
+from bounceback.sources.tables import file_stream
 
-# Naming the line end stops the reader from rewriting line breaks inside quoted fields.
-# Not enforcing the schema makes it compare the header of every file with the expected names.
-_READ_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\r\n", "enforceSchema": False}
+# Not enforcing the schema makes the reader compare the header of every file with the expected names.
+_READ_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
 _WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -32,16 +32,21 @@ def write_csv(table: DataFrame, path: str) -> None:
     table.write.options(**_WRITE_OPTIONS).csv(path)
 
 
+def _line_end(spark: SparkSession, path: str) -> str:
+    """How the first header ends. Left to find that out, the reader would rewrite line breaks in fields."""
+    header = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0").first()
+    return "\r\n" if header is None or header.value.endswith("\r") else "\n"
+
+
 def read_untyped(spark: SparkSession, path: str) -> DataFrame:
     """Any headed CSV files, with every column as text."""
-    return spark.read.options(**_READ_OPTIONS).csv(path)
+    return spark.read.options(**_READ_OPTIONS, lineSep=_line_end(spark, path)).csv(path)
 
 
 def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The extract files in a folder as a stream of ``DELIVERED_ROW``; a wrong header stops the stream."""
-    reader = spark.readStream.schema(f"{ddl(EXTRACT)}, unparsed_record string").options(
-        **_READ_OPTIONS, columnNameOfCorruptRecord="unparsed_record", maxFilesPerTrigger=files_per_batch
-    )
+    reader = file_stream(spark, f"{ddl(EXTRACT)}, unparsed_record string", files_per_batch)
+    reader.options(**_READ_OPTIONS, lineSep=_line_end(spark, folder), columnNameOfCorruptRecord="unparsed_record")
     return reader.csv(folder).withColumn("source_file", F.col("_metadata.file_path"))
 
 

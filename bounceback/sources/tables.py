@@ -1,6 +1,7 @@
 """Parquet inputs. A folder holds each table as ``<name>.parquet``, one file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from bounceback.columns import EXTRACT, FEATURE_TABLE
 from bounceback.sources.schemas import TABLES, conform, ddl
@@ -35,10 +36,15 @@ def extract_in(spark: SparkSession, folder: str) -> DataFrame:
     return read_extract(spark, extract_path(folder))
 
 
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files. Spark's default would silently skip a file written over a week ago."""
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """One table of a folder as a stream of the files that land in it."""
     if has_data(spark, table_path(folder, name)):
         read_table(spark, folder, name)
-    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, ddl(TABLES[name]), files_per_batch)
     # The file source accepts a table that is a single file only when it is named by a pattern.
     return reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet}}")

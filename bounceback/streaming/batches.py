@@ -57,8 +57,7 @@ def merged(rows: DataFrame, table: VersionedTable, combine: Callable[[DataFrame]
 
 
 def unseen(rows: DataFrame, table: VersionedTable, key: str) -> DataFrame:
-    """A batch's different rows whose key is not stored yet."""
-    rows = rows.distinct()
+    """Those of a batch's rows, one per key, whose key is not stored yet."""
     if not table.versions():
         return rows
     rows = staged(rows, "batch")

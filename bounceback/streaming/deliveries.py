@@ -8,10 +8,10 @@ from bounceback.functions.dates import is_real_date
 from bounceback.models.classifiers import Classifier, EncodedSet, fit_booster
 from bounceback.models.encoding import Encoder
 from bounceback.models.spec import DEFAULT_MODELS, ModelSpec
-from bounceback.models.splits import in_fit_period, labelled_stays
+from bounceback.models.splits import in_fit_period, labelled_rows
 from bounceback.sources import csv_files
 from bounceback.sources.schemas import ddl
-from bounceback.sources.storage import JobOutput, checkpointed, scratch_folder, staged
+from bounceback.sources.storage import JobOutput, checkpointed, scratch_folder
 from bounceback.sources.tables import read_table, stream_table
 from bounceback.sources.versioned import VersionedTable
 from bounceback.streaming.batches import CATCH_UP, Pace, consume, unseen
@@ -45,7 +45,7 @@ def run_extract_stream(spark: SparkSession, folder: str, output_folder: str, pac
     output = JobOutput(spark, output_folder, [], "extract stream", folder)
     table = VersionedTable(spark, output.path("stays"), ddl(EXTRACT))
     deliveries = stream_table(spark, folder, "stay_extract", pace.files_per_batch)
-    return consume(deliveries, output, table, lambda batch, _: unseen(batch, table, ENCOUNTER), pace)
+    return consume(deliveries, output, table, lambda batch, _: unseen(batch.distinct(), table, ENCOUNTER), pace)
 
 
 def monthly_class_balance(stays: DataFrame) -> DataFrame:
@@ -69,17 +69,16 @@ def run_scoring_stream(
     output = JobOutput(spark, output_folder, [], "scoring stream", folder, spec)
 
     def train(path: str) -> None:
-        early = read_table(spark, folder, "stay_extract").where(in_fit_period())
-        stays = staged(labelled_stays(early, FEATURES), "training-stays")
-        fit_booster(EncodedSet.of(stays, Encoder.fit(stays)), spec.unvalidated_rounds, spec).save(spark, path)
-        stays.select(ENCOUNTER, F.lit(1).alias("in_training")).write.parquet(f"{path}/trained_on")
+        early = labelled_rows(read_table(spark, folder, "stay_extract")).where(in_fit_period())
+        fit_booster(EncodedSet.of(early, Encoder.fit(early)), spec.unvalidated_rounds, spec).save(spark, path)
+        early.select(ENCOUNTER, F.lit(1).alias("in_training")).distinct().write.parquet(f"{path}/trained_on")
 
     saved = output.files("classifier", train)
     classifier, trained_on = Classifier.load(spark, saved), spark.read.parquet(f"{saved}/trained_on")
     table = VersionedTable(spark, output.path("scores"), _SCORES)
 
     def changes(batch: DataFrame, _: int) -> DataFrame:
-        scores = classifier.score(batch).select(ENCOUNTER, "probability", "prediction")
+        scores = classifier.score(batch, [ENCOUNTER])
         return unseen(scores, table, ENCOUNTER).join(trained_on, ENCOUNTER, "left").fillna(0, ["in_training"])
 
     stays = stream_table(spark, folder, "stay_extract", pace.files_per_batch).selectExpr(ENCOUNTER, *FEATURES)
