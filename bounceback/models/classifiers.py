@@ -160,6 +160,7 @@ def fit_booster(train: EncodedSet, rounds: int, spec: ModelSpec) -> Classifier:
         maxDepth=spec.depth,
         maxBins=BINS,
         stepSize=spec.learning_rate,
+        featureSubsetStrategy=str(float(spec.slot_share)),
         checkpointInterval=_ROUNDS_PER_CHECKPOINT,
         seed=spec.seed,
     )

@@ -129,9 +129,12 @@ def _gains(nodes: np.ndarray) -> np.ndarray:
 class _Boosters:
     """All the models, growing in step. Those still equal form a ``family``, which its head stands for."""
 
-    def __init__(self, blocks: RDD, test_folds: np.ndarray, allowed: np.ndarray, spec: ModelSpec):
+    def __init__(self, blocks: RDD, ranks: np.ndarray, counts: Sequence[int], spec: ModelSpec):
         self.blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        self.allowed, self.spec = allowed, spec
+        self.ranks, self.spec = ranks, spec
+        self.allowed = ranks < np.repeat(counts, spec.folds)[:, None]
+        self.dice = np.random.default_rng(abs(spec.seed))
+        test_folds = np.tile(np.arange(spec.folds), len(counts))
         self.models = _Models(test_folds, np.zeros(len(test_folds), int), [])
         self.rounds = 0
         self._regroup(test_folds[:, None])
@@ -141,7 +144,7 @@ class _Boosters:
         for _ in range(self.spec.depth):
             left = self._total(partial(_node_sums, self._distinct(), splits[self.heads], self.rounds == 0))
             nodes = left if nodes is None else np.concatenate([left, nodes - left], axis=2)
-            best = np.where(self.allowed[:, None], _gains(nodes)[self.family], 0).argmax(axis=2)
+            best = np.where(self._on_offer(nodes.shape[2]), _gains(nodes)[self.family], 0).argmax(axis=2)
             splits, parents = np.hstack([splits, best]), self.family
             self._regroup(np.column_stack([parents, best]))
             nodes = nodes[:, parents[self.heads]]
@@ -156,6 +159,11 @@ class _Boosters:
     def test_results(self) -> np.ndarray:
         return self._total(partial(_test_results, self._distinct()))[:, self.family]
 
+    def _on_offer(self, nodes: int) -> np.ndarray:
+        """The thresholds that each model's nodes may choose: those of a random share of its own slots."""
+        drawn = self.dice.random((nodes, self.ranks.max() + 1)) < self.spec.slot_share
+        return self.allowed[:, None] & drawn[:, self.ranks]
+
     def _regroup(self, histories: np.ndarray) -> None:
         _, self.heads, self.family = np.unique(histories, axis=0, return_index=True, return_inverse=True)
 
@@ -191,8 +199,7 @@ def cross_validate_nested(
     rows = checkpointed(rows.repartition(tasks_for(spec.folds * stays.size)).withColumn("slots", best_first))
     ranks, thresholds = _thresholds(rows)
     blocks = rows.rdd.mapPartitions(partial(_blocks, ranks, thresholds))
-    allowed = ranks < np.repeat(counts, spec.folds)[:, None]
-    boosters = _Boosters(blocks, np.tile(np.arange(spec.folds), len(counts)), allowed, spec)
+    boosters = _Boosters(blocks, ranks, counts, spec)
     try:
         for _ in range(spec.rounds):
             boosters.add_tree()

@@ -1,6 +1,7 @@
 """One draw of the sets, and the six classifiers and the reports that rest on it."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 from statistics import fmean
 
@@ -117,15 +118,19 @@ class ClassifierStudy:
         validation = self._validation_set.keeping(self._top_slots)
         return fit_until_auc_peaks(self._top_fit_set, validation, self.spec).classifier
 
+    @property
+    def _long_spec(self) -> ModelSpec:
+        return replace(self.spec, slot_share=1.0)
+
     @computed_once
     def fixed_length(self) -> Classifier:
-        """A long booster that never stops early."""
-        return fit_booster(self._fit_set, self.spec.stages, self.spec)
+        """A long booster, with every slot on offer at every split, that never stops early."""
+        return fit_booster(self._fit_set, self.spec.stages, self._long_spec)
 
     @computed_once
     def _early_stop_fit(self) -> StoppedFit:
         held_back = splits.random_stays(self.stays.where("set_name = 'fit'"), splits.FIFTH, self.spec.seed, "held back")
-        return fit_until_loss_stalls(self._fit_set.where(~held_back), self._fit_set.where(held_back), self.spec)
+        return fit_until_loss_stalls(self._fit_set.where(~held_back), self._fit_set.where(held_back), self._long_spec)
 
     @property
     def early_stop(self) -> Classifier:

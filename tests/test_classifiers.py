@@ -121,7 +121,8 @@ def test_training_without_both_classes_still_scores(spark, stays, encoded, tmp_p
 def test_shared_passes_give_what_mllib_gives_one_fit_at_a_time(spark, stays, encoded, monkeypatch):
     monkeypatch.setattr(nested_boosting, "_UPDATES_PER_CHECKPOINT", 2)
     monkeypatch.setattr(nested_boosting, "_BLOCK_ROWS", 301)
-    spec = replace(DEFAULT_MODELS, rounds=10, folds=2, learning_rate=0.8)
+    # The two draw their random shares of the slots differently, so all slots are on offer here.
+    spec = replace(DEFAULT_MODELS, rounds=10, folds=2, learning_rate=0.8, slot_share=1.0)
     ranking, counts, fold_number = [2, 1, 3, 0, 5, 4], [1, 2, 3, 4], F.col(ENCOUNTER) % 2
 
     def accuracy(count: int, fold: int) -> float:
