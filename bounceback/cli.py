@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
@@ -12,6 +13,8 @@ from bounceback.clinical.spec import CARDIAC_STUDY, StudySpec
 from bounceback.models.spec import DEFAULT_MODELS, ModelSpec
 from bounceback.plans import classification, end_to_end, exploration, extraction, preparation, regression
 from bounceback.session import start_session
+from bounceback.sources.schemas import SchemaError
+from bounceback.sources.storage import OutputConflict
 from bounceback.streaming import bedside, deliveries, returns
 from bounceback.streaming.batches import CATCH_UP, Pace
 
@@ -39,6 +42,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "stream-scores": deliveries.run_scoring_stream,
 }
 
+
+def _day(text: str) -> date:
+    return date.today() if text == "today" else date.fromisoformat(text)
+
+
 # What a job's input is, by the name of its parameter.
 _INPUTS = {
     "folder": "the folder that holds each table as <name>.parquet",
@@ -50,9 +58,9 @@ _SETTINGS = {
     StudySpec: (
         CARDIAC_STUDY,
         {
-            "as_of": (date.fromisoformat, "the day up to which the warehouse is complete"),
-            "first_admission": (date.fromisoformat, "the first admission day of the cohort"),
-            "last_admission": (date.fromisoformat, "the last admission day of the cohort"),
+            "as_of": (_day, "the day up to which the warehouse is complete, as 2020-01-15 or 'today'"),
+            "first_admission": (_day, "the first admission day of the cohort"),
+            "last_admission": (_day, "the last admission day of the cohort"),
             "readmission_days": (int, "the days within which a return is a readmission"),
         },
     ),
@@ -99,5 +107,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if parameter.annotation in _SETTINGS:
             defaults, options = _SETTINGS[parameter.annotation]
             settings[name] = replace(defaults, **{field: getattr(chosen, field) for field in options})
-    result = job(start_session(chosen.job), chosen.input, chosen.output, **settings)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("bounceback").setLevel(logging.INFO)
+    try:
+        result = job(start_session(chosen.job), chosen.input, chosen.output, **settings)
+    except (FileNotFoundError, SchemaError, OutputConflict) as problem:
+        raise SystemExit(f"{chosen.job}: {problem}") from problem
     print(f"{chosen.job}: {result.count()} rows; results are in {chosen.output}")

@@ -32,8 +32,10 @@ def _criteria(spec: StudySpec) -> dict[str, Column]:
     }
 
 
-def _described_admissions(warehouse: Warehouse, diagnosed: DataFrame) -> DataFrame:
+def _described_admissions(warehouse: Warehouse, diagnosed: DataFrame | None = None) -> DataFrame:
     """Every admission with all that the criteria look at."""
+    warehouse.open("admissions", "patients", "lookups", "diagnosis_events", "diagnosis_terms", "coding_rules")
+    diagnosed = cohort_encounters(warehouse) if diagnosed is None else diagnosed
     diagnosed = diagnosed.withColumn("has_cohort_diagnosis", F.lit(True))
     stays = warehouse.table("admissions").join(diagnosed, ENCOUNTER, "left")
     stays = attributes.with_demographics(warehouse, attributes.with_age(warehouse, stays))
@@ -48,7 +50,6 @@ def select_cohort(
     ``diagnosed`` lists the qualifying encounters, once each, and its other columns are carried along.
     It defaults to those with a final billing diagnosis on the site's cohort code list.
     """
-    diagnosed = cohort_encounters(warehouse) if diagnosed is None else diagnosed
     meets_all = reduce(operator.and_, _criteria(spec).values())
     return with_dates(_described_admissions(warehouse, diagnosed).where(meets_all))
 
@@ -63,7 +64,7 @@ def attrition(warehouse: Warehouse, spec: StudySpec = CARDIAC_STUDY) -> DataFram
     criteria = _criteria(spec)
     steps = list(enumerate(["all", *criteria]))
     failures = (F.when(~met.eqNullSafe(True), step) for step, met in enumerate(criteria.values()))
-    reached = _described_admissions(warehouse, cohort_encounters(warehouse)).select(
+    reached = _described_admissions(warehouse).select(
         PATIENT, F.coalesce(*failures, F.lit(len(criteria))).alias("last_step")
     )
     patients = reached.groupBy(PATIENT).agg(*(F.expr(f"count_if(last_step >= {n}) AS stays_{n}") for n, _ in steps))

@@ -4,7 +4,7 @@ The cohort is stored once and read by every block. Each fact table is scanned on
 row per patient or encounter before it is joined, so no join can multiply stays.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -28,22 +28,24 @@ from bounceback.columns import (
 )
 from bounceback.functions.dates import date_key
 from bounceback.operators.frames import left_join_all, with_every
+from bounceback.sources.schemas import WAREHOUSE_TABLES
 from bounceback.sources.storage import staged
 
 # Recoded dispositions after which no readmission can be observed: death, and transfer to acute care.
 _UNOBSERVABLE_DISPOSITIONS = ("Expired", "Acute")
 
 
-def _stored_cohort(warehouse: Warehouse, spec: StudySpec, groups: DataFrame) -> DataFrame:
+def _stored_cohort(warehouse: Warehouse, spec: StudySpec, grouping: Callable[[Warehouse], DataFrame]) -> DataFrame:
     """The cohort with its categories and all that its diagnoses contribute."""
-    cohort = select_cohort(warehouse, spec, diagnoses.cohort_encounter_features(warehouse, groups))
+    warehouse.open(*WAREHOUSE_TABLES)
+    cohort = select_cohort(warehouse, spec, diagnoses.cohort_encounter_features(warehouse, grouping(warehouse)))
     wanted = [name for name in cohort.columns if name in FEATURE_TABLE]
     return staged(recode_categories(warehouse, cohort.selectExpr(*wanted, "group_bits")), "cohort")
 
 
 def standard_cohort(warehouse: Warehouse, spec: StudySpec = CARDIAC_STUDY) -> DataFrame:
     """The stays of the standard feature table, stored and ready for ``standard_features``."""
-    return _stored_cohort(warehouse, spec, diagnoses.first_groups(warehouse))
+    return _stored_cohort(warehouse, spec, diagnoses.first_groups)
 
 
 def _visits_in_reach(warehouse: Warehouse, spec: StudySpec) -> Warehouse:
@@ -108,7 +110,7 @@ def point_in_time_features(warehouse: Warehouse, spec: StudySpec = CARDIAC_STUDY
     It also leaves out deaths and acute transfers, flags every comorbidity group of a code (lymphoma is
     a 71st column), tells an unknown LACE band from a high one, and merges spelling variants.
     """
-    cohort = _stored_cohort(warehouse, spec, diagnoses.all_groups(warehouse))
+    cohort = _stored_cohort(warehouse, spec, diagnoses.all_groups)
     cohort = cohort.where(~F.col("discharge_disposition").isin(*_UNOBSERVABLE_DISPOSITIONS))
     # The joins by patient move these four columns only; the wide rows shuffle once, by encounter.
     dated = cohort.select(ENCOUNTER, PATIENT, *DATES)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from copy import copy
-from functools import cached_property
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from bounceback.columns import ENCOUNTER, PATIENT
 from bounceback.operators.rules import RuleBook
 from bounceback.operators.skew import HotKeys, broadcast_if_small, find_hot_keys, salted_join
+from bounceback.session import computed_once, in_parallel
 from bounceback.sources.schemas import WAREHOUSE_TABLES, conform
-from bounceback.sources.tables import table_path
+from bounceback.sources.tables import read_parquet, table_path
 
 
 class Warehouse:
@@ -25,7 +26,7 @@ class Warehouse:
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> Self:
         """The warehouse whose tables lie in a folder as ``<name>.parquet``."""
-        return cls(lambda name: spark.read.parquet(table_path(folder, name)))
+        return cls(lambda name: read_parquet(spark, table_path(folder, name)))
 
     def table(self, name: str) -> DataFrame:
         """One table with its declared columns."""
@@ -33,6 +34,12 @@ class Warehouse:
             self._tables[name] = conform(self._load(name), WAREHOUSE_TABLES[name], name)
         return self._tables[name]
 
+    def open(self, *names: str) -> None:
+        """Check several tables at once, and fetch what planning needs to know, instead of one by one."""
+        facts = {"admissions": "hot_patients", "coding_rules": "rules", "diagnosis_terms": "_term_count"}
+        steps = (partial(getattr, self, facts[name]) if name in facts else partial(self.table, name) for name in names)
+        in_parallel(SparkSession.active(), *steps)
+
     def filtered(self, **conditions: Column) -> Self:
         """This warehouse with only those rows of the named tables that meet their condition."""
         narrowed = copy(self)
@@ -46,12 +53,12 @@ class Warehouse:
         """
         return self.table("lookups").where(F.col("lookup_kind") == kind).withColumnRenamed("lookup_key", key)
 
-    @cached_property
+    @computed_once
     def rules(self) -> RuleBook:
         """The site's code lists and recoding rules."""
         return RuleBook(self.table("coding_rules"))
 
-    @cached_property
+    @computed_once
     def hot_patients(self) -> HotKeys:
         """Patient keys with more stays than one task should hold, such as a shared 'unknown' record."""
         return find_hot_keys(self.table("admissions"), [PATIENT])
@@ -64,7 +71,7 @@ class Warehouse:
         """Diagnosis events with the columns of a frame that has no more rows than ``diagnosis_terms``."""
         return events.join(broadcast_if_small(terms, self._term_count), "diagnosis_key", how)
 
-    @cached_property
+    @computed_once
     def _term_count(self) -> int:
         return self.table("diagnosis_terms").count()
 

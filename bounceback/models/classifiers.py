@@ -103,8 +103,8 @@ class Classifier:
 
     @property
     def tree_count(self) -> int:
-        """The number of trees, which for a booster is its number of rounds."""
-        return len(self.model.treeWeights) if self.model else 0
+        """The number of trees, which for a booster is its number of rounds. Even odds are one bare tree."""
+        return len(self.model.treeWeights) if self.model else 1
 
     def importances(self) -> list[float]:
         """Each slot's share of the split gain; all 0 if no tree has a split."""

@@ -92,7 +92,7 @@ def distributions(values: DataFrame) -> DataFrame:
     per_column = counts.groupBy("position").agg(
         F.sum("row_count").alias("value_count"),
         F.count("*").alias("distinct_count"),
-        F.expr("sum(value * row_count) / sum(row_count) AS mean_value"),
+        F.expr("IF(count(*) = 1, max(value), sum(value * row_count) / sum(row_count)) AS mean_value"),
     )
     before = {"rows_before": total(F.col("row_count"))}
     placed = fold_preceding(counts, ["position"], ["value"], before, hot=find_hot_keys(counts, ["position"]))

@@ -7,7 +7,6 @@ values, and rules of any other kind, match nothing.
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from functools import cached_property
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row
@@ -30,6 +29,9 @@ class RuleBook:
 
     def __init__(self, rules: DataFrame):
         self._rules = rules.withColumn("match_text", folded("match_text"))
+        limit = int(rules.sparkSession.conf.get(INLINE_SETTING, str(_DEFAULT_INLINE_RULES)))
+        first = self._rules.take(limit + 1)
+        self._inline = sorted(first, key=lambda rule: rule.rule_rank) if len(first) <= limit else None
 
     def rule_set(self, name: str) -> DataFrame:
         """The rules of one set, with their text in the form in which it is compared."""
@@ -50,12 +52,6 @@ class RuleBook:
         matched = self.first_match(rows, column, rule_set, "_outcome")
         return matched.withColumn(column, F.coalesce("_outcome", otherwise)).drop("_outcome")
 
-    @cached_property
-    def _inline(self) -> list[Row] | None:
-        limit = int(self._rules.sparkSession.conf.get(INLINE_SETTING, str(_DEFAULT_INLINE_RULES)))
-        rules = self._rules.take(limit + 1)
-        return sorted(rules, key=lambda rule: rule.rule_rank) if len(rules) <= limit else None
-
 
 def all_matches(rows: DataFrame, column: str, rules: DataFrame) -> DataFrame:
     """Each row with the rank and outcome of every rule that it matches. Text is compared as it is.

@@ -18,6 +18,8 @@ _DEFAULT_BROADCAST_ROWS = 2_000_000
 _PROBES_PER_HOT_KEY = 200
 # A key that is not among this many largest holds under a thousandth of the rows.
 _MOST_HOT_KEYS = 1000
+# More pieces would cost more in copies of the other side than they save.
+_MOST_SALTS = 1024
 
 
 @dataclass(frozen=True)
@@ -70,8 +72,9 @@ def salted_join(
     """
     if not hot:
         return many.join(few, list(on), how)
-    dealt = F.when(hot.holds_row, F.pmod(F.hash(spread_by), F.lit(hot.pieces))).otherwise(0)
-    copies = F.sequence(F.lit(0), F.when(hot.holds_row, hot.pieces - 1).otherwise(0))
+    salts = min(hot.pieces, _MOST_SALTS)
+    dealt = F.when(hot.holds_row, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
+    copies = F.sequence(F.lit(0), F.when(hot.holds_row, salts - 1).otherwise(0))
     few = few.withColumn("_salt", F.explode(copies))
     return many.withColumn("_salt", dealt).join(few, [*on, "_salt"], how).drop("_salt")
 

@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 
 def start_session(job: str) -> SparkSession:
     """A session for one job. Master, memory and the checkpoint folder come from spark-submit."""
-    return SparkSession.builder.appName(f"bounceback {job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"bounceback {job}")
+    return builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -5,12 +5,16 @@ as ``M/d/yy`` and leave nulls empty. The files of a folder all end their lines i
 Quoted fields may span lines, so each file is read by one task: deliver a large table as many files.
 """
 
+import csv
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.columns import DATES, EXTRACT
 from bounceback.functions.dates import SHORT_DATE_FORMAT, short_text_to_date
-from bounceback.sources.schemas import ddl
+from bounceback.sources.schemas import SchemaError, ddl
+from bounceback.sources.storage import require_input, staged
 from bounceback.sources.tables import file_stream
 
 # Not enforcing the schema makes the reader compare the header of every file with the expected names.
@@ -32,30 +36,48 @@ def write_csv(table: DataFrame, path: str) -> None:
     table.write.options(**_WRITE_OPTIONS).csv(path)
 
 
-def _line_end(spark: SparkSession, path: str) -> str:
-    """How the first header ends. Left to find that out, the reader would rewrite line breaks in fields."""
-    header = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0").first()
-    return "\r\n" if header is None or header.value.endswith("\r") else "\n"
+def _first_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
+    """The column names and the line end of one of the files; the usual ones if there is none yet.
+
+    Left to find the line end by itself, the reader would rewrite the line breaks inside fields.
+    """
+    require_input(spark, path)
+    line = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0").first()
+    if line is None:
+        return list(EXTRACT), "\r\n"
+    return next(csv.reader([line.value])), "\r\n" if line.value.endswith("\r") else "\n"
 
 
 def read_untyped(spark: SparkSession, path: str) -> DataFrame:
     """Any headed CSV files, with every column as text."""
-    return spark.read.options(**_READ_OPTIONS, lineSep=_line_end(spark, path)).csv(path)
+    _, line_end = _first_header(spark, path)
+    return spark.read.options(**_READ_OPTIONS, lineSep=line_end).csv(path)
 
 
 def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The extract files in a folder as a stream of ``DELIVERED_ROW``; a wrong header stops the stream."""
-    reader = file_stream(spark, f"{ddl(EXTRACT)}, unparsed_record string", files_per_batch)
-    reader.options(**_READ_OPTIONS, lineSep=_line_end(spark, folder), columnNameOfCorruptRecord="unparsed_record")
-    return reader.csv(folder).withColumn("source_file", F.col("_metadata.file_path"))
+    """The extract files in a folder as a stream of ``DELIVERED_ROW``; a wrong header stops the stream.
+
+    Senders may style the names as they like (``AvgLos`` for ``avg_los``), but the same in every file.
+    """
+    header, line_end = _first_header(spark, folder)
+    for sent, expected in zip_longest(header, EXTRACT, fillvalue=""):
+        if sent.replace("_", "").lower() != expected.replace("_", ""):
+            raise SchemaError(f"{folder}: CSV header does not conform, it has {sent!r} in place of {expected!r}")
+    schema = ddl(dict(zip(header, EXTRACT.values(), strict=True)) | {"unparsed_record": "string"})
+    reader = file_stream(spark, schema, files_per_batch)
+    reader.options(**_READ_OPTIONS, lineSep=line_end, columnNameOfCorruptRecord="unparsed_record")
+    return reader.csv(folder).select("*", "_metadata.file_path").toDF(*DELIVERED_ROW)
 
 
 def sort_out(delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Delivered rows as those accepted, with typed dates, and those rejected, with their reason."""
+    """Delivered rows as those accepted, with typed dates, and those rejected, with their reason.
+
+    The files are parsed once, however often the two results are read.
+    """
     reason = F.when(F.col("unparsed_record").isNotNull(), "malformed record")
     for name in DATES:
         reason = reason.when(F.col(name).isNotNull() & short_text_to_date(name).isNull(), f"unreadable {name}")
-    judged = delivered.withColumn("reject_reason", reason)
-    accepted = judged.where("reject_reason IS NULL").selectExpr(*EXTRACT)
+    parsed = staged(delivered.withColumn("reject_reason", reason), "delivery")
+    accepted = parsed.where("reject_reason IS NULL").selectExpr(*EXTRACT)
     accepted = accepted.withColumns({name: short_text_to_date(name) for name in DATES})
-    return accepted, judged.where("reject_reason IS NOT NULL")
+    return accepted, parsed.where("reject_reason IS NOT NULL")

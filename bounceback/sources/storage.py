@@ -6,9 +6,13 @@ needs a file system whose folder rename is atomic, such as HDFS.
 """
 
 import hashlib
+import logging
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +23,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _COMPLETE = "_SUCCESS"
 _CLAIM = "_run-"
 
+_log = logging.getLogger(__name__)
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 class OutputConflict(RuntimeError):
     """An output path already holds something that this run must neither reuse nor remove."""
@@ -38,16 +45,28 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
-def has_data(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists and holds at least one byte."""
+def require_input(spark: SparkSession, path: str) -> None:
+    """Raise ``FileNotFoundError`` unless there is a file or folder at the path."""
     files, location = _locate(spark, path)
-    return files.exists(location) and files.getContentSummary(location).getLength() > 0
+    if not files.exists(location):
+        raise FileNotFoundError(f"there is no input at {path}")
+
+
+class InputState(NamedTuple):
+    """Enough about a file or folder to notice that it has changed."""
+
+    path: str
+    modified: int
+    file_count: int
+    byte_count: int
 
 
-def _fingerprint(spark: SparkSession, path: str) -> tuple:
+def input_state(spark: SparkSession, path: str) -> InputState:
+    """The state of an input, which must exist."""
+    require_input(spark, path)
     files, location = _locate(spark, path)
     status, content = files.getFileStatus(location), files.getContentSummary(location)
-    return str(status.getPath()), status.getModificationTime(), content.getFileCount(), content.getLength()
+    return InputState(str(status.getPath()), status.getModificationTime(), content.getFileCount(), content.getLength())
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -62,14 +81,31 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder on shared storage that lasts until the application ends."""
+    """A new, empty folder on shared storage that lasts until the application or a ``scratch_scope`` ends."""
     folder = f"{checkpoint_folder(spark)}/{purpose}-{uuid4().hex}"
     files, location = _locate(spark, folder)
     files.mkdirs(location)
-    files.deleteOnExit(location)
+    if (scoped := _scoped_folders.get(None)) is None:
+        files.deleteOnExit(location)
+    else:
+        scoped.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made in the block when it ends, so that an endless job leaves none."""
+    made: list[str] = []
+    outer = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in made:
+            files, location = _locate(spark, folder)
+            files.delete(location, True)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them, partition by partition and in order, on shared storage."""
     checkpoint_folder(rows.sparkSession)
@@ -90,6 +126,7 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
     if files.exists(target):
         if not files.exists(target.suffix(f"/{_COMPLETE}")):
             raise OutputConflict(f"{path} exists but is not a complete output")
+        _log.info("%s is already complete", path)
         return
     staging = f"{target.getParent()}/_staging/{target.getName()}-{uuid4().hex}"
     _, attempt = _locate(spark, staging)
@@ -100,6 +137,7 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
             raise OutputConflict(f"could not publish {path}; is another run writing there?")
     finally:
         files.delete(attempt, True)
+    _log.info("published %s", path)
 
 
 class JobOutput:
@@ -112,7 +150,7 @@ class JobOutput:
     def __init__(self, spark: SparkSession, folder: str, inputs: Iterable[str], *settings: object):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        run = repr([settings, [_fingerprint(spark, path) for path in inputs]])
+        run = repr([settings, [input_state(spark, path) for path in inputs]])
         claim = _CLAIM + hashlib.sha256(run.encode()).hexdigest()[:16]
         if any(name.startswith(_CLAIM) and name != claim for name in children(spark, folder)):
             raise OutputConflict(f"{folder} belongs to a run with other inputs or settings")

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from bounceback.columns import EXTRACT, FEATURE_TABLE
 from bounceback.sources.schemas import TABLES, conform, ddl
-from bounceback.sources.storage import has_data
+from bounceback.sources.storage import input_state, require_input
 
 
 def table_path(folder: str, name: str) -> str:
@@ -18,15 +18,21 @@ def extract_path(folder: str) -> str:
     return table_path(folder, "stay_extract")
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet input with the columns that it has; ``FileNotFoundError`` if it is not there."""
+    require_input(spark, path)
+    return spark.read.parquet(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a folder, checked against its declared schema."""
     path = table_path(folder, name)
-    return conform(spark.read.parquet(path), TABLES[name], path)
+    return conform(read_parquet(spark, path), TABLES[name], path)
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
     """A checked modelling input: a delivered extract, or a table that one of the jobs here wrote."""
-    rows = spark.read.parquet(path)
+    rows = read_parquet(spark, path)
     typed_dates = ("admit_date", "date") in rows.dtypes
     return conform(rows, FEATURE_TABLE if typed_dates else EXTRACT, path)
 
@@ -43,7 +49,7 @@ def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataS
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """One table of a folder as a stream of the files that land in it."""
-    if has_data(spark, table_path(folder, name)):
+    if input_state(spark, table_path(folder, name)).byte_count:
         read_table(spark, folder, name)
     reader = file_stream(spark, ddl(TABLES[name]), files_per_batch)
     # The file source accepts a table that is a single file only when it is named by a pattern.

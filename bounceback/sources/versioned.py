@@ -13,6 +13,8 @@ from bounceback.operators.frames import literal_frame
 from bounceback.sources.storage import children, publish
 
 VERSION = "table_version"
+# A table of more parts than this is written out as one snapshot, which keeps reading it cheap.
+_MOST_PARTS = 200
 
 
 class VersionedTable:
@@ -37,6 +39,8 @@ class VersionedTable:
         if not self.has(version):
             stamped = rows.withColumn(VERSION, F.lit(version).cast("bigint"))
             publish(self.spark, self._folder("changes", version), stamped.write.parquet)
+        if len(self.versions()) > _MOST_PARTS:
+            self.compact()
 
     def read(self) -> DataFrame:
         """The table's current rows."""

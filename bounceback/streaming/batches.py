@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bounceback.columns import ENCOUNTER, PATIENT
 from bounceback.operators.skew import find_hot_keys, salted_join
-from bounceback.sources.storage import JobOutput, staged
+from bounceback.sources.storage import JobOutput, scratch_scope, staged
 from bounceback.sources.versioned import VERSION, VersionedTable
 
 
@@ -40,7 +40,8 @@ def consume(
 
     def store(batch: DataFrame, number: int) -> None:
         if not table.has(number):
-            table.write(changes(batch, number), number)
+            with scratch_scope(output.spark):
+                table.write(changes(batch, number), number)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(store).option("checkpointLocation", output.path("offsets"))

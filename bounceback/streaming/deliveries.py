@@ -11,7 +11,7 @@ from bounceback.models.spec import DEFAULT_MODELS, ModelSpec
 from bounceback.models.splits import in_fit_period, labelled_rows
 from bounceback.sources import csv_files
 from bounceback.sources.schemas import ddl
-from bounceback.sources.storage import JobOutput, checkpointed, scratch_folder
+from bounceback.sources.storage import JobOutput, scratch_folder
 from bounceback.sources.tables import read_table, stream_table
 from bounceback.sources.versioned import VersionedTable
 from bounceback.streaming.batches import CATCH_UP, Pace, consume, unseen
@@ -32,7 +32,7 @@ def run_csv_import(spark: SparkSession, csv_folder: str, output_folder: str, pac
     output = JobOutput(spark, output_folder, [], "csv import", csv_folder)
 
     def changes(delivered: DataFrame, number: int) -> DataFrame:
-        accepted, rejected = csv_files.sort_out(checkpointed(delivered))
+        accepted, rejected = csv_files.sort_out(delivered)
         quarantine(spark, output.folder).write(rejected, number)
         return accepted
 

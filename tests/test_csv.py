@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from bounceback.columns import ENCOUNTER, EXTRACT, FEATURE_TABLE
 from bounceback.plans.exploration import csv_column_types
 from bounceback.sources.csv_files import write_csv
+from bounceback.sources.schemas import SchemaError
 from bounceback.streaming.deliveries import quarantine, run_csv_import
 from tests.support import assert_same_rows, rows_of
 
@@ -52,13 +53,22 @@ def test_bad_rows_are_set_aside_and_no_file_is_loaded_twice(spark, tmp_path):
 
 
 def test_a_wrong_header_in_any_file_stops_the_import(spark, tmp_path):
-    deliver(tmp_path / "in" / "a.csv", [{ENCOUNTER: 1}])
     deliver(tmp_path / "in" / "b.csv", [{ENCOUNTER: 2}], columns=sorted(EXTRACT))
+    with pytest.raises(SchemaError, match="header does not conform"):
+        run_csv_import(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    deliver(tmp_path / "in" / "a.csv", [{ENCOUNTER: 1}] * 9)
     with pytest.raises(StreamingQueryException, match="header does not conform"):
         run_csv_import(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert not list((tmp_path / "out").rglob("*.parquet"))
 
 
+def test_headers_may_be_styled_differently(spark, tmp_path):
+    styled = [name.title().replace("_", "") for name in EXTRACT]
+    deliver(tmp_path / "in" / "a.csv", [{"EncounterKey": 1, "AvgLos": 2.5}], styled)
+    table = run_csv_import(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert rows_of(table.select(ENCOUNTER, "avg_los")) == [(1, 2.5)]
+
+
 def test_one_field_in_any_file_widens_its_column(spark, tmp_path):
     columns = ("whole", "dotted.name", "spaced", "blank", "dated")
     deliver(tmp_path / "a.csv", [{"whole": "+1", "dotted.name": "2", "spaced": "3", "dated": "4"}] * 50, columns)

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 from bounceback.clinical.warehouse import Warehouse
 from bounceback.operators.frames import literal_frame
 from bounceback.sources.schemas import SchemaError
-from bounceback.sources.storage import JobOutput, OutputConflict, checkpoint_folder, publish, staged
+from bounceback.sources.storage import (
+    JobOutput,
+    OutputConflict,
+    checkpoint_folder,
+    publish,
+    scratch_folder,
+    scratch_scope,
+    staged,
+)
 from bounceback.sources.tables import read_table
 from bounceback.sources.versioned import VersionedTable
 from tests.support import Stop, assert_same_rows, rows_of
@@ -59,6 +67,14 @@ def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert files and all(Path(file.removeprefix("file:")).is_relative_to(shared) for file in files)
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
+    before = Path(scratch_folder(spark, "before").removeprefix("file:"))
+    with scratch_scope(spark):
+        inside = Path(scratch_folder(spark, "inside").removeprefix("file:"))
+        assert inside.exists()
+    assert (before.exists(), inside.exists()) == (True, False)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
