@@ -42,6 +42,13 @@ _SUMS_PER_MERGE = 16
 Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
+class FoldResult(NamedTuple):
+    """The size of a fold, and how many of its rows were predicted right."""
+
+    tested: int
+    right: int
+
+
 class _Models(NamedTuple):
     """What a task must know of each distinct model."""
 
@@ -187,13 +194,13 @@ class _Boosters:
 
 def cross_validate_nested(
     stays: EncodedSet, fold_number: Column, ranking: Sequence[int], counts: Sequence[int], spec: ModelSpec
-) -> list[list[float]]:
-    """For each count, the accuracy in each non-empty fold of a booster on that many best slots.
+) -> list[list[FoldResult]]:
+    """For each count, how a booster on that many best slots does in each fold when trained on the others.
 
     ``ranking`` lists slot indexes from the best down, and ``fold_number`` is an expression of the key.
     """
     if not stays.size:
-        return [[] for _ in counts]
+        return [[FoldResult(0, 0)] * spec.folds for _ in counts]
     best_first = F.expr(f"array({', '.join(f'slots[{index}]' for index in ranking[: max(counts)])})")
     rows = stays.rows.select(vector_to_array("features").alias("slots"), "label", fold_number.alias("fold"))
     rows = checkpointed(rows.repartition(tasks_for(spec.folds * stays.size)).withColumn("slots", best_first))
@@ -206,4 +213,4 @@ def cross_validate_nested(
         results = boosters.test_results().T.reshape(len(counts), spec.folds, 2).tolist()
     finally:
         boosters.blocks.unpersist()
-    return [[right / tested for tested, right in folds if tested] for folds in results]
+    return [[FoldResult(*fold) for fold in folds] for folds in results]

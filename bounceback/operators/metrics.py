@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from bounceback.functions.numbers import doubles, is_finite
 from bounceback.operators.frames import unpivoted
 from bounceback.operators.ordered import fold_preceding, total
-from bounceback.operators.skew import HotKeys, find_hot_keys, salted_join
-from bounceback.sources.storage import checkpointed
+from bounceback.operators.skew import find_hot_keys, salted_join
 
 # Each cell of the confusion matrix, as label and prediction.
 CONFUSION_CELLS = {
@@ -77,25 +76,22 @@ def classification_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFram
     )
 
 
-def _thresholds(scored: DataFrame, by: Sequence[str]) -> tuple[DataFrame, HotKeys]:
+def _thresholds(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per group and distinct score, with the rows of each class at it and above it.
 
     ``pairs_right`` counts the pairs of a negative at this score with a positive that outranks it; a
     tie counts half. Equal scores are merged before the shuffle, so ties cause no skew.
     """
-    counts = checkpointed(
-        scored.groupBy(*by, "score").agg(
-            F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")
-        )
+    counts = scored.groupBy(*by, "score").agg(
+        F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")
     )
-    hot = find_hot_keys(counts, by)
     above = {
         "positives_above": total(F.col("positives")),
         "negatives_above": total(F.col("negatives")),
         "scores_above": total(F.lit(1)),
     }
-    steps = fold_preceding(counts, by, ["score"], above, descending=True, hot=hot).fillna(0, list(above))
-    return steps.withColumn("pairs_right", F.expr("negatives * (positives_above + positives / 2)")), hot
+    steps = fold_preceding(counts, by, ["score"], above, descending=True).fillna(0, list(above))
+    return steps.withColumn("pairs_right", F.expr("negatives * (positives_above + positives / 2)"))
 
 
 def _class_totals() -> list[Column]:
@@ -104,7 +100,7 @@ def _class_totals() -> list[Column]:
 
 def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group: the exact area under the ROC curve, null if a class is absent, and what it rests on."""
-    steps, _ = _thresholds(scored, by)
+    steps = _thresholds(scored, by)
     return steps.groupBy(*by).agg(
         F.expr("try_divide(sum(pairs_right), double(sum(positives)) * sum(negatives)) AS auc"),
         F.count("*").alias("distinct_scores"),
@@ -114,7 +110,8 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def roc_curves(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group with both classes: the origin, then a point per distinct score with the area up to it."""
-    steps, hot = _thresholds(scored, by)
+    steps = _thresholds(scored, by)
+    hot = find_hot_keys(steps, by)
     totals = steps.groupBy(*by).agg(*_class_totals()).where("positive_count > 0 AND negative_count > 0")
     steps = fold_preceding(steps, by, ["score"], {"pairs_above": total(F.col("pairs_right"))}, descending=True, hot=hot)
     points = salted_join(steps, totals, by, "inner", hot, "score").selectExpr(

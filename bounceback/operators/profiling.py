@@ -14,7 +14,6 @@ from bounceback.functions.numbers import doubles, is_finite
 from bounceback.functions.text import sql_name
 from bounceback.operators.frames import name_at, unpivoted, with_every
 from bounceback.operators.ordered import fold_preceding, numbered, total
-from bounceback.operators.skew import find_hot_keys
 from bounceback.sources.storage import checkpointed
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -88,14 +87,12 @@ def distributions(values: DataFrame) -> DataFrame:
     The value fills places ``rows_before`` up to ``rows_before + row_count``, of ``value_count``. Its
     column's ``distinct_count`` and ``mean_value`` come along.
     """
-    counts = checkpointed(_counted(values))
-    per_column = counts.groupBy("position").agg(
+    placed = fold_preceding(_counted(values), ["position"], ["value"], {"rows_before": total(F.col("row_count"))})
+    per_column = placed.groupBy("position").agg(
         F.sum("row_count").alias("value_count"),
         F.count("*").alias("distinct_count"),
         F.expr("IF(count(*) = 1, max(value), sum(value * row_count) / sum(row_count)) AS mean_value"),
     )
-    before = {"rows_before": total(F.col("row_count"))}
-    placed = fold_preceding(counts, ["position"], ["value"], before, hot=find_hot_keys(counts, ["position"]))
     return placed.fillna(0, ["rows_before"]).join(F.broadcast(per_column), "position")
 
 

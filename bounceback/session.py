@@ -9,11 +9,19 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# For an application that runs one job. No result depends on these.
+JOB_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A feature build or a micro-batch compiles more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A class loader per session slows every compilation, and there is only one session.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def start_session(job: str) -> SparkSession:
     """A session for one job. Master, memory and the checkpoint folder come from spark-submit."""
-    builder = SparkSession.builder.appName(f"bounceback {job}")
-    return builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
+    return SparkSession.builder.appName(f"bounceback {job}").config(map=JOB_SETTINGS).getOrCreate()
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -1,5 +1,7 @@
 """Parquet inputs. A folder holds each table as ``<name>.parquet``, one file or a folder of files."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -10,7 +12,7 @@ from bounceback.sources.storage import input_state, require_input
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder keeps the named table."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
+    return posixpath.join(folder, f"{name}.parquet")
 
 
 def extract_path(folder: str) -> str:
@@ -53,4 +55,4 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
         read_table(spark, folder, name)
     reader = file_stream(spark, ddl(TABLES[name]), files_per_batch)
     # The file source accepts a table that is a single file only when it is named by a pattern.
-    return reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet}}")
+    return reader.parquet(table_path(folder, "{" + name + "}"))

@@ -3,16 +3,22 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from bounceback.session import JOB_SETTINGS
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+# On a few hundred rows, the JVM's optimising compiler costs more time than it saves.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config(map=JOB_SETTINGS)
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -132,4 +132,5 @@ def test_shared_passes_give_what_mllib_gives_one_fit_at_a_time(spark, stays, enc
 
     one_by_one = in_parallel(spark, *(partial(accuracy, count, fold) for count in counts for fold in range(2)))
     assert len(set(one_by_one)) > 4
-    assert np.ravel(cross_validate_nested(encoded, fold_number, ranking, counts, spec)).tolist() == one_by_one
+    together = cross_validate_nested(encoded, fold_number, ranking, counts, spec)
+    assert [fold.right / fold.tested for folds in together for fold in folds] == one_by_one
