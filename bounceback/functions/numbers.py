@@ -17,7 +17,7 @@ def flag(condition: Column) -> Column:
 
 def doubles(columns: Iterable[str]) -> Column:
     """Several numeric columns as one ``array<double>``."""
-    values = ", ".join(f"double({sql_name(name)})" for name in columns)
+    values = ", ".join(f"CAST({sql_name(name)} AS double)" for name in columns)
     return F.expr(f"CAST(array({values}) AS array<double>)")
 
 

@@ -1,10 +1,13 @@
 """Text matching as the warehouse does it: case and trailing spaces never matter."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_PLAIN_TEXT = re.compile(r"[A-Za-z0-9 _.*-]*")
+
 
 def sql_name(column: str) -> str:
     """A column name quoted for use in a SQL expression."""
@@ -12,8 +15,8 @@ def sql_name(column: str) -> str:
 
 
 def sql_text(value: str) -> str:
-    """A SQL constant for any text. Bytes are spelt out, so no escaping setting can change them."""
-    return f"string(X'{value.encode().hex()}')"
+    """A SQL constant for any text. Unusual text is spelt in bytes, which no escaping setting can change."""
+    return f"'{value}'" if _PLAIN_TEXT.fullmatch(value) else f"CAST(X'{value.encode().hex()}' AS string)"
 
 
 def folded(column: Column | str) -> Column:

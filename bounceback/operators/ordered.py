@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from bounceback.operators.skew import HotKeys, find_hot_keys
 from bounceback.sources.storage import checkpointed
 
+_EVERYTHING = "_everything"
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -52,8 +54,13 @@ def fold_preceding(
     """Add a column per fold, summarising the rows of the same group that come strictly before a row.
 
     The columns are null on a group's first row. ``order`` must have no ties within a group. With no
-    keys, all rows form one group. Without ``hot``, the rows are stored and probed for hot groups.
+    keys, all rows form one group, which is always split. Without ``hot``, the rows are stored and probed
+    for hot groups.
     """
+    if not keys:
+        whole = checkpointed(rows.withColumn(_EVERYTHING, F.lit(0)))
+        pieces = find_hot_keys(whole, [_EVERYTHING]).pieces
+        return _fold_by_range(whole, [_EVERYTHING], order, folds, descending, pieces).drop(_EVERYTHING)
     if hot is None or hot:
         rows = checkpointed(rows)
     if hot is None:

@@ -16,6 +16,7 @@ BROADCAST_SETTING = "spark.bounceback.broadcastRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
 _DEFAULT_BROADCAST_ROWS = 2_000_000
 _PROBES_PER_HOT_KEY = 200
+_FEWEST_PIECES = 8
 # A key that is not among this many largest holds under a thousandth of the rows.
 _MOST_HOT_KEYS = 1000
 # More pieces would cost more in copies of the other side than they save.
@@ -39,26 +40,23 @@ class HotKeys:
     @property
     def holds_row(self) -> Column:
         """Whether a row belongs to one of the groups."""
-        return _key_hash(self.columns).isin(*self.hashes) if self else F.lit(False)
+        return F.xxhash64(*self.columns).isin(*self.hashes) if self else F.lit(False)
 
 
-def _key_hash(columns: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *columns)
+def find_hot_keys(rows: DataFrame, columns: Sequence[str], above: int | None = None) -> HotKeys:
+    """Estimate which groups exceed ``spark.bounceback.hotKeyRows``, or ``above`` if that is lower.
 
-
-def find_hot_keys(rows: DataFrame, columns: Sequence[str], above: int = _DEFAULT_HOT_KEY_ROWS) -> HotKeys:
-    """Estimate which groups exceed ``above`` rows, from a thin probe of the key columns.
-
-    With no columns the whole table is one group. ``spark.bounceback.hotKeyRows`` overrides ``above``.
+    Only a thin probe of the key columns is counted. No row of any result is left out by it.
     """
     settings = rows.sparkSession.conf
-    above = int(settings.get(HOT_KEY_SETTING, str(above)))
+    rows_per_task = int(settings.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    above = min(above or rows_per_task, rows_per_task)
     fraction = min(1.0, _PROBES_PER_HOT_KEY / above)
-    probes = rows.sample(fraction, seed=0).groupBy(_key_hash(columns).alias("hash")).count()
+    probes = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*columns).alias("hash")).count()
     hot = probes.where(F.col("count") > above * fraction).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
     hot_rows = sum(group["count"] for group in hot) / fraction
     most_pieces = 4 * int(settings.get("spark.sql.shuffle.partitions"))
-    pieces = max(1, min(most_pieces, math.ceil(4 * hot_rows / above)))
+    pieces = max(_FEWEST_PIECES, min(most_pieces, math.ceil(4 * hot_rows / rows_per_task)))
     return HotKeys(tuple(columns), tuple(group["hash"] for group in hot), pieces)
 
 

@@ -5,12 +5,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.columns import ENCOUNTER, PATIENT
 from bounceback.operators.skew import find_hot_keys, salted_join
-from bounceback.sources.storage import JobOutput, scratch_scope, staged
+from bounceback.sources.storage import JobOutput, require_input, scratch_scope, staged
 from bounceback.sources.versioned import VERSION, VersionedTable
 
 
@@ -25,6 +25,12 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def stream_output(spark: SparkSession, output_folder: str, source: str, *settings: object) -> JobOutput:
+    """A stream's output folder. It is tied to where the input lies, since the files there keep changing."""
+    require_input(spark, source)
+    return JobOutput(spark, output_folder, [], str(source).rstrip("/"), *settings)
+
+
 def consume(
     stream: DataFrame,
     output: JobOutput,
@@ -45,7 +51,11 @@ def consume(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(store).option("checkpointLocation", output.path("offsets"))
-    writer.trigger(**trigger).start().awaitTermination()
+    query = writer.trigger(**trigger).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
     return table.read()
 
 

@@ -1,4 +1,7 @@
-"""Per-stay features kept current while staff chart them, also for patients still in the house."""
+"""Per-stay features kept current while staff chart them, also for patients still in the house.
+
+The other tables are read anew for every batch. A charted row counts only if its admission is there by then.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +11,10 @@ from bounceback.clinical.stays import started_stays
 from bounceback.clinical.warehouse import Warehouse
 from bounceback.columns import ENCOUNTER, SCORES
 from bounceback.sources.schemas import ddl
-from bounceback.sources.storage import JobOutput, scratch_folder
+from bounceback.sources.storage import scratch_folder
 from bounceback.sources.tables import stream_table
 from bounceback.sources.versioned import VersionedTable
-from bounceback.streaming.batches import CATCH_UP, Pace, consume, merged
+from bounceback.streaming.batches import CATCH_UP, Pace, consume, merged, stream_output
 
 _ACUITY = ddl({ENCOUNTER: "bigint", "score_instant": "timestamp_ntz", **dict.fromkeys(SCORES, "double")})
 _LACE = f"{ENCOUNTER} bigint, reading_date date, lace_score double, lace string"
@@ -20,7 +23,7 @@ _COMORBIDITIES = f"{ENCOUNTER} bigint, comorbidity_group string, event_rows bigi
 
 def run_acuity_stream(spark: SparkSession, folder: str, output_folder: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Maintain ``latest_acuity``: each stay's last workload scoring. An older one never replaces it."""
-    output = JobOutput(spark, output_folder, [], "acuity stream", folder)
+    output = stream_output(spark, output_folder, folder, "acuity stream")
     table = VersionedTable(spark, output.path("latest_acuity"), _ACUITY, [ENCOUNTER])
 
     def changes(scores: DataFrame, _: int) -> DataFrame:
@@ -32,7 +35,7 @@ def run_acuity_stream(spark: SparkSession, folder: str, output_folder: str, pace
 
 def run_lace_stream(spark: SparkSession, folder: str, output_folder: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Maintain ``lace_bands``: each stay's last LACE reading and its band."""
-    output = JobOutput(spark, output_folder, [], "lace stream", folder)
+    output = stream_output(spark, output_folder, folder, "lace stream")
     table = VersionedTable(spark, output.path("lace_bands"), _LACE, [ENCOUNTER])
 
     def changes(values: DataFrame, _: int) -> DataFrame:
@@ -46,7 +49,7 @@ def run_lace_stream(spark: SparkSession, folder: str, output_folder: str, pace:
 
 def run_comorbidity_stream(spark: SparkSession, folder: str, output_folder: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Maintain ``comorbidities``: the number of diagnosis events per encounter and comorbidity group."""
-    output = JobOutput(spark, output_folder, [], "comorbidity stream", folder)
+    output = stream_output(spark, output_folder, folder, "comorbidity stream")
     table = VersionedTable(spark, output.path("comorbidities"), _COMORBIDITIES, [ENCOUNTER, "comorbidity_group"])
 
     def totals(rows: DataFrame) -> DataFrame:

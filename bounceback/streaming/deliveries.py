@@ -11,10 +11,10 @@ from bounceback.models.spec import DEFAULT_MODELS, ModelSpec
 from bounceback.models.splits import in_fit_period, labelled_rows
 from bounceback.sources import csv_files
 from bounceback.sources.schemas import ddl
-from bounceback.sources.storage import JobOutput, scratch_folder
+from bounceback.sources.storage import scratch_folder
 from bounceback.sources.tables import read_table, stream_table
 from bounceback.sources.versioned import VersionedTable
-from bounceback.streaming.batches import CATCH_UP, Pace, consume, unseen
+from bounceback.streaming.batches import CATCH_UP, Pace, consume, stream_output, unseen
 
 _SCORES = f"{ENCOUNTER} bigint, in_training int, probability double, prediction int"
 
@@ -29,7 +29,7 @@ def run_csv_import(spark: SparkSession, csv_folder: str, output_folder: str, pac
 
     Each file is loaded once, however often the job runs. Repeated rows are kept.
     """
-    output = JobOutput(spark, output_folder, [], "csv import", csv_folder)
+    output = stream_output(spark, output_folder, csv_folder, "csv import")
 
     def changes(delivered: DataFrame, number: int) -> DataFrame:
         accepted, rejected = csv_files.sort_out(delivered)
@@ -42,7 +42,7 @@ def run_csv_import(spark: SparkSession, csv_folder: str, output_folder: str, pac
 
 def run_extract_stream(spark: SparkSession, folder: str, output_folder: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Maintain ``stays``: one whole row per encounter from overlapping deliveries of the extract."""
-    output = JobOutput(spark, output_folder, [], "extract stream", folder)
+    output = stream_output(spark, output_folder, folder, "extract stream")
     table = VersionedTable(spark, output.path("stays"), ddl(EXTRACT))
     deliveries = stream_table(spark, folder, "stay_extract", pace.files_per_batch)
     return consume(deliveries, output, table, lambda batch, _: unseen(batch.distinct(), table, ENCOUNTER), pace)
@@ -66,7 +66,7 @@ def run_scoring_stream(
 
     The first run trains it on the labelled stays of the fit period that have arrived by then.
     """
-    output = JobOutput(spark, output_folder, [], "scoring stream", folder, spec)
+    output = stream_output(spark, output_folder, folder, "scoring stream", spec)
 
     def train(path: str) -> None:
         early = labelled_rows(read_table(spark, folder, "stay_extract")).where(in_fit_period())

@@ -13,10 +13,10 @@ from bounceback.functions.dates import key_to_date
 from bounceback.functions.numbers import flag
 from bounceback.operators.skew import HotKeys, find_hot_keys, salted_join
 from bounceback.operators.timeline import DAY, daily_totals, days_before, on_day
-from bounceback.sources.storage import JobOutput, scratch_folder
+from bounceback.sources.storage import scratch_folder
 from bounceback.sources.tables import stream_table
 from bounceback.sources.versioned import VersionedTable
-from bounceback.streaming.batches import CATCH_UP, Pace, consume, with_neighbours
+from bounceback.streaming.batches import CATCH_UP, Pace, consume, stream_output, with_neighbours
 
 _STAYS = f"{ENCOUNTER} bigint, {PATIENT} bigint, admit_date date, discharge_date date"
 _ALERTS = f"index_encounter_key bigint, return_encounter_key bigint, {PATIENT} bigint, return_date date, gap_days int"
@@ -57,7 +57,7 @@ def run_alert_stream(
 ) -> DataFrame:
     """Append to ``alerts`` every pair of a discharge and a return within the readmission window, once."""
     window = spec.readmission_days
-    output = JobOutput(spark, output_folder, [], "alert stream", folder, window, spec.excluded_services)
+    output = stream_output(spark, output_folder, folder, "alert stream", window, spec.excluded_services)
     log = VersionedTable(spark, output.path("stays_seen"), _STAYS)
 
     def changes(batch: DataFrame, number: int) -> DataFrame:
@@ -94,7 +94,7 @@ def run_ed_lookback_stream(
 ) -> DataFrame:
     """Maintain ``ed_lookback``: each admission's recent emergency visits, counting a resent visit once."""
     lookback = spec.ed_lookback_days
-    output = JobOutput(spark, output_folder, [], "ed look-back stream", folder, lookback)
+    output = stream_output(spark, output_folder, folder, "ed look-back stream", lookback)
     log = VersionedTable(spark, output.path("arrivals_seen"), _ARRIVALS)
 
     def arrivals(name: str, date_key: str, is_visit: bool) -> DataFrame:
