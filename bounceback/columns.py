@@ -110,6 +110,11 @@ CATEGORIES = tuple(name for name in FEATURES if FEATURE_TABLE[name] == "string")
 NUMERIC_FEATURES = tuple(name for name in FEATURES if name not in CATEGORIES)
 
 
+def numeric_features(table: DataFrame) -> tuple[str, ...]:
+    """The numeric features of a table; the point-in-time layout has one more than the others."""
+    return (*NUMERIC_FEATURES, "lymphoma") if "lymphoma" in table.columns else NUMERIC_FEATURES
+
+
 def packed(table: DataFrame, flags: Sequence[str] = COMORBIDITIES) -> DataFrame:
     """A narrower view of a feature table: its categories in one array and its flags in another."""
     arrays = {

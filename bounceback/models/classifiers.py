@@ -36,7 +36,6 @@ from bounceback.sources.storage import checkpointed
 # Trees see each feature's values in at most this many bins.
 BINS = 32
 _DEEPEST_TREE = 30
-_ROUNDS_PER_CHECKPOINT = 25
 _MOST_ROWS_PER_TASK = 250_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -161,7 +160,6 @@ def fit_booster(train: EncodedSet, rounds: int, spec: ModelSpec) -> Classifier:
         maxBins=BINS,
         stepSize=spec.learning_rate,
         featureSubsetStrategy=str(float(spec.slot_share)),
-        checkpointInterval=_ROUNDS_PER_CHECKPOINT,
         seed=spec.seed,
     )
     return _fit(booster, train)

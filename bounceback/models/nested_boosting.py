@@ -6,7 +6,8 @@ candidate threshold for their own rows, Spark adds the sums up, and every model
 the features it may use. Models that have made the same choices so far share one set of sums.
 
 The trees are those of MLlib's ``GBTClassifier``: variance splits on the gradient of the log loss, with
-the first tree fitted to the labels. Sums are integers, so partitioning cannot change a result.
+the first tree fitted to the labels. Sums are integers, so partitioning cannot change a result. The rows
+are held as an RDD of numpy blocks, since hundreds of passes would each pay for planning and conversion.
 """
 
 import math
@@ -147,6 +148,7 @@ class _Boosters:
         self._regroup(test_folds[:, None])
 
     def add_tree(self) -> None:
+        """Grow one more tree in every model, with one pass per level."""
         splits, nodes = np.zeros((len(self.family), 0), int), None
         for _ in range(self.spec.depth):
             left = self._total(partial(_node_sums, self._distinct(), splits[self.heads], self.rounds == 0))
@@ -164,6 +166,7 @@ class _Boosters:
             self._store_margins()
 
     def test_results(self) -> np.ndarray:
+        """The rows tested and the rows predicted right (2 x models)."""
         return self._total(partial(_test_results, self._distinct()))[:, self.family]
 
     def _on_offer(self, nodes: int) -> np.ndarray:
@@ -183,6 +186,7 @@ class _Boosters:
         return self.blocks.map(per_block).treeReduce(np.add, max(1, levels))
 
     def _store_margins(self) -> None:
+        """Fold the recent trees into the blocks. A lost block is recomputed from the last checkpoint."""
         previous = self.blocks
         self.blocks = previous.map(partial(_updated, self._distinct())).persist(StorageLevel.MEMORY_AND_DISK)
         if self.rounds % (_ROUNDS_PER_UPDATE * _UPDATES_PER_CHECKPOINT) == 0:

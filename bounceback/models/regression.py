@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bounceback.columns import ENCOUNTER, FEATURES, GAP
+from bounceback.columns import CATEGORIES, ENCOUNTER, GAP, numeric_features
 from bounceback.models import splits
 from bounceback.models.encoding import Encoder
 from bounceback.models.least_squares import Design, LinearFit
@@ -18,7 +18,8 @@ class RegressionStudy:
 
     def __init__(self, extract: DataFrame, spec: ModelSpec = DEFAULT_MODELS):
         self.spec = spec
-        self._rows = extract.where(F.col(GAP).isNotNull()).selectExpr(ENCOUNTER, GAP, *FEATURES)
+        known = extract.where(F.col(GAP).isNotNull())
+        self._rows = known.selectExpr(ENCOUNTER, GAP, *numeric_features(extract), *CATEGORIES)
 
     @computed_once
     def design(self) -> Design:
@@ -46,7 +47,7 @@ class RegressionStudy:
 
 
 def _design(rows: DataFrame) -> Design:
-    return Design.of(rows.distinct(), Encoder.fit(rows), GAP)
+    return Design.of(rows.distinct(), Encoder.fit(rows, numeric_features(rows)), GAP)
 
 
 def prediction_errors(predictions: DataFrame, *by: str) -> DataFrame:

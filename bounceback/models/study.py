@@ -8,7 +8,7 @@ from statistics import fmean
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bounceback.columns import ENCOUNTER, LABEL
+from bounceback.columns import ENCOUNTER, LABEL, numeric_features
 from bounceback.models import splits
 from bounceback.models.classifiers import (
     Classifier,
@@ -44,6 +44,7 @@ class ClassifierStudy:
         self.spark = extract.sparkSession
         self.spec = spec
         self._labelled = splits.labelled_rows(extract)
+        self._numeric = numeric_features(extract)
 
     @computed_once
     def _keys(self) -> DataFrame:
@@ -69,7 +70,7 @@ class ClassifierStudy:
     @computed_once
     def encoder(self) -> Encoder:
         """The encoding of all features, with the category values of the fit set."""
-        return Encoder.fit(self._rows_of("fit"))
+        return Encoder.fit(self._rows_of("fit"), self._numeric)
 
     @computed_once
     def _fit_set(self) -> EncodedSet:
@@ -183,7 +184,8 @@ class ClassifierStudy:
             for slot, share in zip(model.encoder.names, model.importances(), strict=True)
         ]
         known = literal_frame(self.spark, shares, "model_name string, slot_name string, importance double")
-        slots = vocabulary(self._labelled).select(F.explode(F.lit(list(model_names))).alias("model_name"), "slot_name")
+        each_model = F.explode(F.lit(list(model_names))).alias("model_name")
+        slots = vocabulary(self._labelled, self._numeric).select(each_model, "slot_name")
         rated = slots.join(known, ["model_name", "slot_name"], "left").fillna(0.0, ["importance"])
         rated = rated.withColumn("descending", -F.col("importance"))
         return numbered(rated, ["model_name"], ["descending", "slot_name"], "place", start=1).selectExpr(

@@ -5,7 +5,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from bounceback.columns import EXTRACT, FEATURE_TABLE
+from bounceback.columns import EXTRACT, FEATURE_TABLE, POINT_IN_TIME_TABLE
 from bounceback.sources.schemas import TABLES, conform, ddl
 from bounceback.sources.storage import input_state, require_input
 
@@ -35,8 +35,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
     """A checked modelling input: a delivered extract, or a table that one of the jobs here wrote."""
     rows = read_parquet(spark, path)
-    typed_dates = ("admit_date", "date") in rows.dtypes
-    return conform(rows, FEATURE_TABLE if typed_dates else EXTRACT, path)
+    if ("admit_date", "date") not in rows.dtypes:
+        return conform(rows, EXTRACT, path)
+    return conform(rows, POINT_IN_TIME_TABLE if "lymphoma" in rows.columns else FEATURE_TABLE, path)
 
 
 def extract_in(spark: SparkSession, folder: str) -> DataFrame:

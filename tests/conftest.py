@@ -19,6 +19,8 @@ def spark():
         .config(map=JOB_SETTINGS)
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", _QUICK_JVM)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -134,3 +134,18 @@ def test_shared_passes_give_what_mllib_gives_one_fit_at_a_time(spark, stays, enc
     assert len(set(one_by_one)) > 4
     together = cross_validate_nested(encoded, fold_number, ranking, counts, spec)
     assert [fold.right / fold.tested for folds in together for fold in folds] == one_by_one
+
+
+def test_shared_passes_survive_the_loss_of_every_cached_block(encoded, monkeypatch):
+    monkeypatch.setattr(nested_boosting, "_ROUNDS_PER_UPDATE", 1)
+    monkeypatch.setattr(nested_boosting, "_UPDATES_PER_CHECKPOINT", 2)
+    spec = replace(DEFAULT_MODELS, rounds=3, folds=2)
+    run = partial(cross_validate_nested, encoded, F.col(ENCOUNTER) % 2, [2, 1, 3, 0], [2, 4], spec)
+    undisturbed, add_tree = run(), nested_boosting._Boosters.add_tree
+
+    def add_tree_and_lose_the_cache(boosters):
+        add_tree(boosters)
+        boosters.blocks.unpersist(blocking=True)
+
+    monkeypatch.setattr(nested_boosting._Boosters, "add_tree", add_tree_and_lose_the_cache)
+    assert run() == undisturbed

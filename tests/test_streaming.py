@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
@@ -12,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from bounceback.columns import ADMIT_KEY, ENCOUNTER, LABEL
 from bounceback.models.classifiers import Classifier
 from bounceback.models.spec import DEFAULT_MODELS
+from bounceback.sources import versioned
 from bounceback.sources.tables import read_table
 from bounceback.sources.versioned import VersionedTable
 from bounceback.streaming import bedside, deliveries, returns
@@ -46,7 +48,10 @@ def deliver(folder: Path, name: str, third: int) -> Path:
 
 @pytest.fixture(scope="module")
 def interrupted_runs(spark, tmp_path_factory):
-    """Each stream is killed just after its second batch first writes, and then resumed with a late file."""
+    """Each stream is killed just after its second batch first writes, and then resumed with a late file.
+
+    Its tables are compacted along the way.
+    """
     base, write, stopped = tmp_path_factory.mktemp("streams"), VersionedTable.write, set()
 
     def write_then_stop(table, rows, version):
@@ -72,6 +77,7 @@ def interrupted_runs(spark, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(STREAMS)) as pool:
         patch.setattr(VersionedTable, "write", write_then_stop)
+        patch.setattr(versioned, "_MOST_PARTS", 2)
         return {name: pool.submit(run, name) for name in STREAMS}
 
 
@@ -80,6 +86,23 @@ def test_a_resumed_stream_loses_and_doubles_nothing(interrupted_runs, name):
     interrupted_runs[name].result()
 
 
+def test_a_stream_with_an_interval_waits_for_its_first_file(spark, tmp_path):
+    (tmp_path / "stay_extract.parquet").mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(ingest, spark, str(tmp_path), str(tmp_path / "out"), Pace(interval="1 second"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            deliver(tmp_path / "upload", "stay_extract", 0).rename(tmp_path / "stay_extract.parquet" / "a.parquet")
+            while query.isActive and not any(progress.numInputRows for progress in query.recentProgress):
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    delivered = read_table(spark, str(tmp_path), "stay_extract").select(ENCOUNTER).distinct()
+    assert sum(month.stay_count for month in job.result().collect()) == delivered.count()
+
+
 def test_streamed_scores_equal_batch_scores_of_the_first_saved_model(spark, tmp_path):
     folder, output = tmp_path / "in", str(tmp_path / "out")
     spec = replace(DEFAULT_MODELS, unvalidated_rounds=3)

@@ -20,7 +20,7 @@ from bounceback.plans.classification import (
     run_top_feature_refit,
 )
 from bounceback.session import in_parallel
-from bounceback.sources.tables import extract_in, extract_path
+from bounceback.sources.tables import extract_in, extract_path, read_extract
 from tests.support import Stop, pairwise_auc, rows_of, run_sql
 
 SHORT = replace(
@@ -149,3 +149,4 @@ def test_the_discharge_model_is_tested_on_unseen_patients(spark, small_folder, t
     assert set(map(len, sides)) == {1}
     assert list(sides).count({"test"}) == math.ceil(len(sides) / 4)
     assert len(Classifier.load(spark, str(tmp_path / "classifier")).encoder.columns) == 63
+    assert len(ClassifierStudy(read_extract(spark, str(tmp_path / "feature_table"))).encoder.columns) == 63
