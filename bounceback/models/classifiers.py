@@ -61,8 +61,7 @@ class EncodedSet:
         stays = labelled_stays(rows, encoder.columns)
         laid_out = stays.repartition(tasks_for(size), ENCOUNTER).sortWithinPartitions(ENCOUNTER)
         label = F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES)
-        encoded = laid_out.select(ENCOUNTER, label, encoder.vector().alias("features"))
-        return cls(encoder, checkpointed(encoded), size, positives)
+        return cls(encoder, checkpointed(encoder.encode(laid_out, ENCOUNTER, label)), size, positives)
 
     def where(self, condition: Column) -> Self:
         """The stays that meet a condition on their key."""
@@ -117,7 +116,7 @@ class Classifier:
         scoring, when they are narrow.
         """
         if self.model:
-            rows = self.model.transform(rows.select(*keep, self.encoder.vector().alias("features")))
+            rows = self.model.transform(self.encoder.encode(rows, *keep))
         probability = vector_to_array("probability")[1] if self.model else F.lit(0.5)
         scored = rows.select(*keep, probability.alias("probability")).distinct()
         return scored.withColumn("prediction", flag(F.col("probability") > 0.5))

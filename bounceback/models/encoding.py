@@ -2,14 +2,15 @@
 
 Null and non-finite numbers become 0. Values are exact text, ordered by code point, and a null or unseen
 value leaves all slots of its category 0. MLlib's indexer and encoder are not used because they reject
-empty text and order values by UTF-16 units.
+empty text and order values by UTF-16 units. A value finds its slot in a hash table and rows are sparse
+vectors, so a row costs the same however many slots there are.
 """
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 from typing import NamedTuple, Self
 
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,9 @@ from bounceback.functions.text import sql_name, sql_text
 from bounceback.operators.frames import literal_frame, name_at, union_all, unpivoted
 from bounceback.operators.ordered import numbered
 from bounceback.operators.profiling import text_values
+from bounceback.session import computed_once
 from bounceback.sources.storage import staged
 
-# Models hold a dense row of slots per stay, and least squares a square of them.
-MOST_MODEL_SLOTS = 5000
-
 
 class Slot(NamedTuple):
     """One column of the design matrix: a numeric feature, or one value of a category."""
@@ -40,7 +39,7 @@ class Slot(NamedTuple):
 
 @dataclass(frozen=True)
 class Encoder:
-    """The slots that a model was trained on, and the expressions that fill them from a feature table."""
+    """The slots that a model was trained on, numeric ones first. Like the model, it has one entry per slot."""
 
     slots: tuple[Slot, ...]
 
@@ -49,9 +48,7 @@ class Encoder:
         cls, rows: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES, categories: Sequence[str] = CATEGORIES
     ) -> Self:
         """Learn the category values from the given rows. None is left out, however rare."""
-        values = text_values(rows, categories).distinct().take(MOST_MODEL_SLOTS + 1)
-        if len(numeric) + len(values) > MOST_MODEL_SLOTS:
-            raise ValueError(f"the features need over {MOST_MODEL_SLOTS} slots; recode the free-text categories")
+        values = text_values(rows, categories).distinct().collect()
         return cls((*map(Slot, numeric), *(Slot(categories[position], value) for position, value in sorted(values))))
 
     @classmethod
@@ -79,46 +76,39 @@ class Encoder:
         """An encoder of only these slots, in their present order."""
         return type(self)(tuple(self.slots[index] for index in sorted(indexes)))
 
-    def values(self) -> Column:
-        """A row's slots as ``array<double>``."""
-        blocks = []
-        for category, slots in self._blocks():
-            if category is None:
-                blocks.append(F.transform(doubles(slot.column for slot in slots), finite_or_zero))
-            else:
-                # Sliding a window over a constant row with a single 1 replaces a comparison per slot.
-                width = len(slots)
-                spike = constants([0.0] * (width - 1) + [1.0] + [0.0] * width)
-                blocks.append(F.slice(spike, width + 1 - _place(category, slots), width))
-        return F.concat(*blocks)
-
-    def weighted_sum(self, weights: Sequence[float]) -> Column:
-        """The inner product of a row's slots with one weight per slot, without spelling the slots out."""
-        weight_of, parts = dict(zip(self.slots, weights, strict=True)), []
-        for category, slots in self._blocks():
-            factors = [weight_of[slot] for slot in slots]
-            if category is None:
-                numbers = doubles(slot.column for slot in slots)
-                products = F.zip_with(numbers, constants(factors), lambda value, factor: finite_or_zero(value) * factor)
-                parts.append(F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product))
-            else:
-                parts.append(constants([0.0, *factors])[_place(category, slots)])
-        return sum(parts, F.lit(0.0))
-
-    def vector(self) -> Column:
-        """A row's slots as an MLlib vector."""
-        return array_to_vector(self.values())
-
-    def _blocks(self) -> list[tuple[str | None, list[Slot]]]:
-        """Runs of slots: those of one category under its name, and numeric ones under None."""
-        runs = groupby(self.slots, key=lambda slot: None if slot.value is None else slot.column)
-        return [(category, list(slots)) for category, slots in runs]
-
-
-def _place(category: str, slots: Sequence[Slot]) -> Column:
-    """Which of the slots a row's value belongs to, counted from 1; 0 if it is null or unseen."""
-    known = ", ".join(sql_text(slot.value) for slot in slots)
-    return F.expr(f"int(coalesce(array_position(array({known}), {sql_name(category)}), 0))")
+    def encode(self, rows: DataFrame, *keep: Column | str) -> DataFrame:
+        """The ``keep`` columns, and each row's slots as the MLlib vector ``features``."""
+        numeric = [slot.column for slot in self.slots if slot.value is None]
+        categories = [column for column in self.columns if column not in numeric]
+        named_values = ", ".join(f"{sql_text(column + '=')} || {sql_name(column)}" for column in categories)
+        numbers = array_to_vector(F.transform(doubles(numeric), finite_or_zero))
+        parts = rows.select(
+            *keep,
+            numbers.alias("_numbers", metadata={"ml_attr": {"num_attrs": len(numeric)}}),
+            F.expr(f"array_compact(CAST(array({named_values}) AS array<string>)) AS _values"),
+        )
+        if categories:
+            parts = self._indicators.transform(parts)
+        blocks = ["_numbers"] * bool(numeric) + ["_indicators"] * bool(categories)
+        assembled = VectorAssembler(inputCols=blocks, outputCol="features").transform(parts)
+        return assembled.drop("_numbers", "_values", "_indicators")
+
+    @computed_once
+    def _indicators(self) -> CountVectorizerModel:
+        names = [slot.name for slot in self.slots if slot.value is not None]
+        return CountVectorizerModel.from_vocabulary(names, inputCol="_values", outputCol="_indicators")
+
+
+def stored_entries() -> tuple[Column, Column]:
+    """The slot indexes and values that ``features`` stores. MLlib keeps a vector dense if few slots are 0."""
+    vector = F.unwrap_udt("features")
+    return F.coalesce(vector["indices"], F.transform(vector["values"], lambda _, index: index)), vector["values"]
+
+
+def weighted_sum(weights: Sequence[float]) -> Column:
+    """The inner product of ``features`` with one weight per slot."""
+    products = F.zip_with(*stored_entries(), lambda index, value: constants(weights)[index] * value)
+    return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
 
 
 def _filled_slots(rows: DataFrame, numeric: Sequence[str], categories: Sequence[str], *keep: str) -> DataFrame:

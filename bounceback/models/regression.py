@@ -42,8 +42,9 @@ class RegressionStudy:
 
     def predictions(self) -> DataFrame:
         """Every stay's set, true and predicted days, and the distance between the two."""
-        predicted = self._split.select(ENCOUNTER, "set_name", GAP, self.predictor.prediction().alias("predicted_days"))
-        return predicted.distinct().withColumn("absolute_residual", F.abs(F.col(GAP) - F.col("predicted_days")))
+        predicted = self.predictor.predict(self._split, ENCOUNTER, "set_name", GAP).distinct()
+        predicted = predicted.withColumnRenamed("prediction", "predicted_days")
+        return predicted.withColumn("absolute_residual", F.abs(F.col(GAP) - F.col("predicted_days")))
 
 
 def _design(rows: DataFrame) -> Design:

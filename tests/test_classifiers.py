@@ -4,10 +4,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from bounceback.columns import ENCOUNTER, LABEL
-from bounceback.models import encoding, nested_boosting
+from bounceback.models import nested_boosting
 from bounceback.models.classifiers import (
     Classifier,
     EncodedSet,
@@ -54,17 +55,12 @@ def scores_of(classifier: Classifier, stays) -> tuple[np.ndarray, np.ndarray]:
 def test_the_models_see_exactly_the_design_matrix(spark, awkward_folder):
     extract = extract_in(spark, awkward_folder)
     encoder = Encoder.fit(extract.where(in_fit_period()))
-    slots = unpivoted(extract, encoder.values(), ENCOUNTER).where("value != 0").distinct()
+    encoded = encoder.encode(extract, ENCOUNTER)
+    slots = unpivoted(encoded, vector_to_array("features"), ENCOUNTER).where("value != 0").distinct()
     named = slots.select(ENCOUNTER, "position", name_at(encoder.names), "value")
     assert_as_defined(named.toDF(ENCOUNTER, "slot_index", "slot_name", "slot_value"), "design_matrix", awkward_folder)
 
 
-def test_too_many_category_values_are_refused_and_never_dropped(stays, monkeypatch):
-    monkeypatch.setattr(encoding, "MOST_MODEL_SLOTS", 3)
-    with pytest.raises(ValueError, match="slots"):
-        Encoder.fit(stays, ["weak"], ["ward"])
-
-
 def test_the_best_round_is_the_earliest_with_the_highest_area():
     assert best_rounds([0.5, 0.7, 0.7, 0.6, 0.9], patience=2) == [1, 2, 2, 2]
     assert best_rounds([0.5, 0.7, 0.7, 0.6, 0.9], patience=3) == [1, 2, 2, 2, 5]
