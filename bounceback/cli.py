@@ -70,6 +70,7 @@ _SETTINGS = {
             "seed": (int, "the seed of all draws and models"),
             "negatives": (int, "the negatives kept when balancing, if not as many as there are positives"),
             "rounds": (int, "the most rounds of the booster"),
+            "most_fit_rows": (int, "the most labelled stays that forests and the feature sweep learn from"),
             "top_slots": (int, "the number of best slots that refitted models keep"),
         },
     ),

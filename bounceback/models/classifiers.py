@@ -28,7 +28,7 @@ from bounceback.columns import ENCOUNTER, LABEL
 from bounceback.functions.numbers import constants, flag
 from bounceback.models.encoding import Encoder
 from bounceback.models.spec import ModelSpec
-from bounceback.models.splits import labelled_stays
+from bounceback.models.splits import labelled_stays, random_stays
 from bounceback.operators.frames import unpivoted
 from bounceback.operators.metrics import roc_auc
 from bounceback.sources.storage import checkpointed
@@ -68,6 +68,14 @@ class EncodedSet:
         rows = self.rows.where(condition)
         return type(self)(self.encoder, rows, *rows.selectExpr("count(*)", "count_if(label = 1)").first())
 
+    def at_most(self, stays: int, seed: int) -> Self:
+        """All stays if there are no more than this many, else exactly so many, drawn at random."""
+        if self.size <= stays:
+            return self
+        drawn = self.where(random_stays(self.rows, stays, seed, "fitted"))
+        laid_out = drawn.rows.repartition(tasks_for(stays), ENCOUNTER).sortWithinPartitions(ENCOUNTER)
+        return replace(drawn, rows=checkpointed(laid_out))
+
     def keeping(self, indexes: Sequence[int]) -> Self:
         """The same stays with only these slots, in their present order."""
         sliced = VectorSlicer(indices=sorted(indexes), inputCol="features", outputCol="kept").transform(self.rows)
@@ -138,17 +146,16 @@ def _fit(estimator: Estimator, train: EncodedSet) -> Classifier:
 
 
 def fit_forest(train: EncodedSet, trees: int, spec: ModelSpec) -> Classifier:
-    """Deep Gini trees on bootstrap samples, each split choosing among the square root of the slots."""
+    """Gini trees with leaves down to one stay, on bootstrap samples, each split choosing among the square root of the slots."""
     forest = RandomForestClassifier(
         numTrees=trees,
         maxDepth=_DEEPEST_TREE,
         maxBins=BINS,
-        minWeightFractionPerNode=spec.leaf_share,
         featureSubsetStrategy="sqrt",
         impurity="gini",
         seed=spec.seed,
     )
-    return _fit(forest, train)
+    return _fit(forest, train.at_most(spec.most_fit_rows, spec.seed))
 
 
 def fit_booster(train: EncodedSet, rounds: int, spec: ModelSpec) -> Classifier:

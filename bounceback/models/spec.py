@@ -29,8 +29,9 @@ class ModelSpec:
 
     forest_trees: int = 5
     top_forest_trees: int = 100
-    # A forest's least share of rows per leaf. It bounds the size of a deep tree at any scale.
-    leaf_share: float = 0.002
+    # Forests and the feature sweep learn from a random draw of at most this many labelled stays. A deep tree has
+    # a leaf for every few stays and the sweep 360 margins per stay, so this bounds their memory.
+    most_fit_rows: int = 200_000
 
     top_slots: int = 82
     feature_counts: range = range(10, 100)

@@ -94,6 +94,14 @@ def test_the_forest_finds_the_planted_signal_and_repeats_on_any_layout(stays, en
     assert list(scores_of(again, stays)[1]) == list(scores_of(forest, stays)[1])
 
 
+def test_a_leaf_may_hold_one_stay_and_only_the_fitted_rows_bound_a_forest(stays):
+    numbered = stays.withColumn("number", F.xxhash64(ENCOUNTER) % 30)
+    detailed = EncodedSet.of(numbered, Encoder.fit(numbered, ["noise", "weak", "number"], []))
+    assert fit_forest(detailed, 1, DEFAULT_MODELS).model.totalNumNodes > 2 * 500
+    assert fit_forest(detailed, 1, replace(DEFAULT_MODELS, most_fit_rows=40)).model.totalNumNodes < 2 * 40
+    assert detailed.at_most(40, seed=0).rows.count() == 40
+
+
 def test_a_loss_that_keeps_falling_gets_a_longer_fit(stays, encoded):
     held_back = F.col(ENCOUNTER) < 600
     spec = replace(DEFAULT_MODELS, stages=8, loss_patience=1, loss_tolerance=-1.0)
