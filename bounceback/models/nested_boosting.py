@@ -12,12 +12,12 @@ are held as an RDD of numpy blocks, since hundreds of passes would each pay for
 
 import math
 import sys
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row
@@ -29,7 +29,7 @@ from bounceback.operators.frames import unpivoted
 from bounceback.operators.profiling import distributions
 from bounceback.sources.storage import checkpointed
 
-# Tasks carry this module's functions with them, so executors need only numpy.
+# Tasks carry this module's functions with them, so executors need only numpy and Arrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BLOCK_ROWS = 2048
@@ -60,11 +60,21 @@ class _Models(NamedTuple):
     recent: list[tuple[np.ndarray, np.ndarray]]
 
 
-def _blocks(ranks: np.ndarray, thresholds: np.ndarray, rows: Iterable[Row]) -> Iterator[Block]:
-    for chunk in batched(rows, _BLOCK_ROWS):
-        values, labels, folds = (np.array(column) for column in zip(*chunk, strict=True))
-        below = values.T[ranks] <= thresholds[:, None]
-        yield np.packbits(below, axis=1), 2.0 * labels - 1, folds, np.zeros((1, len(chunk)))
+def _packed_blocks(
+    ranks: np.ndarray, thresholds: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One row of bytes per block, so that no stay crosses into Python as an object of its own."""
+    for chunk in (batch[at : at + _BLOCK_ROWS] for batch in batches for at in range(0, len(batch), _BLOCK_ROWS)):
+        values = chunk["slots"].flatten().to_numpy().reshape(len(chunk), -1)
+        bits = np.packbits(values.T[ranks] <= thresholds[:, None], axis=1)
+        parts = bits, chunk["label"].to_numpy(), chunk["fold"].to_numpy().astype(np.int32)
+        yield pa.record_batch([pa.array([part.tobytes()]) for part in parts], names=["bits", "labels", "folds"])
+
+
+def _block(packed: Row) -> Block:
+    labels = 2 * np.frombuffer(packed.labels) - 1
+    bits = np.frombuffer(packed.bits, np.uint8).reshape(-1, math.ceil(len(labels) / 8))
+    return bits, labels, np.frombuffer(packed.folds, np.int32), np.zeros((1, len(labels)))
 
 
 def _descend(below: np.ndarray, splits: np.ndarray, members: np.ndarray) -> np.ndarray:
@@ -209,8 +219,8 @@ def cross_validate_nested(
     rows = stays.rows.select(vector_to_array("features").alias("slots"), "label", fold_number.alias("fold"))
     rows = checkpointed(rows.repartition(tasks_for(spec.folds * stays.size)).withColumn("slots", best_first))
     ranks, thresholds = _thresholds(rows)
-    blocks = rows.rdd.mapPartitions(partial(_blocks, ranks, thresholds))
-    boosters = _Boosters(blocks, ranks, counts, spec)
+    packed = rows.mapInArrow(partial(_packed_blocks, ranks, thresholds), "bits binary, labels binary, folds binary")
+    boosters = _Boosters(packed.rdd.map(_block), ranks, counts, spec)
     try:
         for _ in range(spec.rounds):
             boosters.add_tree()

@@ -21,7 +21,7 @@ from bounceback.models.classifiers import (
     fit_until_loss_stalls,
 )
 from bounceback.models.encoding import Encoder, vocabulary
-from bounceback.models.nested_boosting import FoldResult, cross_validate_nested
+from bounceback.models.nested_boosting import cross_validate_nested
 from bounceback.models.spec import DEFAULT_MODELS, ModelSpec
 from bounceback.operators.frames import literal_frame, union_all
 from bounceback.operators.ordered import numbered
@@ -192,25 +192,31 @@ class ClassifierStudy:
             "model_name", "slot_name", "importance", "int(place) AS importance_rank", "int(importance > 0) AS is_used"
         )
 
-    def _cross_validated(self, counts: Sequence[int]) -> list[list[FoldResult]]:
-        fold_number = splits.fold_numbers(self.stays.where("set_name = 'fit'"), self.spec.folds, self.spec.seed)
-        return cross_validate_nested(self._fit_set, fold_number, self.ranking, counts, self.spec)
-
     def cross_validation(self) -> DataFrame:
         """Per fold of the fit set: the accuracy of a full-length booster on the best slots.
 
         The slots were ranked on these same rows, so the figures are a little optimistic.
         """
-        [folds] = self._cross_validated([self.spec.top_slots])
-        rows = [(number, self._fit_set.size - fold.tested, *fold) for number, fold in enumerate(folds)]
+        stays = self._top_fit_set
+        fold_number = splits.fold_numbers(stays.rows, self.spec.folds, self.spec.seed)
+
+        def tested(fold: int) -> tuple[int, int, int, int]:
+            train = stays.where(fold_number != fold)
+            booster = fit_booster(train, self.spec.rounds, self.spec)
+            scores = booster.score(self._rows_of("fit").where(fold_number == fold), [ENCOUNTER, LABEL])
+            return fold, train.size, *scores.selectExpr("count(*)", f"count_if(prediction = {LABEL})").first()
+
+        rows = in_parallel(self.spark, *(partial(tested, fold) for fold in range(self.spec.folds)))
         schema = "fold_number int, train_count bigint, test_count bigint, correct_count bigint"
         results = literal_frame(self.spark, rows, schema)
         return results.withColumn("accuracy", F.try_divide("correct_count", "test_count"))
 
     def feature_count_sweep(self) -> DataFrame:
         """The cross-validated accuracy for each number of best slots, with the smallest best number marked."""
-        counts = list(self.spec.feature_counts)
-        accuracies = [[right / tested for tested, right in folds if tested] for folds in self._cross_validated(counts)]
+        counts, stays = list(self.spec.feature_counts), self._fit_set.at_most(self.spec.most_fit_rows, self.spec.seed)
+        fold_number = splits.fold_numbers(stays.rows, self.spec.folds, self.spec.seed)
+        results = cross_validate_nested(stays, fold_number, self.ranking, counts, self.spec)
+        accuracies = [[right / tested for tested, right in folds if tested] for folds in results]
         spreads = [(fmean(folds), min(folds), max(folds)) if folds else (None, None, None) for folds in accuracies]
         winner = max(range(len(counts)), key=lambda place: spreads[place][0] or 0.0)
         rows = [(count, *spreads[place], int(place == winner)) for place, count in enumerate(counts)]
