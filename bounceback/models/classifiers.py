@@ -1,8 +1,9 @@
 """Random forests and boosted trees, fitted by MLlib, with the stopping rules that MLlib lacks.
 
 MLlib can neither wait several rounds for an improvement nor stop by AUC. A booster's first k trees
-do not depend on the later ones, though, so it is fitted longer, measured after every round in one
-pass, and cut where the rule would have stopped it.
+do not depend on the later ones, though, so it is fitted longer, measured in blocks of rounds until the
+rule ends, and cut where the rule would have stopped it. Reading its leaves and cutting it have no public
+interface, which is why the package requires one minor version of Spark.
 """
 
 import math
@@ -21,7 +22,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.columns import ENCOUNTER, LABEL
@@ -37,6 +38,7 @@ from bounceback.sources.storage import checkpointed
 BINS = 32
 _DEEPEST_TREE = 30
 _MOST_ROWS_PER_TASK = 250_000
+_PATIENCES_PER_BLOCK = 3
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -182,15 +184,18 @@ def _leaf_steps(model: GBTClassificationModel) -> Column:
     )
 
 
-def auc_by_round(booster: Classifier, validation: EncodedSet) -> list[float]:
-    """The exact AUC after each round, on a set that has both classes."""
+def auc_by_round(booster: Classifier, validation: EncodedSet, rounds: range) -> list[float]:
+    """The exact AUC after each of some consecutive rounds, counted from 1, on a set that has both classes."""
     model = booster.model
-    by_stay = validation.rows.repartition(2 * tasks_for(validation.size), ENCOUNTER)
-    reached = model.transform(by_stay, {model.leafCol: "leaves"})
-    leaves = unpivoted(reached, vector_to_array("leaves"), ENCOUNTER, "label")
-    so_far = Window.partitionBy(ENCOUNTER).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    step = _leaf_steps(model)[F.col("position")][F.col("value").cast("int")]
-    areas = roc_auc(leaves.withColumn("score", F.sum(step).over(so_far)), ["position"])
+    steps = F.zip_with(_leaf_steps(model), vector_to_array("leaves"), lambda tree, leaf: tree[leaf.cast("int")])
+    margins = F.aggregate(
+        F.slice(steps, 1, rounds[-1]),
+        constants([0.0]),
+        lambda so_far, step: F.array_append(so_far, F.element_at(so_far, -1) + step),
+    )
+    reached = model.transform(validation.rows, {model.leafCol: "leaves"})
+    scores = unpivoted(reached, F.slice(margins, rounds[0] + 1, len(rounds)), "label")
+    areas = roc_auc(scores.withColumnRenamed("value", "score"), ["position"])
     return [area for _, area in sorted(areas.select("position", "auc").collect())]
 
 
@@ -219,6 +224,11 @@ class StoppedFit:
     classifier: Classifier
     measures: list[float]
 
+    @classmethod
+    def since(cls, started: float, classifier: Classifier, measures: list[float]) -> Self:
+        """A fit whose time is that of the whole procedure: every attempt, every measuring pass, and the cut."""
+        return cls(replace(classifier, fit_seconds=time.monotonic() - started), measures)
+
 
 def fit_until_auc_peaks(train: EncodedSet, validation: EncodedSet, spec: ModelSpec) -> StoppedFit:
     """Boost until the validation AUC has not risen for a while, and keep the model of the best round.
@@ -227,10 +237,14 @@ def fit_until_auc_peaks(train: EncodedSet, validation: EncodedSet, spec: ModelSp
     """
     if not (train.has_both_classes and validation.has_both_classes):
         return StoppedFit(fit_booster(train, 1, spec), [])
+    started, areas = time.monotonic(), []
     booster = fit_booster(train, spec.rounds, spec)
-    areas = auc_by_round(booster, validation)
-    best = best_rounds(areas, spec.auc_patience)
-    return StoppedFit(booster.cut_at(best[-1]), areas[: len(best)])
+    while True:
+        block = range(len(areas) + 1, spec.rounds + 1)[: _PATIENCES_PER_BLOCK * max(spec.auc_patience, 1)]
+        areas += auc_by_round(booster, validation, block)
+        best = best_rounds(areas, spec.auc_patience)
+        if len(best) - best[-1] >= spec.auc_patience or len(areas) == spec.rounds:
+            return StoppedFit.since(started, booster.cut_at(best[-1]), areas[: len(best)])
 
 
 def fit_until_loss_stalls(train: EncodedSet, held_back: EncodedSet, spec: ModelSpec) -> StoppedFit:
@@ -238,7 +252,7 @@ def fit_until_loss_stalls(train: EncodedSet, held_back: EncodedSet, spec: ModelS
 
     That usually happens early, so a short fit comes first and a longer one only if it is needed.
     """
-    stages = min(6 * spec.loss_patience, spec.stages)
+    started, stages = time.monotonic(), min(6 * spec.loss_patience, spec.stages)
     while True:
         booster = fit_booster(train, stages, spec)
         if not (train.size and held_back.size):
@@ -246,5 +260,5 @@ def fit_until_loss_stalls(train: EncodedSet, held_back: EncodedSet, spec: ModelS
         losses = list(booster.model.evaluateEachIteration(held_back.rows))
         last = stalled_stage(losses, spec.loss_patience, spec.loss_tolerance)
         if last or stages == spec.stages:
-            return StoppedFit(booster.cut_at(last or stages), losses[:last])
+            return StoppedFit.since(started, booster.cut_at(last or stages), losses[:last])
         stages = min(4 * stages, spec.stages)

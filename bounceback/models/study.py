@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 from statistics import fmean
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,7 @@ class ClassifierStudy:
         self.spec = spec
         self._labelled = splits.labelled_rows(extract)
         self._numeric = numeric_features(extract)
+        self._timed_fit = Lock()
 
     @computed_once
     def _keys(self) -> DataFrame:
@@ -126,12 +128,15 @@ class ClassifierStudy:
     @computed_once
     def fixed_length(self) -> Classifier:
         """A long booster, with every slot on offer at every split, that never stops early."""
-        return fit_booster(self._fit_set, self.spec.stages, self._long_spec)
+        with self._timed_fit:
+            return fit_booster(self._fit_set, self.spec.stages, self._long_spec)
 
     @computed_once
     def _early_stop_fit(self) -> StoppedFit:
-        held_back = splits.random_stays(self.stays.where("set_name = 'fit'"), splits.FIFTH, self.spec.seed, "held back")
-        return fit_until_loss_stalls(self._fit_set.where(~held_back), self._fit_set.where(held_back), self._long_spec)
+        with self._timed_fit:
+            stays = self._fit_set
+            held_back = splits.random_stays(stays.rows, splits.FIFTH, self.spec.seed, "held back")
+            return fit_until_loss_stalls(stays.where(~held_back), stays.where(held_back), self._long_spec)
 
     @property
     def early_stop(self) -> Classifier:
@@ -139,7 +144,7 @@ class ClassifierStudy:
         return self._early_stop_fit.classifier
 
     def models(self, names: Sequence[str]) -> dict[str, Classifier]:
-        """The named models. Those not fitted yet are fitted side by side."""
+        """The named models. They are fitted side by side, but for the two whose fit times are compared."""
         fitted = in_parallel(self.spark, *(partial(getattr, self, name) for name in names))
         return dict(zip(names, fitted, strict=True))
 

@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from bounceback.columns import ENCOUNTER, LABEL
-from bounceback.models import nested_boosting
+from bounceback.models import classifiers, nested_boosting
 from bounceback.models.classifiers import (
     Classifier,
     EncodedSet,
@@ -82,7 +82,7 @@ def test_a_cut_booster_is_the_shorter_booster_and_survives_saving(spark, stays,
     assert scores_of(reloaded, stays)[1] == pytest.approx(scores_of(short, stays)[1], abs=1e-12)
     assert cut.importances() == pytest.approx(short.importances())
 
-    areas = auc_by_round(long, encoded)
+    areas = auc_by_round(long, encoded, range(1, 5)) + auc_by_round(long, encoded, range(5, 8))
     assert [areas[2], areas[6]] == pytest.approx([pairwise_auc(*scores_of(model, stays)) for model in (short, long)])
 
 
@@ -102,11 +102,20 @@ def test_a_leaf_may_hold_one_stay_and_only_the_fitted_rows_bound_a_forest(stays)
     assert detailed.at_most(40, seed=0).rows.count() == 40
 
 
-def test_a_loss_that_keeps_falling_gets_a_longer_fit(stays, encoded):
+def test_a_loss_that_keeps_falling_gets_a_longer_fit_and_all_of_it_is_timed(stays, encoded, monkeypatch):
+    attempts = []
+
+    def recorded(*arguments) -> Classifier:
+        attempts.append(fit_booster(*arguments))
+        return attempts[-1]
+
+    monkeypatch.setattr(classifiers, "fit_booster", recorded)
     held_back = F.col(ENCOUNTER) < 600
     spec = replace(DEFAULT_MODELS, stages=8, loss_patience=1, loss_tolerance=-1.0)
     stopped = fit_until_loss_stalls(encoded.where(~held_back), encoded.where(held_back), spec)
     assert stopped.classifier.tree_count == len(stopped.measures) == 8
+    assert [attempt.tree_count for attempt in attempts] == [6, 8]
+    assert stopped.classifier.fit_seconds > sum(attempt.fit_seconds for attempt in attempts)
     labels, risks = scores_of(stopped.classifier, stays.where(held_back))
     assert stopped.measures[-1] == pytest.approx(-2 * np.mean(np.log(np.where(labels == 1, risks, 1 - risks))))
 
