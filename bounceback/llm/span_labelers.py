@@ -134,7 +134,8 @@ KINDS = (
     Kind(
         "card",
         r"[0-9](?:[\x20-]?+[0-9]){11,}+",
-        regex=Labeler(_is_card_number, _ANYTHING),
+        # Four groups of four that fail the Luhn test may be a mistyped card, so they get no vote.
+        regex=Labeler(_is_card_number, r"\A(?![0-9]{4}(?:[\x20-][0-9]{4}){3}\z)"),
         gazetteer=Labeler(rf"(?={_has_digits(15, 16)}){_starts_with(_CARD_ISSUERS)}"),
         context=Labeler(_after("card", "visa", "mastercard", "amex"), _after(*_IMPERSONAL_CUES)),
         certain=_is_card_number,
