@@ -11,6 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql.types import BinaryType
 
 from bounceback.llm.buffers import flat_bytes, row_slices
 from bounceback.llm.expressions import document_key, matches, whole_text
-from bounceback.llm.frames import CARRIED, Workspace, join_totals, stored
+from bounceback.llm.frames import CARRIED, Workspace, join_totals, limit_arrow_batches, stored
 from bounceback.llm.vocabulary import STOPS, TOKEN, Vocabulary
 
 # A word ends before white space, or between a letter or digit and a stop. No token crosses either place, whichever
@@ -26,6 +27,7 @@ from bounceback.llm.vocabulary import STOPS, TOKEN, Vocabulary
 _WORD = rf"(?U)\s*+(?:[{STOPS}]*+[^\s{STOPS}]++(?<=[\p{{L}}\p{{N}}])|\S++)|\s++"
 _WORDS_PER_SLICE = 400_000
 _ROW_OVERHEAD_BYTES = 8
+_BATCH_BYTES = 16 << 20
 
 
 def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -44,11 +46,13 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, broadcast_bytes: i
 
     A special token that is spelled out in a text gets its own id. A null or empty text has no tokens.
     ``broadcast_bytes`` bounds the part of the word table that each task holds; the result does not depend on it.
+    The session's Arrow batches are limited to 16 MB from here on.
     """
+    limit_arrow_batches(docs.sparkSession, _BATCH_BYTES)
     table = word_table(docs, vocabulary)
     fewest_uses = _fewest_uses_to_broadcast(table, broadcast_bytes)
     is_frequent = F.col("count") >= fewest_uses
-    frequent = docs.sparkSession.sparkContext.broadcast(table.where(is_frequent).select("word", "ids").toArrow())
+    frequent = _broadcast(table.where(is_frequent))
     space = Workspace(docs, "doc_id", "text")
     if fewest_uses > 1:
         rows = _with_rare_ids(space.rows, table.where(~is_frequent), frequent)
@@ -114,13 +118,22 @@ def _fewest_uses_to_broadcast(table: DataFrame, most_bytes: int) -> int:
     return 1
 
 
-def _looked_up(words: pa.Array, table: pa.Table) -> tuple[np.ndarray, pa.Array]:
-    """A hash join of words with the word table: the ids that match, and each word's entry in them, or -1."""
+def _broadcast(table: DataFrame) -> Broadcast:
+    """A word table as Parquet in memory, which is a third of its size and can be read a part at a time."""
+    packed, words = pa.BufferOutputStream(), table.select("word", "ids").sortWithinPartitions("word").toArrow()
+    pq.write_table(words, packed, _WORDS_PER_SLICE, compression="zstd", use_dictionary=False, write_statistics=False)
+    return table.sparkSession.sparkContext.broadcast(packed.getvalue().to_pybytes())
+
+
+def _looked_up(words: pa.Array, packed_table: bytes) -> tuple[np.ndarray, pa.Array]:
+    """A hash join of words with the word table: each word's entry in the ids that match, or -1, and those ids."""
     coded = words.dictionary_encode()
-    codes = pc.index_in(table["word"], value_set=coded.dictionary.cast(table["word"].type))
-    ids = table["ids"].filter(codes.is_valid()).combine_chunks()
-    entries = np.full(len(coded.dictionary), -1, np.int32)
-    entries[codes.drop_null().to_numpy()] = np.arange(len(ids))
+    entries, ids = np.full(len(coded.dictionary), -1, np.int32), pa.array([], pa.binary())
+    for part in pq.ParquetFile(pa.BufferReader(packed_table)).iter_batches(_WORDS_PER_SLICE, use_threads=False):
+        codes = pc.index_in(part["word"], value_set=coded.dictionary.cast(part["word"].type))
+        matched = part["ids"].filter(codes.is_valid()).cast(ids.type)
+        entries[codes.drop_null().to_numpy()] = len(ids) + np.arange(len(matched))
+        ids = pa.concat_arrays([ids, matched])
     return entries[coded.indices.to_numpy()], ids
 
 

@@ -1,6 +1,6 @@
 """Keeping an input's own columns apart from an operator's, and storing the results between an operator's steps."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.sources.storage import staged
@@ -66,6 +66,12 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def limit_arrow_batches(spark: SparkSession, most_bytes: int) -> None:
+    """Lower the size of the session's Arrow batches. A task that chains Python steps holds a dozen copies of one."""
+    if spark._jconf.arrowMaxBytesPerBatch() > most_bytes:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", most_bytes)
+
+
 def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows with an aggregate of one row per key, such that a hot key is spread over many tasks.
 
