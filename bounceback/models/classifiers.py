@@ -148,7 +148,7 @@ def _fit(estimator: Estimator, train: EncodedSet) -> Classifier:
 
 
 def fit_forest(train: EncodedSet, trees: int, spec: ModelSpec) -> Classifier:
-    """Gini trees with leaves down to one stay, on bootstrap samples, each split choosing among the square root of the slots."""
+    """Gini trees on bootstrap samples, down to leaves of one stay. A split sees the square root of the slots."""
     forest = RandomForestClassifier(
         numTrees=trees,
         maxDepth=_DEEPEST_TREE,
