@@ -1,34 +1,65 @@
 """A Parquet table that changes in numbered steps, for streams and refreshes.
 
 A step writes only the rows that it adds or changes, and writing the same step twice has no effect.
-That makes a replayed micro-batch or a repeated refresh harmless without rewriting the table.
+That makes a replayed micro-batch or a repeated refresh harmless without rewriting the table. Every part
+is sorted, so a lookup skips the files and pages that cannot hold its keys. Small recent parts are merged
+now and then, and a large old one only once the newer ones rival it, so a row is rewritten only a few times.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bounceback.operators.frames import literal_frame
-from bounceback.sources.storage import children, publish
+from bounceback.operators.ranges import around_keys
+from bounceback.sources.schemas import ddl
+from bounceback.sources.storage import children, input_state, publish
 
 VERSION = "table_version"
-# A table of more parts than this is written out as one snapshot, which keeps reading it cheap.
-_MOST_PARTS = 200
+# Beyond this many parts the recent ones are merged, which keeps reading the table cheap.
+_MOST_PARTS = 32
+
+
+class _Part(NamedTuple):
+    """A folder that holds the steps after ``after``, up to and including ``version``."""
+
+    version: int
+    after: int
+    folder: str
 
 
 class VersionedTable:
-    """Rows under ``path``. With ``keys``, a row replaces earlier ones with its key; without, all stay."""
+    """Rows under ``path``. With ``keys``, a row replaces earlier ones with its key; without, all stay.
+
+    Parts are sorted by ``order``, or else by the keys.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), order: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self._order = list(order or keys)
         self._stored_schema = f"{schema}, {VERSION} bigint"
 
+    @staticmethod
+    def lies_at(spark: SparkSession, path: str) -> bool:
+        """Whether a table with at least one step is there."""
+        return any(name.isdigit() for name in children(spark, f"{path}/changes"))
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """The table at a path, with the columns and keys that its latest step was written with."""
+        latest = max(name for name in children(spark, f"{path}/changes") if name.isdigit())
+        step = spark.read.parquet(f"{path}/changes/{latest}")
+        return cls(spark, path, ddl(dict(step.drop(VERSION).dtypes)), step.schema[VERSION].metadata["keys"])
+
     def versions(self) -> list[int]:
-        """The steps that make up the table, oldest first, from its latest snapshot on."""
-        return [version for _, version in self._parts()]
+        """The last step of each part of the table, oldest first."""
+        return [part.version for part in self._parts()]
 
     def has(self, version: int) -> bool:
         """Whether the table has reached this step."""
@@ -37,10 +68,13 @@ class VersionedTable:
     def write(self, rows: DataFrame, version: int) -> None:
         """Add rows, at most one per key, as the given step; do nothing if the table has reached it."""
         if not self.has(version):
-            stamped = rows.withColumn(VERSION, F.lit(version).cast("bigint"))
-            publish(self.spark, self._folder("changes", version), stamped.write.parquet)
-        if len(self.versions()) > _MOST_PARTS:
-            self.compact()
+            stamped = rows.select("*", F.lit(version).cast("bigint").alias(VERSION, metadata={"keys": self.keys}))
+            ordered = stamped.sortWithinPartitions(*self._order) if self._order else stamped
+            publish(self.spark, f"{self.path}/changes/{version:012d}", ordered.write.parquet)
+        if len(parts := self._parts()) > _MOST_PARTS:
+            sizes = [input_state(self.spark, part.folder).byte_count for part in parts]
+            rivalled = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+            self.compact(keep=next(rivalled, len(parts) - 2))
 
     def read(self) -> DataFrame:
         """The table's current rows."""
@@ -48,40 +82,50 @@ class VersionedTable:
 
     def read_versioned(self) -> DataFrame:
         """The table's current rows, each with the step that wrote it."""
+        return self._current(self._parts())
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose keys occur in ``wanted``, which is read several times. The first key is an integer."""
+        nearby = self._scan(self._parts()).where(around_keys(wanted, self.keys[0]))
+        return self._newest(nearby.join(wanted.select(*self.keys), self.keys, "left_semi")).drop(VERSION)
+
+    def compact(self, keep: int = 0) -> None:
+        """Write all but the ``keep`` oldest parts as one snapshot. The folders that it covers are never read again."""
         parts = self._parts()
+        if len(parts) > keep + 1:
+            rows = self._current(parts[keep:])
+            if self._order:
+                rows = rows.repartitionByRange(*self._order).sortWithinPartitions(*self._order)
+            name = f"{parts[-1].version:012d}" + (f"-after-{parts[keep - 1].version:012d}" if keep else "")
+            publish(self.spark, f"{self.path}/snapshots/{name}", rows.write.parquet)
+
+    def _parts(self) -> list[_Part]:
+        """The fewest folders that cover every step, oldest first."""
+        found = []
+        for kind in ("changes", "snapshots"):
+            for name in children(self.spark, f"{self.path}/{kind}"):
+                version, _, after = name.partition("-after-")
+                if version.isdigit():
+                    start = int(version) - 1 if kind == "changes" else int(after or -1)
+                    found.append(_Part(int(version), start, f"{self.path}/{kind}/{name}"))
+        chain: list[_Part] = []
+        for part in sorted(found, key=lambda part: (-part.version, part.after)):
+            if not chain or part.version <= chain[-1].after:
+                chain.append(part)
+        return chain[::-1]
+
+    def _current(self, parts: Sequence[_Part]) -> DataFrame:
         if len(parts) < 2 or not self.keys:
             return self._scan(parts)
-        # The oldest part is by far the largest, so it is filtered by the changes and never sorted.
+        # The oldest part is usually by far the largest, so it is filtered by the changes and never sorted.
         changes = self._scan(parts[1:])
         untouched = self._scan(parts[:1]).join(changes, self.keys, "left_anti")
         return self._newest(changes).unionByName(untouched)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose keys occur in ``wanted``."""
-        candidates = self._scan(self._parts()).join(wanted.select(*self.keys), self.keys, "left_semi")
-        return self._newest(candidates).drop(VERSION)
-
-    def compact(self) -> None:
-        """Write the current rows as one snapshot. Earlier folders are never read again."""
-        versions = self.versions()
-        if len(versions) > 1:
-            publish(self.spark, self._folder("snapshots", versions[-1]), self.read_versioned().write.parquet)
-
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}/{version:012d}"
-
-    def _listed(self, kind: str) -> list[tuple[str, int]]:
-        return [(kind, int(name)) for name in children(self.spark, f"{self.path}/{kind}") if name.isdigit()]
-
-    def _parts(self) -> list[tuple[str, int]]:
-        snapshot = self._listed("snapshots")[-1:]
-        covered = snapshot[0][1] if snapshot else -1
-        return snapshot + [part for part in self._listed("changes") if part[1] > covered]
-
-    def _scan(self, parts: Sequence[tuple[str, int]]) -> DataFrame:
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         if not parts:
             return literal_frame(self.spark, [], self._stored_schema)
-        return self.spark.read.schema(self._stored_schema).parquet(*(self._folder(*part) for part in parts))
+        return self.spark.read.schema(self._stored_schema).parquet(*(part.folder for part in parts))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(VERSION))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.columns import ENCOUNTER, PATIENT
+from bounceback.operators.ranges import around_days, around_keys
 from bounceback.operators.skew import find_hot_keys, salted_join
 from bounceback.sources.storage import JobOutput, require_input, scratch_scope, staged
 from bounceback.sources.versioned import VERSION, VersionedTable
@@ -72,7 +73,7 @@ def unseen(rows: DataFrame, table: VersionedTable, key: str) -> DataFrame:
     if not table.versions():
         return rows
     rows = staged(rows, "batch")
-    known = table.read().select(key).join(rows, key, "left_semi")
+    known = table.read().select(key).where(around_keys(rows, key)).join(rows, key, "left_semi")
     return rows.join(known, key, "left_anti")
 
 
@@ -80,17 +81,17 @@ def with_neighbours(rows: DataFrame, log: VersionedTable, number: int, days: Seq
     """Log a batch, and return its patients' logged rows that are dated near it, marked ``is_new`` or not.
 
     ``days`` names the date columns, and ``reach`` how many days apart two rows can still matter to each
-    other. The log is sorted by date, so that Parquet skips what lies outside the batch's period.
+    other. The log is sorted by date, so that Parquet skips what lies outside the batch's periods; a very
+    late row adds its own period, and not all the time since.
     """
-    log.write(rows.distinct().sortWithinPartitions(*days), number)
+    log.write(rows.distinct(), number)
     logged = log.read_versioned()
     new = logged.where(F.col(VERSION) == number)
     if number == 0:
         return new.drop(VERSION).withColumn("is_new", F.lit(True))
-    dates = f"array({', '.join(days)})"
-    first, last = new.selectExpr(f"min(array_min({dates}))", f"max(array_max({dates}))").first()
-    start, end = F.date_sub(F.lit(first), reach), F.date_add(F.lit(last), reach)
-    near = logged.where(reduce(operator.or_, (F.col(day).between(start, end) for day in days)))
+    # At most one row per calendar day.
+    dated = [day for (day,) in new.select(F.explode(F.array(*days))).distinct().dropna().collect()]
+    near = logged.where(reduce(operator.or_, (around_days(column, dated, reach) for column in days)))
     patients = staged(new.select(PATIENT).distinct(), "batch")
     related = salted_join(near, patients, [PATIENT], "left_semi", find_hot_keys(near, [PATIENT]), ENCOUNTER)
     return staged(related.groupBy(*rows.columns).agg((F.min(VERSION) == number).alias("is_new")), "batch")

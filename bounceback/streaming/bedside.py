@@ -10,6 +10,7 @@ from bounceback.clinical import charting, diagnoses
 from bounceback.clinical.stays import started_stays
 from bounceback.clinical.warehouse import Warehouse
 from bounceback.columns import ENCOUNTER, SCORES
+from bounceback.operators.ranges import around_keys
 from bounceback.sources.schemas import ddl
 from bounceback.sources.storage import scratch_folder
 from bounceback.sources.tables import stream_table
@@ -21,13 +22,19 @@ _LACE = f"{ENCOUNTER} bigint, reading_date date, lace_score double, lace string"
 _COMORBIDITIES = f"{ENCOUNTER} bigint, comorbidity_group string, event_rows bigint"
 
 
+def _stays_of(warehouse: Warehouse, charted: DataFrame, batch_number: int) -> DataFrame:
+    """The stays that a batch can belong to. The first batch is the whole backlog, so it needs them all."""
+    admissions = warehouse.table("admissions")
+    return started_stays(admissions.where(around_keys(charted, ENCOUNTER)) if batch_number else admissions)
+
+
 def run_acuity_stream(spark: SparkSession, folder: str, output_folder: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Maintain ``latest_acuity``: each stay's last workload scoring. An older one never replaces it."""
     output = stream_output(spark, output_folder, folder, "acuity stream")
     table = VersionedTable(spark, output.path("latest_acuity"), _ACUITY, [ENCOUNTER])
 
-    def changes(scores: DataFrame, _: int) -> DataFrame:
-        stays = started_stays(Warehouse.at(spark, folder).table("admissions"))
+    def changes(scores: DataFrame, number: int) -> DataFrame:
+        stays = _stays_of(Warehouse.at(spark, folder), scores, number)
         return merged(charting.latest_scoring(charting.acuity_scorings(scores, stays)), table, charting.latest_scoring)
 
     return consume(stream_table(spark, folder, "acuity_scores", pace.files_per_batch), output, table, changes, pace)
@@ -38,9 +45,9 @@ def run_lace_stream(spark: SparkSession, folder: str, output_folder: str, pace:
     output = stream_output(spark, output_folder, folder, "lace stream")
     table = VersionedTable(spark, output.path("lace_bands"), _LACE, [ENCOUNTER])
 
-    def changes(values: DataFrame, _: int) -> DataFrame:
+    def changes(values: DataFrame, number: int) -> DataFrame:
         warehouse = Warehouse.at(spark, folder)
-        readings = charting.lace_readings(warehouse, values, started_stays(warehouse.table("admissions")))
+        readings = charting.lace_readings(warehouse, values, _stays_of(warehouse, values, number))
         return merged(charting.latest_lace(readings), table, charting.latest_lace)
 
     values = stream_table(spark, folder, "flowsheet_values", pace.files_per_batch).drop("flowsheet_template_key")

@@ -30,16 +30,16 @@ def _returns(discharged: DataFrame, admitted: DataFrame, window: int, hot: HotKe
     """Each discharge with every later admission of the patient in the window after it.
 
     Stays meet by patient and period, and a window touches at most two periods. A hot patient's periods
-    are single days. That spreads their stays over many tasks, and compares none unless the gap is right.
+    are single days, so that no stays are compared unless the gap is right, and each day's admissions are salted.
     """
     length = F.when(hot.holds_row, 1).otherwise(window + 1)
     first, last = (F.floor((F.unix_date("discharge_date") + days) / length) for days in (0, window))
     earlier = discharged.where("discharge_date IS NOT NULL").select(
         PATIENT, F.explode(F.sequence(first, last)).alias("period"), F.struct(*DATES, ENCOUNTER).alias("earlier")
     )
+    later = admitted.withColumn("period", F.floor(F.unix_date("admit_date") / length))
     return (
-        admitted.withColumn("period", F.floor(F.unix_date("admit_date") / length))
-        .join(earlier, [PATIENT, "period"])
+        salted_join(later, earlier, [PATIENT, "period"], "inner", hot, ENCOUNTER)
         .where(f"(admit_date, {ENCOUNTER}) > (earlier.admit_date, earlier.{ENCOUNTER})")
         .selectExpr(
             f"earlier.{ENCOUNTER} AS index_encounter_key",
@@ -58,7 +58,7 @@ def run_alert_stream(
     """Append to ``alerts`` every pair of a discharge and a return within the readmission window, once."""
     window = spec.readmission_days
     output = stream_output(spark, output_folder, folder, "alert stream", window, spec.excluded_services)
-    log = VersionedTable(spark, output.path("stays_seen"), _STAYS)
+    log = VersionedTable(spark, output.path("stays_seen"), _STAYS, order=[*DATES, ENCOUNTER])
 
     def changes(batch: DataFrame, number: int) -> DataFrame:
         stays = with_neighbours(batch, log, number, DATES, window)
@@ -95,7 +95,7 @@ def run_ed_lookback_stream(
     """Maintain ``ed_lookback``: each admission's recent emergency visits, counting a resent visit once."""
     lookback = spec.ed_lookback_days
     output = stream_output(spark, output_folder, folder, "ed look-back stream", lookback)
-    log = VersionedTable(spark, output.path("arrivals_seen"), _ARRIVALS)
+    log = VersionedTable(spark, output.path("arrivals_seen"), _ARRIVALS, order=[DAY, ENCOUNTER])
 
     def arrivals(name: str, date_key: str, is_visit: bool) -> DataFrame:
         rows = stream_table(spark, folder, name, pace.files_per_batch).where(F.col(ENCOUNTER).isNotNull())

@@ -1,6 +1,7 @@
 """Writing small tables, and comparing results with their plain SQL definitions."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -71,6 +72,15 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
 
 
+def rows_read(spark: SparkSession) -> Counter:
+    """How many rows each recent stage has read from files."""
+    context, java = spark.sparkContext._jsc.sc(), spark._jvm
+    context.listenerBus().waitUntilEmpty()
+    anything, no_quantiles = java.java.util.ArrayList(), spark.sparkContext._gateway.new_array(java.double, 0)
+    stages = context.statusStore().stageList(anything, False, False, no_quantiles, anything).take(200)
+    return Counter({stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))})
+
+
 def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows of a statement over the tables of a folder."""
     with duckdb.connect() as connection:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from bounceback.clinical.warehouse import Warehouse
 from bounceback.operators.frames import literal_frame
+from bounceback.sources import versioned
 from bounceback.sources.schemas import SchemaError
 from bounceback.sources.storage import (
     JobOutput,
@@ -103,3 +104,14 @@ def test_a_table_without_keys_keeps_every_row(spark, tmp_path):
     table.write(spark.range(1), 1)
     table.compact()
     assert_same_rows(rows_of(table.read()), [(0,), (0,), (1,)])
+
+
+def test_small_steps_are_merged_without_rewriting_a_large_old_part(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "_MOST_PARTS", 3)
+    table = VersionedTable(spark, str(tmp_path), "id bigint, step int", ["id"])
+    for step, size in enumerate([50_000, 5, 4, 3, 2, 1]):
+        table.write(spark.range(0, size, 1, 1).withColumn("step", F.lit(step)), 10 * step)
+    assert table.versions() == [0, 50]
+    reopened = VersionedTable.open(spark, str(tmp_path)).read()
+    assert reopened.count() == 50_000
+    assert sorted(rows_of(reopened.where("step > 0"))) == [(0, 5), (1, 4), (2, 3), (3, 2), (4, 1)]
