@@ -5,6 +5,7 @@ row per patient or encounter before it is joined, so no join can multiply stays.
 """
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,7 @@ from bounceback.columns import (
 )
 from bounceback.functions.dates import date_key
 from bounceback.operators.frames import left_join_all, with_every
+from bounceback.operators.skew import fits_broadcast
 from bounceback.sources.schemas import WAREHOUSE_TABLES
 from bounceback.sources.storage import staged
 
@@ -70,7 +72,17 @@ def _patient_blocks(warehouse: Warehouse, cohort: DataFrame, spec: StudySpec) ->
     }
 
 
-def _in_stay_blocks(warehouse: Warehouse, cohort: DataFrame) -> dict[str, DataFrame]:
+def _in_stay_blocks(warehouse: Warehouse, cohort: DataFrame, spec: StudySpec) -> dict[str, DataFrame]:
+    """What happened during the stays. No day outside the study's period is read."""
+
+    def in_period(column: str) -> Column:
+        return (F.col(column) >= date_key(spec.first_admission)) & (F.col(column) < date_key(spec.discharged_before))
+
+    warehouse = warehouse.filtered(
+        procedure_events=in_period("procedure_start_date_key"),
+        flowsheet_values=in_period("date_key"),
+        acuity_scores=in_period("score_date_key"),
+    )
     return {
         "assist_device_stays": procedures.assist_device_stays(warehouse, cohort),
         "latest_lace_bands": charting.lace_bands(warehouse, cohort),
@@ -100,10 +112,25 @@ def standard_features(warehouse: Warehouse, cohort: DataFrame, spec: StudySpec =
     labels = history.where("in_cohort = 1").select(ENCOUNTER, *TARGETS, "prior_admit_within_one_year")
 
     stays = warehouse.join_by_patient(cohort, left_join_all(admit_counts(cohort), PATIENT, by_patient))
-    stays = left_join_all(stays, ENCOUNTER, [labels, *_in_stay_blocks(warehouse, cohort).values()])
+    stays = left_join_all(stays, ENCOUNTER, [labels, *_in_stay_blocks(warehouse, cohort, spec).values()])
     return _laid_out(diagnoses.with_flags(stays.fillna("0", ["lace"]), COMORBIDITIES), FEATURE_TABLE)
 
 
+def features_of_some_patients(warehouse: Warehouse, stays: DataFrame, spec: StudySpec = CARDIAC_STUDY) -> DataFrame:
+    """``standard_features`` for the stored cohort stays of some patients, at a cost that follows their number.
+
+    Only the period of those stays is read. If they are few enough to broadcast, other patients' rows are dropped
+    before anything is aggregated.
+    """
+    size, first, last = stays.agg(F.count("*"), F.min("admit_date"), F.max("admit_date")).first()
+    if size:
+        spec = replace(spec, first_admission=first, last_admission=last)
+    if fits_broadcast(stays.sparkSession, size):
+        warehouse = warehouse.only(stays, ENCOUNTER, "flowsheet_values", "acuity_scores")
+        warehouse = warehouse.only(stays, PATIENT, "admissions", "ed_visits", "outpatient_visits")
+    return standard_features(warehouse, stays, spec)
+
+
 def point_in_time_features(warehouse: Warehouse, spec: StudySpec = CARDIAC_STUDY) -> DataFrame:
     """The table for real prediction: the label looks forward, and no feature sees a later encounter.
 
@@ -121,7 +148,7 @@ def point_in_time_features(warehouse: Warehouse, spec: StudySpec = CARDIAC_STUDY
         readmissions.forward_labels(warehouse, spec).select(ENCOUNTER, *TARGETS),
         by_admission.drop(PATIENT, *DATES),
         by_discharge.drop(PATIENT, *DATES),
-        *_in_stay_blocks(warehouse, cohort).values(),
+        *_in_stay_blocks(warehouse, cohort, spec).values(),
     ]
     stays = left_join_all(cohort, ENCOUNTER, blocks).withColumns(
         {
@@ -137,7 +164,7 @@ def block_coverage(warehouse: Warehouse, spec: StudySpec = CARDIAC_STUDY) -> Dat
     """How many cohort stays and patients each source has a row for, which the zeros later hide."""
     cohort = staged(select_cohort(warehouse, spec).select(ENCOUNTER, PATIENT, *DATES), "cohort")
     by_patient = _patient_blocks(warehouse, cohort, spec)
-    by_stay = _in_stay_blocks(warehouse, cohort)
+    by_stay = _in_stay_blocks(warehouse, cohort, spec)
     by_stay["hospital_problem_counts"] = diagnoses.hospital_problem_counts(warehouse, cohort)
 
     def marked(rows: DataFrame, key: str, blocks: Mapping[str, DataFrame]) -> DataFrame:

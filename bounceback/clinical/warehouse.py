@@ -42,8 +42,16 @@ class Warehouse:
 
     def filtered(self, **conditions: Column) -> Self:
         """This warehouse with only those rows of the named tables that meet their condition."""
+        return self._with({name: self.table(name).where(keep) for name, keep in conditions.items()})
+
+    def only(self, few: DataFrame, key: str, *names: str) -> Self:
+        """This warehouse with only those rows of the named tables whose key is in a frame that fits a broadcast."""
+        keys = F.broadcast(few.select(key))
+        return self._with({name: self.table(name).join(keys, key, "left_semi") for name in names})
+
+    def _with(self, tables: dict[str, DataFrame]) -> Self:
         narrowed = copy(self)
-        narrowed._tables = self._tables | {name: self.table(name).where(keep) for name, keep in conditions.items()}
+        narrowed._tables = self._tables | tables
         return narrowed
 
     def lookup(self, kind: str, key: str) -> DataFrame:

@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_SETTING = "spark.bounceback.hotKeyRows"
@@ -77,10 +77,14 @@ def salted_join(
     return many.withColumn("_salt", dealt).join(few, [*on, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(spark: SparkSession, rows: int) -> bool:
+    """Whether so many short rows are within ``spark.bounceback.broadcastRows``."""
+    return rows <= int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
+
+
 def broadcast_if_small(narrow: DataFrame, most_rows: int) -> DataFrame:
     """A join side of short rows, broadcast if the counted bound on its rows allows.
 
     A larger side is reshuffled, which lets adaptive execution split skewed partitions of the join.
     """
-    limit = int(narrow.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(narrow) if most_rows <= limit else narrow.hint("rebalance")
+    return F.broadcast(narrow) if fits_broadcast(narrow.sparkSession, most_rows) else narrow.hint("rebalance")
