@@ -9,14 +9,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from bounceback.clinical.spec import CARDIAC_STUDY, StudySpec
-from bounceback.models.spec import DEFAULT_MODELS, ModelSpec
+from bounceback.clinical.spec import StudySpec
+from bounceback.models.spec import ModelSpec
 from bounceback.plans import classification, end_to_end, exploration, extraction, preparation, regression
 from bounceback.session import start_session
+from bounceback.sources.csv_files import CsvStyle
 from bounceback.sources.schemas import SchemaError
 from bounceback.sources.storage import OutputConflict
 from bounceback.streaming import bedside, deliveries, returns
-from bounceback.streaming.batches import CATCH_UP, Pace
+from bounceback.streaming.batches import Pace
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "extract": extraction.run_extraction,
@@ -47,40 +48,46 @@ def _day(text: str) -> date:
     return date.today() if text == "today" else date.fromisoformat(text)
 
 
+def _date_style(text: str) -> str:
+    return CsvStyle(text).dates
+
+
+def _names(text: str) -> tuple[str, ...]:
+    return tuple(filter(None, map(str.strip, text.split(","))))
+
+
 # What a job's input is, by the name of its parameter.
 _INPUTS = {
     "folder": "the folder that holds each table as <name>.parquet",
-    "path": "the extract or feature table, as Parquet",
+    "path": "the extract or feature table: Parquet, or the table that import-csv or refresh maintains",
     "csv_folder": "the folder in which CSV files are delivered",
 }
-# For each kind of settings that a job can take: the defaults, and the fields that have an option.
+# For each kind of settings that a job can take, the fields that have an option. Defaults are the job's own.
 _SETTINGS = {
-    StudySpec: (
-        CARDIAC_STUDY,
-        {
-            "as_of": (_day, "the day up to which the warehouse is complete, as 2020-01-15 or 'today'"),
-            "first_admission": (_day, "the first admission day of the cohort"),
-            "last_admission": (_day, "the last admission day of the cohort"),
-            "readmission_days": (int, "the days within which a return is a readmission"),
-        },
-    ),
-    ModelSpec: (
-        DEFAULT_MODELS,
-        {
-            "seed": (int, "the seed of all draws and models"),
-            "negatives": (int, "the negatives kept when balancing, if not as many as there are positives"),
-            "rounds": (int, "the most rounds of the booster"),
-            "most_fit_rows": (int, "the most labelled stays that forests and the feature sweep learn from"),
-            "top_slots": (int, "the number of best slots that refitted models keep"),
-        },
-    ),
-    Pace: (
-        CATCH_UP,
-        {
-            "files_per_batch": (int, "the most files in one micro-batch"),
-            "interval": (str, "keep running and look for new files this often, such as '1 minute'"),
-        },
-    ),
+    StudySpec: {
+        "as_of": (_day, "the day up to which the warehouse is complete, as 2020-01-15 or 'today'"),
+        "first_admission": (_day, "the first admission day of the cohort"),
+        "last_admission": (_day, "the last admission day of the cohort"),
+        "adult_age": (int, "the lowest age in the cohort"),
+        "excluded_dispositions": (_names, "the discharge dispositions left out, between commas; '' for none"),
+        "excluded_services": (_names, "the hospital services left out, between commas; '' for none"),
+        "readmission_days": (int, "the days within which a return is a readmission"),
+        "history_days": (int, "the days that the admission history looks back"),
+        "ed_lookback_days": (int, "the days before a stay in which emergency visits count"),
+        "missed_visit_lookback_days": (int, "the days before a stay in which missed appointments count"),
+    },
+    ModelSpec: {
+        "seed": (int, "the seed of all draws and models"),
+        "negatives": (int, "the negatives kept when balancing, if not as many as there are positives"),
+        "rounds": (int, "the most rounds of the booster"),
+        "most_fit_rows": (int, "the most labelled stays that forests and the feature sweep learn from"),
+        "top_slots": (int, "the number of best slots that refitted models keep"),
+    },
+    Pace: {
+        "files_per_batch": (int, "the most files in one micro-batch"),
+        "interval": (str, "keep running and look for new files this often, such as '1 minute'"),
+    },
+    CsvStyle: {"dates": (_date_style, "the dates of the CSV export: 'short' for M/d/yy, or 'iso'")},
 }
 
 
@@ -93,9 +100,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("input", help=_INPUTS[source.name])
         command.add_argument("output", help="the folder for this run's results; a rerun completes it")
         for parameter in settings:
-            defaults, options = _SETTINGS[parameter.annotation]
-            for field, (parse, meaning) in options.items():
-                flag, default = f"--{field.replace('_', '-')}", getattr(defaults, field)
+            for field, (parse, meaning) in _SETTINGS[parameter.annotation].items():
+                flag, default = f"--{field.replace('_', '-')}", getattr(parameter.default, field)
                 command.add_argument(flag, type=parse, default=default, help=f"{meaning} (default: {default})")
     return parser
 
@@ -106,8 +112,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, settings = JOBS[chosen.job], {}
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.annotation in _SETTINGS:
-            defaults, options = _SETTINGS[parameter.annotation]
-            settings[name] = replace(defaults, **{field: getattr(chosen, field) for field in options})
+            options = _SETTINGS[parameter.annotation]
+            settings[name] = replace(parameter.default, **{field: getattr(chosen, field) for field in options})
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("bounceback").setLevel(logging.INFO)
     try:

@@ -13,7 +13,7 @@ from bounceback.clinical.stays import with_dates
 from bounceback.clinical.warehouse import Warehouse
 from bounceback.columns import ADMIT_KEY, DISCHARGE_KEY, ENCOUNTER, PATIENT
 from bounceback.functions.dates import date_key, is_real_date
-from bounceback.functions.text import is_none_of
+from bounceback.functions.text import is_not_excluded
 
 
 def _criteria(spec: StudySpec) -> dict[str, Column]:
@@ -26,8 +26,8 @@ def _criteria(spec: StudySpec) -> dict[str, Column]:
         "adult": F.col("age") >= spec.adult_age,
         "dimensions": F.expr("has_coverage AND has_admitting_department AND has_discharge_department"),
         "current_patient": F.col("has_patient"),
-        "disposition": is_none_of("discharge_disposition", spec.excluded_dispositions),
-        "service": is_none_of("hospital_service", spec.excluded_services),
+        "disposition": is_not_excluded("discharge_disposition", spec.excluded_dispositions),
+        "service": is_not_excluded("hospital_service", spec.excluded_services),
         "cardiac_diagnosis": F.col("has_cohort_diagnosis"),
     }
 

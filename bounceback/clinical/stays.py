@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bounceback.clinical.spec import CARDIAC_STUDY, StudySpec
 from bounceback.columns import ADMIT_KEY, DISCHARGE_KEY, ENCOUNTER, PATIENT
 from bounceback.functions.dates import is_real_date, key_to_date
-from bounceback.functions.text import is_none_of
+from bounceback.functions.text import is_not_excluded
 
 
 def with_dates(admissions: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def finished_stays(admissions: DataFrame) -> DataFrame:
 
 def counts_for_readmission(spec: StudySpec = CARDIAC_STUDY) -> Column:
     """Whether an admission has a known patient and lies outside the excluded services."""
-    return F.col(PATIENT).isNotNull() & is_none_of("hospital_service", spec.excluded_services)
+    return F.col(PATIENT).isNotNull() & is_not_excluded("hospital_service", spec.excluded_services)
 
 
 def countable_stays(admissions: DataFrame, spec: StudySpec = CARDIAC_STUDY) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from bounceback.functions.text import sql_name
 
-SHORT_DATE_FORMAT = "M/d/yy"
 _SHORT_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
 
 
@@ -48,3 +47,9 @@ def short_text_to_date(column: str) -> Column:
     """The day that ``M/d/yy`` text spells, in the years 2000 to 2099; null for any other text."""
     iso = F.regexp_replace(column, _SHORT_DATE, "20$3-$1-$2")
     return F.when(F.col(column).rlike(_SHORT_DATE), iso.try_cast("date"))
+
+
+def date_to_short_text(column: str) -> Column:
+    """A day as ``M/d/yy``. Outside 2000 to 2099 the year keeps four digits, so that no reader moves it a century."""
+    is_short = F.year(column).between(2000, 2099)
+    return F.when(is_short, F.date_format(column, "M/d/yy")).otherwise(F.date_format(column, "M/d/yyyy"))

@@ -1,7 +1,7 @@
 """Text matching as the warehouse does it: case and trailing spaces never matter."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +34,11 @@ def is_none_of(column: str, values: Iterable[str]) -> Column:
     return F.col(column).isNotNull() & ~is_any(column, values)
 
 
+def is_not_excluded(column: str, excluded: Collection[str]) -> Column:
+    """``is_none_of``, except that an empty list is no criterion at all, and lets null pass too."""
+    return is_none_of(column, excluded) if excluded else F.lit(True)
+
+
 def contains_any(column: str, parts: Iterable[str]) -> Column:
     """Whether the text holds one of the parts, in any case. Spaces in a part are required."""
     tests = (f"contains(lower({sql_name(column)}), {sql_text(part.lower())})" for part in parts)

@@ -20,8 +20,6 @@ class ModelSpec:
     # The share of the slots that each of its splits chooses among. With all of them on offer, one of two
     # correlated features hides the other, and the ranking of the slots hangs on the draw of the sets.
     slot_share: float = 0.5
-    # Boosters that have no validation set to stop them, and so must end before they overfit.
-    unvalidated_rounds: int = 40
     # The long model, and how its twin stops: a stage must beat one of the last few losses by this much.
     stages: int = 500
     loss_patience: int = 5
@@ -39,3 +37,5 @@ class ModelSpec:
 
 
 DEFAULT_MODELS = ModelSpec()
+# For boosters that have no validation set to stop them, and so must end before they overfit.
+UNVALIDATED_MODELS = ModelSpec(rounds=40)

@@ -7,13 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bounceback.clinical.feature_table import point_in_time_features, standard_cohort, standard_features
+from bounceback.clinical.feature_table import (
+    features_of_some_patients,
+    point_in_time_features,
+    standard_cohort,
+    standard_features,
+)
 from bounceback.clinical.spec import CARDIAC_STUDY, StudySpec
 from bounceback.clinical.warehouse import Warehouse, warehouse_paths
 from bounceback.columns import ALL_COMORBIDITIES, ENCOUNTER, FEATURE_TABLE, PATIENT, packed
 from bounceback.functions.dates import date_key
 from bounceback.operators.frames import require_unique
-from bounceback.sources.csv_files import write_csv
+from bounceback.sources.csv_files import EXCHANGE_STYLE, CsvStyle, write_csv
 from bounceback.sources.schemas import ddl
 from bounceback.sources.storage import JobOutput, scratch_folder, staged
 from bounceback.sources.versioned import VERSION, VersionedTable
@@ -32,11 +37,17 @@ def publish_feature_table(output: JobOutput, warehouse: Warehouse, spec: StudySp
     return output.table("feature_table", build, one_row_per_stay)
 
 
-def run_extraction(spark: SparkSession, folder: str, output_folder: str, spec: StudySpec = CARDIAC_STUDY) -> DataFrame:
+def run_extraction(
+    spark: SparkSession,
+    folder: str,
+    output_folder: str,
+    spec: StudySpec = CARDIAC_STUDY,
+    style: CsvStyle = EXCHANGE_STYLE,
+) -> DataFrame:
     """Build the standard feature table from a warehouse, as ``feature_table`` and ``feature_table_csv``."""
-    output = JobOutput(spark, output_folder, warehouse_paths(folder), "extraction", spec)
+    output = JobOutput(spark, output_folder, warehouse_paths(folder), "extraction", spec, style)
     table = publish_feature_table(output, Warehouse.at(spark, folder), spec)
-    output.files("feature_table_csv", partial(write_csv, table))
+    output.files("feature_table_csv", partial(write_csv, table, style=style))
     return table
 
 
@@ -63,7 +74,7 @@ def _changes(warehouse: Warehouse, stored: DataFrame, spec: StudySpec) -> DataFr
     whole_row = f"struct({', '.join(FEATURE_TABLE)})"
     before = stored.join(affected, ENCOUNTER, "left_semi").selectExpr(ENCOUNTER, f"{whole_row} AS before")
     return (
-        standard_features(warehouse, affected, spec)
+        features_of_some_patients(warehouse, affected, spec)
         .join(before, ENCOUNTER, "left")
         .where(f"NOT before <=> {whole_row}")
         .selectExpr(*FEATURE_TABLE, "IF(before IS NULL, 'inserted', 'updated') AS change_kind")

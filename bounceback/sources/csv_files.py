@@ -1,83 +1,130 @@
 """The CSV form in which feature tables travel between hospitals.
 
 Files have a header, may start with a byte-order mark, double the quotes inside quoted fields, hold dates
-as ``M/d/yy`` and leave nulls empty. The files of a folder all end their lines in CRLF, or all in LF.
-Quoted fields may span lines, so each file is read by one task: deliver a large table as many files.
+as ``M/d/yy`` and leave nulls empty. Each file has its own line end, CRLF or LF, and its own style of names
+(``AvgLos`` for ``avg_los``). Quoted fields may span lines, so each file is read by one task: deliver a
+large table as many files.
 """
 
 import csv
+import re
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from itertools import zip_longest
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.columns import DATES, EXTRACT
-from bounceback.functions.dates import SHORT_DATE_FORMAT, short_text_to_date
+from bounceback.functions.dates import date_to_short_text, short_text_to_date
+from bounceback.functions.text import sql_name
+from bounceback.operators.frames import literal_frame, union_all
 from bounceback.sources.schemas import SchemaError, ddl
-from bounceback.sources.storage import require_input, staged
+from bounceback.sources.storage import first_line, require_input, staged
 from bounceback.sources.tables import file_stream
 
-# Not enforcing the schema makes the reader compare the header of every file with the expected names.
-_READ_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
-_WRITE_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "dateFormat": SHORT_DATE_FORMAT,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_READ_OPTIONS = {"header": True, "multiLine": True, "escape": '"'}
+_WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 DELIVERED_ROW = {**EXTRACT, "unparsed_record": "string", "source_file": "string"}
 REJECTED_ROW = {**DELIVERED_ROW, "reject_reason": "string"}
 
 
-def write_csv(table: DataFrame, path: str) -> None:
+@dataclass(frozen=True)
+class CsvStyle:
+    """How an export writes dates: ``short`` is the form that hospitals exchange, ``iso`` is ``yyyy-MM-dd``."""
+
+    dates: str = "short"
+
+    def __post_init__(self):
+        if self.dates not in ("short", "iso"):
+            raise ValueError("dates are written as 'short' or as 'iso'")
+
+
+EXCHANGE_STYLE = CsvStyle()
+
+
+def write_csv(table: DataFrame, path: str, style: CsvStyle = EXCHANGE_STYLE) -> None:
     """Export a table, one file per partition, with every value exactly as it is."""
-    table.write.options(**_WRITE_OPTIONS).csv(path)
+    dates = [name for name, kind in table.dtypes if kind == "date" and style.dates == "short"]
+    table.withColumns({name: date_to_short_text(name) for name in dates}).write.options(**_WRITE_OPTIONS).csv(path)
 
 
-def _first_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
-    """The column names and the line end of one of the files; the usual ones if there is none yet.
+class _File(NamedTuple):
+    path: str
+    names: list[str]
+    line_end: str
 
-    Left to find the line end by itself, the reader would rewrite the line breaks inside fields.
-    """
-    require_input(spark, path)
-    line = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0").first()
-    if line is None:
-        return list(EXTRACT), "\r\n"
-    return next(csv.reader([line.value])), "\r\n" if line.value.endswith("\r") else "\n"
+    def departure_from(self, expected: Iterable[str]) -> str | None:
+        """Where the header first differs from the expected names by more than their style."""
+        for sent, wanted in zip_longest(self.names, expected):
+            if None in (sent, wanted) or sent.replace("_", "").lower() != wanted.replace("_", "").lower():
+                return f"header does not conform, it has {sent!r} in place of {wanted!r}"
+        return None
+
+
+def _inspected(listing: DataFrame) -> list[_File]:
+    """The header and line end of each listed file. Left to find the line end, the reader would rewrite fields."""
+    files = []
+    # A stream lists the files of a batch more than once if one of their names looks like a pattern.
+    for (path,) in sorted(set(listing.select("path").collect())):
+        line = first_line(listing.sparkSession, path).decode("utf-8-sig", "replace")
+        names = next(csv.reader([line.partition("\r")[0]]))
+        files.append(_File(path, names, "\r\n" if line.endswith("\r") else "\r" if "\r" in line else "\n"))
+    return files
+
+
+def _read(spark: SparkSession, files: Sequence[_File], schema: str, *more: Column, **options: str) -> list[DataFrame]:
+    """The rows of the files, as one frame for each line end."""
+    paths: dict[str, list[str]] = {}
+    for file in files:
+        paths.setdefault(file.line_end, []).append(re.sub(r"[][{}*?\\]", r"\\\g<0>", file.path))
+    return [
+        spark.read.csv(literal, schema, lineSep=line_end, **_READ_OPTIONS, **options).select("*", *more)
+        for line_end, literal in paths.items()
+    ]
 
 
 def read_untyped(spark: SparkSession, path: str) -> DataFrame:
-    """Any headed CSV files, with every column as text."""
-    _, line_end = _first_header(spark, path)
-    return spark.read.options(**_READ_OPTIONS, lineSep=line_end).csv(path)
+    """Any headed CSV files with the same columns, with every column as text and named as in the first file."""
+    require_input(spark, path)
+    files = _inspected(spark.read.format("binaryFile").load(path))
+    if not files:
+        raise FileNotFoundError(f"there is no CSV file at {path}")
+    for file in files:
+        if departure := file.departure_from(files[0].names):
+            raise SchemaError(f"{file.path}: {departure}")
+    return union_all(_read(spark, files, ", ".join(f"{sql_name(name)} string" for name in files[0].names)))
 
 
 def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The extract files in a folder as a stream of ``DELIVERED_ROW``; a wrong header stops the stream.
-
-    Senders may style the names as they like (``AvgLos`` for ``avg_los``), but the same in every file.
-    """
-    header, line_end = _first_header(spark, folder)
-    for sent, expected in zip_longest(header, EXTRACT, fillvalue=""):
-        if sent.replace("_", "").lower() != expected.replace("_", ""):
-            raise SchemaError(f"{folder}: CSV header does not conform, it has {sent!r} in place of {expected!r}")
-    schema = ddl(dict(zip(header, EXTRACT.values(), strict=True)) | {"unparsed_record": "string"})
-    reader = file_stream(spark, schema, files_per_batch)
-    reader.options(**_READ_OPTIONS, lineSep=line_end, columnNameOfCorruptRecord="unparsed_record")
-    return reader.csv(folder).select("*", "_metadata.file_path").toDF(*DELIVERED_ROW)
+    """The ``path`` of each file that arrives in a folder. The stream itself opens none of them."""
+    return file_stream(spark, _FILE_LISTING, files_per_batch).format("binaryFile").load(folder).select("path")
 
 
-def sort_out(delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Delivered rows as those accepted, with typed dates, and those rejected, with their reason.
+def sort_out(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of some delivered files: those accepted, with typed dates, and those rejected, with their reason.
 
-    The files are parsed once, however often the two results are read.
+    A file with a wrong header is rejected whole, as one row that names it. The other files are parsed once,
+    however often the two results are read.
     """
+    spark, files = deliveries.sparkSession, _inspected(deliveries)
+    departures = {file.path: departure for file in files if (departure := file.departure_from(EXTRACT))}
+    unread = [(*[None] * (len(DELIVERED_ROW) - 1), *entry) for entry in departures.items()]
     reason = F.when(F.col("unparsed_record").isNotNull(), "malformed record")
     for name in DATES:
         reason = reason.when(F.col(name).isNotNull() & short_text_to_date(name).isNull(), f"unreadable {name}")
-    parsed = staged(delivered.withColumn("reject_reason", reason), "delivery")
+    rows = _read(
+        spark,
+        [file for file in files if file.path not in departures],
+        ddl(EXTRACT | {"unparsed_record": "string"}),
+        F.col("_metadata.file_path").alias("source_file"),
+        reason.alias("reject_reason"),
+        columnNameOfCorruptRecord="unparsed_record",
+    )
+    parsed = staged(union_all([literal_frame(spark, unread, ddl(REJECTED_ROW)), *rows]), "delivery")
     accepted = parsed.where("reject_reason IS NULL").selectExpr(*EXTRACT)
     accepted = accepted.withColumns({name: short_text_to_date(name) for name in DATES})
     return accepted, parsed.where("reject_reason IS NOT NULL")

@@ -9,7 +9,7 @@ import hashlib
 import logging
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import partial
 from typing import NamedTuple
@@ -22,6 +22,7 @@ from bounceback.session import in_parallel
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _COMPLETE = "_SUCCESS"
 _CLAIM = "_run-"
+_LONGEST_HEADER = 100_000
 
 _log = logging.getLogger(__name__)
 _scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
@@ -52,6 +53,15 @@ def require_input(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"there is no input at {path}")
 
 
+def first_line(spark: SparkSession, path: str) -> bytes:
+    """A file's bytes before its first line feed, unpacked if its name says that it is compressed."""
+    files, location = _locate(spark, path)
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(files.getConf()).getCodec(location)
+    stream = codec.createInputStream(files.open(location)) if codec else files.open(location)
+    with closing(stream):
+        return bytes(stream.readNBytes(_LONGEST_HEADER)).partition(b"\n")[0]
+
+
 class InputState(NamedTuple):
     """Enough about a file or folder to notice that it has changed."""
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 from bounceback.columns import EXTRACT, FEATURE_TABLE, POINT_IN_TIME_TABLE
 from bounceback.sources.schemas import TABLES, conform, ddl
 from bounceback.sources.storage import input_state, require_input
+from bounceback.sources.versioned import VersionedTable
 
 
 def table_path(folder: str, name: str) -> str:
@@ -34,7 +35,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
     """A checked modelling input: a delivered extract, or a table that one of the jobs here wrote."""
-    rows = read_parquet(spark, path)
+    rows = VersionedTable.open(spark, path).read() if VersionedTable.lies_at(spark, path) else read_parquet(spark, path)
     if ("admit_date", "date") not in rows.dtypes:
         return conform(rows, EXTRACT, path)
     return conform(rows, POINT_IN_TIME_TABLE if "lymphoma" in rows.columns else FEATURE_TABLE, path)

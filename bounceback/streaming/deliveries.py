@@ -1,5 +1,8 @@
 """Extracts that keep arriving from another hospital: loading them, and scoring their stays."""
 
+import logging
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,27 +10,32 @@ from bounceback.columns import ADMIT_KEY, ENCOUNTER, EXTRACT, FEATURE_TABLE, FEA
 from bounceback.functions.dates import is_real_date
 from bounceback.models.classifiers import Classifier, EncodedSet, fit_booster
 from bounceback.models.encoding import Encoder
-from bounceback.models.spec import DEFAULT_MODELS, ModelSpec
+from bounceback.models.spec import UNVALIDATED_MODELS, ModelSpec
 from bounceback.models.splits import in_fit_period, labelled_rows
+from bounceback.operators.frames import literal_frame
+from bounceback.operators.ranges import around_keys
 from bounceback.sources import csv_files
 from bounceback.sources.schemas import ddl
-from bounceback.sources.storage import scratch_folder
+from bounceback.sources.storage import children, scratch_folder, staged
 from bounceback.sources.tables import read_table, stream_table
 from bounceback.sources.versioned import VersionedTable
 from bounceback.streaming.batches import CATCH_UP, Pace, consume, stream_output, unseen
 
 _SCORES = f"{ENCOUNTER} bigint, in_training int, probability double, prediction int"
 
+_log = logging.getLogger(__name__)
+
 
 def quarantine(spark: SparkSession, output_folder: str) -> VersionedTable:
-    """The rows that ``run_csv_import`` set aside, each with its file and the reason."""
+    """The rows and whole files that ``run_csv_import`` set aside, each with its file and the reason."""
     return VersionedTable(spark, f"{output_folder}/quarantine", ddl(csv_files.REJECTED_ROW))
 
 
 def run_csv_import(spark: SparkSession, csv_folder: str, output_folder: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Append the rows of new CSV files to the typed table ``extract``, or else to ``quarantine``.
 
-    Each file is loaded once, however often the job runs. Repeated rows are kept.
+    Each file is loaded once, however often the job runs. Repeated rows are kept, and a file with a wrong
+    header holds up no other. The modelling jobs take ``extract`` as their input.
     """
     output = stream_output(spark, output_folder, csv_folder, "csv import")
 
@@ -43,7 +51,7 @@ def run_csv_import(spark: SparkSession, csv_folder: str, output_folder: str, pac
 def run_extract_stream(spark: SparkSession, folder: str, output_folder: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Maintain ``stays``: one whole row per encounter from overlapping deliveries of the extract."""
     output = stream_output(spark, output_folder, folder, "extract stream")
-    table = VersionedTable(spark, output.path("stays"), ddl(EXTRACT))
+    table = VersionedTable(spark, output.path("stays"), ddl(EXTRACT), order=[ENCOUNTER])
     deliveries = stream_table(spark, folder, "stay_extract", pace.files_per_batch)
     return consume(deliveries, output, table, lambda batch, _: unseen(batch.distinct(), table, ENCOUNTER), pace)
 
@@ -60,26 +68,39 @@ def monthly_class_balance(stays: DataFrame) -> DataFrame:
 
 
 def run_scoring_stream(
-    spark: SparkSession, folder: str, output_folder: str, pace: Pace = CATCH_UP, spec: ModelSpec = DEFAULT_MODELS
+    spark: SparkSession, folder: str, output_folder: str, pace: Pace = CATCH_UP, spec: ModelSpec = UNVALIDATED_MODELS
 ) -> DataFrame:
     """Maintain ``scores``: one risk per arriving stay, always from the same saved ``classifier``.
 
-    The first run trains it on the labelled stays of the fit period that have arrived by then.
+    It is trained on the labelled stays of the fit period, as soon as both labels have arrived. Until then no
+    stay is scored; the first batch with a classifier scores all that have waited.
     """
     output = stream_output(spark, output_folder, folder, "scoring stream", spec)
+    table = VersionedTable(spark, output.path("scores"), _SCORES, order=[ENCOUNTER])
 
-    def train(path: str) -> None:
-        early = labelled_rows(read_table(spark, folder, "stay_extract")).where(in_fit_period())
-        fit_booster(EncodedSet.of(early, Encoder.fit(early)), spec.unvalidated_rounds, spec).save(spark, path)
-        early.select(ENCOUNTER, F.lit(1).alias("in_training")).distinct().write.parquet(f"{path}/trained_on")
+    def fit_rows() -> DataFrame:
+        return labelled_rows(read_table(spark, folder, "stay_extract")).where(in_fit_period())
 
-    saved = output.files("classifier", train)
-    classifier, trained_on = Classifier.load(spark, saved), spark.read.parquet(f"{saved}/trained_on")
-    table = VersionedTable(spark, output.path("scores"), _SCORES)
-
-    def changes(batch: DataFrame, _: int) -> DataFrame:
-        scores = classifier.score(batch, [ENCOUNTER])
-        return unseen(scores, table, ENCOUNTER).join(trained_on, ENCOUNTER, "left").fillna(0, ["in_training"])
+    def train(path: str) -> None:
+        early = fit_rows()
+        fit_booster(EncodedSet.of(early, Encoder.fit(early)), spec.rounds, spec).save(spark, path)
+        keys = early.select(ENCOUNTER, F.lit(1).alias("in_training")).distinct()
+        keys.sortWithinPartitions(ENCOUNTER).write.parquet(f"{path}/trained_on")
+
+    @cache
+    def reloaded() -> tuple[Classifier, DataFrame]:
+        saved = output.files("classifier", train)
+        return Classifier.load(spark, saved), spark.read.parquet(f"{saved}/trained_on")
+
+    def changes(batch: DataFrame, number: int) -> DataFrame:
+        if "classifier" not in children(spark, output.folder) and fit_rows().select(LABEL).distinct().count() < 2:
+            _log.warning("no stay is scored yet: training needs stays of both labels from the fit period")
+            return literal_frame(spark, [], _SCORES)
+        classifier, trained_on = reloaded()
+        waiting = read_table(spark, folder, "stay_extract") if number and table.read().isEmpty() else batch
+        scores = staged(unseen(classifier.score(waiting, [ENCOUNTER]), table, ENCOUNTER), "batch")
+        nearby = trained_on.where(around_keys(scores, ENCOUNTER))
+        return scores.join(nearby, ENCOUNTER, "left").fillna(0, ["in_training"])
 
     stays = stream_table(spark, folder, "stay_extract", pace.files_per_batch).selectExpr(ENCOUNTER, *FEATURES)
     return consume(stays, output, table, changes, pace)

@@ -16,20 +16,26 @@ def test_every_job_explains_itself(job, capsys):
     assert "input output" in " ".join(capsys.readouterr().out.split())
 
 
-def test_options_reach_the_job_as_settings(spark, monkeypatch):
+@pytest.mark.parametrize(
+    ("job", "options", "rounds"),
+    [("score", [], 100), ("score-at-discharge", [], 40), ("score-at-discharge", ["--rounds", "9"], 9)],
+)
+def test_options_reach_the_job_as_settings(spark, monkeypatch, job, options, rounds):
     received = {}
 
-    @wraps(cli.JOBS["score"])
+    @wraps(cli.JOBS[job])
     def record(session, source, output, **settings):
         received.update(settings, paths=(source, output))
         return session.range(1)
 
-    monkeypatch.setitem(cli.JOBS, "score", record)
-    cli.main(["score", "in", "out", "--as-of", "2019-03-01", "--seed", "7"])
+    monkeypatch.setitem(cli.JOBS, job, record)
+    cohort = ["--adult-age", "65", "--excluded-services", "", "--excluded-dispositions", "Expired, Court"]
+    cli.main([job, "in", "out", "--as-of", "2019-03-01", "--history-days", "90", "--seed", "7", *cohort, *options])
+    exclusions = {"excluded_services": (), "excluded_dispositions": ("Expired", "Court")}
     assert received == {
         "paths": ("in", "out"),
-        "study_spec": replace(CARDIAC_STUDY, as_of=date(2019, 3, 1)),
-        "spec": replace(DEFAULT_MODELS, seed=7),
+        "study_spec": replace(CARDIAC_STUDY, as_of=date(2019, 3, 1), adult_age=65, history_days=90, **exclusions),
+        "spec": replace(DEFAULT_MODELS, seed=7, rounds=rounds),
     }
 
 

@@ -1,26 +1,28 @@
 """Importing delivered files. Their records are made up for the tests, and some are broken on purpose."""
 
 import csv
+import gzip
 from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
-from bounceback.columns import ENCOUNTER, EXTRACT, FEATURE_TABLE
+from bounceback.cli import main
+from bounceback.columns import ENCOUNTER, EXTRACT, FEATURE_TABLE, LABEL
+from bounceback.operators.frames import literal_frame
 from bounceback.plans.exploration import csv_column_types
-from bounceback.sources.csv_files import write_csv
-from bounceback.sources.schemas import SchemaError
+from bounceback.sources.csv_files import CsvStyle, read_untyped, write_csv
+from bounceback.sources.schemas import SchemaError, ddl
 from bounceback.streaming.deliveries import quarantine, run_csv_import
 from tests.support import assert_same_rows, rows_of
 
 TEXTS = (" padded ", 'a, "quoted" b', '"', "one\ntwo\r\nthree\rfour", "back\\slash\\", "#1", "Gériatrie", "null", " ")
 
 
-def deliver(path: Path, rows: list[dict], columns=tuple(EXTRACT)) -> None:
+def deliver(path: Path, rows: list[dict], columns=tuple(EXTRACT), line_end="\r\n") -> None:
     path.parent.mkdir(exist_ok=True)
     with path.open("w", encoding="utf-8-sig", newline="") as file:
-        writer = csv.DictWriter(file, columns)
+        writer = csv.DictWriter(file, columns, lineterminator=line_end)
         writer.writeheader()
         writer.writerows(rows)
 
@@ -52,27 +54,54 @@ def test_bad_rows_are_set_aside_and_no_file_is_loaded_twice(spark, tmp_path):
     assert_same_rows(rows_of(rejected), [(key, reason, "a.csv") for key, reason in reasons.items()])
 
 
-def test_a_wrong_header_in_any_file_stops_the_import(spark, tmp_path):
-    deliver(tmp_path / "in" / "b.csv", [{ENCOUNTER: 2}], columns=sorted(EXTRACT))
-    with pytest.raises(SchemaError, match="header does not conform"):
-        run_csv_import(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-    deliver(tmp_path / "in" / "a.csv", [{ENCOUNTER: 1}] * 9)
-    with pytest.raises(StreamingQueryException, match="header does not conform"):
-        run_csv_import(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-    assert not list((tmp_path / "out").rglob("*.parquet"))
-
-
-def test_headers_may_be_styled_differently(spark, tmp_path):
-    styled = [name.title().replace("_", "") for name in EXTRACT]
-    deliver(tmp_path / "in" / "a.csv", [{"EncounterKey": 1, "AvgLos": 2.5}], styled)
-    table = run_csv_import(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-    assert rows_of(table.select(ENCOUNTER, "avg_los")) == [(1, 2.5)]
+def test_a_file_with_a_wrong_header_is_set_aside_while_others_load(spark, tmp_path):
+    incoming, output = tmp_path / "in", str(tmp_path / "out")
+    deliver(incoming / "a.csv", [{ENCOUNTER: 1}], columns=sorted(EXTRACT))
+    assert run_csv_import(spark, str(incoming), output).isEmpty()
+    deliver(incoming / "b.csv", [{ENCOUNTER: 2}], columns=list(EXTRACT)[:-1])
+    deliver(incoming / "c.csv", [{ENCOUNTER: 3}])
+    assert rows_of(run_csv_import(spark, str(incoming), output).select(ENCOUNTER)) == [(3,)]
+    rejected = quarantine(spark, output).read().selectExpr("right(source_file, 5)", "left(reject_reason, 23)")
+    assert sorted(rows_of(rejected)) == [(name, "header does not conform") for name in ("a.csv", "b.csv")]
+
+
+def test_each_file_has_its_own_line_end_style_and_compression(spark, tmp_path):
+    incoming, styled = tmp_path / "in", [name.title().replace("_", "") for name in EXTRACT]
+    deliver(incoming / "a [1] 50%.csv", [{"EncounterKey": 1, "Sex": TEXTS[3], "Depression": 1}], styled)
+    deliver(incoming / "b.csv", [{ENCOUNTER: 2, "sex": TEXTS[3], "depression": 1}], line_end="\n")
+    (incoming / "c.csv.gz").write_bytes(gzip.compress((incoming / "b.csv").read_bytes()))
+    table = run_csv_import(spark, str(incoming), str(tmp_path / "out"))
+    assert sorted(rows_of(table.select(ENCOUNTER, "sex", "depression"))) == [(n, TEXTS[3], 1) for n in (1, 2, 2)]
+
+
+def test_a_date_of_another_century_never_comes_back_in_this_one(spark, tmp_path):
+    days = {1: date(1999, 12, 31), 2: date(2000, 1, 1), 3: date(2100, 1, 1)}
+    rows = [[{ENCOUNTER: key, "admit_date": day}.get(name) for name in FEATURE_TABLE] for key, day in days.items()]
+    table = literal_frame(spark, rows, ddl(FEATURE_TABLE))
+    write_csv(table, str(tmp_path / "short"))
+    imported = run_csv_import(spark, str(tmp_path / "short"), str(tmp_path / "out"))
+    assert rows_of(imported.select(ENCOUNTER, "admit_date")) == [(2, days[2])]
+    rejected = quarantine(spark, str(tmp_path / "out")).read().select("admit_date")
+    assert sorted(rows_of(rejected)) == [("1/1/2100",), ("12/31/1999",)]
+    write_csv(table, str(tmp_path / "iso"), CsvStyle("iso"))
+    written = read_untyped(spark, str(tmp_path / "iso")).select("admit_date")
+    assert sorted(rows_of(written)) == [(day.isoformat(),) for day in days.values()]
+
+
+def test_the_imported_table_is_explored_after_two_deliveries(spark, tmp_path):
+    for number in (1, 2):
+        deliver(tmp_path / "in" / f"{number}.csv", [{ENCOUNTER: number, LABEL: number - 1}] * number)
+        main(["import-csv", str(tmp_path / "in"), str(tmp_path / "imported")])
+    main(["explore", str(tmp_path / "imported" / "extract"), str(tmp_path / "report")])
+    overview = spark.read.parquet(str(tmp_path / "report" / "overview"))
+    assert rows_of(overview.select("row_count", "distinct_row_count")) == [(3, 2)]
 
 
 def test_one_field_in_any_file_widens_its_column(spark, tmp_path):
     columns = ("whole", "dotted.name", "spaced", "blank", "dated")
     deliver(tmp_path / "a.csv", [{"whole": "+1", "dotted.name": "2", "spaced": "3", "dated": "4"}] * 50, columns)
-    deliver(tmp_path / "b.csv", [{"whole": "-007", "dotted.name": "1.e-3", "spaced": "3 ", "dated": "1/2/19"}], columns)
+    odd_one = {"whole": "-007", "dotted.name": "1.e-3", "spaced": "3 ", "dated": "1/2/19"}
+    deliver(tmp_path / "b.csv", [odd_one], columns, line_end="\n")
     assert_same_rows(
         rows_of(csv_column_types(spark, str(tmp_path))),
         [
@@ -83,3 +112,6 @@ def test_one_field_in_any_file_widens_its_column(spark, tmp_path):
             ("dated", 5, "text", 51),
         ],
     )
+    deliver(tmp_path / "c.csv", [], columns[::-1])
+    with pytest.raises(SchemaError, match="c.csv: header does not conform"):
+        csv_column_types(spark, str(tmp_path))

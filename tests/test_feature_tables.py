@@ -8,7 +8,12 @@ import pytest
 
 from bounceback.cli import main
 from bounceback.clinical.cohort import select_cohort
-from bounceback.clinical.feature_table import point_in_time_features, standard_cohort, standard_features
+from bounceback.clinical.feature_table import (
+    features_of_some_patients,
+    point_in_time_features,
+    standard_cohort,
+    standard_features,
+)
 from bounceback.clinical.spec import CARDIAC_STUDY
 from bounceback.clinical.warehouse import Warehouse
 from bounceback.columns import ADMIT_KEY, DISCHARGE_KEY, ENCOUNTER, FEATURE_TABLE, GAP, LABEL, PATIENT, packed
@@ -76,7 +81,7 @@ def at_discharge(spark, folder) -> dict[int, dict]:
 
 
 def test_a_stopped_extraction_is_completed_and_its_export_reads_back(spark, folder, tmp_path, monkeypatch):
-    def stop_halfway(table, path):
+    def stop_halfway(table, path, style):
         table.limit(1).write.csv(path)
         raise Stop
 
@@ -166,5 +171,16 @@ def test_the_plans_use_only_equi_joins_and_push_their_filters_down(spark, folder
     assert f"GreaterThanOrEqual({ADMIT_KEY},20160101)" in cohort_plan
     assert "smoking_status" not in cohort_plan
     assert "GreaterThanOrEqual(arrival_date_key,20150702)" in table_plan
+    for day in ("date_key", "score_date_key", "procedure_start_date_key"):
+        assert f"GreaterThanOrEqual({day},20160101)" in table_plan and f"LessThan({day},20191216)" in table_plan
     assert table_plan.count("flowsheet_values.parquet") == 1
     assert "BroadcastExchange" not in table_plan
+
+
+def test_a_refresh_reads_only_the_period_and_the_keys_of_its_stays(spark, folder, capsys):
+    warehouse = Warehouse.at(spark, folder)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        features_of_some_patients(warehouse, standard_cohort(warehouse).where(f"{PATIENT} = 4")).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(date_key,20190301)" in plan and "LessThanOrEqual(arrival_date_key,20190301)" in plan
+    assert plan.count("BroadcastHashJoin LeftSemi") == 4

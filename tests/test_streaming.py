@@ -10,16 +10,26 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from bounceback.columns import ADMIT_KEY, ENCOUNTER, LABEL
+from bounceback.columns import ADMIT_KEY, DISCHARGE_KEY, ENCOUNTER, LABEL, PATIENT
 from bounceback.models.classifiers import Classifier
 from bounceback.models.spec import DEFAULT_MODELS
 from bounceback.sources import versioned
+from bounceback.sources.schemas import TABLES
 from bounceback.sources.tables import read_table
 from bounceback.sources.versioned import VersionedTable
 from bounceback.streaming import bedside, deliveries, returns
 from bounceback.streaming.batches import Pace
 from tests.awkward import awkward_tables
-from tests.support import Stop, assert_as_defined, assert_same_rows, rows_of, write_table, write_tables
+from tests.support import (
+    Stop,
+    assert_as_defined,
+    assert_same_rows,
+    rows_of,
+    rows_read,
+    settings,
+    write_table,
+    write_tables,
+)
 
 
 def ingest(*arguments):
@@ -105,7 +115,7 @@ def test_a_stream_with_an_interval_waits_for_its_first_file(spark, tmp_path):
 
 def test_streamed_scores_equal_batch_scores_of_the_first_saved_model(spark, tmp_path):
     folder, output = tmp_path / "in", str(tmp_path / "out")
-    spec = replace(DEFAULT_MODELS, unvalidated_rounds=3)
+    spec = replace(DEFAULT_MODELS, rounds=3)
     first = spark.read.parquet(str(deliver(folder, "stay_extract", 0)))
     deliveries.run_scoring_stream(spark, str(folder), output, FILE_BY_FILE, spec)
     deliver(folder, "stay_extract", 1)
@@ -116,3 +126,42 @@ def test_streamed_scores_equal_batch_scores_of_the_first_saved_model(spark, tmp_
     assert_same_rows(rows_of(scores.drop("in_training")), rows_of(in_one_batch))
     trained_on = first.where(f"{ADMIT_KEY} < 20190101 AND {LABEL} IN (0, 1)").select(ENCOUNTER).distinct()
     assert_same_rows(rows_of(scores.where("in_training = 1").select(ENCOUNTER)), rows_of(trained_on))
+    assert saved.tree_count == spec.rounds
+
+
+def test_stays_wait_for_a_classifier_that_has_seen_both_labels(spark, tmp_path, caplog):
+    folder, output, spec = tmp_path / "in", str(tmp_path / "out"), replace(DEFAULT_MODELS, rounds=3)
+    rows = awkward_tables()["stay_extract"]
+    is_early_positive = [(row[ADMIT_KEY] or 0) < 20190101 and row[LABEL] == 1 for row in rows]
+    for arrives_last in (False, True):
+        delivery = [row for row, marked in zip(rows, is_early_positive, strict=True) if marked == arrives_last]
+        write_table(folder / "stay_extract.parquet" / f"{arrives_last}.parquet", "stay_extract", delivery)
+        scores = deliveries.run_scoring_stream(spark, str(folder), output, FILE_BY_FILE, spec).toPandas()
+        assert Path(output, "classifier").exists() == (not scores.empty) == arrives_last
+    assert "no stay is scored yet" in caplog.text
+    assert sorted(scores[ENCOUNTER]) == sorted({row[ENCOUNTER] for row in rows})
+    assert scores.probability.nunique() > 2
+
+
+def test_a_small_batch_reads_little_of_what_is_stored_even_with_a_very_late_row(spark, tmp_path):
+    size, folder = 600_000, str(tmp_path / "in")
+    day = "bigint(date_format(date_add(DATE '2000-01-01', int(id DIV 100)), 'yyyyMMdd'))"
+    values = {ENCOUNTER: "id", PATIENT: "id", "hospital_service": "'Cardiology'", "total_score": "1"}
+    values |= dict.fromkeys((ADMIT_KEY, DISCHARGE_KEY, "score_date_key"), day)
+    for name in ("admissions", "acuity_scores"):
+        columns = (f"CAST({values.get(column, 'NULL')} AS {kind}) AS {column}" for column, kind in TABLES[name].items())
+        spark.range(0, size, 1, 1).selectExpr(*columns).write.parquet(f"{folder}/{name}.parquet")
+    ends = {5: 20000101, size - 1: 20160604}
+    scorings = [{ENCOUNTER: key, "score_date_key": day, "total_score": 2.0} for key, day in ends.items()]
+    stays = [{ENCOUNTER: size + key, PATIENT: key, ADMIT_KEY: ends[key] + 1, "hospital_service": "x"} for key in ends]
+    results = []
+    for stream, rows in (("stream_latest_acuity", scorings), ("stream_readmission_alerts", stays)):
+        job, [name] = STREAMS[stream]
+        with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+            job(spark, folder, str(tmp_path / name))
+        write_table(Path(folder, f"{name}.parquet", "small.parquet"), name, rows)
+        before = rows_read(spark)
+        results.append(job(spark, folder, str(tmp_path / name)))
+        assert 0 < (rows_read(spark) - before).total() < size / 3
+    assert sorted(rows_of(results[0].where("total_score = 2").select(ENCOUNTER))) == [(key,) for key in ends]
+    assert sorted(rows_of(results[1].select(PATIENT, "gap_days"))) == [(key, 1) for key in ends]

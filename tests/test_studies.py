@@ -27,7 +27,6 @@ SHORT = replace(
     DEFAULT_MODELS,
     rounds=12,
     auc_patience=4,
-    unvalidated_rounds=4,
     stages=16,
     top_forest_trees=15,
     top_slots=20,
