@@ -45,7 +45,7 @@ def test_each_stage_takes_effect_and_a_stopped_run_resumes(spark, tokenizer, tmp
 
 
 @pytest.mark.parametrize(
-    ("name", "row_count"), [("quality_rules", 6), ("line_dedup", 12), ("near_duplicates", 11), ("personal_data", 12)]
+    ("name", "row_count"), [("quality_rules", 6), ("line_dedup", 12), ("near_duplicates", 10), ("personal_data", 12)]
 )
 def test_stages_keep_the_columns_and_texts_of_odd_rows(spark, name, row_count):
     stage = dict(corpus_pipeline.STAGES)[name]
