@@ -29,7 +29,7 @@ from xxhash import xxh3_128_digest
 from bounceback.llm.components import connected_components
 from bounceback.llm.expressions import document_key, whole_text
 from bounceback.llm.frames import CARRIED, Workspace, join_totals, stored
-from bounceback.llm.shingles import prefix_length, shingle_sets, verified_links
+from bounceback.llm.shingles import prefix_length, shingle_sets, sorted_runs, verified_links
 from bounceback.operators.skew import broadcast_if_small
 from bounceback.sources.storage import checkpointed, scratch_scope
 
@@ -130,15 +130,13 @@ class JaccardJoin:
         return members, nodes, self._links(neighbours, stored(sets.select("node", "shingles"), "sets"), every_pair)
 
     def _frequencies(self, texts: DataFrame) -> Broadcast:
-        """How common the shingles are, as a fixed number of hashed cells that count the repeats within each batch.
+        """How common the shingles are, as a fixed number of hashed cells that count repeats among nearby documents.
 
         The cells only choose the first order. The join is exact under any order; a good one keeps buckets small.
         """
 
         def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                shingles = np.concatenate(list(shingle_sets(batch["text"], width)))
-                shingles.sort()
+            for shingles in sorted_runs(own for batch in batches for own in shingle_sets(batch["text"], width)):
                 cells, counts = np.unique(_cells(shingles[1:][shingles[1:] == shingles[:-1]]), return_counts=True)
                 yield pa.record_batch({"cell": cells, "repeats": counts})
 

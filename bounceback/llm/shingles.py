@@ -1,7 +1,7 @@
 """What a task of the Jaccard join does with its own rows: hashing word shingles, and comparing a few sets."""
 
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from fractions import Fraction
 from itertools import pairwise
 
@@ -16,6 +16,7 @@ _WORD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # Multiplying by an odd number permutes the hashes, so each factor is another global order of all shingles.
 _ORDER_FACTORS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _COLUMNS_PER_PRODUCT = 2048
+_SHINGLES_PER_RUN = 6_000_000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -35,6 +36,21 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
                 yield ordered[np.append(True, ordered[1:] != ordered[:-1])]
 
 
+def sorted_runs(sets: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The shingles of all sets, a few million at a time and sorted, so that repeats lie side by side."""
+    run, filled = np.empty(_SHINGLES_PER_RUN, np.uint64), 0
+    for own in sets:
+        while len(own):
+            fitting, own = np.split(own, [len(run) - filled])
+            run[filled : filled + len(fitting)] = fitting
+            filled = (filled + len(fitting)) % len(run)
+            if not filled:
+                run.sort()
+                yield run
+    run[:filled].sort()
+    yield run[:filled]
+
+
 def prefix_length(size: int, threshold: Fraction) -> int:
     """Under any one order, similar sets have a common shingle among this many of their first."""
     return size + (-size * threshold.numerator) // threshold.denominator + 1
