@@ -27,7 +27,6 @@ from bounceback.llm.vocabulary import STOPS, TOKEN, Vocabulary
 _WORD = rf"(?U)\s*+(?:[{STOPS}]*+[^\s{STOPS}]++(?<=[\p{{L}}\p{{N}}])|\S++)|\s++"
 _WORDS_PER_SLICE = 400_000
 _ROW_OVERHEAD_BYTES = 8
-_BATCH_BYTES = 16 << 20
 
 
 def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -48,7 +47,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, broadcast_bytes: i
     ``broadcast_bytes`` bounds the part of the word table that each task holds; the result does not depend on it.
     The session's Arrow batches are limited to 16 MB from here on.
     """
-    limit_arrow_batches(docs.sparkSession, _BATCH_BYTES)
+    limit_arrow_batches(docs.sparkSession)
     table = word_table(docs, vocabulary)
     fewest_uses = _fewest_uses_to_broadcast(table, broadcast_bytes)
     is_frequent = F.col("count") >= fewest_uses

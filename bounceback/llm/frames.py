@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bounceback.sources.storage import staged
 
 CARRIED = "carried"
+_ARROW_BATCH_BYTES = 16 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -66,10 +67,10 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
-def limit_arrow_batches(spark: SparkSession, most_bytes: int) -> None:
-    """Lower the size of the session's Arrow batches. A task that chains Python steps holds a dozen copies of one."""
-    if spark._jconf.arrowMaxBytesPerBatch() > most_bytes:
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", most_bytes)
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches to 16 MB. A task that tokenises holds about ten times the size of one."""
+    if spark._jconf.arrowMaxBytesPerBatch() > _ARROW_BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _ARROW_BATCH_BYTES)
 
 
 def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:

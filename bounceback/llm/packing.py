@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from bounceback.llm.buffers import cut_bytes, flat_bytes, row_slices
 from bounceback.llm.expressions import whole_text
-from bounceback.llm.frames import CARRIED, Workspace, stored
+from bounceback.llm.frames import CARRIED, Workspace, limit_arrow_batches, stored
 from bounceback.llm.vocabulary import STOPS, TOKEN, Vocabulary
 from bounceback.operators.frames import union_all
 from bounceback.operators.ordered import fold_preceding, total
@@ -36,8 +36,9 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_
 
     A document is its ids followed by ``end_id``, so a null or empty text is one piece of that id alone. One of more
     than ``capacity`` ids is cut into full pieces, and the first piece takes what is left over. Each task encodes the
-    distinct words of its own batches, so nothing is shuffled.
+    distinct words of its own batches, so nothing is shuffled. The session's Arrow batches are limited to 16 MB.
     """
+    limit_arrow_batches(docs.sparkSession)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
