@@ -95,8 +95,8 @@ def test_the_forest_finds_the_planted_signal_and_repeats_on_any_layout(stays, en
 
 
 def test_a_leaf_may_hold_one_stay_and_only_the_fitted_rows_bound_a_forest(stays):
-    numbered = stays.withColumn("number", F.xxhash64(ENCOUNTER) % 30)
-    detailed = EncodedSet.of(numbered, Encoder.fit(numbered, ["noise", "weak", "number"], []))
+    noise = {f"noise_{n}": F.xxhash64(ENCOUNTER, F.lit(n)) % 15 for n in range(9)}
+    detailed = EncodedSet.of(stays.withColumns(noise), Encoder.fit(stays, list(noise), []))
     assert fit_forest(detailed, 1, DEFAULT_MODELS).model.totalNumNodes > 2 * 500
     assert fit_forest(detailed, 1, replace(DEFAULT_MODELS, most_fit_rows=40)).model.totalNumNodes < 2 * 40
     assert detailed.at_most(40, seed=0).rows.count() == 40
