@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from bounceback.clinical.spec import StudySpec
 from bounceback.models.spec import ModelSpec
-from bounceback.plans import classification, end_to_end, exploration, extraction, preparation, regression
+from bounceback.plans import classification, end_to_end, exploration, extraction, preparation, regression, sensitivity
 from bounceback.session import start_session
 from bounceback.sources.csv_files import CsvStyle
 from bounceback.sources.schemas import SchemaError
@@ -23,6 +23,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "extract": extraction.run_extraction,
     "extract-point-in-time": extraction.run_point_in_time_extraction,
     "refresh": extraction.run_refresh,
+    "sensitivity": sensitivity.run_sensitivity_study,
     "import-csv": deliveries.run_csv_import,
     "explore": exploration.run_exploration,
     "split": preparation.run_train_test_split,
@@ -30,10 +31,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "classify": classification.run_classifier_study,
     "refit": classification.run_top_feature_refit,
     "early-stop": classification.run_early_stop_study,
+    "rank-features": classification.run_long_booster_ranking,
     "regress": regression.run_regression,
     "study": end_to_end.run_full_study,
     "score": end_to_end.run_risk_scoring,
     "score-at-discharge": end_to_end.run_discharge_model,
+    "score-csv": end_to_end.run_csv_scoring,
     "stream-acuity": bedside.run_acuity_stream,
     "stream-lace": bedside.run_lace_stream,
     "stream-comorbidities": bedside.run_comorbidity_stream,

@@ -9,7 +9,7 @@ from threading import Lock
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bounceback.columns import ENCOUNTER, LABEL, numeric_features
+from bounceback.columns import CATEGORIES, ENCOUNTER, LABEL, numeric_features
 from bounceback.models import splits
 from bounceback.models.classifiers import (
     Classifier,
@@ -21,16 +21,18 @@ from bounceback.models.classifiers import (
     fit_until_auc_peaks,
     fit_until_loss_stalls,
 )
+from bounceback.models.correlations import strongest_correlations
 from bounceback.models.encoding import Encoder, vocabulary
 from bounceback.models.nested_boosting import cross_validate_nested
 from bounceback.models.spec import DEFAULT_MODELS, ModelSpec
 from bounceback.operators.frames import literal_frame, union_all
 from bounceback.operators.ordered import numbered
 from bounceback.session import computed_once, in_parallel
-from bounceback.sources.storage import checkpointed
+from bounceback.sources.storage import checkpointed, staged
 
 # What a score is reported with.
 SCORED_STAY = (ENCOUNTER, LABEL, "set_name")
+_SHARED_CREDIT = "Correlated features share their importance: a low rank with a high max_correlation proves nothing."
 
 
 class ClassifierStudy:
@@ -197,6 +199,13 @@ class ClassifierStudy:
             "model_name", "slot_name", "importance", "int(place) AS importance_rank", "int(importance > 0) AS is_used"
         )
 
+    def fixed_length_importances(self) -> DataFrame:
+        """The long booster's ranking, with each slot's closest correlation and a ``note`` on how to read the two."""
+        stays = staged(splits.labelled_stays(self._labelled, [*self._numeric, *CATEGORIES]), "stays")
+        ranking = self.importances(["fixed_length"]).select("slot_name", "importance", "importance_rank")
+        correlations = strongest_correlations(stays, self._numeric, CATEGORIES)
+        return ranking.join(correlations, "slot_name", "left").withColumn("note", F.lit(_SHARED_CREDIT))
+
     def cross_validation(self) -> DataFrame:
         """Per fold of the fit set: the accuracy of a full-length booster on the best slots.
 

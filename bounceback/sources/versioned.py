@@ -53,6 +53,8 @@ class VersionedTable:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
         """The table at a path, with the columns and keys that its latest step was written with."""
+        if not cls.lies_at(spark, path):
+            raise FileNotFoundError(f"no step has been written at {path}")
         latest = max(name for name in children(spark, f"{path}/changes") if name.isdigit())
         step = spark.read.parquet(f"{path}/changes/{latest}")
         return cls(spark, path, ddl(dict(step.drop(VERSION).dtypes)), step.schema[VERSION].metadata["keys"])

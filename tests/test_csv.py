@@ -9,7 +9,9 @@ import pytest
 
 from bounceback.cli import main
 from bounceback.columns import ENCOUNTER, EXTRACT, FEATURE_TABLE, LABEL
+from bounceback.models.spec import ModelSpec
 from bounceback.operators.frames import literal_frame
+from bounceback.plans.end_to_end import run_csv_scoring
 from bounceback.plans.exploration import csv_column_types
 from bounceback.sources.csv_files import CsvStyle, read_untyped, write_csv
 from bounceback.sources.schemas import SchemaError, ddl
@@ -97,6 +99,17 @@ def test_the_imported_table_is_explored_after_two_deliveries(spark, tmp_path):
     assert rows_of(overview.select("row_count", "distinct_row_count")) == [(3, 2)]
 
 
+def test_deliveries_are_scored_once_and_without_their_rejected_rows(spark, tmp_path):
+    rows = [{ENCOUNTER: n, LABEL: n % 2, "age": 40 + 30 * (n % 2), "admit_date": "1/2/19"} for n in range(60)]
+    deliver(tmp_path / "in" / "a.csv", [*rows, rows[0], {ENCOUNTER: 99, LABEL: 1, "admit_date": "never"}])
+    for _ in range(2):
+        scores = run_csv_scoring(spark, str(tmp_path / "in"), str(tmp_path / "out"), ModelSpec(rounds=2))
+    found = rows_of(scores.selectExpr(ENCOUNTER, "admit_date", "int(booster_probability > 0.5)"))
+    assert sorted(found) == [(n, date(2019, 1, 2), n % 2) for n in range(60)]
+    [analysis] = (tmp_path / "out").glob("analysis-*")
+    assert {"overview", "scores", "class_report"} <= {path.name for path in analysis.iterdir()}
+
+
 def test_one_field_in_any_file_widens_its_column(spark, tmp_path):
     columns = ("whole", "dotted.name", "spaced", "blank", "dated")
     deliver(tmp_path / "a.csv", [{"whole": "+1", "dotted.name": "2", "spaced": "3", "dated": "4"}] * 50, columns)

@@ -18,7 +18,7 @@ from bounceback.clinical.spec import CARDIAC_STUDY
 from bounceback.clinical.warehouse import Warehouse
 from bounceback.columns import ADMIT_KEY, DISCHARGE_KEY, ENCOUNTER, FEATURE_TABLE, GAP, LABEL, PATIENT, packed
 from bounceback.definitions import definition
-from bounceback.plans import extraction
+from bounceback.plans import extraction, sensitivity
 from bounceback.sources.tables import read_extract
 from bounceback.streaming.deliveries import run_csv_import
 from tests.awkward import dimension_tables
@@ -184,3 +184,19 @@ def test_a_refresh_reads_only_the_period_and_the_keys_of_its_stays(spark, folder
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(date_key,20190301)" in plan and "LessThanOrEqual(arrival_date_key,20190301)" in plan
     assert plan.count("BroadcastHashJoin LeftSemi") == 4
+
+
+def test_each_setting_gives_its_own_cohort_history_and_visits(spark, tmp_path):
+    tables = hospital()
+    stays = {row[ENCOUNTER]: row for row in tables["admissions"]}
+    stays[202]["age_key"], stays[402]["discharge_disposition"] = 2, None
+    assert_same_rows(
+        rows_of(sensitivity.cohort_sensitivity_study(spark, write_tables(tmp_path, **tables))),
+        [
+            ("default", 7, 4, 1, 1 / 7, 14 / 7, 24 / 7, 0.0),
+            ("age_65", 6, 3, 0, 0.0, 13 / 6, 24 / 6, 0.0),
+            ("all_dispositions", 8, 4, 2, 2 / 8, 15 / 8, 24 / 8, 0.0),
+            ("all_services", 8, 4, 2, 2 / 8, 16 / 8, 24 / 8, 0.0),
+            ("short_lookbacks", 7, 4, 1, 1 / 7, 14 / 7, 4 / 7, 0.0),
+        ],
+    )

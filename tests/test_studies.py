@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from bounceback.columns import ENCOUNTER, IDENTIFIERS, LABEL, PATIENT, TARGETS
+from bounceback.columns import CATEGORIES, ENCOUNTER, IDENTIFIERS, LABEL, NUMERIC_FEATURES, PATIENT, TARGETS
 from bounceback.definitions import definition
 from bounceback.models.classifiers import Classifier, stalled_stage
 from bounceback.models.spec import DEFAULT_MODELS
@@ -92,6 +92,16 @@ def test_importances_are_shares_of_features_only(report, best_feature):
         assert not set(slots.slot_name) & {*TARGETS, *IDENTIFIERS}
 
 
+def test_the_long_boosters_slots_carry_their_closest_correlation(report, medium_folder):
+    stays = pd.read_parquet(extract_path(medium_folder)).drop_duplicates(ENCOUNTER).query(f"{LABEL} in (0, 1)")
+    numbers = stays[list(NUMERIC_FEATURES)].replace([np.inf, -np.inf], 0).fillna(0)
+    slots = pd.concat([numbers, pd.get_dummies(stays[list(CATEGORIES)], prefix_sep="=")], axis=1).astype(float)
+    expected = slots.corr()[list(NUMERIC_FEATURES)].abs().mask(np.eye(slots.shape[1], numbers.shape[1], dtype=bool))
+    ranking = report("fixed_length_importances").set_index("slot_name")
+    assert ranking.importance.sum() == pytest.approx(1) and ranking.note.notna().all()
+    assert ranking.max_correlation.to_dict() == pytest.approx(expected.max(axis=1).to_dict(), nan_ok=True)
+
+
 def test_the_sweep_marks_the_smallest_best_count(report):
     sweep = report("feature_count_sweep").sort_values("feature_count")
     assert list(sweep.feature_count) == list(SHORT.feature_counts)
