@@ -11,7 +11,17 @@ from pyspark.sql import DataFrame
 
 from bounceback.clinical.spec import StudySpec
 from bounceback.models.spec import ModelSpec
-from bounceback.plans import classification, end_to_end, exploration, extraction, preparation, regression, sensitivity
+from bounceback.plans import (
+    classification,
+    deployment,
+    end_to_end,
+    exploration,
+    extraction,
+    preparation,
+    regression,
+    sensitivity,
+    transfer,
+)
 from bounceback.session import start_session
 from bounceback.sources.csv_files import CsvStyle
 from bounceback.sources.schemas import SchemaError
@@ -37,6 +47,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "score": end_to_end.run_risk_scoring,
     "score-at-discharge": end_to_end.run_discharge_model,
     "score-csv": end_to_end.run_csv_scoring,
+    "validate-externally": transfer.run_external_validation,
+    "calibrate": deployment.run_calibration,
+    "worklist": deployment.run_worklist,
     "stream-acuity": bedside.run_acuity_stream,
     "stream-lace": bedside.run_lace_stream,
     "stream-comorbidities": bedside.run_comorbidity_stream,

@@ -131,14 +131,17 @@ def features_of_some_patients(warehouse: Warehouse, stays: DataFrame, spec: Stud
     return standard_features(warehouse, stays, spec)
 
 
-def point_in_time_features(warehouse: Warehouse, spec: StudySpec = CARDIAC_STUDY) -> DataFrame:
+def point_in_time_features(
+    warehouse: Warehouse, spec: StudySpec = CARDIAC_STUDY, criterion: Column | str = "true"
+) -> DataFrame:
     """The table for real prediction: the label looks forward, and no feature sees a later encounter.
 
     It also leaves out deaths and acute transfers, flags every comorbidity group of a code (lymphoma is
     a 71st column), tells an unknown LACE band from a high one, and merges spelling variants.
+    ``criterion`` is a further one that the cohort's stays must meet.
     """
     cohort = _stored_cohort(warehouse, spec, diagnoses.all_groups)
-    cohort = cohort.where(~F.col("discharge_disposition").isin(*_UNOBSERVABLE_DISPOSITIONS))
+    cohort = cohort.where(~F.col("discharge_disposition").isin(*_UNOBSERVABLE_DISPOSITIONS)).where(criterion)
     # The joins by patient move these four columns only; the wide rows shuffle once, by encounter.
     dated = cohort.select(ENCOUNTER, PATIENT, *DATES)
     by_admission = utilization.with_recent_visits(_visits_in_reach(warehouse, spec), dated, spec)

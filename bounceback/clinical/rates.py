@@ -2,7 +2,7 @@
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bounceback.clinical import charting, diagnoses, readmissions
@@ -71,6 +71,27 @@ def by_lace(warehouse: Warehouse, spec: StudySpec = CARDIAC_STUDY) -> DataFrame:
     )
 
 
+def readmission_free_curves(warehouse: Warehouse, spec: StudySpec = CARDIAC_STUDY) -> DataFrame:
+    """Per LACE band and day after discharge: the Kaplan-Meier share of cohort stays without a return so far.
+
+    A stay without a return by the as-of date is censored on that day, and one that overlaps the next is left out.
+    Stays are counted per day first, so the windows hold one row per day.
+    """
+    cohort = staged(select_cohort(warehouse, spec).select(ENCOUNTER, "admit_date", "discharge_date"), "cohort")
+    stays = cohort.join(readmissions.forward_labels(warehouse, spec).select(ENCOUNTER, GAP), ENCOUNTER)
+    stays = stays.where(f"coalesce({GAP}, 0) >= 0").join(charting.lace_bands(warehouse, cohort), ENCOUNTER, "left")
+    day = F.least(GAP, F.datediff(F.lit(spec.as_of), "discharge_date"))
+    returned = F.col(GAP).eqNullSafe(day)
+    days = stays.groupBy(charting.lace_or_unknown().alias("lace"), day.alias("day_number")).agg(
+        F.count_if(returned).alias("readmit_count"), F.count_if(~returned).alias("censored_count")
+    )
+    band = Window.partitionBy("lace")
+    at_risk = F.expr("sum(readmit_count + censored_count)").over(band.orderBy(F.desc("day_number")))
+    counted = days.select("lace", "day_number", at_risk.alias("at_risk_count"), "readmit_count", "censored_count")
+    share = F.product(F.expr("1 - readmit_count / at_risk_count")).over(band.orderBy("day_number"))
+    return counted.withColumn("readmission_free_share", share)
+
+
 def label_agreement(warehouse: Warehouse, spec: StudySpec = CARDIAC_STUDY) -> DataFrame:
     """Cohort stays in each combination of backward label, prior-admission flag and forward label."""
     stays = _cohort_with_backward_labels(warehouse, spec).withColumnRenamed(LABEL, "backward_label")

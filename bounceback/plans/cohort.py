@@ -78,3 +78,8 @@ def readmission_rate_by_comorbidity(spark: SparkSession, folder: str) -> DataFra
 def readmission_rate_by_lace(spark: SparkSession, folder: str) -> DataFrame:
     """The cohort's rate of return per LACE band, the bedside score that a model has to beat."""
     return rates.by_lace(Warehouse.at(spark, folder))
+
+
+def time_to_readmission_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Per LACE band, the share of cohort stays still free of readmission on each day after discharge."""
+    return rates.readmission_free_curves(Warehouse.at(spark, folder))
