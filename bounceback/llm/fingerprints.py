@@ -21,6 +21,7 @@ _TERM = r"[\p{L}\p{N}]+"
 _SUBSETS_PER_DENSITY = 16
 # A subset holds one in so many terms of the lexicon. Each density reads its own 16 bits of a term's hash.
 _THINNINGS = (16, 64, 256, 1024)
+_COMPARED_SUBSETS = 19
 
 
 @dataclass(frozen=True)
@@ -77,9 +78,18 @@ def fingerprint_documents(docs: DataFrame, lexicon: Lexicon, key: str = "doc_id"
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """The share of equal signatures among those that either text has: 1 for copies, about 0 for unrelated texts."""
-    agreements = F.zip_with(left, right, lambda a, b: F.when(F.coalesce(a, b).isNotNull(), a.eqNullSafe(b)))
-    return let(F.array_compact(agreements), lambda compared: F.size(F.array_remove(compared, False)) / F.size(compared))
+    """The share of equal signatures, over the whole lexicon and the thinnest subsets that either text has terms in.
+
+    Those subsets hold about one term each, so the share is near the Jaccard similarity of the texts' terms whatever
+    their length: 1 only for the same terms, and about 0 for unrelated texts.
+    """
+
+    def share_equal(agreements: Column) -> Column:
+        compared = F.filter(agreements, lambda _, i: (i == 0) | (i >= F.size(agreements) - _COMPARED_SUBSETS))
+        return F.size(F.array_remove(compared, False)) / F.size(compared)
+
+    by_subset = F.zip_with(left, right, lambda a, b: F.when(F.coalesce(a, b).isNotNull(), a.eqNullSafe(b)))
+    return let(F.array_compact(by_subset), share_equal)
 
 
 def as_text(signatures: Column) -> Column:

@@ -43,7 +43,8 @@ def test_an_edited_text_stays_nearer_than_another_text(spark, lexicon):
     joined = signed(TEXTS, "own").join(signed(edited, "edited"), "doc_id").join(signed(TEXTS[1:], "other"), "doc_id")
     compared = joined.select(*(likeness(F.col("own"), F.col(name)) for name in ("own", "edited", "other")))
     same, near, far = np.array(rows_of(compared)).T
-    assert set(same) == {1.0} and (near > far).all() and near.mean() > 0.25 and far.mean() < 0.02
+    assert set(same) == {1.0} and (near > far).all() and far.mean() < 0.05
+    assert 0.45 < near[:30].mean() < 0.7 and 0.45 < near[-30:].mean() < 0.7
 
 
 def test_odd_rows_keep_their_places_and_equal_texts_their_fingerprint(spark, lexicon):
