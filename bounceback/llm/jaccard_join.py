@@ -121,9 +121,9 @@ class JaccardJoin:
             {"set_key": F.coalesce("set_key", "key"), "row": F.monotonically_increasing_id()}
         )
         members = stored(indexed, "prefixes")
-        nodes = stored(members.groupBy("set_key").agg(F.min("row").alias("node")), "nodes")
-        firsts = members.withColumnRenamed("row", "node").join(nodes.select("node"), "node", "left_semi")
-        neighbours = stored(self._neighbourhoods(firsts), "neighbourhoods")
+        of_the_set = (F.first(name).alias(name) for name in ("n_shingles", "shingles"))
+        nodes = stored(members.groupBy("set_key").agg(F.min("row").alias("node"), *of_the_set), "nodes")
+        neighbours = stored(self._neighbourhoods(nodes), "neighbourhoods")
         needed = members.select("key", F.col("row").alias("node")).join(neighbours, "node", "left_semi")
         own_texts = texts.join(broadcast_if_small(needed, neighbours.count()), "key").select("node", "text")
         sets = self._shingled(own_texts.dropDuplicates(["node"]), frequencies, whole=True)
