@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import StructType
 
 from bounceback.llm.buffers import flat_bytes, row_slices
 from bounceback.llm.expressions import document_key, matches, whole_text
@@ -40,12 +40,15 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return stored(counted.withColumn("ids", encode("word")), "word-table")
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, broadcast_bytes: int = 128 << 20) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, vocabulary: Vocabulary, broadcast_bytes: int = 128 << 20, round_trip: bool = False
+) -> DataFrame:
     """Replace ``text`` by ``tokens``: the ids that the tokenizer gives the whole text, with none added.
 
     A special token that is spelled out in a text gets its own id. A null or empty text has no tokens.
     ``broadcast_bytes`` bounds the part of the word table that each task holds; the result does not depend on it.
-    The session's Arrow batches are limited to 16 MB from here on.
+    The session's Arrow batches are limited to 16 MB from here on. ``round_trip`` adds the ``text`` of
+    ``decode_documents`` in the same step, which needs half as many Python workers as calling that afterwards.
     """
     limit_arrow_batches(docs.sparkSession)
     table = word_table(docs, vocabulary)
@@ -68,11 +71,14 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, broadcast_bytes: i
             for part in row_slices(first_words, _WORDS_PER_SLICE):
                 starts = first_words[part.start : part.stop + 1]
                 tokens = vocabulary.concatenated(ids.take(entries[starts[0] : starts[-1]]), starts - starts[0])
-                yield batch[part].select(["doc_id", CARRIED]).append_column("tokens", tokens)
+                done = batch[part].select(["doc_id", CARRIED]).append_column("tokens", tokens)
+                yield done.append_column("text", _join_pieces(tokens, pieces.value)) if pieces else done
 
-    schema = rows.select("doc_id", CARRIED).schema.add("tokens", BinaryType())
+    pieces = docs.sparkSession.sparkContext.broadcast(vocabulary.pieces()) if round_trip else None
+    added = StructType.fromDDL("tokens binary, text string" if round_trip else "tokens binary")
+    schema = StructType([*rows.select("doc_id", CARRIED).schema, *added])
     encoded = rows.select("doc_id", CARRIED, _words().alias("words"), "rare_ids").mapInArrow(join_ids, schema)
-    return space.result(encoded, "tokens", without=("text",))
+    return space.result(encoded, *added.names, without=("text",))
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -83,21 +89,24 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     pieces = encoded.sparkSession.sparkContext.broadcast(vocabulary.pieces())
 
-    def decoded(tokens: pa.Array) -> pa.Array:
-        ids, first_ids = flat_bytes(tokens)
-        entries = pc.index_in(pa.array(ids.view(TOKEN)), value_set=pieces.value["id"].chunk(0))
-        content, offsets = flat_bytes(pieces.value["piece"].chunk(0).take(entries).fill_null(b""))
-        texts = np.split(content, offsets[first_ids[1:-1] // TOKEN.itemsize])
-        return pa.array([str(text, "utf-8", "replace") for text in texts], pa.string())
-
     @F.arrow_udf("string")
     def decode(tokens: pa.Array) -> pa.Array:
         tokens = tokens.fill_null(b"")
-        return pa.concat_arrays([decoded(tokens[part]) for part in row_slices(flat_bytes(tokens)[1])])
+        parts = row_slices(flat_bytes(tokens)[1])
+        return pa.concat_arrays([_join_pieces(tokens[part], pieces.value) for part in parts])
 
     return encoded.withColumn("text", decode("tokens"))
 
 
+def _join_pieces(tokens: pa.Array, pieces: pa.Table) -> pa.Array:
+    """A hash join of ids with the piece table, put together again as one text per row."""
+    ids, first_ids = flat_bytes(tokens)
+    entries = pc.index_in(pa.array(ids.view(TOKEN)), value_set=pieces["id"].chunk(0))
+    content, offsets = flat_bytes(pieces["piece"].chunk(0).take(entries).fill_null(b""))
+    texts = np.split(content, offsets[first_ids[1:-1] // TOKEN.itemsize])
+    return pa.array([str(text, "utf-8", "replace") for text in texts], pa.string())
+
+
 def _words() -> Column:
     return matches(whole_text(), _WORD)
 

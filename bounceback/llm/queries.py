@@ -7,7 +7,7 @@ The ``*_SQL`` constants state results, or some of their columns, in plain DuckDB
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bounceback.llm.bpe import decode_documents, encode_documents
+from bounceback.llm.bpe import encode_documents
 from bounceback.llm.expressions import whole_text
 from bounceback.llm.jaccard_join import JaccardJoin
 from bounceback.llm.licences import scan_licences
@@ -82,7 +82,7 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of the text that they decode to."""
     vocabulary = Vocabulary(spark, default_tokenizer())
-    return decode_documents(encode_documents(_texts(spark, folder), vocabulary), vocabulary).select(
+    return encode_documents(_texts(spark, folder), vocabulary, round_trip=True).select(
         "doc_id",
         token_count("tokens").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"),

@@ -16,10 +16,10 @@ from tests.support import rows_of
 @pytest.mark.parametrize("broadcast_bytes", [1 << 30, 3000, 0])
 def test_ids_equal_the_tokenizers_and_decode_to_the_text(spark, vocabulary, tokenizer, broadcast_bytes):
     rows = odd_rows() + list(enumerate(tricky_texts(), start=10))
-    encoded = encode_documents(documents(spark, rows), vocabulary, broadcast_bytes)
-    result = records_of(decode_documents(encoded, vocabulary))
+    encoded = encode_documents(documents(spark, rows), vocabulary, broadcast_bytes, round_trip=True)
+    result = records_of(decode_documents(encoded.withColumnRenamed("text", "at_once"), vocabulary))
     expected = Counter((row[0], token_bytes(tokenizer, row[1]), row[1] or "") for row in rows)
-    assert tally(result, "doc_id", "tokens", "text") == expected
+    assert tally(result, "doc_id", "tokens", "text") == tally(result, "doc_id", "tokens", "at_once") == expected
 
 
 def test_each_distinct_word_is_in_the_table_once(spark, vocabulary):
