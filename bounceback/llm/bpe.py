@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bounceback.llm.buffers import flat_bytes, row_slices
+from bounceback.llm.buffers import flat_bytes, read_ahead, row_slices
 from bounceback.llm.expressions import document_key, matches, whole_text
 from bounceback.llm.frames import CARRIED, Workspace, join_totals, limit_arrow_batches, stored
 from bounceback.llm.vocabulary import STOPS, TOKEN, Vocabulary
@@ -62,7 +62,7 @@ def encode_documents(
         rows = space.rows.withColumn("rare_ids", F.array().cast("array<binary>"))
 
     def join_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in read_ahead(batches):
             entries, ids = _looked_up(batch["words"].flatten(), frequent.value)
             # The positions without a frequent word take the rare words' ids, which come in the same order.
             rare_ids = batch["rare_ids"].flatten().cast(ids.type)

@@ -1,12 +1,14 @@
 """Reading and cutting Arrow arrays of strings or bytes inside a task, without an object per value."""
 
+from collections import deque
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 
 _SLICE_BYTES = 2 << 20
+_BATCHES_AHEAD = 2
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -27,3 +29,11 @@ def row_slices(offsets: np.ndarray, size: int = _SLICE_BYTES) -> Iterator[slice]
     """Consecutive rows of about ``size`` items together, so that working memory does not grow with a batch."""
     starts = np.flatnonzero(np.diff(offsets[:-1] // size, prepend=-1))
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(offsets) - 1]))
+
+
+def read_ahead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches, taken off the socket early. Writing large results to one that is full of input can stall."""
+    waiting = deque(islice(batches, _BATCHES_AHEAD))
+    while waiting:
+        waiting.extend(islice(batches, 1))
+        yield waiting.popleft()

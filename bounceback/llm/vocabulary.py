@@ -51,6 +51,8 @@ class Vocabulary:
 
     def encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of each word, packed into the narrowest integers that hold every id."""
+        # A task has one core; a thread pool in every worker would only hold memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         ids, counts = [np.empty(0, self._stored_id)], [0]
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
