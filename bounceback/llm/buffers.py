@@ -1,12 +1,15 @@
 """Reading and cutting Arrow arrays of strings or bytes inside a task, without an object per value."""
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 
+BatchTask = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 _SLICE_BYTES = 2 << 20
 _BATCHES_AHEAD = 2
 
@@ -37,3 +40,20 @@ def read_ahead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while waiting:
         waiting.extend(islice(batches, 1))
         yield waiting.popleft()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Arrow and numpy have an allocator each, and each keeps its own peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def releasing_memory(task: BatchTask) -> BatchTask:
+    """Let a task end by releasing its memory, since its worker lives on and serves the tasks of later steps."""
+
+    @wraps(task)
+    def releasing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        release_memory()
+
+    return releasing

@@ -67,10 +67,10 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
-def limit_arrow_batches(spark: SparkSession) -> None:
-    """Lower the session's Arrow batches to 16 MB. A task that tokenises holds about ten times the size of one."""
-    if spark._jconf.arrowMaxBytesPerBatch() > _ARROW_BATCH_BYTES:
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _ARROW_BATCH_BYTES)
+def limit_arrow_batches(spark: SparkSession, most_bytes: int = _ARROW_BATCH_BYTES) -> None:
+    """Lower the session's Arrow batches to this size. A task that tokenises holds about ten times the size of one."""
+    if spark._jconf.arrowMaxBytesPerBatch() > most_bytes:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", most_bytes)
 
 
 def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:

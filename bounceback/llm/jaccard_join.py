@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
+from bounceback.llm.buffers import release_memory, releasing_memory
 from bounceback.llm.components import connected_components
 from bounceback.llm.expressions import document_key, whole_text
 from bounceback.llm.frames import CARRIED, Workspace, join_totals, stored
@@ -39,6 +40,8 @@ _SHARED_IN_INDEX = 3
 # In a bucket of at most so many nodes, each pair is pruned by its own sizes and positions.
 _SMALL_BUCKET = 48
 _SHINGLES_PER_BLOCK = 500_000
+# Searching a tile takes several times its size, which is worth releasing from here on.
+_LARGE_TILE_BYTES = 512 << 10
 _LINK_FIELDS = "left bigint, right bigint, similarity double, in_core boolean"
 
 
@@ -135,6 +138,7 @@ class JaccardJoin:
         The cells only choose the first order. The join is exact under any order; a good one keeps buckets small.
         """
 
+        @releasing_memory
         def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shingles in sorted_runs(own for batch in batches for own in shingle_sets(batch["text"], width)):
                 cells, counts = np.unique(_cells(shingles[1:][shingles[1:] == shingles[:-1]]), return_counts=True)
@@ -150,6 +154,7 @@ class JaccardJoin:
     def _shingled(self, texts: DataFrame, frequencies: Broadcast, whole: bool) -> DataFrame:
         """Replace each text by the digest and size of its set, and by the set or its prefix in the first order."""
 
+        @releasing_memory
         def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 digests, sizes, kept = [], [], []
@@ -246,6 +251,8 @@ class JaccardJoin:
             shingles, nodes = tile["shingles"].combine_chunks(), tile["node"].to_pylist()
             own = np.split(shingles.flatten().to_numpy().view(np.uint64), shingles.offsets.to_numpy()[1:-1])
             links = list(verified_links(own, tile["in_core"].to_numpy(), ratio, every_pair))
+            if shingles.nbytes >= _LARGE_TILE_BYTES:
+                release_memory()
             return pa.table(
                 {
                     "anchor": pa.repeat(tile["anchor"][0], len(links)),

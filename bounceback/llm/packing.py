@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bounceback.llm.buffers import cut_bytes, flat_bytes, row_slices
+from bounceback.llm.buffers import cut_bytes, flat_bytes, release_memory, releasing_memory, row_slices
 from bounceback.llm.expressions import whole_text
 from bounceback.llm.frames import CARRIED, Workspace, limit_arrow_batches, stored
 from bounceback.llm.vocabulary import STOPS, TOKEN, Vocabulary
@@ -40,14 +40,10 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_
     """
     limit_arrow_batches(docs.sparkSession)
 
+    @releasing_memory
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = list(row_slices(flat_bytes(batch["text"])[1]))
-            words, first_words = zip(*(_split_words(batch["text"][part]) for part in parts), strict=True)
-            coded = pa.chunked_array(words).dictionary_encode().chunks
-            ids = vocabulary.encode_words(coded[-1].dictionary)
-            for part, own, starts in zip(parts, coded, first_words, strict=True):
-                tokens = vocabulary.concatenated(ids.take(own.indices), starts)
+            for part, tokens in _tokenised(batch["text"], vocabulary):
                 yield _cut(batch[part].select([CARRIED]), tokens, capacity, end_id)
 
     space = Workspace(docs, "text")
@@ -179,6 +175,20 @@ def _without_longest(lengths: Mapping[int, int], pieces: int) -> dict[int, int]:
     return left
 
 
+def _tokenised(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[slice, pa.Array]]:
+    """The tokens of the texts, a few rows at a time. Each distinct word among them is encoded once."""
+    parts = list(row_slices(flat_bytes(texts)[1]))
+    words, first_words = zip(*(_split_words(texts[part]) for part in parts), strict=True)
+    # The hash table of the words is a task's peak, so nothing freed is kept beside it or after it.
+    release_memory()
+    coded = pa.chunked_array(words).dictionary_encode().chunks
+    del words
+    release_memory()
+    ids = vocabulary.encode_words(coded[-1].dictionary)
+    for part, own, starts in zip(parts, coded, first_words, strict=True):
+        yield part, vocabulary.concatenated(ids.take(own.indices), starts)
+
+
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Texts cut at places that no token crosses, and the word at which each text starts. A last word is empty."""
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.llm.expressions import WORD
-from bounceback.llm.frames import Workspace
+from bounceback.llm.frames import Workspace, limit_arrow_batches
 from bounceback.llm.jaccard_join import JaccardJoin
 from bounceback.llm.line_dedup import remove_widespread_lines
 from bounceback.llm.packing import cut_into_pieces, pack_pieces
@@ -27,6 +27,10 @@ from bounceback.session import start_session
 from bounceback.sources.storage import JobOutput, scratch_folder
 from bounceback.sources.tables import table_path
 
+# The stages' shuffles grow each executor's heap to its limit, so Python workers have little room beside it.
+# No text is cut or left out for a smaller batch.
+_ARROW_BATCH_BYTES = 8 << 20
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, null and empty texts among them, and the others' failed lines.
@@ -53,6 +57,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts link with nothing and stay. A repeated row stays once.
     """
+    limit_arrow_batches(spark, _ARROW_BATCH_BYTES)
     return JaccardJoin(shingle_words=5, threshold=0.8).drop_duplicates(docs)
 
 
@@ -67,6 +72,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is one end-of-document token, and a repeated row is packed as often as it occurs.
     """
+    limit_arrow_batches(spark, _ARROW_BATCH_BYTES)
     vocabulary = Vocabulary(spark, default_tokenizer())
     pieces = cut_into_pieces(docs.select("doc_id", "text"), vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")), SEQUENCE_TOKENS)

@@ -7,6 +7,7 @@ from bounceback.llm.packing import assemble_sequences, cut_into_pieces, pack_pie
 from bounceback.operators.frames import literal_frame
 from tests.llm.brute_force import best_fit_decreasing, sequence_fills, token_bytes
 from tests.llm.support import documents, odd_rows, records_of, tally, tricky_texts
+from tests.support import settings
 
 
 def packed(spark, lengths: list, capacity: int) -> list[dict]:
@@ -28,6 +29,15 @@ def test_pieces_are_the_tokenizers_ids_with_the_remainder_first(spark, vocabular
     assert tally(result, "doc_id", "piece", "start", "length", "tokens") == expected
 
 
+def test_batches_smaller_than_a_text_give_the_same_pieces(spark, vocabulary):
+    def pieces(batch_bytes: str) -> Counter:
+        with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": batch_bytes}):
+            result = records_of(cut_into_pieces(documents(spark, odd_rows()), vocabulary, 512, 2))
+        return tally(result, "doc_id", "piece", "start", "length", "tokens")
+
+    assert pieces("64") == pieces("16m")
+
+
 def test_a_piece_takes_the_tightest_gap_and_a_rival_the_next(spark):
     result = packed(spark, [60, 70, 75, 90, 24, 25, 8, None, 0, 101], 100)
     sequences = {}
