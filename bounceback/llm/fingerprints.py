@@ -5,6 +5,10 @@ nor typos and serial numbers. A text's first signature is the hash of its sorted
 changes that hash, so the text is also signed under random subsets of the lexicon, and a subset that holds none of
 the edited terms keeps its signature. The subsets come in several densities, so that for a text of any length some
 of them hold just a few of its terms.
+
+A large group of near copies lifts its own terms out of the band, which then holds only the words in which they differ.
+So a text with few of its terms in the band is signed a second time, together with a secondary lexicon of all the more
+frequent terms. It keeps its subsets of the band, to stay comparable with a near copy that has just enough terms there.
 """
 
 import math
@@ -21,37 +25,49 @@ _TERM = r"[\p{L}\p{N}]+"
 _SUBSETS_PER_DENSITY = 16
 # A subset holds one in so many terms of the lexicon. Each density reads its own 16 bits of a term's hash.
 _THINNINGS = (16, 64, 256, 1024)
+_SUBSETS = _SUBSETS_PER_DENSITY * len(_THINNINGS)
 _COMPARED_SUBSETS = 19
+# Fewer than this share of a text's distinct terms are too few to stand for it.
+_LEAST_SHARE = 1 / 3
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The seeded hashes of the terms that fingerprints are made of. Only fingerprints of one lexicon compare."""
+    """The seeded hashes of the terms that fingerprints are made of. Only fingerprints of one lexicon compare.
+
+    ``size`` of the terms are ``in_band``, and ``secondary_size`` are too frequent for that.
+    """
 
     terms: DataFrame
     size: int
+    secondary_size: int
     seed: int
 
 
 def build_lexicon(
     docs: DataFrame, lowest_idf: float = math.log(10), highest_idf: float = math.log(2000), seed: int = 0
 ) -> Lexicon:
-    """The lower-cased runs of letters and digits with ``ln(rows / rows that have the term)`` inside the band.
+    """The lower-cased runs of letters and digits with ``ln(texts / texts that have the term)`` in or below the band.
 
-    However large the corpus is, there are at most ``exp(highest_idf)`` times as many as an average text has.
+    Equal texts count once, which takes one shuffle of the texts. However large the corpus is, there are at most
+    ``exp(highest_idf)`` times as many terms as an average text has.
     """
-    frequencies = docs.select(F.explode(_distinct_terms(seed)).alias("term")).groupBy("term").count()
-    idf = F.log(F.lit(docs.count()) / F.col("count"))
-    terms = stored(frequencies.where(idf.between(lowest_idf, highest_idf)).select("term"), "lexicon")
-    return Lexicon(terms, terms.count(), seed)
+    texts = docs.select(whole_text().alias("text"))
+    frequencies = texts.distinct().select(F.explode(_distinct_terms(seed)).alias("term")).groupBy("term").count()
+    idf = F.log(F.lit(texts.select(F.xxhash64("text")).distinct().count()) / F.col("count"))
+    kept = frequencies.where(idf <= highest_idf).select("term", (idf >= lowest_idf).alias("in_band"))
+    terms = stored(kept, "lexicon")
+    return Lexicon(terms, *terms.selectExpr("count_if(in_band)", "count_if(NOT in_band)").first(), seed)
 
 
 def fingerprint_documents(docs: DataFrame, lexicon: Lexicon, key: str = "doc_id") -> DataFrame:
-    """Replace ``text`` by ``n_terms`` (its distinct lexicon terms) and ``signatures`` (``array<bigint>``).
+    """Replace ``text`` by ``n_terms`` (its distinct terms in the band) and ``signatures`` (``array<bigint>``).
 
-    The first signature is of the whole lexicon. Each other one is of a subset, and null if that holds no term of
-    the text. A text without lexicon terms, such as an empty one, is signed by its own hash and so matches only
-    its copies. Texts are never shuffled, and nor are their terms if ``docs`` is partitioned by ``key``.
+    The first signature is of all the terms that stand for the text. The next 64 are of subsets of the band, and null
+    where one holds no term of the text. If under a third of its terms are in the band, its secondary terms stand for
+    it as well, and if those are still too few, so do its rare ones; 64 signatures of subsets of all these follow.
+    A text without any terms, such as an empty one, is signed by its own hash and so matches only its copies.
+    Texts are never shuffled, and nor are their terms if ``docs`` is partitioned by ``key``.
     """
     space = Workspace(docs, key, "text", text_hash=F.xxhash64(whole_text()), partition=F.spark_partition_id())
     # Copies meet only within their partition, so no group can outgrow a task.
@@ -59,19 +75,20 @@ def fingerprint_documents(docs: DataFrame, lexicon: Lexicon, key: str = "doc_id"
     # A leading null stands for the row itself: it brings the other columns along, also when no term is left.
     row_and_terms = F.concat(F.array(F.lit(None).cast("bigint")), _distinct_terms(lexicon.seed))
     entries = space.rows.select(*group, CARRIED, F.explode(row_and_terms).alias("term"))
-    known = broadcast_if_small(lexicon.terms.withColumn("in_band", F.lit(True)), lexicon.size)
-    is_row = F.col("term").isNull()
+    known = broadcast_if_small(lexicon.terms, lexicon.size + lexicon.secondary_size)
+    is_row, in_band = F.col("term").isNull(), F.col("in_band")
+    kinds = {"terms": in_band, "secondary": ~in_band, "rare": in_band.isNull()}
+    by_kind = (F.collect_set(F.when(is_kind, F.col("term"))).alias(name) for name, is_kind in kinds.items())
     gathered = (
         entries.join(known, "term", "left")
-        .where(is_row | F.col("in_band"))
         .withColumn(CARRIED, F.when(is_row, F.col(CARRIED)))
         .groupBy(*group)
-        .agg(F.sort_array(F.collect_set("term")).alias("terms"), F.collect_list(CARRIED).alias("rows"))
+        .agg(*by_kind, F.collect_list(CARRIED).alias("rows"))
     )
     signed = gathered.select(
         key,
         F.size("terms").cast("bigint").alias("n_terms"),
-        let(F.col("terms"), _signatures).alias("signatures"),
+        _signatures(*map(F.col, kinds)).alias("signatures"),
         F.explode("rows").alias(CARRIED),
     )
     return space.result(signed, "n_terms", "signatures", without=("text",))
@@ -81,15 +98,18 @@ def likeness(left: Column, right: Column) -> Column:
     """The share of equal signatures, over the whole lexicon and the thinnest subsets that either text has terms in.
 
     Those subsets hold about one term each, so the share is near the Jaccard similarity of the texts' terms whatever
-    their length: 1 only for the same terms, and about 0 for unrelated texts.
+    their length: 1 only for the same terms, and about 0 for unrelated texts. Two texts that are both signed beyond
+    the band are compared on those wider terms, so there the common words that they share count too.
     """
+    first_subset = F.when(F.least(F.size(left), F.size(right)) > 1 + _SUBSETS, 2 + _SUBSETS).otherwise(2)
 
     def share_equal(agreements: Column) -> Column:
         compared = F.filter(agreements, lambda _, i: (i == 0) | (i >= F.size(agreements) - _COMPARED_SUBSETS))
         return F.size(F.array_remove(compared, False)) / F.size(compared)
 
     by_subset = F.zip_with(left, right, lambda a, b: F.when(F.coalesce(a, b).isNotNull(), a.eqNullSafe(b)))
-    return let(F.array_compact(by_subset), share_equal)
+    chosen = let(by_subset, lambda every: F.concat(F.slice(every, 1, 1), F.slice(every, first_subset, _SUBSETS)))
+    return let(F.array_compact(chosen), share_equal)
 
 
 def as_text(signatures: Column) -> Column:
@@ -102,19 +122,30 @@ def _distinct_terms(seed: int) -> Column:
     return F.array_distinct(F.transform(terms, lambda term: F.xxhash64(F.lit(seed), term)))
 
 
-def _signatures(terms: Column) -> Column:
-    def signature(subset: Column) -> Column:
-        return F.when(F.size(subset) > 0, F.xxhash64(subset))
+def _signatures(in_band: Column, secondary: Column, rare: Column) -> Column:
+    def signed(terms: Column, *between: Column) -> Column:
+        return F.concat(F.array(F.coalesce(_signature(terms), "text_hash")), *between, _of_subsets(terms))
+
+    known = F.size(in_band) + F.size(secondary)
+    enough = _LEAST_SHARE * (known + F.size(rare))
+    wider = F.concat(in_band, secondary, F.when(known < enough, rare).otherwise(F.array()))
+    twice = let(F.sort_array(wider), lambda terms: signed(terms, let(F.sort_array(in_band), _of_subsets)))
+    return F.when(F.size(in_band) < enough, twice).otherwise(let(F.sort_array(in_band), signed))
+
+
+def _signature(terms: Column) -> Column:
+    return F.when(F.size(terms) > 0, F.xxhash64(terms))
+
 
+def _of_subsets(terms: Column) -> Column:
     def of_density(level: int, thinning: int) -> Column:
         def subset_of(term: Column) -> Column:
             return F.shiftright(term, 16 * level).bitwiseAND(thinning - 1)
 
         def signed(drawn: Column) -> Column:
             numbers = F.sequence(F.lit(0), F.lit(_SUBSETS_PER_DENSITY - 1).cast("bigint"))
-            return F.transform(numbers, lambda n: let(F.filter(drawn, lambda term: subset_of(term) == n), signature))
+            return F.transform(numbers, lambda n: let(F.filter(drawn, lambda term: subset_of(term) == n), _signature))
 
         return let(F.filter(terms, lambda term: subset_of(term) < _SUBSETS_PER_DENSITY), signed)
 
-    whole = F.array(F.coalesce(signature(terms), "text_hash"))
-    return F.concat(whole, *(of_density(level, thinning) for level, thinning in enumerate(_THINNINGS)))
+    return F.concat(*(of_density(level, thinning) for level, thinning in enumerate(_THINNINGS)))

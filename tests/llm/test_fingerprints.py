@@ -47,6 +47,55 @@ def test_an_edited_text_stays_nearer_than_another_text(spark, lexicon):
     assert 0.45 < near[:30].mean() < 0.7 and 0.45 < near[-30:].mean() < 0.7
 
 
+def likenesses(spark, lexicon, *groups: list[str]) -> np.ndarray:
+    """For each group but the first, the likeness of its texts to those at the same places in the first."""
+    rows = [(place, text, str(n)) for n, texts in enumerate(groups) for place, text in enumerate(texts)]
+    names = [str(n) for n in range(len(groups))]
+    signed = fingerprint_documents(documents(spark, rows, extra=()), lexicon)
+    paired = signed.groupBy("doc_id").pivot("lang", names).agg(F.first("signatures"))
+    return np.array(rows_of(paired.select(*(likeness(F.col("0"), F.col(name)) for name in names[1:])))).T
+
+
+def test_exact_copies_do_not_move_the_band(spark, lexicon):
+    docs = documents(spark, enumerate(TEXTS + TEXTS[50:51] * 50))
+    copied = build_lexicon(docs, math.log(100 / 20.5), math.log(100 / 1.5))
+    assert sorted(rows_of(copied.terms)) == sorted(rows_of(lexicon.terms))
+
+
+@pytest.mark.parametrize("copies", [100, 600])
+def test_near_copies_stay_near_when_they_hold_a_third_of_the_rows_or_more(spark, copies):
+    others = [prose(400, n, vocabulary=100_000) for n in range(200)]
+    words = prose(400, 999, vocabulary=100_000).split()
+    # Made-up near copies: each has one word swapped for a word of another text.
+    swaps = ((n % 400, others[n % 200].split()[n // 2]) for n in range(copies))
+    variants = [" ".join([*words[:place], word, *words[place + 1 :]]) for place, word in swaps]
+    lexicon = build_lexicon(documents(spark, enumerate(others + variants)))
+
+    def edits(texts: list[str]) -> list[str]:
+        return [" ".join(text.split()[:300] + others[n].split()[:100]) for n, text in enumerate(texts)]
+
+    some = variants[:50]
+    variant, edited, other = likenesses(spark, lexicon, some, variants[-50:], edits(some), others[:50])
+    [ordinary] = likenesses(spark, lexicon, others[100:], edits(others[100:]))
+    assert variant.mean() > 0.85 and other.mean() < 0.05
+    assert ordinary.mean() > 0.3 and edited.mean() == pytest.approx(ordinary.mean(), abs=ordinary.std())
+    assert (edited > other).all()
+
+
+def test_near_copies_stay_near_however_many_of_their_terms_are_in_the_band(spark, lexicon):
+    frequencies = Counter(term for text in TEXTS for term in sorted(set(re.findall(r"\w+", text))))
+    frequent, banded = [term for term, _ in frequencies.most_common(100)], sorted(set().union(*in_band(TEXTS)))
+    texts = [" ".join(frequent + banded[:n]) for n in range(80)]
+    longer, misspelt = likenesses(spark, lexicon, texts[:-1], texts[1:], [f"{text} typoo" for text in texts[:-1]])
+    assert longer.min() > 0.75 and misspelt.min() > 0.9 and set(misspelt[:40]) == {1.0}
+
+
+def test_a_text_of_rare_terms_stays_near_its_edit(spark, lexicon):
+    own, edited, other = ([" ".join(f"w{n}" for n in range(start, start + 200))] for start in (0, 5, 200))
+    [near], [far] = likenesses(spark, lexicon, own, edited, other)
+    assert near > 0.7 and far == 0
+
+
 def test_odd_rows_keep_their_places_and_equal_texts_their_fingerprint(spark, lexicon):
     docs = documents(spark, odd_rows()).withColumn("original", F.coalesce("text", F.lit("")))
     with settings(spark, AS_IF_HUGE):
