@@ -1,9 +1,10 @@
 """Finding licences by the Dice coefficient between the word bigrams of a passage and those of a template.
 
-A licence may be a whole file, a header or one sentence, so the passages of a text are its sentences, its lines,
-its runs of paragraphs and the whole of it. Sets of sizes a <= b can reach a coefficient t only if
+A licence may be a whole file, a header or one sentence, so the passages of a text are all its runs of consecutive
+sentences, where a line break also ends a sentence. Sets of sizes a <= b can reach a coefficient t only if
 a >= b * t / (2 - t). That bound prunes twice and loses no match: a template is dropped for a document that holds too
-few of its bigrams, and for a passage that is too small or too large. The scan is one expression without a shuffle.
+few of its bigrams, and for a passage that is too small or too large. A text is read once, and only runs that are not
+yet too large stay open, so the time is linear in its length. The scan is one expression without a shuffle.
 """
 
 import json
@@ -21,10 +22,9 @@ _WORD = r"[\p{L}\p{N}]++(?:\.\p{N}++)*+"
 # A statement of who holds the copyright differs from copy to copy and is no part of a licence.
 _HOLDER = r"copyright (?:\(c\)|©|[0-9]{4})[^\n]{0,80}?(?=all rights reserved|\.\s|\n|\z)"
 _SPELLINGS = {"licenc": "licens", "https:": "http:"}
-# A line that is blank but for comment marks ends a paragraph.
-_PARAGRAPH_BREAK = r"\n(?:[ \t\r#*/;-]*+\n)++"
 _SENTENCE_BREAK = r"[.!?]\s++|\n"
 _TEMPLATE_TYPE = "array<struct<licence: string, bigrams: array<bigint>>>"
+_MATCHES_TYPE = "array<struct<minus_dice: double, minus_size: int, licence: string, shared: array<bigint>>>"
 
 
 def scan_licences(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
@@ -32,14 +32,14 @@ def scan_licences(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
 
     ``licence`` and ``dice`` repeat the first entry, and are null where no passage reaches the threshold, as in a
     null or empty text. Case, punctuation, comment marks, line wrapping and copyright holders are ignored. Of
-    equal coefficients the longer template comes first, and then the licence that comes first by name.
+    equal coefficients the longer template comes first, and then the licence that comes first by name. A match
+    does not count if a better one rests on all the same bigrams, so part of a licence does not pass for a related one.
     """
     if not 0 < threshold <= 1 or not templates:
         raise ValueError("a scan needs templates and a threshold above 0 and at most 1")
     compiled = _compiled(docs.sparkSession, templates)
     catalogue = F.from_json(F.lit(json.dumps(compiled)), _TEMPLATE_TYPE)
     vocabulary = sorted({bigram for template in compiled for bigram in template["bigrams"]})
-    most_paragraphs = 1 + max(template.text.count("\n\n") for template in templates)
 
     def can_reach(smaller: Column, larger: Column) -> Column:
         return 2 * smaller / (smaller + larger) >= threshold
@@ -58,14 +58,27 @@ def scan_licences(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
 
         return F.array_min(F.transform(F.filter(possible, fits), lambda template: _ranked(bigrams, template)))
 
+    def search(sentences: Column, possible: Column, largest: Column) -> Column:
+        def read(state: Column, sentence: Column) -> Column:
+            def compared(runs: Column) -> Column:
+                best = F.transform(runs, lambda run: best_match(run, possible))
+                found = _merged(state["found"], F.filter(best, lambda match: -match["minus_dice"] >= threshold))
+                return _state(runs, F.when(sentence["is_edge"], found).otherwise(state["found"]))
+
+            extended = _extended(state["runs"], sentence)
+            return let(F.filter(extended, lambda run: can_reach(largest, F.size(run))), compared)
+
+        start = _state(F.array().cast("array<array<bigint>>"), F.array().cast(_MATCHES_TYPE))
+        return F.aggregate(sentences, start, read)["found"]
+
     def found_in(text: Column) -> Column:
-        def search(possible: Column) -> Column:
-            passages = F.when(F.size(possible) > 0, _passages(text, most_paragraphs)).otherwise(F.array())
-            best = F.transform(passages, lambda passage: let(_bigrams(passage), lambda own: best_match(own, possible)))
-            return F.sort_array(F.array_distinct(F.filter(best, lambda match: -match["minus_dice"] >= threshold)))
+        def among(held: Column, possible: Column) -> Column:
+            sizes = F.transform(possible, lambda template: F.size(template["bigrams"]))
+            found = let(F.array_max(sizes), lambda largest: search(_sentences(text, held), possible, largest))
+            return F.when(F.size(possible) > 0, found).otherwise(F.array())
 
-        held = F.filter(_bigrams(text), lambda bigram: bigram.isin(vocabulary))
-        return let(let(held, possible_templates), search)
+        known = F.filter(_bigrams(text), lambda bigram: bigram.isin(vocabulary))
+        return let(known, lambda held: let(possible_templates(held), lambda possible: among(held, possible)))
 
     return with_fields(docs, let(let(_normalised(whole_text()), found_in), _report))
 
@@ -87,29 +100,71 @@ def _normalised(text: Column) -> Column:
 
 
 def _bigrams(text: Column) -> Column:
-    def paired(words: Column) -> Column:
-        return F.transform(F.slice(words, 2, F.size(words)), lambda word, i: F.xxhash64(words[i], word))
+    return let(matches(text, _WORD), _paired)
+
+
+def _paired(words: Column) -> Column:
+    return F.array_distinct(F.transform(F.slice(words, 2, F.size(words)), lambda word, i: F.xxhash64(words[i], word)))
+
+
+def _sentences(text: Column, held: Column) -> Column:
+    """Each sentence's ``own`` bigrams, the ``link`` to it from the one before, and whether it ``is_edge``.
+
+    Only a sentence that touches one of the ``held`` bigrams of templates need be the edge of a run. Any other would
+    just lower the run's coefficients.
+    """
+
+    def described(sentences: Column) -> Column:
+        def link_to(i: Column) -> Column:
+            bigram = F.xxhash64(F.element_at(sentences[i - 1], -1), sentences[i][0])
+            return F.when((i > 0) & (i < F.size(sentences)), F.array(bigram)).otherwise(F.array())
+
+        def sentence(own: Column, i: Column) -> Column:
+            is_edge = F.arrays_overlap(held, F.concat(link_to(i), own, link_to(i + 1)))
+            return F.struct(own.alias("own"), link_to(i).alias("link"), is_edge.alias("is_edge"))
 
-    return F.array_distinct(let(matches(text, _WORD), paired))
+        return F.transform(F.transform(sentences, _paired), sentence)
 
+    words = F.transform(F.split(text, _SENTENCE_BREAK), lambda sentence: matches(sentence, _WORD))
+    return let(F.filter(words, lambda own: F.size(own) > 0), described)
 
-def _passages(text: Column, most_paragraphs: int) -> Column:
-    def runs(paragraphs: Column) -> Column:
-        def starting_at(_: Column, i: Column) -> Column:
-            lengths = F.sequence(F.lit(1), F.least(F.lit(most_paragraphs), F.size(paragraphs) - i))
-            return F.transform(lengths, lambda length: F.concat_ws("\n", F.slice(paragraphs, i + 1, length)))
 
-        return F.flatten(F.transform(paragraphs, starting_at))
+def _state(runs: Column, found: Column) -> Column:
+    return F.struct(runs.alias("runs"), found.alias("found"))
 
-    parts = let(F.split(text, _PARAGRAPH_BREAK), runs), F.split(text, "\n"), F.split(text, _SENTENCE_BREAK)
-    return F.array_distinct(F.concat(F.array(text), *parts))
+
+def _extended(runs: Column, sentence: Column) -> Column:
+    """The distinct bigram sets of the runs that end in a sentence. They are nested, so equal sizes mean equal sets."""
+
+    def distinct(sets: Column) -> Column:
+        return F.filter(sets, lambda run, i: ~F.size(run).eqNullSafe(F.size(F.get(sets, i + 1))))
+
+    grown = F.transform(runs, lambda run: F.array_union(run, F.concat(sentence["link"], sentence["own"])))
+    return let(F.concat(grown, F.when(sentence["is_edge"], F.array(sentence["own"])).otherwise(F.array())), distinct)
 
 
 def _ranked(bigrams: Column, template: Column) -> Column:
     """A match as a struct that sorts the better match first."""
-    size = F.size(template["bigrams"])
-    dice = 2 * F.size(F.array_intersect(bigrams, template["bigrams"])) / (F.size(bigrams) + size)
-    return F.struct((-dice).alias("minus_dice"), (-size).alias("minus_size"), template["licence"].alias("licence"))
+
+    def match(shared: Column) -> Column:
+        size = F.size(template["bigrams"])
+        dice = 2 * F.size(shared) / (F.size(bigrams) + size)
+        order = (-dice).alias("minus_dice"), (-size).alias("minus_size"), template["licence"].alias("licence")
+        return F.struct(*order, shared.alias("shared"))
+
+    return let(F.array_intersect(bigrams, template["bigrams"]), match)
+
+
+def _merged(found: Column, added: Column) -> Column:
+    """The matches of both lists, best first, without those whose shared bigrams a better one has as well."""
+
+    def uncovered(ranked: Column) -> Column:
+        def is_covered(match: Column, better: Column) -> Column:
+            return F.exists(better, lambda other: F.size(F.array_except(match["shared"], other["shared"])) == 0)
+
+        return F.filter(ranked, lambda match, i: ~is_covered(match, F.slice(ranked, 1, i)))
+
+    return let(F.sort_array(F.concat(found, added)), uncovered)
 
 
 def _report(ranked: Column) -> Column:

@@ -20,6 +20,44 @@ def test_every_template_finds_its_own_licence_inside_a_text(spark):
     assert [(row["licence"], row["dice"]) for row in rows] == [(template.licence, 1.0) for template in TEMPLATES]
 
 
+@pytest.mark.parametrize(("gap", "width"), [("\n", 40), ("\n", 120), (". ", 10_000)])
+def test_a_licence_needs_no_blank_lines_around_it(spark, gap, width):
+    wrapped = (textwrap.fill(template.text, width, break_long_words=False) for template in TEMPLATES)
+    rows = scanned(spark, [gap.join([prose(600, 1), text, prose(600, 2)]) for text in wrapped])
+    assert [row["licences"] for row in rows] == [[{"licence": licence, "dice": 1.0}] for licence, _ in TEMPLATES]
+
+
+def test_adjacent_and_repeated_licences_are_all_listed(spark):
+    long = [template for template in TEMPLATES if "\n" in template.text]
+    adjacent = "\n".join(["All rights reserved.", *(template.text.replace("\n\n", "\n") for template in long)])
+    repeated = "Released under the MIT License.\n" * 5000 + "Released under\nthe ISC License."
+    rows = scanned(spark, [adjacent, repeated])
+    many, two = ({match["licence"]: match["dice"] for match in row["licences"]} for row in rows)
+    assert many == dict.fromkeys(["LicenseRef-All-Rights-Reserved", *(template.licence for template in long)], 1.0)
+    assert two == {"MIT": 1.0, "ISC": 1.0}
+
+
+def test_the_best_of_all_runs_of_lines_is_found(spark):
+    dice = random.Random(5)
+
+    def line(fewest: int, most: int) -> str:
+        return " ".join(dice.choices("abcdefghij", k=dice.randint(fewest, most)))
+
+    templates = [Template(f"L{n}", line(4, 12)) for n in range(5)]
+    sets = [(set(pairwise(template.text.split())), template.licence) for template in templates]
+    texts = [[line(0, 3) for _ in range(dice.randint(1, 30))] for _ in range(300)]
+
+    def best(lines: list[str]) -> tuple:
+        runs = [set(pairwise(" ".join(lines[i:j]).split())) for j in range(len(lines) + 1) for i in range(j)]
+        score, _, name = min((-2 * len(a & b) / (len(a) + len(b)), -len(b), n) for a in runs for b, n in sets)
+        return (name, -score) if -score >= 0.5 else (None, None)
+
+    expected = list(map(best, texts))
+    assert 30 < expected.count((None, None)) < 270
+    rows = scanned(spark, map("\n".join, texts), templates=templates, threshold=0.5)
+    assert [(row["licence"], row["dice"]) for row in rows] == expected
+
+
 def test_layout_holders_and_small_edits_do_not_hide_a_licence(spark):
     mit = max((template.text for template in TEMPLATES if template.licence == "MIT"), key=len)
     # The holder is made up, and the licence is altered on purpose.
