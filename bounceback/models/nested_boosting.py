@@ -144,6 +144,11 @@ def _gains(nodes: np.ndarray) -> np.ndarray:
     return (sums * counts[..., :1] - sums[..., :1] * counts) ** 2 / np.maximum(spread, 1)
 
 
+def _total(blocks: RDD, per_block: Callable[[Block], np.ndarray]) -> np.ndarray:
+    levels = math.ceil(math.log(blocks.getNumPartitions(), _SUMS_PER_MERGE))
+    return blocks.map(per_block).treeReduce(np.add, max(1, levels))
+
+
 class _Boosters:
     """All the models, growing in step. Those still equal form a ``family``, which its head stands for."""
 
@@ -154,6 +159,7 @@ class _Boosters:
         self.dice = np.random.default_rng(abs(spec.seed))
         test_folds = np.tile(np.arange(spec.folds), len(counts))
         self.models = _Models(test_folds, np.zeros(len(test_folds), int), [])
+        self.trees: list[tuple[np.ndarray, np.ndarray]] = []
         self.rounds = 0
         self._regroup(test_folds[:, None])
 
@@ -161,7 +167,7 @@ class _Boosters:
         """Grow one more tree in every model, with one pass per level."""
         splits, nodes = np.zeros((len(self.family), 0), int), None
         for _ in range(self.spec.depth):
-            left = self._total(partial(_node_sums, self._distinct(), splits[self.heads], self.rounds == 0))
+            left = _total(self.blocks, partial(_node_sums, self._distinct(), splits[self.heads], self.rounds == 0))
             nodes = left if nodes is None else np.concatenate([left, nodes - left], axis=2)
             best = np.where(self._on_offer(nodes.shape[2]), _gains(nodes)[self.family], 0).argmax(axis=2)
             splits, parents = np.hstack([splits, best]), self.family
@@ -170,14 +176,17 @@ class _Boosters:
         left = np.take_along_axis(nodes, best[None, self.heads, :, None], axis=3)[..., 0]
         counts, sums = np.concatenate([left, nodes[..., 0] - left], axis=2)[:, self.family]
         weight = self.spec.learning_rate if self.rounds else 1.0
-        self.models.recent.append((splits, weight * sums / _RESIDUAL_SCALE / np.maximum(counts, 1)))
+        self.trees.append((splits, weight * sums / _RESIDUAL_SCALE / np.maximum(counts, 1)))
+        self.models.recent.append(self.trees[-1])
         self.rounds += 1
         if self.rounds % _ROUNDS_PER_UPDATE == 0:
             self._store_margins()
 
-    def test_results(self) -> np.ndarray:
-        """The rows tested and the rows predicted right (2 x models)."""
-        return self._total(partial(_test_results, self._distinct()))[:, self.family]
+    def test_results(self, blocks: RDD) -> np.ndarray:
+        """The rows tested and the rows predicted right (2 x models), in blocks that have no margins stored yet."""
+        trees = [(splits[self.heads], leaves[self.heads]) for splits, leaves in self.trees]
+        whole = _Models(self.models.test_folds[self.heads], np.zeros(len(self.heads), int), trees)
+        return _total(blocks, partial(_test_results, whole))[:, self.family]
 
     def _on_offer(self, nodes: int) -> np.ndarray:
         """The thresholds that each model's nodes may choose: those of a random share of its own slots."""
@@ -191,10 +200,6 @@ class _Boosters:
         (test_folds, stored, recent), heads = self.models, self.heads
         return _Models(test_folds[heads], stored[heads], [(splits[heads], leaves[heads]) for splits, leaves in recent])
 
-    def _total(self, per_block: Callable[[Block], np.ndarray]) -> np.ndarray:
-        levels = math.ceil(math.log(self.blocks.getNumPartitions(), _SUMS_PER_MERGE))
-        return self.blocks.map(per_block).treeReduce(np.add, max(1, levels))
-
     def _store_margins(self) -> None:
         """Fold the recent trees into the blocks. A lost block is recomputed from the last checkpoint."""
         previous = self.blocks
@@ -212,19 +217,29 @@ def cross_validate_nested(
     """For each count, how a booster on that many best slots does in each fold when trained on the others.
 
     ``ranking`` lists slot indexes from the best down, and ``fold_number`` is an expression of the key.
+    The boosters learn from at most ``spec.most_fit_rows`` stays, drawn at random, and every stay is tested.
     """
     if not stays.size:
         return [[FoldResult(0, 0)] * spec.folds for _ in counts]
     best_first = F.expr(f"array({', '.join(f'slots[{index}]' for index in ranking[: max(counts)])})")
-    rows = stays.rows.select(vector_to_array("features").alias("slots"), "label", fold_number.alias("fold"))
-    rows = checkpointed(rows.repartition(tasks_for(spec.folds * stays.size)).withColumn("slots", best_first))
-    ranks, thresholds = _thresholds(rows)
-    packed = rows.mapInArrow(partial(_packed_blocks, ranks, thresholds), "bits binary, labels binary, folds binary")
-    boosters = _Boosters(packed.rdd.map(_block), ranks, counts, spec)
+
+    def ranked(part: EncodedSet) -> DataFrame:
+        rows = part.rows.select(vector_to_array("features").alias("slots"), "label", fold_number.alias("fold"))
+        return rows.repartition(tasks_for(spec.folds * part.size)).withColumn("slots", best_first)
+
+    fitted = checkpointed(ranked(stays.at_most(spec.most_fit_rows, spec.seed)))
+    ranks, thresholds = _thresholds(fitted)
+
+    def blocks(rows: DataFrame) -> RDD:
+        packed = rows.mapInArrow(partial(_packed_blocks, ranks, thresholds), "bits binary, labels binary, folds binary")
+        return packed.rdd.map(_block)
+
+    tested = ranked(stays) if stays.size > spec.most_fit_rows else fitted
+    boosters = _Boosters(blocks(fitted), ranks, counts, spec)
     try:
         for _ in range(spec.rounds):
             boosters.add_tree()
-        results = boosters.test_results().T.reshape(len(counts), spec.folds, 2).tolist()
+        results = boosters.test_results(blocks(tested)).T.reshape(len(counts), spec.folds, 2).tolist()
     finally:
         boosters.blocks.unpersist()
     return [[FoldResult(*fold) for fold in folds] for folds in results]

@@ -227,7 +227,7 @@ class ClassifierStudy:
 
     def feature_count_sweep(self) -> DataFrame:
         """The cross-validated accuracy for each number of best slots, with the smallest best number marked."""
-        counts, stays = list(self.spec.feature_counts), self._fit_set.at_most(self.spec.most_fit_rows, self.spec.seed)
+        counts, stays = list(self.spec.feature_counts), self._fit_set
         fold_number = splits.fold_numbers(stays.rows, self.spec.folds, self.spec.seed)
         results = cross_validate_nested(stays, fold_number, self.ranking, counts, self.spec)
         accuracies = [[right / tested for tested, right in folds if tested] for folds in results]

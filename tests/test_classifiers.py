@@ -24,6 +24,7 @@ from bounceback.models.encoding import Encoder
 from bounceback.models.nested_boosting import cross_validate_nested
 from bounceback.models.spec import DEFAULT_MODELS
 from bounceback.models.splits import in_fit_period
+from bounceback.models.study import ClassifierStudy
 from bounceback.operators.frames import name_at, unpivoted
 from bounceback.session import in_parallel
 from bounceback.sources.tables import extract_in
@@ -149,6 +150,33 @@ def test_shared_passes_give_what_mllib_gives_one_fit_at_a_time(spark, stays, enc
     assert [fold.right / fold.tested for folds in together for fold in folds] == one_by_one
 
 
+def test_a_bounded_fit_is_tested_on_every_stay(stays, encoded):
+    spec = replace(DEFAULT_MODELS, rounds=5, folds=2, slot_share=1.0, most_fit_rows=1000)
+    fold_number, drawn = F.col(ENCOUNTER) % 2, encoded.at_most(1000, spec.seed).keeping([2, 1])
+
+    def result(fold: int) -> tuple[int, int]:
+        booster = fit_booster(drawn.where(fold_number != fold), spec.rounds, spec)
+        labels, risks = scores_of(booster, stays.where(fold_number == fold))
+        return 1500, np.sum((risks > 0.5) == labels)
+
+    assert cross_validate_nested(encoded, fold_number, [2, 1], [2], spec) == [[result(0), result(1)]]
+
+
+def test_the_sweep_draws_its_folds_over_the_whole_fit_set(spark, small_folder, monkeypatch):
+    results = []
+
+    def recorded(*arguments) -> list:
+        results.extend(cross_validate_nested(*arguments))
+        return results
+
+    monkeypatch.setattr("bounceback.models.study.cross_validate_nested", recorded)
+    spec = replace(DEFAULT_MODELS, rounds=2, feature_counts=range(2, 4), most_fit_rows=20)
+    study = ClassifierStudy(extract_in(spark, small_folder), spec)
+    study.feature_count_sweep()
+    size = study.stays.where("set_name = 'fit'").count()
+    assert size > 20 and [sum(fold.tested for fold in folds) for folds in results] == [size, size]
+
+
 def test_shared_passes_survive_the_loss_of_every_cached_block(encoded, monkeypatch):
     monkeypatch.setattr(nested_boosting, "_ROUNDS_PER_UPDATE", 1)
     monkeypatch.setattr(nested_boosting, "_UPDATES_PER_CHECKPOINT", 2)
