@@ -19,8 +19,9 @@ from pyspark.sql.types import StructType
 
 from bounceback.llm.buffers import flat_bytes, read_ahead, row_slices
 from bounceback.llm.expressions import document_key, matches, whole_text
-from bounceback.llm.frames import CARRIED, Workspace, join_totals, limit_arrow_batches, stored
+from bounceback.llm.frames import CARRIED, Workspace, join_totals
 from bounceback.llm.vocabulary import STOPS, TOKEN, Vocabulary
+from bounceback.sources.storage import staged
 
 # A word ends before white space, or between a letter or digit and a stop. No token crosses either place, whichever
 # version of Unicode the tokenizer knows; it makes the finer cuts itself.
@@ -37,7 +38,7 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return vocabulary.encode_words(words)
 
     counted = docs.select(F.explode(_words()).alias("word")).groupBy("word").count()
-    return stored(counted.withColumn("ids", encode("word")), "word-table")
+    return staged(counted.withColumn("ids", encode("word")), "word-table")
 
 
 def encode_documents(
@@ -50,7 +51,6 @@ def encode_documents(
     The session's Arrow batches are limited to 16 MB from here on. ``round_trip`` adds the ``text`` of
     ``decode_documents`` in the same step, which needs half as many Python workers as calling that afterwards.
     """
-    limit_arrow_batches(docs.sparkSession)
     table = word_table(docs, vocabulary)
     fewest_uses = _fewest_uses_to_broadcast(table, broadcast_bytes)
     is_frequent = F.col("count") >= fewest_uses
@@ -158,4 +158,4 @@ def _with_rare_ids(docs: DataFrame, rare: DataFrame, frequent: Broadcast) -> Dat
     positions = keyed.select("key", F.posexplode_outer(rare_words(_words())).alias("position", "word"))
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
     gathered = positions.join(rare, "word").groupBy("key").agg(in_order.alias("rare_ids"))
-    return join_totals(keyed, stored(gathered, "rare-words"), "key", "left")
+    return join_totals(keyed, staged(gathered, "rare-words"), "key", "left")

@@ -34,7 +34,12 @@ def row_slices(offsets: np.ndarray, size: int = _SLICE_BYTES) -> Iterator[slice]
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(offsets) - 1]))
 
 
-def read_ahead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def with_columns(rows: pa.RecordBatch, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+    """A batch with further columns, each in place of any column of the same name."""
+    return pa.record_batch(dict(zip(rows.column_names, rows.columns, strict=True)) | columns)
+
+
+def read_ahead[Batch](batches: Iterator[Batch]) -> Iterator[Batch]:
     """The same batches, taken off the socket early. Writing large results to one that is full of input can stall."""
     waiting = deque(islice(batches, _BATCHES_AHEAD))
     while waiting:

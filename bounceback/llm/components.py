@@ -7,7 +7,8 @@ task needs all links of a node, and even a long chain takes a number of rounds t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bounceback.llm.frames import join_totals, stored
+from bounceback.llm.frames import join_totals
+from bounceback.sources.storage import staged
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,9 +17,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots have no row of their own.
     """
     downward = links.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("root"))
-    edges = stored(downward.where("node > root").distinct(), "edges")
+    edges = staged(downward.where("node > root").distinct(), "edges")
     while not _are_stars(edges):
-        edges = stored(_small_star(stored(_large_star(edges), "edges")), "edges")
+        edges = staged(_small_star(staged(_large_star(edges), "edges")), "edges")
     return edges
 
 

@@ -50,3 +50,26 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     reaches = F.expr(f"array({', '.join(str(1 << power) for power in range(31))})")
     return let(values, lambda start: F.aggregate(F.filter(reaches, lambda step: step < F.size(start)), start, doubled))
+
+
+def window_hashes(words: Column, width: int) -> Column:
+    """The 64-bit hash of each window of so many consecutive words, by its start."""
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(0)))
+    return F.transform(first_words, lambda word, i: F.xxhash64(word, *(words[i + k] for k in range(1, width))))
+
+
+def repeated_windows(words: Column, width: int) -> Column:
+    """The ascending starts of the windows whose hash occurs more than once."""
+
+    def with_twin(ordered: Column) -> Column:
+        def has_twin(window: Column, i: Column) -> Column:
+            return window["hash"].isin(F.get(ordered, i - 1)["hash"], F.get(ordered, i + 1)["hash"])
+
+        return F.sort_array(F.filter(ordered, has_twin)["start"])
+
+    def starts(hashes: Column) -> Column:
+        ordered = F.sort_array(F.transform(hashes, lambda value, i: F.struct(value.alias("hash"), i.alias("start"))))
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, F.array()).otherwise(let(ordered, with_twin))
+
+    return let(window_hashes(words, width), starts)

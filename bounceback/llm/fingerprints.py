@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bounceback.llm.expressions import let, matches, whole_text
-from bounceback.llm.frames import CARRIED, Workspace, stored
+from bounceback.llm.frames import CARRIED, Workspace
 from bounceback.operators.skew import broadcast_if_small
+from bounceback.sources.storage import staged
 
 _TERM = r"[\p{L}\p{N}]+"
 _SUBSETS_PER_DENSITY = 16
@@ -56,7 +57,7 @@ def build_lexicon(
     frequencies = texts.distinct().select(F.explode(_distinct_terms(seed)).alias("term")).groupBy("term").count()
     idf = F.log(F.lit(texts.select(F.xxhash64("text")).distinct().count()) / F.col("count"))
     kept = frequencies.where(idf <= highest_idf).select("term", (idf >= lowest_idf).alias("in_band"))
-    terms = stored(kept, "lexicon")
+    terms = staged(kept, "lexicon")
     return Lexicon(terms, *terms.selectExpr("count_if(in_band)", "count_if(NOT in_band)").first(), seed)
 
 

@@ -1,12 +1,12 @@
-"""Keeping an input's own columns apart from an operator's, and storing the results between an operator's steps."""
+"""Keeping an input's own columns apart from an operator's, joining with hot keys, and tuning a job's session."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bounceback.sources.storage import staged
-
 CARRIED = "carried"
-_ARROW_BATCH_BYTES = 16 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -52,25 +52,22 @@ class Workspace:
         return rows.select(*restored, *added)
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write a step's result to the shared checkpoint folder, and free the shuffle files that led to it.
+@contextmanager
+def text_job(spark: SparkSession, arrow_batch_bytes: int | None = None) -> Iterator[None]:
+    """Tune a session for the operators called in the block. This is for entry points; no operator touches a setting.
 
-    Later steps start from the stored table, so a lost executor costs one step at most. Spark would otherwise
-    keep the shuffle files of all steps until the application happens to collect its garbage.
+    In the block, a step's shuffle files are freed as soon as its result is stored, instead of when the application
+    happens to collect its garbage. The size of Arrow batches outlasts the block, since results are computed later.
+    A task that tokenises holds about ten times one batch. Neither setting changes which rows a result has.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP, "false")
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    if arrow_batch_bytes:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", arrow_batch_bytes)
+    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return staged(rows, purpose)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
-
-
-def limit_arrow_batches(spark: SparkSession, most_bytes: int = _ARROW_BATCH_BYTES) -> None:
-    """Lower the session's Arrow batches to this size. A task that tokenises holds about ten times the size of one."""
-    if spark._jconf.arrowMaxBytesPerBatch() > most_bytes:
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", most_bytes)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:

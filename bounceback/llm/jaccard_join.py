@@ -29,10 +29,10 @@ from xxhash import xxh3_128_digest
 from bounceback.llm.buffers import release_memory, releasing_memory
 from bounceback.llm.components import connected_components
 from bounceback.llm.expressions import document_key, whole_text
-from bounceback.llm.frames import CARRIED, Workspace, join_totals, stored
+from bounceback.llm.frames import CARRIED, Workspace, join_totals
 from bounceback.llm.shingles import prefix_length, shingle_sets, sorted_runs, verified_links
 from bounceback.operators.skew import broadcast_if_small
-from bounceback.sources.storage import checkpointed, scratch_scope
+from bounceback.sources.storage import checkpointed, scratch_scope, staged
 
 _FREQUENCY_CELLS = 1 << 22
 # Prefixes in the index are longer by this many less one, so that a pair must share this many: one may be chance.
@@ -107,7 +107,7 @@ class JaccardJoin:
             roots = nodes.join(connected_components(links), "node", "left")
             keys = members.groupBy("key", "doc_id", "set_key", "n_shingles").agg(F.count("*").alias("key_rows"))
             joined = join_totals(keys, roots.select("set_key", F.coalesce("root", "node").alias("root")), "set_key")
-            rooted = stored(joined.drop("set_key"), "components")
+            rooted = staged(joined.drop("set_key"), "components")
             first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("first")
             totals = rooted.groupBy("root").agg(first, F.sum("key_rows").alias("component_size"))
             labelled = join_totals(rooted, totals, "root").withColumns(
@@ -123,14 +123,14 @@ class JaccardJoin:
         indexed = self._shingled(texts, frequencies, whole=False).withColumns(
             {"set_key": F.coalesce("set_key", "key"), "row": F.monotonically_increasing_id()}
         )
-        members = stored(indexed, "prefixes")
+        members = staged(indexed, "prefixes")
         of_the_set = (F.first(name).alias(name) for name in ("n_shingles", "shingles"))
-        nodes = stored(members.groupBy("set_key").agg(F.min("row").alias("node"), *of_the_set), "nodes")
-        neighbours = stored(self._neighbourhoods(nodes), "neighbourhoods")
+        nodes = staged(members.groupBy("set_key").agg(F.min("row").alias("node"), *of_the_set), "nodes")
+        neighbours = staged(self._neighbourhoods(nodes), "neighbourhoods")
         needed = members.select("key", F.col("row").alias("node")).join(neighbours, "node", "left_semi")
         own_texts = texts.join(broadcast_if_small(needed, neighbours.count()), "key").select("node", "text")
         sets = self._shingled(own_texts.dropDuplicates(["node"]), frequencies, whole=True)
-        return members, nodes, self._links(neighbours, stored(sets.select("node", "shingles"), "sets"), every_pair)
+        return members, nodes, self._links(neighbours, staged(sets.select("node", "shingles"), "sets"), every_pair)
 
     def _frequencies(self, texts: DataFrame) -> Broadcast:
         """How common the shingles are, as a fixed number of hashed cells that count repeats among nearby documents.
@@ -183,10 +183,10 @@ class JaccardJoin:
         """Nodes by ``anchor``, such that any two that link have an anchor in common. ``ties`` grow with centrality."""
         postings = nodes.selectExpr("node", "n_shingles AS size", "posexplode(shingles) AS (place, shingle)")
         buckets = postings.groupBy("shingle").count().where("count > 1")
-        buckets = stored(buckets.select("shingle", (F.col("count") <= _SMALL_BUCKET).alias("is_small")), "buckets")
+        buckets = staged(buckets.select("shingle", (F.col("count") <= _SMALL_BUCKET).alias("is_small")), "buckets")
         # The largest overlap of which this shingle can be one of the first few.
         reach = F.least(F.col("size") - F.col("place") + _SHARED_IN_INDEX - 1, F.col("size"))
-        shared = stored(postings.join(buckets, "shingle").withColumn("reach", reach).drop("place"), "postings")
+        shared = staged(postings.join(buckets, "shingle").withColumn("reach", reach).drop("place"), "postings")
         seats = self._of_small_buckets(shared.where("is_small")).unionByName(
             self._of_large_buckets(shared.where("NOT is_small"))
         )
@@ -224,16 +224,16 @@ class JaccardJoin:
         blocks = F.ceil(F.greatest(F.count("*") / self.block_nodes, F.sum("size") / _SHINGLES_PER_BLOCK))
         centre = F.max_by("node", F.struct("ties", -F.col("node")))
         totals = neighbours.groupBy("anchor").agg(blocks.alias("blocks"), centre.alias("centre"))
-        seated = stored(join_totals(neighbours, totals, "anchor").withColumn("block", _own("blocks")), "blocks")
+        seated = staged(join_totals(neighbours, totals, "anchor").withColumn("block", _own("blocks")), "blocks")
         is_centre = F.col("node") == F.col("centre")
         with_centre = F.explode(F.when(is_centre, _each("blocks")).otherwise(F.array("block")))
         seats = seated.select("anchor", "node", with_centre.alias("block"), is_centre.alias("in_core"))
-        inside = stored(self._verified(seats.withColumn("visit", F.lit(0)), sets, every_pair), "links")
+        inside = staged(self._verified(seats.withColumn("visit", F.lit(0)), sets, every_pair), "links")
 
         core = inside.where("in_core").select("anchor", F.col("right").alias("node"), "in_core").distinct()
         split = seated.where("blocks > 1").join(core, ["anchor", "node"], "left")
         split = split.withColumn("in_core", (is_centre | F.col("in_core").isNotNull()) & F.lit(not every_pair))
-        split = stored(split, "split-neighbourhoods")
+        split = staged(split, "split-neighbourhoods")
         visits = split.where("NOT in_core").groupBy("anchor").agg(blocks.alias("visits"))
         split = join_totals(split, visits, "anchor")
         hosts = split.select("anchor", "node", "block", "in_core", F.explode(_each("visits")).alias("visit"))
@@ -241,7 +241,7 @@ class JaccardJoin:
         strays = split.where("NOT in_core").select(
             "anchor", "node", other_blocks.alias("block"), "in_core", _own("visits").alias("visit")
         )
-        return inside.unionByName(stored(self._verified(hosts.unionByName(strays), sets, every_pair), "links"))
+        return inside.unionByName(staged(self._verified(hosts.unionByName(strays), sets, every_pair), "links"))
 
     def _verified(self, seats: DataFrame, sets: DataFrame, every_pair: bool) -> DataFrame:
         """The links among the nodes of each block and its visitors."""

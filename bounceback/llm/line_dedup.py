@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bounceback.llm.expressions import document_key, whole_text
-from bounceback.llm.frames import Workspace, column_named, join_totals, stored
+from bounceback.llm.frames import Workspace, column_named, join_totals
 from bounceback.operators.skew import broadcast_if_small
+from bounceback.sources.storage import staged
 
 _BLANKS = " \t\v\f\r"
 # An estimate within this many standard errors of the threshold is replaced by an exact count.
@@ -32,7 +33,7 @@ def widespread_lines(docs: DataFrame, fewest_sites: int = 5, site: str = "source
         F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("n_sites"),
         F.min("doc_id").alias("first_doc_id"),
     )
-    likely = stored(sketched.where(F.col("n_sites") >= fewest_sites - margin), "line-spread")
+    likely = staged(sketched.where(F.col("n_sites") >= fewest_sites - margin), "line-spread")
     is_clear = F.col("n_sites") > fewest_sites + margin
     doubtful = likely.where(~is_clear).select("line_hash")
     counted = (
@@ -42,7 +43,7 @@ def widespread_lines(docs: DataFrame, fewest_sites: int = 5, site: str = "source
         .where(F.col("n_sites") >= fewest_sites)
     )
     clear = likely.where(is_clear).withColumn("is_exact", F.lit(False))
-    return stored(clear.unionByName(counted.withColumn("is_exact", F.lit(True))), "widespread-lines")
+    return staged(clear.unionByName(counted.withColumn("is_exact", F.lit(True))), "widespread-lines")
 
 
 def remove_widespread_lines(

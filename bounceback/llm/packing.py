@@ -17,18 +17,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bounceback.llm.buffers import cut_bytes, flat_bytes, release_memory, releasing_memory, row_slices
+from bounceback.llm.buffers import cut_bytes, flat_bytes, releasing_memory
 from bounceback.llm.expressions import whole_text
-from bounceback.llm.frames import CARRIED, Workspace, limit_arrow_batches, stored
-from bounceback.llm.vocabulary import STOPS, TOKEN, Vocabulary
+from bounceback.llm.frames import CARRIED, Workspace
+from bounceback.llm.vocabulary import TOKEN, Vocabulary, tokenised
 from bounceback.operators.frames import union_all
 from bounceback.operators.ordered import fold_preceding, total
+from bounceback.sources.storage import staged
 
 _PIECE_FIELDS = "piece int, start bigint, length bigint, tokens binary"
 # By this factor more pieces may enter one gap with each round.
 _SLOT_GROWTH = 4
-# The last but one byte of every white space character beyond ASCII.
-_WIDE_SPACE_BYTES = b"\xc2\x9a\x80\x81"
 
 
 def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int) -> DataFrame:
@@ -36,14 +35,13 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_
 
     A document is its ids followed by ``end_id``, so a null or empty text is one piece of that id alone. One of more
     than ``capacity`` ids is cut into full pieces, and the first piece takes what is left over. Each task encodes the
-    distinct words of its own batches, so nothing is shuffled. The session's Arrow batches are limited to 16 MB.
+    distinct words of its own batches, so nothing is shuffled.
     """
-    limit_arrow_batches(docs.sparkSession)
 
     @releasing_memory
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, tokens in _tokenised(batch["text"], vocabulary):
+            for part, tokens in tokenised(batch["text"], vocabulary):
                 yield _cut(batch[part].select([CARRIED]), tokens, capacity, end_id)
 
     space = Workspace(docs, "text")
@@ -61,7 +59,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     sequence, and has nulls.
     """
     space = Workspace(pieces, "length", item=F.monotonically_increasing_id())
-    items = stored(space.rows, "pieces")
+    items = staged(space.rows, "pieces")
     fits = F.col("length").between(1, capacity)
     is_short = F.coalesce(F.col("length").between(1, capacity // 2), F.lit(False))
     # A piece that opens its own sequence gives it an odd number; sequences that are opened later are even.
@@ -75,7 +73,11 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence, with its ``tokens`` and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence, with its ``tokens`` and the ``doc_ids`` and ``offsets`` of its pieces.
+
+    Pieces that are in no sequence are left out, and so are all other columns. Null and repeated ids are listed as
+    they are, and an empty table gives an empty table.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "tokens")))
     sequences = packed.where(F.col("sequence_id").isNotNull()).groupBy("sequence_id").agg(in_order.alias("pieces"))
     return sequences.select(
@@ -91,13 +93,13 @@ def _best_fit(waiting: DataFrame, gaps: DataFrame, capacity: int) -> DataFrame:
     placed, opened = [], 0
     lengths = _histogram(waiting, "length")
     for round_number in count():
-        swept = stored(_sweep(waiting, _slots(gaps, lengths, round_number, capacity)), "sweep")
+        swept = staged(_sweep(waiting, _slots(gaps, lengths, round_number, capacity)), "sweep")
         matched, unmatched = swept.where("sequence_id IS NOT NULL"), swept.where("sequence_id IS NULL")
         placed.append(matched)
         lengths = _histogram(unmatched, "length")
         if not lengths:
             break
-        gaps = stored(_shrunk(gaps, matched).where(F.col("room") >= min(lengths)), "gaps")
+        gaps = staged(_shrunk(gaps, matched).where(F.col("room") >= min(lengths)), "gaps")
         per_sequence = capacity // max(lengths)
         opening = _pieces_that_open(lengths, _histogram(gaps, "room"), capacity)
         openers = unmatched.where(F.col("rank") < opening).withColumns(
@@ -175,36 +177,6 @@ def _without_longest(lengths: Mapping[int, int], pieces: int) -> dict[int, int]:
     return left
 
 
-def _tokenised(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[slice, pa.Array]]:
-    """The tokens of the texts, a few rows at a time. Each distinct word among them is encoded once."""
-    parts = list(row_slices(flat_bytes(texts)[1]))
-    words, first_words = zip(*(_split_words(texts[part]) for part in parts), strict=True)
-    # The hash table of the words is a task's peak, so nothing freed is kept beside it or after it.
-    release_memory()
-    coded = pa.chunked_array(words).dictionary_encode().chunks
-    del words
-    release_memory()
-    ids = vocabulary.encode_words(coded[-1].dictionary)
-    for part, own, starts in zip(parts, coded, first_words, strict=True):
-        yield part, vocabulary.concatenated(ids.take(own.indices), starts)
-
-
-def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Texts cut at places that no token crosses, and the word at which each text starts. A last word is empty."""
-
-    def among(values: bytes, content: np.ndarray) -> np.ndarray:
-        return np.isin(np.arange(256), list(values)).take(content)
-
-    content, offsets = flat_bytes(texts)
-    here, last, last_but_one = content[2:], content[1:-1], content[:-2]
-    starts = np.zeros(len(content) + 1, bool)
-    starts[2:-1] = among(b" \n", here) & (last > ord(" ")) & ~among(_WIDE_SPACE_BYTES, last_but_one)
-    starts[2:-1] |= among(STOPS.encode("ascii", "ignore"), here) & (last >= ord("a")) & (last <= ord("z"))
-    starts[offsets] = True
-    cuts = np.append(np.flatnonzero(starts), len(content))
-    return cut_bytes(content, cuts), np.searchsorted(cuts, offsets)
-
-
 def _cut(rows: pa.RecordBatch, tokens: pa.Array, capacity: int, end_id: int) -> pa.RecordBatch:
     content, offsets = flat_bytes(tokens)
     ids = np.insert(content.view(TOKEN), offsets[1:] // TOKEN.itemsize, end_id)

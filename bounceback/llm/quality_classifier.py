@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bounceback.llm.expressions import WORD, let, matches, whole_text
-from bounceback.llm.frames import column_named, stored, with_fields
+from bounceback.llm.frames import column_named, with_fields
 from bounceback.operators.skew import broadcast_if_small
-from bounceback.sources.storage import scratch_folder, scratch_scope
+from bounceback.sources.storage import scratch_folder, scratch_scope, staged
 
 # Characters that are counted per word.
 _COUNTED = {
@@ -112,7 +112,7 @@ def fit_rule_ensemble(
     examples of both labels there are no rules, and every text scores the smoothed share of label 1.
     """
     with scratch_scope(docs.sparkSession):
-        examples = stored(_examples(docs, labels, label, most_fit_rows, seed), "labelled-statistics")
+        examples = staged(_examples(docs, labels, label, most_fit_rows, seed), "labelled-statistics")
         rows, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         examples = examples.coalesce(1 + rows // _FIT_ROWS_PER_TASK)
         rules = _tree_paths(examples, trees, depth, seed) if 0 < positives < rows else []

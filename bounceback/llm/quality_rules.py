@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bounceback.llm.expressions import WORD, any_of, array_sum, let, matches, whole_text
+from bounceback.llm.expressions import WORD, any_of, array_sum, let, matches, repeated_windows, whole_text
 from bounceback.llm.frames import with_fields
 
 LINE_RULES = ("navigation", "boilerplate", "punctuation")
@@ -118,21 +118,8 @@ def _judged_document(lines: Column, rules: QualityRules) -> Column:
 
 def _repeated_words(words: Column, width: int) -> Column:
     """How many words lie in a window that occurs more than once. Windows are compared by their 64-bit hashes."""
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(0)))
-    windows = F.transform(first_words, lambda word, i: F.xxhash64(word, *(words[i + k] for k in range(1, width))))
-
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, i: Column) -> Column:
-            return window["hash"].isin(F.get(ordered, i - 1)["hash"], F.get(ordered, i + 1)["hash"])
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
         return array_sum(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(width))))
 
-    def count(hashes: Column) -> Column:
-        ordered = F.sort_array(F.transform(hashes, lambda value, i: F.struct(value.alias("hash"), i.alias("start"))))
-        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
-        return F.when(all_differ, 0).otherwise(let(let(ordered, repeated_starts), covered))
-
-    return let(windows, count)
+    return let(repeated_windows(words, width), covered)

@@ -1,4 +1,4 @@
-"""A byte-level BPE tokenizer, shared with the executors.
+"""Tokenizers that are shared with the executors, and that encode a text word by word.
 
 Token ids travel in binary columns of little-endian unsigned 32-bit integers, as training jobs read them.
 """
@@ -6,6 +6,8 @@ Token ids travel in binary columns of little-endian unsigned 32-bit integers, as
 import json
 import os
 import re
+from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -13,19 +15,26 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from bounceback.llm.buffers import cut_bytes, flat_bytes
+from bounceback.llm.buffers import cut_bytes, flat_bytes, release_memory, row_slices
 
 TOKEN = np.dtype("<u4")
 # Punctuation before which a text may be cut into words, if a letter or digit precedes it.
 STOPS = ".,;:!?、。，"
+_ASCII_STOPS = STOPS.encode("ascii", "ignore")
+# The last but one byte of every white space character beyond ASCII.
+_WIDE_SPACE_BYTES = b"\xc2\x9a\x80\x81"
+# A SentencePiece model is a protocol buffer, in which a later field wins: normalizer_spec { add_dummy_prefix: false }.
+_NO_LEADING_SPACE = b"\x1a\x02\x18\x00"
 _WORDS_PER_CALL = 2000
+_SLICE_BYTES = 512 << 10
 
 
-def default_tokenizer() -> str:
-    """The path of ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
+    """The path of a tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_count(tokens: Column | str) -> Column:
@@ -33,30 +42,26 @@ def token_count(tokens: Column | str) -> Column:
     return (F.length(tokens) / TOKEN.itemsize).cast("bigint")
 
 
-class Vocabulary:
-    """A tokenizer file of the ``tokenizers`` library, read where the application starts and broadcast from there.
+class WordEncoder(ABC):
+    """A tokenizer none of whose tokens crosses from one word into the next."""
 
-    Its texts must be encodable word by word, so a file that normalises texts or splits them in another way than
-    byte-level BPE does is refused.
-    """
+    def __init__(self, highest_id: int):
+        self._stored_id = np.min_scalar_type(highest_id).newbyteorder("<")
 
-    def __init__(self, spark: SparkSession, path: str):
-        definition = Path(path).read_text(encoding="utf-8")
-        _require_plain_byte_level(json.loads(definition), path)
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer = spark.sparkContext.broadcast(tokenizer)
-        self._stored_id = np.min_scalar_type(max(tokenizer.get_vocab().values())).newbyteorder("<")
+    @abstractmethod
+    def pieces(self) -> pa.Table:
+        """Every ``id`` with its ``piece``: the bytes that it stands for."""
+
+    @abstractmethod
+    def _ids_of(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word, with none added."""
 
     def encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of each word, packed into the narrowest integers that hold every id."""
-        # A task has one core; a thread pool in every worker would only hold memory.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         ids, counts = [np.empty(0, self._stored_id)], [0]
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            encoded = [word.ids for word in self._tokenizer.value.encode_batch_fast(some, add_special_tokens=False)]
+            encoded = self._ids_of(some)
             ids.append(np.fromiter(chain.from_iterable(encoded), self._stored_id))
             counts.extend(map(len, encoded))
         return cut_bytes(np.concatenate(ids), np.cumsum(counts))
@@ -66,9 +71,27 @@ class Vocabulary:
         content, offsets = flat_bytes(word_ids)
         return cut_bytes(content.view(self._stored_id).astype(TOKEN), offsets[first_words] // self._stored_id.itemsize)
 
+
+class Vocabulary(WordEncoder):
+    """A tokenizer file of the ``tokenizers`` library, read where the application starts and broadcast from there.
+
+    Its texts must be encodable word by word, so a file that normalises texts or splits them in another way than
+    byte-level BPE does is refused. Without ``special_tokens``, their strings in a text are plain text.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, special_tokens: bool = True):
+        definition = json.loads(Path(path).read_text(encoding="utf-8"))
+        if not special_tokens:
+            definition["added_tokens"] = [token for token in definition["added_tokens"] if not token["special"]]
+        _require_plain_byte_level(definition, path)
+        tokenizer = Tokenizer.from_str(json.dumps(definition))
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        super().__init__(max(tokenizer.get_vocab().values()))
+        self._tokenizer = spark.sparkContext.broadcast(tokenizer)
+
     def pieces(self) -> pa.Table:
-        """Every ``id`` with its ``piece``: the bytes that it stands for."""
-        # In the file, printable bytes stand for themselves and the others are numbered from code point 256.
+        """In the file, printable bytes stand for themselves and the others are numbered from code point 256."""
         printable = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
         hidden = sorted(set(range(256)) - set(printable))
         byte_of = {chr(byte): byte for byte in printable} | {chr(256 + n): byte for n, byte in enumerate(hidden)}
@@ -76,6 +99,66 @@ class Vocabulary:
         spelled = [bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode() for token in ids]
         return pa.table({"id": pa.array(ids.values(), pa.uint32()), "piece": pa.array(spelled, pa.binary())})
 
+    def _ids_of(self, words: list[str]) -> list[list[int]]:
+        # A task has one core; a thread pool in every worker would only hold memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return [word.ids for word in self._tokenizer.value.encode_batch_fast(words, add_special_tokens=False)]
+
+
+class PieceVocabulary(WordEncoder):
+    """A SentencePiece model, read where the application starts and broadcast from there.
+
+    It puts no space before a text; that is up to the caller. A model with a piece that spans two words is refused.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        model = SentencePieceProcessor(model_proto=Path(path).read_bytes() + _NO_LEADING_SPACE)
+        super().__init__(len(model) - 1)
+        self._model = spark.sparkContext.broadcast(model)
+        spans_words = re.compile(rb"[^\x00- ][ \n]|[a-z][%b]" % _ASCII_STOPS)
+        if any(map(spans_words.search, self.pieces()["piece"].to_pylist())):
+            raise ValueError(f"{path} has pieces that span words")
+
+    def pieces(self) -> pa.Table:
+        """In the model, U+2581 stands for a space and ``<0xHH>`` for one byte."""
+        model = self._model.value
+        names = enumerate(map(model.id_to_piece, range(len(model))))
+        spelled = [bytes.fromhex(own[3:5]) if model.is_byte(n) else own.replace("▁", " ").encode() for n, own in names]
+        return pa.table({"id": pa.array(range(len(model)), pa.uint32()), "piece": pa.array(spelled, pa.binary())})
+
+    def _ids_of(self, words: list[str]) -> list[list[int]]:
+        return self._model.value.encode(words, num_threads=1)
+
+
+def tokenised(texts: pa.Array, *encoders: WordEncoder) -> Iterator[tuple[slice, *tuple[pa.Array, ...]]]:
+    """A few rows of the texts at a time, with their tokens by each encoder. Each distinct word is encoded once."""
+    parts = list(row_slices(flat_bytes(texts)[1], _SLICE_BYTES))
+    words, first_words = zip(*(_split_words(texts[part]) for part in parts), strict=True)
+    # The hash table of the words is a task's peak, so nothing freed is kept beside it or after it.
+    release_memory()
+    coded = pa.chunked_array(words).dictionary_encode().chunks
+    del words
+    release_memory()
+    ids = {encoder: encoder.encode_words(coded[-1].dictionary) for encoder in encoders}
+    for part, own, starts in zip(parts, coded, first_words, strict=True):
+        yield part, *(encoder.concatenated(ids[encoder].take(own.indices), starts) for encoder in encoders)
+
+
+def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Texts cut at places that no token crosses, and the word at which each text starts. A last word is empty."""
+
+    def among(values: bytes, content: np.ndarray) -> np.ndarray:
+        return np.isin(np.arange(256), list(values)).take(content)
+
+    content, offsets = flat_bytes(texts)
+    here, last, last_but_one = content[2:], content[1:-1], content[:-2]
+    starts = np.zeros(len(content) + 1, bool)
+    starts[2:-1] = among(b" \n", here) & (last > ord(" ")) & ~among(_WIDE_SPACE_BYTES, last_but_one)
+    starts[2:-1] |= among(_ASCII_STOPS, here) & (last >= ord("a")) & (last <= ord("z"))
+    starts[offsets] = True
+    cuts = np.append(np.flatnonzero(starts), len(content))
+    return cut_bytes(content, cuts), np.searchsorted(cuts, offsets)
+
 
 def _require_plain_byte_level(definition: dict, path: str) -> None:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
