@@ -7,22 +7,32 @@ The ``*_SQL`` constants state results, or some of their columns, in plain DuckDB
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bounceback.llm.alignment import align_tokens, score_links
 from bounceback.llm.bpe import encode_documents
+from bounceback.llm.examples import document_examples
 from bounceback.llm.expressions import whole_text
+from bounceback.llm.frames import text_job
 from bounceback.llm.jaccard_join import JaccardJoin
 from bounceback.llm.licences import scan_licences
 from bounceback.llm.line_dedup import remove_widespread_lines
 from bounceback.llm.packing import cut_into_pieces, pack_pieces
+from bounceback.llm.periodic_runs import collapse_periodic_runs, strongest_run
 from bounceback.llm.personal_data import find_personal_data
 from bounceback.llm.quality_classifier import fit_rule_ensemble
 from bounceback.llm.quality_rules import apply_quality_rules
 from bounceback.llm.sharding import assign_shards, shard_of
 from bounceback.llm.span_labelers import KINDS
-from bounceback.llm.vocabulary import Vocabulary, default_tokenizer, token_count
+from bounceback.llm.vector_packing import Limits, pack_examples
+from bounceback.llm.vocabulary import PieceVocabulary, Vocabulary, default_tokenizer, token_count
 from bounceback.sources.tables import read_parquet, table_path
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
+# Every token of a plain document bears loss, so a lower limit on those could only be met by padding.
+_LONG_SEQUENCES = Limits(tokens=2048, segments=128, loss_tokens=2048)
+_END_OF_EXAMPLE = 1
+_MOST_PADDING = 8
+_ARROW_BATCH_BYTES = 16 << 20
 _SHARD_WEIGHTS = (1.0,) * 8
 _FOLDS = 5
 _GOOD_FROM = 0.3
@@ -75,14 +85,17 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies: texts link when their 3-word shingles are at least 90% alike."""
-    components = JaccardJoin(shingle_words=3, threshold=0.9).components(_texts(spark, folder))
+    with text_job(spark, _ARROW_BATCH_BYTES):
+        components = JaccardJoin(shingle_words=3, threshold=0.9).components(_texts(spark, folder))
     return components.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of the text that they decode to."""
     vocabulary = Vocabulary(spark, default_tokenizer())
-    return encode_documents(_texts(spark, folder), vocabulary, round_trip=True).select(
+    with text_job(spark, _ARROW_BATCH_BYTES):
+        encoded = encode_documents(_texts(spark, folder), vocabulary, round_trip=True)
+    return encoded.select(
         "doc_id",
         token_count("tokens").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"),
@@ -92,7 +105,8 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_site_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that five or more sources share."""
-    cleaned = remove_widespread_lines(_texts(spark, folder, "source"))
+    with text_job(spark):
+        cleaned = remove_widespread_lines(_texts(spark, folder, "source"))
     return cleaned.select("doc_id", "n_removed_lines", "clean_text")
 
 
@@ -141,7 +155,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Each piece of each document with its place in a sequence of at most 1,024 tokens."""
     vocabulary = Vocabulary(spark, default_tokenizer())
     pieces = cut_into_pieces(_texts(spark, folder), vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"), SEQUENCE_TOKENS)
+    with text_job(spark, _ARROW_BATCH_BYTES):
+        return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"), SEQUENCE_TOKENS)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,5 +168,45 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def vector_packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Each segment of each document with its place in a sequence of at most 2,048 tokens and 128 segments."""
+    examples = document_examples(_texts(spark, folder), Vocabulary(spark, default_tokenizer()), _END_OF_EXAMPLE)
+    with text_job(spark, _ARROW_BATCH_BYTES):
+        packed = pack_examples(examples.withColumn("doc_tokens", token_count("tokens")), _LONG_SEQUENCES, _MOST_PADDING)
+    checksum = F.crc32("tokens").alias("ids_crc32")
+    return packed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "loss_tokens")
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's byte-level BPE and SentencePiece tokens line up, and how usual its links are."""
+    byte_level = Vocabulary(spark, default_tokenizer(), special_tokens=False)
+    by_pieces = PieceVocabulary(spark, default_tokenizer("piece_bpe_32k.model"))
+    aligned = align_tokens(_texts(spark, folder), byte_level, by_pieces).select(
+        "doc_id",
+        token_count("a_tokens").alias("n_a"),
+        token_count("b_tokens").alias("n_b"),
+        "n_groups",
+        F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
+        "links",
+    )
+    with text_job(spark, _ARROW_BATCH_BYTES):
+        scored = score_links(aligned)
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its strongest one, and digests of them all and of its collapsed text."""
+    found = collapse_periodic_runs(docs.select("doc_id", "text")).withColumn("strongest", strongest_run(F.col("runs")))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length DIV strongest.period AS exponent_milli"),
+        F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
+
+
 def _texts(spark: SparkSession, folder: str, *more: str) -> DataFrame:
     return read_documents(spark, folder).select("doc_id", "text", *more)

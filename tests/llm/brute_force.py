@@ -3,9 +3,11 @@
 import re
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from hashlib import sha256
+from itertools import accumulate, combinations, pairwise
 
 import numpy as np
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 _BASE_PATTERNS = {
@@ -15,6 +17,9 @@ _BASE_PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
+# Byte-level tokens write the bytes that cannot be printed as the code points from 256 on.
+_UNPRINTABLE = dict(enumerate([*range(33), *range(127, 161), 173], start=256))
+
 
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -96,3 +101,68 @@ def sequence_fills(pieces: list[dict]) -> list[int]:
         assert piece["offset"] == fills[piece["sequence_id"]]
         fills[piece["sequence_id"]] += piece["length"]
     return list(fills.values())
+
+
+def alignment(a: Tokenizer, b: SentencePieceProcessor, text: str | None) -> dict:
+    """Both tokenizers on the whole text, with each byte labelled by the tokens that hold it."""
+
+    def b_bytes(piece: str) -> bytes:
+        return bytes([int(piece[1:-1], 16)]) if re.fullmatch("<0x..>", piece) else piece.replace("▁", " ").encode()
+
+    def listed(ids: list[int]) -> str:
+        return ",".join(map(str, ids))
+
+    a_ids, b_ids = a.encode(f" {text}", add_special_tokens=False).ids, b.encode(text or "")
+    a_parts = [a.id_to_token(number).translate(_UNPRINTABLE).encode("latin-1") for number in a_ids]
+    b_parts = [b_bytes(b.id_to_piece(number)) for number in b_ids]
+    if not (text and b"".join(a_parts) == b"".join(b_parts) == f" {text}".encode()):
+        a_ids = b_ids = a_parts = b_parts = []
+    a_at, b_at = ([n for n, part in enumerate(parts) for _ in part] for parts in (a_parts, b_parts))
+    a_ends = list(accumulate(map(len, a_parts)))
+    cuts = [(a_at[end - 1] + 1, b_at[end - 1] + 1) for end in sorted({*a_ends} & {*accumulate(map(len, b_parts))})]
+    groups = [f"{listed(a_ids[i:k])}|{listed(b_ids[j:m])}" for (i, j), (k, m) in pairwise([(0, 0), *cuts])]
+    return {
+        "a_tokens": a_ids,
+        "b_tokens": b_ids,
+        "n_groups": len(groups),
+        "groups": ";".join(groups),
+        "links": [(a_ids[i - 1], b_ids[j - 1]) for i, j in cuts],
+        "overlaps": [(b_at[start], b_at[end - 1] + 1) for start, end in pairwise([0, *a_ends])],
+    }
+
+
+def link_scores(documents: list[list[tuple[int, int]]]) -> list[tuple[int, int, int]]:
+    """Per document: its links, those that are the most common of their B id, and the sum of their counts."""
+    counts, highest = Counter(link for links in documents for link in links), Counter()
+    for (_, b_id), count in counts.items():
+        highest[b_id] = max(highest[b_id], count)
+    return [
+        (len(links), sum(counts[link] == highest[link[1]] for link in links), sum(counts[link] for link in links))
+        for links in documents
+    ]
+
+
+def periodic_runs(words: list, shortest: int = 6, fewest_periods: int = 4) -> list[tuple[int, int, int]]:
+    """Start, length and period of each run, by trying every period from the smallest up."""
+    numbers = {word: number for number, word in enumerate(words)}
+    coded, periods = np.array([numbers[word] for word in words]), {}
+    for period in range(1, len(words) // fewest_periods + 1):
+        starts, ends = np.flatnonzero(np.diff(coded[period:] == coded[:-period], prepend=0, append=0)).reshape(-1, 2).T
+        lengths = ends - starts + period
+        for place in np.flatnonzero(lengths >= max(shortest, fewest_periods * period)):
+            periods.setdefault((int(starts[place]), int(lengths[place])), period)
+    return sorted(((*stretch, period) for stretch, period in periods.items()), key=lambda run: (run[0], run[2]))
+
+
+def collapsed(words: list[str], runs: list[tuple[int, int, int]]) -> str:
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return " ".join(word for place, word in enumerate(words) if place not in dropped)
+
+
+def run_summary(words: list[str]) -> tuple:
+    """The number of runs, the strongest with its exponent, and the digests of the runs and of the collapsed text."""
+    runs = periodic_runs(words)
+    best = max(runs, key=lambda run: Fraction(run[1], run[2]), default=None)
+    written = "".join(f"{start},{length},{period}\n" for start, length, period in runs), collapsed(words, runs)
+    strongest = (*best, 1000 * best[1] // best[2]) if best else (None,) * 4
+    return len(runs), *strongest, *(sha256(text.encode()).hexdigest() for text in written)

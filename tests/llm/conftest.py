@@ -1,5 +1,6 @@
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from bounceback.llm.vocabulary import Vocabulary, default_tokenizer
@@ -10,6 +11,13 @@ def tokenizer() -> Tokenizer:
     return Tokenizer.from_file(default_tokenizer())
 
 
+@pytest.fixture(scope="session")
+def both_tokenizers() -> tuple[Tokenizer, SentencePieceProcessor]:
+    plain = Tokenizer.from_file(default_tokenizer())
+    plain.encode_special_tokens = True
+    return plain, SentencePieceProcessor(model_file=default_tokenizer("piece_bpe_32k.model"))
+
+
 @pytest.fixture(scope="session")
 def vocabulary(spark) -> Vocabulary:
     return Vocabulary(spark, default_tokenizer())

@@ -99,6 +99,35 @@ def test_scores_separate_the_held_out_labels(spark, medium_folder, sample_texts,
     assert pairwise_auc(unseen.label, unseen.score) > 0.95 and (unseen.label == unseen.predicted).mean() > 0.95
 
 
+def test_long_sequences_hold_every_id_once_with_little_padding(spark, medium_folder, sample_texts, tokenizer):
+    segments = queries.vector_packed_sequences(spark, medium_folder).toArrow().to_pylist()
+    tokens, read = {n: brute_force.token_bytes(tokenizer, text, 1) for n, text in sample_texts.items()}, Counter()
+    for segment in sorted(segments, key=lambda segment: segment["start"]):
+        own, start = tokens[segment["doc_id"]], read[segment["doc_id"]]
+        assert (segment["start"], 4 * segment["doc_tokens"]) == (start, len(own))
+        assert segment["ids_crc32"] == zlib.crc32(own[4 * start :][: 4 * segment["length"]])
+        read[segment["doc_id"]] += segment["length"]
+    assert read == {doc_id: len(own) // 4 for doc_id, own in tokens.items()}
+    fills = brute_force.sequence_fills(segments)
+    assert max(fills) <= 2048 and sum(fills) > 0.995 * 2048 * len(fills)
+
+
+def test_alignment_figures_equal_brute_force(spark, medium_folder, sample_texts, both_tokenizers):
+    aligned = [brute_force.alignment(*both_tokenizers, text) for text in sample_texts.values()]
+    scores = brute_force.link_scores([own["links"] for own in aligned])
+    expected = [
+        (doc_id, len(own["a_tokens"]), len(own["b_tokens"]), own["n_groups"], *score)
+        + (own["groups"] and sha256(own["groups"].encode()).hexdigest(),)
+        for doc_id, own, score in zip(sample_texts, aligned, scores, strict=True)
+    ]
+    assert_same_rows(rows_of(queries.tokenizer_alignment(spark, medium_folder)), expected)
+
+
+def test_the_run_report_equals_brute_force(spark, medium_folder, sample_texts):
+    expected = [(n, *brute_force.run_summary(brute_force.words_of(text))) for n, text in sample_texts.items()]
+    assert_same_rows(rows_of(queries.run_report(queries.read_documents(spark, medium_folder))), expected)
+
+
 @pytest.mark.parametrize("query", [queries.quality_verdicts, queries.licence_findings])
 def test_scans_neither_shuffle_nor_leave_the_jvm(spark, small_folder, query, capsys):
     query(spark, small_folder).explain()
