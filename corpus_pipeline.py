@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.llm.expressions import WORD
-from bounceback.llm.frames import Workspace, limit_arrow_batches
+from bounceback.llm.frames import Workspace, text_job
 from bounceback.llm.jaccard_join import JaccardJoin
 from bounceback.llm.line_dedup import remove_widespread_lines
 from bounceback.llm.packing import cut_into_pieces, pack_pieces
@@ -47,7 +47,8 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Null and empty texts have nothing to lose and stay. Repeated rows are cleaned alike.
     """
     space = Workspace(docs, "doc_id", "text", "source")
-    cleaned = remove_widespread_lines(space.rows, keep_first=True)
+    with text_job(spark):
+        cleaned = remove_widespread_lines(space.rows, keep_first=True)
     has_content = (F.col("n_removed_lines") == 0) | F.col("clean_text").rlike(WORD)
     return _rewritten(space, cleaned.where(has_content), "clean_text")
 
@@ -57,8 +58,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts link with nothing and stay. A repeated row stays once.
     """
-    limit_arrow_batches(spark, _ARROW_BATCH_BYTES)
-    return JaccardJoin(shingle_words=5, threshold=0.8).drop_duplicates(docs)
+    with text_job(spark, _ARROW_BATCH_BYTES):
+        return JaccardJoin(shingle_words=5, threshold=0.8).drop_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,10 +73,10 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is one end-of-document token, and a repeated row is packed as often as it occurs.
     """
-    limit_arrow_batches(spark, _ARROW_BATCH_BYTES)
     vocabulary = Vocabulary(spark, default_tokenizer())
     pieces = cut_into_pieces(docs.select("doc_id", "text"), vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")), SEQUENCE_TOKENS)
+    with text_job(spark, _ARROW_BATCH_BYTES):
+        return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")), SEQUENCE_TOKENS)
 
 
 STAGES = [
