@@ -32,7 +32,7 @@ from bounceback.models.spec import ModelSpec
 from bounceback.models.splits import labelled_stays, random_stays
 from bounceback.operators.frames import unpivoted
 from bounceback.operators.metrics import roc_auc
-from bounceback.sources.storage import checkpointed
+from bounceback.sources.storage import checkpointed, resolved
 
 # Trees see each feature's values in at most this many bins.
 BINS = 32
@@ -100,7 +100,8 @@ class Classifier:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        """The classifier that ``save`` wrote."""
+        """The classifier that ``save`` wrote, or that a job published."""
+        path = resolved(spark, path)
         stages = PipelineModel.load(f"{path}/model").stages
         return cls(Encoder.load(spark, f"{path}/encoding"), stages[0] if stages else None)
 

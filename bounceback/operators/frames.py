@@ -42,6 +42,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def first_of_partitions(rows: DataFrame, count: int) -> DataFrame:
+    """The first rows of each partition, after which its scan ends. Spark has this step, but no method for it."""
+    spark, sql = rows.sparkSession, rows.sparkSession._jvm.org.apache.spark.sql
+    limit = sql.catalyst.expressions.Literal(count, sql.types.DataTypes.IntegerType)
+    plan = sql.catalyst.plans.logical.LocalLimit(limit, rows._jdf.queryExecution().analyzed())
+    return DataFrame(sql.classic.Dataset.ofRows(spark._jsparkSession, plan), spark)
+
+
 def left_join_all(rows: DataFrame, key: str, blocks: Iterable[DataFrame]) -> DataFrame:
     """Rows with the columns of each block. One key throughout means that the rows shuffle once."""
     return reduce(lambda joined, block: joined.join(block, key, "left"), blocks, rows)

@@ -43,7 +43,7 @@ def _stored_sets(output: JobOutput, stays: DataFrame, assign: Callable[[DataFram
 def run_train_test_split(
     spark: SparkSession, path: str, output_folder: str, spec: ModelSpec = DEFAULT_MODELS
 ) -> DataFrame:
-    """Write each stay of the extract once, under ``sets/set_name=train`` or ``sets/set_name=test``."""
+    """Write each stay of the extract once, in the ``set_name`` partition ``train`` or ``test`` of ``sets``."""
     output = JobOutput(spark, output_folder, [path], "train and test", spec.seed)
     return _stored_sets(output, read_extract(spark, path), partial(splits.train_or_test, seed=spec.seed))
 

@@ -40,7 +40,7 @@ def run_external_validation(
     own_scores = run_risk_scoring(spark, folder, output.path("own"), study_spec, spec)
 
     def score() -> DataFrame:
-        own = spark.read.parquet(output.path("own/feature_table"))
+        own = output.read("own/feature_table")
         # Once stored, the values are broadcast by their file size, or else shuffled with their hot keys split.
         known = staged(text_values(own, CATEGORIES).distinct(), "own-values")
         values = unpivoted(other, F.array(*CATEGORIES), ENCOUNTER).where("value IS NOT NULL")

@@ -1,6 +1,6 @@
 """Starting Spark for the command line, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 from threading import Lock
@@ -24,6 +24,14 @@ def start_session(job: str) -> SparkSession:
     return SparkSession.builder.appName(f"bounceback {job}").config(map=JOB_SETTINGS).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some settings, so that no other job or thread sees them."""
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        own.conf.set(key, value)
+    return own
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that each launch their own Spark jobs at once, and return their results in order.
 

@@ -1,30 +1,43 @@
 """The CSV form in which feature tables travel between hospitals.
 
 Files have a header, may start with a byte-order mark, double the quotes inside quoted fields, hold dates
-as ``M/d/yy`` and leave nulls empty. Each file has its own line end, CRLF or LF, and its own style of names
+as ``M/d/yy`` and leave nulls empty. Each file has its own line end (CRLF, LF or CR) and its own style of names
 (``AvgLos`` for ``avg_los``). Quoted fields may span lines, so each file is read by one task: deliver a
 large table as many files.
+
+Headers are read by tasks too, each to the end of its record however long that is, and compared as a table. Only
+the few files that cannot be read along with the others are ever singled out by name.
 """
 
 import csv
 import re
-from collections.abc import Iterable, Sequence
+import sys
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import zip_longest
-from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from bounceback.columns import DATES, EXTRACT
 from bounceback.functions.dates import date_to_short_text, short_text_to_date
-from bounceback.functions.text import sql_name
-from bounceback.operators.frames import literal_frame, union_all
+from bounceback.operators.frames import first_of_partitions, literal_frame, text_array, union_all
+from bounceback.session import session_with
 from bounceback.sources.schemas import SchemaError, ddl
-from bounceback.sources.storage import first_line, require_input, staged
+from bounceback.sources.storage import resolved, staged
 from bounceback.sources.tables import file_stream
 
 _READ_OPTIONS = {"header": True, "multiLine": True, "escape": '"'}
+# Under these settings no file is split, and none shares a task.
+_A_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
+_OPENING_LINES = (2, 256, 65_536, 2**31 - 1)
+# A record may have this many fields beyond its header's and still be set aside as malformed.
+_SPARE_FIELDS = 20_480
 _WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -52,79 +65,112 @@ def write_csv(table: DataFrame, path: str, style: CsvStyle = EXCHANGE_STYLE) ->
     table.withColumns({name: date_to_short_text(name) for name in dates}).write.options(**_WRITE_OPTIONS).csv(path)
 
 
-class _File(NamedTuple):
-    path: str
-    names: list[str]
-    line_end: str
-
-    def departure_from(self, expected: Iterable[str]) -> str | None:
-        """Where the header first differs from the expected names by more than their style."""
-        for sent, wanted in zip_longest(self.names, expected):
-            if None in (sent, wanted) or sent.replace("_", "").lower() != wanted.replace("_", "").lower():
-                return f"header does not conform, it has {sent!r} in place of {wanted!r}"
-        return None
-
-
-def _inspected(listing: DataFrame) -> list[_File]:
-    """The header and line end of each listed file. Left to find the line end, the reader would rewrite fields."""
-    files = []
-    # A stream lists the files of a batch more than once if one of their names looks like a pattern.
-    for (path,) in sorted(set(listing.select("path").collect())):
-        line = first_line(listing.sparkSession, path).decode("utf-8-sig", "replace")
-        names = next(csv.reader([line.partition("\r")[0]]))
-        files.append(_File(path, names, "\r\n" if line.endswith("\r") else "\r" if "\r" in line else "\n"))
-    return files
-
-
-def _read(spark: SparkSession, files: Sequence[_File], schema: str, *more: Column, **options: str) -> list[DataFrame]:
-    """The rows of the files, as one frame for each line end."""
-    paths: dict[str, list[str]] = {}
-    for file in files:
-        paths.setdefault(file.line_end, []).append(re.sub(r"[][{}*?\\]", r"\\\g<0>", file.path))
-    return [
-        spark.read.csv(literal, schema, lineSep=line_end, **_READ_OPTIONS, **options).select("*", *more)
-        for line_end, literal in paths.items()
-    ]
-
-
 def read_untyped(spark: SparkSession, path: str) -> DataFrame:
     """Any headed CSV files with the same columns, with every column as text and named as in the first file."""
-    require_input(spark, path)
-    files = _inspected(spark.read.format("binaryFile").load(path))
-    if not files:
+    paths = [resolved(spark, path)]
+    headers = _headers(spark, paths)
+    if not (first := headers.orderBy("source_file").first()):
         raise FileNotFoundError(f"there is no CSV file at {path}")
-    for file in files:
-        if departure := file.departure_from(files[0].names):
-            raise SchemaError(f"{file.path}: {departure}")
-    return union_all(_read(spark, files, ", ".join(f"{sql_name(name)} string" for name in files[0].names)))
+    departures = headers.select("source_file", _departure_from(first.names).alias("reason")).dropna()
+    if departure := departures.orderBy("source_file").first():
+        raise SchemaError(": ".join(departure))
+    schema = StructType([StructField(name, StringType()) for name in first.names])
+    return union_all(_read(spark, paths, headers, schema))
 
 
 def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The ``path`` of each file that arrives in a folder. The stream itself opens none of them."""
-    return file_stream(spark, _FILE_LISTING, files_per_batch).format("binaryFile").load(folder).select("path")
+    listing = file_stream(spark, _FILE_LISTING, files_per_batch).format("binaryFile")
+    return listing.load(resolved(spark, folder)).select("path")
 
 
 def sort_out(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of some delivered files: those accepted, with typed dates, and those rejected, with their reason.
+    """The rows of one batch of files: those accepted, with typed dates, and those rejected, with their reason.
 
-    A file with a wrong header is rejected whole, as one row that names it. The other files are parsed once,
-    however often the two results are read.
+    A file with a wrong header is rejected whole and unparsed, as one row that names it. The other files are parsed
+    once, however often the two results are read.
     """
-    spark, files = deliveries.sparkSession, _inspected(deliveries)
-    departures = {file.path: departure for file in files if (departure := file.departure_from(EXTRACT))}
-    unread = [(*[None] * (len(DELIVERED_ROW) - 1), *entry) for entry in departures.items()]
-    reason = F.when(F.col("unparsed_record").isNotNull(), "malformed record")
+    spark, reason = deliveries.sparkSession, F.when(F.col("unparsed_record").isNotNull(), "malformed record")
     for name in DATES:
         reason = reason.when(F.col(name).isNotNull() & short_text_to_date(name).isNull(), f"unreadable {name}")
-    rows = _read(
-        spark,
-        [file for file in files if file.path not in departures],
-        ddl(EXTRACT | {"unparsed_record": "string"}),
-        F.col("_metadata.file_path").alias("source_file"),
-        reason.alias("reject_reason"),
-        columnNameOfCorruptRecord="unparsed_record",
-    )
-    parsed = staged(union_all([literal_frame(spark, unread, ddl(REJECTED_ROW)), *rows]), "delivery")
+    rows = [literal_frame(spark, [], ddl(REJECTED_ROW))]
+    # A batch has a bounded number of files. It lists them more than once if one of their names looks like a pattern.
+    if paths := sorted({path for (path,) in deliveries.select("path").collect()}):
+        headers = _headers(spark, paths).withColumn("reject_reason", _departure_from(EXTRACT))
+        rows.append(headers.select("source_file", "reject_reason").dropna())
+        rows += _read(
+            spark,
+            paths,
+            headers.withColumn("line_end", F.expr("IF(reject_reason IS NULL, line_end, NULL)")),
+            StructType.fromDDL(ddl(EXTRACT | {"unparsed_record": "string"})),
+            F.col("_metadata.file_path").alias("source_file"),
+            reason.alias("reject_reason"),
+            columnNameOfCorruptRecord="unparsed_record",
+        )
+    parsed = staged(union_all(rows), "delivery")
     accepted = parsed.where("reject_reason IS NULL").selectExpr(*EXTRACT)
     accepted = accepted.withColumns({name: short_text_to_date(name) for name in DATES})
     return accepted, parsed.where("reject_reason IS NOT NULL")
+
+
+def _literal(paths: Iterable[str]) -> list[str]:
+    """Paths that a reader will not take for patterns."""
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+
+
+def _headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each ``source_file`` that is not empty, with the ``names`` in its header and the ``line_end`` to read it with.
+
+    Left to find the line end, the reader would rewrite the line breaks in fields. Given CRLF it accepts LF too.
+    Only the first lines of each file are read, and more of them for as long as some header may go on.
+    """
+
+    def header_in(opening: bytes) -> tuple[list[str], str, bool]:
+        lines = opening.splitlines(keepends=True)
+        records = csv.reader(line.decode("utf-8-sig", "replace") for line in lines)
+        names = next(filter(None, records), [])
+        return names, "\r" if lines[records.line_num - 1].endswith(b"\r") else "\r\n", records.line_num == len(lines)
+
+    @F.arrow_udf("names array<string>, line_end string, is_last boolean")
+    def parsed(openings: pa.Array) -> pa.Array:
+        csv.field_size_limit(sys.maxsize)
+        header = pa.struct({"names": pa.list_(pa.string()), "line_end": pa.string(), "is_last": pa.bool_()})
+        return pa.array(map(header_in, openings.to_pylist()), header)
+
+    text = session_with(spark, _A_TASK_PER_FILE).read.text(_literal(paths), lineSep="\n")
+    lines = text.select(F.col("_metadata.file_path").alias("source_file"), F.concat("value", F.lit("\n")).alias("line"))
+    joined = F.expr("listagg(binary(line)) WITHIN GROUP (ORDER BY place) AS opening")
+    for most_lines in _OPENING_LINES:
+        first_lines = first_of_partitions(lines, most_lines).withColumn("place", F.monotonically_increasing_id())
+        openings = first_lines.groupBy("source_file").agg(joined, (F.count("*") == most_lines).alias("is_cut"))
+        found = openings.select("source_file", "is_cut", parsed("opening").alias("header"))
+        headers = staged(found.select("source_file", "is_cut", "header.*"), "headers")
+        if headers.where("is_cut AND is_last").isEmpty():
+            break
+    return headers
+
+
+def _departure_from(expected: Iterable[str]) -> Column:
+    """Where a header's ``names`` first differ from the expected ones by more than their style; null if nowhere."""
+
+    def compared(sent: Column, wanted: Column) -> Column:
+        one, other = (F.lower(F.translate(name, "_", "")) for name in (sent, wanted))
+        message = F.format_string("header does not conform, it has '%.100s' in place of '%.100s'", sent, wanted)
+        return F.when(~one.eqNullSafe(other), message)
+
+    return F.get(F.array_compact(F.zip_with("names", text_array(expected), compared)), 0)
+
+
+def _read(
+    spark: SparkSession, paths: Sequence[str], headers: DataFrame, schema: StructType, *more: Column, **options: str
+) -> Iterator[DataFrame]:
+    """The rows of the files, as one frame for each ``line_end`` of their headers. Files without one stay closed."""
+    line_ends = [line_end for line_end, _ in headers.groupBy("line_end").count().orderBy(F.desc("count")).collect()]
+    usual = line_ends[0] if line_ends else None
+    unusual = dict(headers.where(~F.col("line_end").eqNullSafe(usual)).select("source_file", "line_end").collect())
+    options = {**_READ_OPTIONS, "maxColumns": len(schema) + _SPARE_FIELDS, **options}
+    for line_end in filter(None, line_ends):
+        rows = spark.read.csv(_literal(paths), schema, lineSep=line_end, **options)
+        file = rows.metadataColumn("_metadata")["file_path"]
+        own = file.isin([name for name, its_end in unusual.items() if its_end == line_end])
+        yield rows.where(~file.isin(list(unusual)) if line_end == usual else own).select("*", *more)

@@ -1,11 +1,13 @@
 """Shared storage: intermediate results that outlive an executor, and outputs that appear whole.
 
-Outputs are written once. Each is built in a staging folder and renamed into place, so its path holds
-either nothing or all of it, and nothing that was there before is ever replaced or removed. This
-needs a file system whose folder rename is atomic, such as HDFS.
+Outputs are written once, and committed by a manifest. Each attempt fills a folder of its own under
+``<output>/_attempts``, and ``<output>/manifest.json`` then names the one that is complete. No folder is ever
+renamed, which an object store could only do by copying it file by file. Readers follow the manifest, so they
+find either nothing or the whole output, and nothing that was there before is ever replaced or removed.
 """
 
 import hashlib
+import json
 import logging
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
@@ -20,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from bounceback.session import in_parallel
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_COMPLETE = "_SUCCESS"
+MANIFEST = "manifest.json"
+_ATTEMPTS = "_attempts"
 _CLAIM = "_run-"
-_LONGEST_HEADER = 100_000
 
 _log = logging.getLogger(__name__)
 _scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
@@ -53,15 +55,6 @@ def require_input(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"there is no input at {path}")
 
 
-def first_line(spark: SparkSession, path: str) -> bytes:
-    """A file's bytes before its first line feed, unpacked if its name says that it is compressed."""
-    files, location = _locate(spark, path)
-    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(files.getConf()).getCodec(location)
-    stream = codec.createInputStream(files.open(location)) if codec else files.open(location)
-    with closing(stream):
-        return bytes(stream.readNBytes(_LONGEST_HEADER)).partition(b"\n")[0]
-
-
 class InputState(NamedTuple):
     """Enough about a file or folder to notice that it has changed."""
 
@@ -122,32 +115,78 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, purpose: str) -> DataFrame:
+def staged(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute wide rows once and keep them as Parquet, so that each reader takes only its columns."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
-    """Make ``path`` appear whole, unless it already has. ``write`` fills the folder it is given."""
-    files, target = _locate(spark, path)
-    if files.exists(target):
-        if not files.exists(target.suffix(f"/{_COMPLETE}")):
-            raise OutputConflict(f"{path} exists but is not a complete output")
-        _log.info("%s is already complete", path)
-        return
-    staging = f"{target.getParent()}/_staging/{target.getName()}-{uuid4().hex}"
-    _, attempt = _locate(spark, staging)
+def published(spark: SparkSession, path: str) -> str | None:
+    """The folder that holds the files of the output at ``path``, or None until a manifest has committed one.
+
+    An output that has lost or gained files since then is refused.
+    """
+    files, manifest = _locate(spark, f"{path}/{MANIFEST}")
+    if not files.exists(manifest):
+        return None
+    with closing(files.open(manifest)) as stream:
+        committed = json.loads(bytes(stream.readAllBytes()))
+    if committed != _manifest_of(spark, path, committed["folder"]):
+        raise OutputConflict(f"the files of {path} are no longer those of its manifest")
+    return f"{path}/{committed['folder']}"
+
+
+def resolved(spark: SparkSession, path: str) -> str:
+    """Where the files of an input lie: at its path, unless a job published it. It must exist, and be complete."""
+    require_input(spark, path)
+    files, location = _locate(spark, path)
+    if not (files.isDirectory(location) and files.exists(location.suffix(f"/{_ATTEMPTS}"))):
+        return path
+    if folder := published(spark, path):
+        return folder
+    raise FileNotFoundError(f"there is no input at {path}: the job that writes it has not finished")
+
+
+def attempt_under(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new folder that no reader knows yet, and return its name within ``path``."""
+    name = f"{_ATTEMPTS}/{uuid4().hex}"
+    files, attempt = _locate(spark, f"{path}/{name}")
     try:
-        write(staging)
-        files.createNewFile(attempt.suffix(f"/{_COMPLETE}"))
-        if files.exists(target) or not files.rename(attempt, target):
-            raise OutputConflict(f"could not publish {path}; is another run writing there?")
-    finally:
+        write(f"{path}/{name}")
+    except BaseException:
         files.delete(attempt, True)
+        raise
+    return name
+
+
+def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Commit an output at ``path``, unless it has one, and return the folder of its files, which ``write`` fills."""
+    if folder := published(spark, path):
+        _log.info("%s is already complete", path)
+        return folder
+    if set(children(spark, path)) - {_ATTEMPTS}:
+        raise OutputConflict(f"{path} exists but is not a complete output")
+    name = attempt_under(spark, path, write)
+    _commit(spark, path, name)
     _log.info("published %s", path)
+    return f"{path}/{name}"
+
+
+def _manifest_of(spark: SparkSession, path: str, name: str) -> dict[str, str | int]:
+    content = input_state(spark, f"{path}/{name}")
+    return {"folder": name, "file_count": content.file_count, "byte_count": content.byte_count}
+
+
+def _commit(spark: SparkSession, path: str, name: str) -> None:
+    """The manifest is drafted beside its attempt, so that it takes its own name whole. Any store can do that."""
+    files, manifest = _locate(spark, f"{path}/{MANIFEST}")
+    _, draft = _locate(spark, f"{path}/{name}.json")
+    with closing(files.create(draft)) as stream:
+        stream.write(json.dumps(_manifest_of(spark, path, name), indent=2).encode())
+    if files.exists(manifest) or not files.rename(draft, manifest):
+        raise OutputConflict(f"could not publish {path}; is another run writing there?")
 
 
 class JobOutput:
@@ -172,9 +211,12 @@ class JobOutput:
         return f"{self.folder}/{name}"
 
     def files(self, name: str, write: Callable[[str], None]) -> str:
-        """Publish an output of any format, unless an earlier attempt did, and return its path."""
-        publish(self.spark, self.path(name), write)
-        return self.path(name)
+        """Publish an output of any format, unless an earlier attempt did, and return the folder of its files."""
+        return publish(self.spark, self.path(name), write)
+
+    def read(self, name: str) -> DataFrame:
+        """A table that this job has published."""
+        return self.spark.read.parquet(resolved(self.spark, self.path(name)))
 
     def table(
         self, name: str, build: Callable[[], DataFrame], check: Callable[[DataFrame], None] | None = None

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from bounceback.columns import EXTRACT, FEATURE_TABLE, POINT_IN_TIME_TABLE
 from bounceback.sources.schemas import TABLES, conform, ddl
-from bounceback.sources.storage import input_state, require_input
+from bounceback.sources.storage import input_state, resolved
 from bounceback.sources.versioned import VersionedTable
 
 
@@ -22,9 +22,8 @@ def extract_path(folder: str) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet input with the columns that it has; ``FileNotFoundError`` if it is not there."""
-    require_input(spark, path)
-    return spark.read.parquet(path)
+    """Plain Parquet, or a table that a job published; ``FileNotFoundError`` if it is not there or not complete."""
+    return spark.read.parquet(resolved(spark, path))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bounceback.operators.frames import literal_frame
 from bounceback.operators.ranges import around_keys
 from bounceback.sources.schemas import ddl
-from bounceback.sources.storage import children, input_state, publish
+from bounceback.sources.storage import children, input_state, publish, published
 
 VERSION = "table_version"
 # Beyond this many parts the recent ones are merged, which keeps reading the table cheap.
@@ -44,19 +44,19 @@ class VersionedTable:
         self.keys = list(keys)
         self._order = list(order or keys)
         self._stored_schema = f"{schema}, {VERSION} bigint"
+        self._committed: dict[str, str] = {}
 
     @staticmethod
     def lies_at(spark: SparkSession, path: str) -> bool:
         """Whether a table with at least one step is there."""
-        return any(name.isdigit() for name in children(spark, f"{path}/changes"))
+        return _latest_step(spark, path) is not None
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
         """The table at a path, with the columns and keys that its latest step was written with."""
-        if not cls.lies_at(spark, path):
+        if not (latest := _latest_step(spark, path)):
             raise FileNotFoundError(f"no step has been written at {path}")
-        latest = max(name for name in children(spark, f"{path}/changes") if name.isdigit())
-        step = spark.read.parquet(f"{path}/changes/{latest}")
+        step = spark.read.parquet(latest)
         return cls(spark, path, ddl(dict(step.drop(VERSION).dtypes)), step.schema[VERSION].metadata["keys"])
 
     def versions(self) -> list[int]:
@@ -102,7 +102,7 @@ class VersionedTable:
             publish(self.spark, f"{self.path}/snapshots/{name}", rows.write.parquet)
 
     def _parts(self) -> list[_Part]:
-        """The fewest folders that cover every step, oldest first."""
+        """The fewest folders that cover every step, oldest first. A step that was never committed is none."""
         found = []
         for kind in ("changes", "snapshots"):
             for name in children(self.spark, f"{self.path}/{kind}"):
@@ -111,9 +111,12 @@ class VersionedTable:
                     start = int(version) - 1 if kind == "changes" else int(after or -1)
                     found.append(_Part(int(version), start, f"{self.path}/{kind}/{name}"))
         chain: list[_Part] = []
+        known, self._committed = self._committed, {}
         for part in sorted(found, key=lambda part: (-part.version, part.after)):
-            if not chain or part.version <= chain[-1].after:
-                chain.append(part)
+            is_needed = not chain or part.version <= chain[-1].after
+            if is_needed and (files := known.get(part.folder) or published(self.spark, part.folder)):
+                self._committed[part.folder] = files
+                chain.append(part._replace(folder=files))
         return chain[::-1]
 
     def _current(self, parts: Sequence[_Part]) -> DataFrame:
@@ -132,3 +135,8 @@ class VersionedTable:
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(VERSION))
         return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+
+
+def _latest_step(spark: SparkSession, path: str) -> str | None:
+    names = filter(str.isdigit, reversed(children(spark, f"{path}/changes")))
+    return next(filter(None, (published(spark, f"{path}/changes/{name}") for name in names)), None)

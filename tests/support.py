@@ -1,5 +1,6 @@
 """Writing small tables, and comparing results with their plain SQL definitions."""
 
+import json
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping
@@ -16,6 +17,7 @@ from bounceback.definitions import definition
 from bounceback.operators.rules import INLINE_SETTING
 from bounceback.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING
 from bounceback.sources.schemas import TABLES
+from bounceback.sources.storage import MANIFEST
 
 # Settings under which a few rows take the paths that are meant for huge, skewed tables.
 AS_IF_HUGE = {
@@ -68,17 +70,22 @@ def write_tables(folder: Path, skip: Iterable[str] = (), **tables: list[dict]) -
     return str(folder)
 
 
+def files_of(output: Path | str) -> Path:
+    """The folder that an output's manifest names, found as a reader without Spark would find it."""
+    return Path(output, json.loads(Path(output, MANIFEST).read_text())["folder"])
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
 
 
-def rows_read(spark: SparkSession) -> Counter:
-    """How many rows each recent stage has read from files."""
+def rows_read(spark: SparkSession, measure: str = "inputRecords") -> Counter:
+    """How many rows each recent stage has read from files, or another of its measures."""
     context, java = spark.sparkContext._jsc.sc(), spark._jvm
     context.listenerBus().waitUntilEmpty()
     anything, no_quantiles = java.java.util.ArrayList(), spark.sparkContext._gateway.new_array(java.double, 0)
     stages = context.statusStore().stageList(anything, False, False, no_quantiles, anything).take(200)
-    return Counter({stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))})
+    return Counter({own.stageId(): getattr(own, measure)() for own in map(stages.apply, range(stages.size()))})
 
 
 def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:

@@ -16,7 +16,7 @@ from bounceback.plans.exploration import csv_column_types
 from bounceback.sources.csv_files import CsvStyle, read_untyped, write_csv
 from bounceback.sources.schemas import SchemaError, ddl
 from bounceback.streaming.deliveries import quarantine, run_csv_import
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, files_of, rows_of, rows_read
 
 TEXTS = (" padded ", 'a, "quoted" b', '"', "one\ntwo\r\nthree\rfour", "back\\slash\\", "#1", "Gériatrie", "null", " ")
 
@@ -76,6 +76,33 @@ def test_each_file_has_its_own_line_end_style_and_compression(spark, tmp_path):
     assert sorted(rows_of(table.select(ENCOUNTER, "sex", "depression"))) == [(n, TEXTS[3], 1) for n in (1, 2, 2)]
 
 
+def test_a_thousand_files_with_mixed_line_ends_load_whole(spark, tmp_path):
+    incoming, output = tmp_path / "in", str(tmp_path / "out")
+    for n in range(1000):
+        row = {ENCOUNTER: n, "sex": TEXTS[n % len(TEXTS)], "depression": n % 2}
+        deliver(incoming / f"part {n}%.csv", [row], line_end=("\r\n", "\n", "\n", "\r")[n % 4])
+    (incoming / "no [table].csv").write_bytes(bytes(range(256)) * 9 + b"\n" + b"," * 100_000)
+    (incoming / "nothing.csv").touch()
+    table = run_csv_import(spark, str(incoming), output).select(ENCOUNTER, "sex", "depression")
+    assert sorted(rows_of(table)) == [(n, TEXTS[n % len(TEXTS)], n % 2) for n in range(1000)]
+    [(file, reason)] = rows_of(quarantine(spark, output).read().select("source_file", "reject_reason"))
+    assert "table" in file and reason.startswith("header does not conform")
+
+
+def test_a_header_keeps_all_its_columns_however_long_it_is(spark, tmp_path):
+    columns = ['four\nshort\r\nlines,\n"quoted"', "y" * 200_000, *(f"{n:03}{'x' * 500}" for n in range(240))]
+    deliver(tmp_path / "wide.csv", [dict.fromkeys(columns, "last\r")], columns)
+    table = read_untyped(spark, str(tmp_path))
+    assert table.columns == columns and rows_of(table) == [("last\r",) * len(columns)]
+
+
+def test_tasks_read_a_header_without_the_rest_of_its_file(spark, tmp_path):
+    (tmp_path / "long.csv").write_text("a,b\n" + "some,fields\n" * 100_000)
+    before, session_settings = rows_read(spark), spark.conf.getAll
+    assert read_untyped(spark, str(tmp_path)).columns == ["a", "b"]
+    assert 0 < (rows_read(spark) - before).total() < 100 and spark.conf.getAll == session_settings
+
+
 def test_a_date_of_another_century_never_comes_back_in_this_one(spark, tmp_path):
     days = {1: date(1999, 12, 31), 2: date(2000, 1, 1), 3: date(2100, 1, 1)}
     rows = [[{ENCOUNTER: key, "admit_date": day}.get(name) for name in FEATURE_TABLE] for key, day in days.items()]
@@ -95,7 +122,7 @@ def test_the_imported_table_is_explored_after_two_deliveries(spark, tmp_path):
         deliver(tmp_path / "in" / f"{number}.csv", [{ENCOUNTER: number, LABEL: number - 1}] * number)
         main(["import-csv", str(tmp_path / "in"), str(tmp_path / "imported")])
     main(["explore", str(tmp_path / "imported" / "extract"), str(tmp_path / "report")])
-    overview = spark.read.parquet(str(tmp_path / "report" / "overview"))
+    overview = spark.read.parquet(str(files_of(tmp_path / "report" / "overview")))
     assert rows_of(overview.select("row_count", "distinct_row_count")) == [(3, 2)]
 
 

@@ -11,7 +11,7 @@ from bounceback.models.study import ClassifierStudy
 from bounceback.plans import preparation
 from bounceback.sources.tables import extract_in, extract_path
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, files_of, rows_of
 
 STAYS = {row[ENCOUNTER]: row for row in awkward_tables()["stay_extract"]}
 
@@ -32,7 +32,7 @@ def test_the_negative_sample_is_exact_or_reports_its_shortfall(spark, awkward_fo
 def test_a_quarter_of_the_stays_is_written_as_the_test_table(spark, awkward_folder, tmp_path):
     sets = preparation.run_train_test_split(spark, extract_path(awkward_folder), str(tmp_path))
     assert_same_rows(rows_of(sets.drop("set_name")), [tuple(row[name] for name in EXTRACT) for row in STAYS.values()])
-    test = spark.read.parquet(str(tmp_path / "sets" / "set_name=test"))
+    test = spark.read.parquet(str(files_of(tmp_path / "sets") / "set_name=test"))
     assert (test.columns, test.count()) == (list(EXTRACT), math.ceil(len(STAYS) / 4))
 
 

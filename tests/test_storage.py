@@ -6,20 +6,22 @@ from pyspark.sql import functions as F
 
 from bounceback.clinical.warehouse import Warehouse
 from bounceback.operators.frames import literal_frame
-from bounceback.sources import versioned
+from bounceback.sources import storage, versioned
 from bounceback.sources.schemas import SchemaError
 from bounceback.sources.storage import (
+    MANIFEST,
     JobOutput,
     OutputConflict,
     checkpoint_folder,
     publish,
+    published,
     scratch_folder,
     scratch_scope,
     staged,
 )
-from bounceback.sources.tables import read_table
+from bounceback.sources.tables import read_parquet, read_table
 from bounceback.sources.versioned import VersionedTable
-from tests.support import Stop, assert_same_rows, rows_of
+from tests.support import Stop, assert_same_rows, files_of, rows_of
 
 
 def never(*_):
@@ -43,6 +45,63 @@ def test_an_output_that_fails_its_check_never_appears(spark, tmp_path):
     assert JobOutput(spark, str(tmp_path), [], "job").table("numbers", never).count() == 4
 
 
+def test_files_stay_where_they_were_written_and_appear_only_with_their_manifest(spark, tmp_path):
+    written = []
+
+    def write(folder: str) -> None:
+        spark.range(5).write.parquet(folder)
+        written.extend(Path(folder).iterdir())
+        with pytest.raises(FileNotFoundError, match="has not finished"):
+            read_parquet(spark, str(tmp_path))
+
+    assert Path(publish(spark, str(tmp_path), write)) == files_of(tmp_path)
+    assert set(files_of(tmp_path).iterdir()) == set(written) and read_parquet(spark, str(tmp_path)).count() == 5
+
+
+@pytest.mark.parametrize("drafted_bytes", [None, 20, 1000], ids=["before", "within", "after"])
+def test_a_kill_around_the_draft_of_the_manifest_leaves_no_output(spark, tmp_path, drafted_bytes):
+    # What a killed run leaves is made up from a complete one.
+    orphan = publish(spark, str(tmp_path), spark.range(3).write.parquet)
+    if drafted_bytes:
+        Path(f"{orphan}.json").write_text((tmp_path / MANIFEST).read_text()[:drafted_bytes])
+    (tmp_path / MANIFEST).unlink()
+    assert published(spark, str(tmp_path)) is None
+    publish(spark, str(tmp_path), spark.range(10, 12).write.parquet)
+    assert sorted(rows_of(read_parquet(spark, str(tmp_path)))) == [(10,), (11,)]
+    assert spark.read.parquet(orphan).count() == 3
+
+
+def test_of_two_runs_at_once_the_first_to_commit_stays(spark, tmp_path):
+    def overtaken(folder: str) -> None:
+        spark.range(7).write.parquet(folder)
+        publish(spark, str(tmp_path), spark.range(2).write.parquet)
+
+    with pytest.raises(OutputConflict, match="another run"):
+        publish(spark, str(tmp_path), overtaken)
+    assert read_parquet(spark, str(tmp_path)).count() == 2
+
+
+def test_an_output_that_lost_a_file_is_refused(spark, tmp_path):
+    publish(spark, str(tmp_path), spark.range(0, 9, 1, 3).write.parquet)
+    next(files_of(tmp_path).glob("*.parquet")).unlink()
+    with pytest.raises(OutputConflict, match="no longer"):
+        read_parquet(spark, str(tmp_path))
+
+
+def test_steps_and_snapshots_that_were_never_committed_do_not_count(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    for version in (0, 1):
+        table.write(spark.range(1), version)
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "_commit", never)
+        for killed in (table.compact, lambda: table.write(spark.range(100), 2)):
+            with pytest.raises(Stop):
+                killed()
+    assert table.versions() == [0, 1] and VersionedTable.open(spark, str(tmp_path)).read().count() == 2
+    table.write(spark.range(1), 2)
+    assert table.read().count() == 3
+
+
 def test_files_of_others_are_neither_reused_nor_removed(spark, tmp_path):
     (tmp_path / "numbers").mkdir()
     (tmp_path / "numbers" / "notes.txt").write_text("keep")

@@ -21,7 +21,7 @@ from bounceback.plans.classification import (
 )
 from bounceback.session import in_parallel
 from bounceback.sources.tables import extract_in, extract_path, read_extract
-from tests.support import Stop, pairwise_auc, rows_of, run_sql
+from tests.support import Stop, files_of, pairwise_auc, rows_of, run_sql
 
 SHORT = replace(
     DEFAULT_MODELS,
@@ -39,7 +39,7 @@ TINY = replace(SHORT, rounds=3, stages=7, top_forest_trees=3)
 def report(spark, medium_folder, tmp_path_factory):
     output = tmp_path_factory.mktemp("study")
     end_to_end.run_full_study(spark, extract_path(medium_folder), str(output), SHORT)
-    return lambda name: pd.read_parquet(output / name)
+    return lambda name: pd.read_parquet(files_of(output / name))
 
 
 @pytest.fixture(scope="module")
@@ -145,9 +145,9 @@ def test_restarted_risk_scoring_reuses_the_complete_feature_table(spark, small_f
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(Classifier, "save", stop)
         end_to_end.run_risk_scoring(spark, small_folder, str(tmp_path), spec=TINY)
-    files = sorted((tmp_path / "feature_table").iterdir())
+    files = sorted((tmp_path / "feature_table").rglob("*"))
     scores = end_to_end.run_risk_scoring(spark, small_folder, str(tmp_path), spec=TINY)
-    assert sorted((tmp_path / "feature_table").iterdir()) == files
+    assert sorted((tmp_path / "feature_table").rglob("*")) == files
     expected = run_sql(small_folder, f"SELECT {ENCOUNTER}, {LABEL} FROM ({definition('stay_feature_table')})")[1]
     assert sorted(rows_of(scores.select(ENCOUNTER, LABEL))) == sorted(expected)
 
