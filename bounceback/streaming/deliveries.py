@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 
 from bounceback.columns import ADMIT_KEY, ENCOUNTER, EXTRACT, FEATURE_TABLE, FEATURES, LABEL
 from bounceback.functions.dates import is_real_date
+from bounceback.functions.numbers import flag
 from bounceback.models.classifiers import Classifier, EncodedSet, fit_booster
 from bounceback.models.encoding import Encoder
 from bounceback.models.spec import UNVALIDATED_MODELS, ModelSpec
 from bounceback.models.splits import in_fit_period, labelled_rows
-from bounceback.operators.frames import literal_frame
+from bounceback.operators.frames import literal_frame, union_all
 from bounceback.operators.ranges import around_keys
 from bounceback.sources import csv_files
 from bounceback.sources.schemas import ddl
-from bounceback.sources.storage import children, scratch_folder, staged
+from bounceback.sources.storage import published, scratch_folder, staged
 from bounceback.sources.tables import read_table, stream_table
 from bounceback.sources.versioned import VersionedTable
 from bounceback.streaming.batches import CATCH_UP, Pace, consume, stream_output, unseen
@@ -72,11 +73,15 @@ def run_scoring_stream(
 ) -> DataFrame:
     """Maintain ``scores``: one risk per arriving stay, always from the same saved ``classifier``.
 
-    It is trained on the labelled stays of the fit period, as soon as both labels have arrived. Until then no
-    stay is scored; the first batch with a classifier scores all that have waited.
+    It is trained on the labelled stays of the fit period, as soon as both labels have arrived. Until then the
+    stays are listed in ``unscored`` and returned with null risks; the first batch with a classifier scores them all.
     """
     output = stream_output(spark, output_folder, folder, "scoring stream", spec)
     table = VersionedTable(spark, output.path("scores"), _SCORES, order=[ENCOUNTER])
+    unscored = VersionedTable(spark, output.path("unscored"), _SCORES, order=[ENCOUNTER])
+
+    def is_trained() -> bool:
+        return published(spark, output.path("classifier")) is not None
 
     def fit_rows() -> DataFrame:
         return labelled_rows(read_table(spark, folder, "stay_extract")).where(in_fit_period())
@@ -93,17 +98,21 @@ def run_scoring_stream(
         return Classifier.load(spark, saved), spark.read.parquet(f"{saved}/trained_on")
 
     def changes(batch: DataFrame, number: int) -> DataFrame:
-        if "classifier" not in children(spark, output.folder) and fit_rows().select(LABEL).distinct().count() < 2:
+        if not is_trained() and fit_rows().select(LABEL).distinct().count() < 2:
             _log.warning("no stay is scored yet: training needs stays of both labels from the fit period")
-            return literal_frame(spark, [], _SCORES)
+            arrived = batch.select(ENCOUNTER, flag(F.col(LABEL).isin(0, 1) & in_fit_period()).alias("in_training"))
+            nothing = literal_frame(spark, [], _SCORES)
+            unscored.write(union_all([nothing, unseen(arrived.distinct(), unscored, ENCOUNTER)]), number)
+            return nothing
         classifier, trained_on = reloaded()
         waiting = read_table(spark, folder, "stay_extract") if number and table.read().isEmpty() else batch
         scores = staged(unseen(classifier.score(waiting, [ENCOUNTER]), table, ENCOUNTER), "batch")
         nearby = trained_on.where(around_keys(scores, ENCOUNTER))
         return scores.join(nearby, ENCOUNTER, "left").fillna(0, ["in_training"])
 
-    stays = stream_table(spark, folder, "stay_extract", pace.files_per_batch).selectExpr(ENCOUNTER, *FEATURES)
-    return consume(stays, output, table, changes, pace)
+    stays = stream_table(spark, folder, "stay_extract", pace.files_per_batch)
+    scored = consume(stays.selectExpr(ENCOUNTER, LABEL, ADMIT_KEY, *FEATURES), output, table, changes, pace)
+    return scored if is_trained() else unscored.read()
 
 
 def stream_extract_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -137,7 +137,11 @@ def test_stays_wait_for_a_classifier_that_has_seen_both_labels(spark, tmp_path,
         delivery = [row for row, marked in zip(rows, is_early_positive, strict=True) if marked == arrives_last]
         write_table(folder / "stay_extract.parquet" / f"{arrives_last}.parquet", "stay_extract", delivery)
         scores = deliveries.run_scoring_stream(spark, str(folder), output, FILE_BY_FILE, spec).toPandas()
-        assert Path(output, "classifier").exists() == (not scores.empty) == arrives_last
+        assert Path(output, "classifier").exists() == arrives_last
+        assert set(scores.probability.notna()) == set(scores.prediction.notna()) == {arrives_last}
+        in_training = f"int(({ADMIT_KEY} < 20190101 AND {LABEL} IN (0, 1)) <=> true)"
+        arrived = read_table(spark, str(folder), "stay_extract").selectExpr(ENCOUNTER, in_training).distinct()
+        assert_same_rows(scores[[ENCOUNTER, "in_training"]].itertuples(index=False), rows_of(arrived))
     assert "no stay is scored yet" in caplog.text
     assert sorted(scores[ENCOUNTER]) == sorted({row[ENCOUNTER] for row in rows})
     assert scores.probability.nunique() > 2
