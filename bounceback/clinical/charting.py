@@ -37,11 +37,12 @@ def _greatest_per_encounter(rows: DataFrame, columns: Sequence[str]) -> DataFram
     return rows.groupBy(ENCOUNTER).agg(F.max(F.struct(*columns)).alias("row")).select(ENCOUNTER, "row.*")
 
 
-def lace_readings(warehouse: Warehouse, values: DataFrame, stays: DataFrame) -> DataFrame:
+def lace_readings(warehouse: Warehouse, values: DataFrame, stays: DataFrame, sieve: bool = False) -> DataFrame:
     """The greatest LACE score of each day of a stay on which one was charted; null if none is a number."""
     chart_rows = warehouse.lookup("flowsheet_row", "flowsheet_row_key").where(is_any("entry_name", [LACE_ROW_NAME]))
     readings = values.join(chart_rows, "flowsheet_row_key", "left_semi")
-    days = during_stays(readings, "date_key", stays, F.max(plain_number("charted_value")).alias("lace_score"))
+    greatest = F.max(plain_number("charted_value")).alias("lace_score")
+    days = during_stays(readings, "date_key", stays, greatest, sieve=sieve)
     return days.select(ENCOUNTER, F.col("day").alias("reading_date"), "lace_score")
 
 
@@ -52,9 +53,9 @@ def latest_lace(readings: DataFrame) -> DataFrame:
     return _greatest_per_encounter(readings, ["reading_date", "lace_score"]).withColumn("lace", band)
 
 
-def lace_bands(warehouse: Warehouse, stays: DataFrame) -> DataFrame:
+def lace_bands(warehouse: Warehouse, stays: DataFrame, sieve: bool = False) -> DataFrame:
     """The last LACE reading and band of each stay that has one."""
-    return latest_lace(lace_readings(warehouse, warehouse.table("flowsheet_values"), stays))
+    return latest_lace(lace_readings(warehouse, warehouse.table("flowsheet_values"), stays, sieve))
 
 
 def lace_or_unknown() -> Column:
@@ -62,9 +63,9 @@ def lace_or_unknown() -> Column:
     return F.expr("IF(lace_score IS NULL, 'unknown', lace)")
 
 
-def acuity_scorings(scores: DataFrame, stays: DataFrame) -> DataFrame:
+def acuity_scorings(scores: DataFrame, stays: DataFrame, sieve: bool = False) -> DataFrame:
     """The last workload scoring of each day of a stay."""
-    days = during_stays(scores, "score_date_key", stays, F.max(F.struct(*_SCORING)).alias("scoring"))
+    days = during_stays(scores, "score_date_key", stays, F.max(F.struct(*_SCORING)).alias("scoring"), sieve=sieve)
     return days.select(ENCOUNTER, "scoring.*")
 
 
@@ -73,9 +74,9 @@ def latest_scoring(scorings: DataFrame) -> DataFrame:
     return _greatest_per_encounter(scorings, _SCORING)
 
 
-def latest_acuity(warehouse: Warehouse, stays: DataFrame) -> DataFrame:
+def latest_acuity(warehouse: Warehouse, stays: DataFrame, sieve: bool = False) -> DataFrame:
     """The last workload scoring of each stay that has one."""
-    return latest_scoring(acuity_scorings(warehouse.table("acuity_scores"), stays))
+    return latest_scoring(acuity_scorings(warehouse.table("acuity_scores"), stays, sieve))
 
 
 def device_flags(warehouse: Warehouse, stays: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Selecting the study's stays, and accounting for those that each criterion leaves out."""
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,11 @@ from bounceback.clinical.stays import with_dates
 from bounceback.clinical.warehouse import Warehouse
 from bounceback.columns import ADMIT_KEY, DISCHARGE_KEY, ENCOUNTER, PATIENT
 from bounceback.functions.dates import date_key, is_real_date
+from bounceback.functions.numbers import bit_mask
 from bounceback.functions.text import is_not_excluded
 
+COHORT_TABLES = ("admissions", "patients", "lookups", "diagnosis_events", "diagnosis_terms", "coding_rules")
+
 
 def _criteria(spec: StudySpec) -> dict[str, Column]:
     """What an admission must meet, by name and in the order in which attrition is reported."""
@@ -32,9 +36,13 @@ def _criteria(spec: StudySpec) -> dict[str, Column]:
     }
 
 
+def _meets_all(spec: StudySpec) -> Column:
+    return reduce(operator.and_, _criteria(spec).values())
+
+
 def _described_admissions(warehouse: Warehouse, diagnosed: DataFrame | None = None) -> DataFrame:
     """Every admission with all that the criteria look at."""
-    warehouse.open("admissions", "patients", "lookups", "diagnosis_events", "diagnosis_terms", "coding_rules")
+    warehouse.open(*COHORT_TABLES)
     diagnosed = cohort_encounters(warehouse) if diagnosed is None else diagnosed
     diagnosed = diagnosed.withColumn("has_cohort_diagnosis", F.lit(True))
     stays = warehouse.table("admissions").join(diagnosed, ENCOUNTER, "left")
@@ -50,8 +58,17 @@ def select_cohort(
     ``diagnosed`` lists the qualifying encounters, once each, and its other columns are carried along.
     It defaults to those with a final billing diagnosis on the site's cohort code list.
     """
-    meets_all = reduce(operator.and_, _criteria(spec).values())
-    return with_dates(_described_admissions(warehouse, diagnosed).where(meets_all))
+    return with_dates(_described_admissions(warehouse, diagnosed).where(_meets_all(spec)))
+
+
+def select_cohorts(warehouse: Warehouse, specs: Sequence[StudySpec]) -> DataFrame:
+    """The cohorts of up to 64 studies from one pass: bit n of a stay's ``cohort_bits`` is set if the nth takes it.
+
+    A stay that several studies take comes once. The criteria that all of them share still reach the scans.
+    """
+    takes = [_meets_all(spec) for spec in specs]
+    stays = _described_admissions(warehouse).where(reduce(operator.or_, takes))
+    return with_dates(stays).withColumn("cohort_bits", bit_mask(takes))
 
 
 def admit_counts(cohort: DataFrame) -> DataFrame:

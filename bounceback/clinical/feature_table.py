@@ -6,14 +6,13 @@ row per patient or encounter before it is joined, so no join can multiply stays.
 
 from collections.abc import Callable, Mapping
 from dataclasses import replace
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bounceback.clinical import charting, diagnoses, procedures, readmissions, utilization
 from bounceback.clinical.attributes import recode_categories
-from bounceback.clinical.cohort import admit_counts, select_cohort
+from bounceback.clinical.cohort import COHORT_TABLES, admit_counts, select_cohort
 from bounceback.clinical.spec import CARDIAC_STUDY, StudySpec
 from bounceback.clinical.warehouse import Warehouse
 from bounceback.columns import (
@@ -39,32 +38,31 @@ _UNOBSERVABLE_DISPOSITIONS = ("Expired", "Acute")
 
 def _stored_cohort(warehouse: Warehouse, spec: StudySpec, grouping: Callable[[Warehouse], DataFrame]) -> DataFrame:
     """The cohort with its categories and all that its diagnoses contribute."""
-    warehouse.open(*WAREHOUSE_TABLES)
     cohort = select_cohort(warehouse, spec, diagnoses.cohort_encounter_features(warehouse, grouping(warehouse)))
     wanted = [name for name in cohort.columns if name in FEATURE_TABLE]
-    return staged(recode_categories(warehouse, cohort.selectExpr(*wanted, "group_bits")), "cohort")
+    recoded = recode_categories(warehouse, cohort.selectExpr(*wanted, "group_bits"))
+    return warehouse.store_by_encounter(recoded, "cohort")
 
 
 def standard_cohort(warehouse: Warehouse, spec: StudySpec = CARDIAC_STUDY) -> DataFrame:
     """The stays of the standard feature table, stored and ready for ``standard_features``."""
+    warehouse.open(*WAREHOUSE_TABLES)
     return _stored_cohort(warehouse, spec, diagnoses.first_groups)
 
 
-def _visits_in_reach(warehouse: Warehouse, spec: StudySpec) -> Warehouse:
-    """The warehouse without visits that no cohort stay can look back on, so their files go unread."""
-
-    def reach(column: str, days: int) -> Column:
-        earliest = spec.first_admission - timedelta(days=days)
-        return F.col(column).between(date_key(earliest), date_key(spec.last_admission))
-
-    return warehouse.filtered(
-        ed_visits=reach("arrival_date_key", spec.ed_lookback_days),
-        outpatient_visits=reach("appointment_date_key", spec.missed_visit_lookback_days),
+def _observable_cohort(warehouse: Warehouse, spec: StudySpec) -> DataFrame:
+    """The stays of the point-in-time table, with the spelling variants of their categories merged."""
+    cohort = _stored_cohort(warehouse, spec, diagnoses.all_groups)
+    return cohort.where(~F.col("discharge_disposition").isin(*_UNOBSERVABLE_DISPOSITIONS)).withColumns(
+        {
+            "hospital_service": F.expr("IF(hospital_service = 'Unknwon', 'Unknown', hospital_service)"),
+            "payor_financial_class": F.upper("payor_financial_class"),
+        }
     )
 
 
 def _patient_blocks(warehouse: Warehouse, cohort: DataFrame, spec: StudySpec) -> dict[str, DataFrame]:
-    in_reach = _visits_in_reach(warehouse, spec)
+    in_reach = utilization.visits_in_reach(warehouse, spec)
     return {
         "ed_visit_counts": utilization.ed_visit_counts(in_reach, cohort, spec),
         "missed_visit_counts": utilization.missed_visit_counts(in_reach, cohort, spec),
@@ -72,8 +70,8 @@ def _patient_blocks(warehouse: Warehouse, cohort: DataFrame, spec: StudySpec) ->
     }
 
 
-def _in_stay_blocks(warehouse: Warehouse, cohort: DataFrame, spec: StudySpec) -> dict[str, DataFrame]:
-    """What happened during the stays. No day outside the study's period is read."""
+def in_stay_blocks(warehouse: Warehouse, cohort: DataFrame, spec: StudySpec) -> dict[str, DataFrame]:
+    """What happened during the stays. No day outside the study's period is read, and few other encounters move."""
 
     def in_period(column: str) -> Column:
         return (F.col(column) >= date_key(spec.first_admission)) & (F.col(column) < date_key(spec.discharged_before))
@@ -84,9 +82,9 @@ def _in_stay_blocks(warehouse: Warehouse, cohort: DataFrame, spec: StudySpec) ->
         acuity_scores=in_period("score_date_key"),
     )
     return {
-        "assist_device_stays": procedures.assist_device_stays(warehouse, cohort),
-        "latest_lace_bands": charting.lace_bands(warehouse, cohort),
-        "latest_acuity_scores": charting.latest_acuity(warehouse, cohort),
+        "assist_device_stays": procedures.assist_device_stays(warehouse, cohort, sieve=True),
+        "latest_lace_bands": charting.lace_bands(warehouse, cohort, sieve=True),
+        "latest_acuity_scores": charting.latest_acuity(warehouse, cohort, sieve=True),
     }
 
 
@@ -111,8 +109,9 @@ def standard_features(warehouse: Warehouse, cohort: DataFrame, spec: StudySpec =
     by_patient = [utilization.patient_utilization(history), *_patient_blocks(warehouse, cohort, spec).values()]
     labels = history.where("in_cohort = 1").select(ENCOUNTER, *TARGETS, "prior_admit_within_one_year")
 
-    stays = warehouse.join_by_patient(cohort, left_join_all(admit_counts(cohort), PATIENT, by_patient))
-    stays = left_join_all(stays, ENCOUNTER, [labels, *_in_stay_blocks(warehouse, cohort, spec).values()])
+    # The joins by encounter come first, while the cohort still lies as it was stored.
+    stays = left_join_all(cohort, ENCOUNTER, [*in_stay_blocks(warehouse, cohort, spec).values(), labels])
+    stays = warehouse.join_by_patient(stays, left_join_all(admit_counts(cohort), PATIENT, by_patient))
     return _laid_out(diagnoses.with_flags(stays.fillna("0", ["lace"]), COMORBIDITIES), FEATURE_TABLE)
 
 
@@ -140,34 +139,41 @@ def point_in_time_features(
     a 71st column), tells an unknown LACE band from a high one, and merges spelling variants.
     ``criterion`` is a further one that the cohort's stays must meet.
     """
-    cohort = _stored_cohort(warehouse, spec, diagnoses.all_groups)
-    cohort = cohort.where(~F.col("discharge_disposition").isin(*_UNOBSERVABLE_DISPOSITIONS)).where(criterion)
+    warehouse.open(*WAREHOUSE_TABLES)
+    cohort = _observable_cohort(warehouse, spec).where(criterion)
     # The joins by patient move these four columns only; the wide rows shuffle once, by encounter.
     dated = cohort.select(ENCOUNTER, PATIENT, *DATES)
-    by_admission = utilization.with_recent_visits(_visits_in_reach(warehouse, spec), dated, spec)
+    by_admission = utilization.with_recent_visits(utilization.visits_in_reach(warehouse, spec), dated, spec)
     by_admission = utilization.with_prior_year(warehouse, by_admission, spec)
     by_discharge = procedures.with_transplants_so_far(warehouse, utilization.with_admits_so_far(warehouse, dated))
     blocks = [
         readmissions.forward_labels(warehouse, spec).select(ENCOUNTER, *TARGETS),
         by_admission.drop(PATIENT, *DATES),
         by_discharge.drop(PATIENT, *DATES),
-        *_in_stay_blocks(warehouse, cohort, spec).values(),
+        *in_stay_blocks(warehouse, cohort, spec).values(),
     ]
-    stays = left_join_all(cohort, ENCOUNTER, blocks).withColumns(
-        {
-            "hospital_service": F.expr("IF(hospital_service = 'Unknwon', 'Unknown', hospital_service)"),
-            "payor_financial_class": F.upper("payor_financial_class"),
-            "lace": charting.lace_or_unknown(),
-        }
-    )
+    stays = left_join_all(cohort, ENCOUNTER, blocks).withColumn("lace", charting.lace_or_unknown())
     return _laid_out(diagnoses.with_flags(stays, ALL_COMORBIDITIES), POINT_IN_TIME_TABLE, keep_null=GAP)
 
 
+def case_mix(warehouse: Warehouse, spec: StudySpec = CARDIAC_STUDY) -> DataFrame:
+    """The point-in-time stays with their label, categories, age, prior year and comorbidities.
+
+    These need only the tables that the cohort itself is selected from.
+    """
+    warehouse.open(*COHORT_TABLES)
+    cohort = _observable_cohort(warehouse, spec)
+    prior_year = utilization.with_prior_year(warehouse, cohort.select(ENCOUNTER, PATIENT, "admit_date"), spec)
+    labels = readmissions.forward_labels(warehouse, spec).select(ENCOUNTER, *TARGETS)
+    stays = left_join_all(cohort, ENCOUNTER, [labels, prior_year.drop(PATIENT, "admit_date")])
+    return diagnoses.with_flags(stays, ALL_COMORBIDITIES)
+
+
 def block_coverage(warehouse: Warehouse, spec: StudySpec = CARDIAC_STUDY) -> DataFrame:
     """How many cohort stays and patients each source has a row for, which the zeros later hide."""
     cohort = staged(select_cohort(warehouse, spec).select(ENCOUNTER, PATIENT, *DATES), "cohort")
     by_patient = _patient_blocks(warehouse, cohort, spec)
-    by_stay = _in_stay_blocks(warehouse, cohort, spec)
+    by_stay = in_stay_blocks(warehouse, cohort, spec)
     by_stay["hospital_problem_counts"] = diagnoses.hospital_problem_counts(warehouse, cohort)
 
     def marked(rows: DataFrame, key: str, blocks: Mapping[str, DataFrame]) -> DataFrame:

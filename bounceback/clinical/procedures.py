@@ -35,9 +35,9 @@ def with_transplants_so_far(warehouse: Warehouse, stays: DataFrame) -> DataFrame
     return joined.withColumns({name: flag(F.col(name) <= F.col("discharge_date")) for name in TRANSPLANT_CODES})
 
 
-def assist_device_stays(warehouse: Warehouse, stays: DataFrame) -> DataFrame:
+def assist_device_stays(warehouse: Warehouse, stays: DataFrame, sieve: bool = False) -> DataFrame:
     """The stays during which an assist device procedure took place, each with ``vad`` 1."""
     devices = warehouse.lookup("procedure", "procedure_key").where(contains_any("entry_name", ASSIST_DEVICE_NAMES))
     events = warehouse.table("procedure_events").join(devices, "procedure_key", "left_semi")
-    days = during_stays(events, "procedure_start_date_key", stays, F.lit(1).alias("vad"))
+    days = during_stays(events, "procedure_start_date_key", stays, F.lit(1).alias("vad"), sieve=sieve)
     return days.select(ENCOUNTER, "vad").distinct()

@@ -7,6 +7,7 @@ from bounceback.clinical.spec import CARDIAC_STUDY, StudySpec
 from bounceback.columns import ADMIT_KEY, DISCHARGE_KEY, ENCOUNTER, PATIENT
 from bounceback.functions.dates import is_real_date, key_to_date
 from bounceback.functions.text import is_not_excluded
+from bounceback.operators.bloom import probably_among
 
 
 def with_dates(admissions: DataFrame) -> DataFrame:
@@ -34,13 +35,18 @@ def countable_stays(admissions: DataFrame, spec: StudySpec = CARDIAC_STUDY) -> D
     return finished_stays(admissions.where(counts_for_readmission(spec)))
 
 
-def during_stays(events: DataFrame, date_key: str, stays: DataFrame, *summaries: Column) -> DataFrame:
+def during_stays(
+    events: DataFrame, date_key: str, stays: DataFrame, *summaries: Column, sieve: bool = False
+) -> DataFrame:
     """Summaries of each encounter's events per day, for the days from admission through discharge.
 
     Events are summarised before the join, so a stay with a large share of all events reaches it as one
-    row a day. A stay without a discharge date takes every day from its admission on.
+    row a day. A stay without a discharge date takes every day from its admission on. Where the stays are a
+    selection, ``sieve`` drops most events of other encounters before they are summarised and shuffled.
     """
     dated = events.where(F.col(ENCOUNTER).isNotNull() & is_real_date(date_key))
+    if sieve:
+        dated = probably_among(dated, stays, ENCOUNTER)
     days = dated.groupBy(ENCOUNTER, date_key).agg(*summaries).withColumn("day", key_to_date(date_key))
     matched = days.join(stays.select(ENCOUNTER, "admit_date", "discharge_date"), ENCOUNTER)
     inside = matched.where("day >= admit_date AND (discharge_date IS NULL OR day <= discharge_date)")

@@ -4,6 +4,8 @@ Each measure comes in two grains. Per patient, it covers all of the patient's st
 ones included. Per stay, it covers only what was known by that stay.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from bounceback.clinical.spec import CARDIAC_STUDY, StudySpec
 from bounceback.clinical.stays import countable_stays
 from bounceback.clinical.warehouse import Warehouse
 from bounceback.columns import ENCOUNTER, PATIENT
-from bounceback.functions.dates import key_to_date
+from bounceback.functions.dates import date_key, key_to_date
 from bounceback.functions.numbers import flag, mean_to_one_decimal
 from bounceback.functions.text import is_any
 from bounceback.operators.timeline import DAY, daily_totals, days_before, on_day, up_to_day
@@ -77,12 +79,27 @@ def with_admits_so_far(warehouse: Warehouse, stays: DataFrame) -> DataFrame:
     return warehouse.join_by_patient(stays, by_day, "discharge_date")
 
 
-def _ed_arrivals(warehouse: Warehouse) -> DataFrame:
+def visits_in_reach(warehouse: Warehouse, *specs: StudySpec) -> Warehouse:
+    """The warehouse without visits that no stay of these studies can look back on, so their files go unread."""
+
+    def reach(column: str, lookback: str) -> Column:
+        earliest = min(spec.first_admission - timedelta(days=getattr(spec, lookback)) for spec in specs)
+        return F.col(column).between(date_key(earliest), date_key(max(spec.last_admission for spec in specs)))
+
+    return warehouse.filtered(
+        ed_visits=reach("arrival_date_key", "ed_lookback_days"),
+        outpatient_visits=reach("appointment_date_key", "missed_visit_lookback_days"),
+    )
+
+
+def ed_arrivals(warehouse: Warehouse) -> DataFrame:
+    """Emergency visits as entries of the patients' timelines."""
     counted = {ED_VISITS: flag(F.col(ENCOUNTER).isNotNull())}
     return on_day(warehouse.table("ed_visits"), PATIENT, key_to_date("arrival_date_key"), **counted)
 
 
-def _missed_appointments(warehouse: Warehouse) -> DataFrame:
+def missed_appointments(warehouse: Warehouse) -> DataFrame:
+    """Missed appointments as entries of the patients' timelines."""
     missed = warehouse.table("outpatient_visits").where(is_any("appointment_status", MISSED_STATUSES))
     counted = {MISSED_VISITS: F.coalesce("visit_count", F.lit(0))}
     return on_day(missed, PATIENT, key_to_date("appointment_date_key"), **counted)
@@ -102,17 +119,17 @@ def _over_all_stays(stays: DataFrame, events: DataFrame, measure: str, lookback:
 
 def ed_visit_counts(warehouse: Warehouse, stays: DataFrame, spec: StudySpec = CARDIAC_STUDY) -> DataFrame:
     """Per patient with any: emergency visits, each counted once for every stay that it closely precedes."""
-    return _over_all_stays(stays, _ed_arrivals(warehouse), ED_VISITS, spec.ed_lookback_days)
+    return _over_all_stays(stays, ed_arrivals(warehouse), ED_VISITS, spec.ed_lookback_days)
 
 
 def missed_visit_counts(warehouse: Warehouse, stays: DataFrame, spec: StudySpec = CARDIAC_STUDY) -> DataFrame:
     """Per patient with any: missed appointments, each counted once for every stay that it precedes."""
-    return _over_all_stays(stays, _missed_appointments(warehouse), MISSED_VISITS, spec.missed_visit_lookback_days)
+    return _over_all_stays(stays, missed_appointments(warehouse), MISSED_VISITS, spec.missed_visit_lookback_days)
 
 
 def with_recent_visits(warehouse: Warehouse, stays: DataFrame, spec: StudySpec = CARDIAC_STUDY) -> DataFrame:
     """Add the emergency visits and missed appointments in each stay's own look-backs."""
     lookbacks = {ED_VISITS: spec.ed_lookback_days, MISSED_VISITS: spec.missed_visit_lookback_days}
-    by_day = _before_admission_days(stays, [_ed_arrivals(warehouse), _missed_appointments(warehouse)], lookbacks)
+    by_day = _before_admission_days(stays, [ed_arrivals(warehouse), missed_appointments(warehouse)], lookbacks)
     by_day = by_day.drop("stays").dropna(how="all", subset=list(lookbacks))
     return warehouse.join_by_patient(stays, by_day, "admit_date").fillna(0, list(lookbacks))

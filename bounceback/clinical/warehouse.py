@@ -1,6 +1,6 @@
 """The hospital's warehouse: eleven checked tables, and what every job needs to know about them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from copy import copy
 from functools import partial
 from typing import Self
@@ -9,17 +9,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.columns import ENCOUNTER, PATIENT
+from bounceback.operators.frames import union_all
 from bounceback.operators.rules import RuleBook
 from bounceback.operators.skew import HotKeys, broadcast_if_small, find_hot_keys, salted_join
 from bounceback.session import computed_once, in_parallel
-from bounceback.sources.schemas import WAREHOUSE_TABLES, conform
+from bounceback.sources import catalog
+from bounceback.sources.schemas import DIMENSION_KINDS, NAMED_TABLES, WAREHOUSE_TABLES, conform
+from bounceback.sources.storage import staged
 from bounceback.sources.tables import read_parquet, table_path
 
+# The facts that the feature build reduces and joins by encounter.
+BY_ENCOUNTER = ("flowsheet_values", "acuity_scores", "procedure_events", "diagnosis_events", "admissions")
+
 
 class Warehouse:
-    """Tables come from ``load``, for example ``spark.table``, and are checked on first use."""
+    """Tables come from ``load`` and are checked on first use. ``store_by_encounter`` keeps a cohort beside them."""
 
-    def __init__(self, load: Callable[[str], DataFrame]):
+    def __init__(
+        self, load: Callable[[str], DataFrame], store_by_encounter: Callable[[DataFrame, str], DataFrame] = staged
+    ):
+        self.store_by_encounter = store_by_encounter
         self._load = load
         self._tables: dict[str, DataFrame] = {}
 
@@ -28,6 +37,24 @@ class Warehouse:
         """The warehouse whose tables lie in a folder as ``<name>.parquet``."""
         return cls(lambda name: read_parquet(spark, table_path(folder, name)))
 
+    @classmethod
+    def named(cls, spark: SparkSession, names: Mapping[str, str], workspace: str | None = None) -> Self:
+        """The warehouse whose sixteen ``NAMED_TABLES`` are tables or views of the catalog, all checked at once.
+
+        If its facts are bucketed by encounter, and ``workspace`` names a database that the job may write to, cohorts
+        are stored in the same buckets, so that the in-stay blocks need no shuffle.
+        """
+        tables = catalog.read_named(spark, names, NAMED_TABLES)
+        kinds = (tables.pop(name).withColumn("lookup_kind", F.lit(kind)) for name, kind in DIMENSION_KINDS.items())
+        tables["lookups"], store = union_all(kinds), staged
+        for name in reversed(BY_ENCOUNTER):
+            buckets = catalog.buckets_of(spark, names[name], ENCOUNTER)
+            if buckets and not buckets.are_even:
+                tables[name] = catalog.ignoring_buckets(tables[name], ENCOUNTER)
+            elif buckets and workspace:
+                store = partial(catalog.staged_in_buckets, key=ENCOUNTER, count=buckets.count, database=workspace)
+        return cls(tables.__getitem__, store)
+
     def table(self, name: str) -> DataFrame:
         """One table with its declared columns."""
         if name not in self._tables:
@@ -84,6 +111,6 @@ class Warehouse:
         return self.table("diagnosis_terms").count()
 
 
-def warehouse_paths(folder: str) -> list[str]:
-    """The files that a job on the warehouse in this folder depends on."""
-    return [table_path(folder, name) for name in WAREHOUSE_TABLES]
+def warehouse_paths(folder: str, names: Iterable[str] = WAREHOUSE_TABLES) -> list[str]:
+    """The files that a job on the warehouse in this folder, or on some of its tables, depends on."""
+    return [table_path(folder, name) for name in names]

@@ -1,6 +1,6 @@
 """Numeric expressions with the null, NaN and rounding rules that the feature table depends on."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,18 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def bit_mask(conditions: Sequence[Column]) -> Column:
+    """A ``bigint`` whose bit n is set where the nth condition holds."""
+    if not 0 < len(conditions) <= 64:
+        raise ValueError("a mask takes 1 to 64 conditions")
+    return sum(F.shiftleft(flag(condition).cast("bigint"), place) for place, condition in enumerate(conditions))
+
+
+def has_bit(mask: str, place: int) -> Column:
+    """Whether a bit of a mask is set; null for a null mask."""
+    return F.getbit(mask, F.lit(place)) == 1
+
+
 def doubles(columns: Iterable[str]) -> Column:
     """Several numeric columns as one ``array<double>``."""
     values = ", ".join(f"CAST({sql_name(name)} AS double)" for name in columns)

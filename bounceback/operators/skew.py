@@ -77,9 +77,14 @@ def salted_join(
     return many.withColumn("_salt", dealt).join(few, [*on, "_salt"], how).drop("_salt")
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most short rows that may be broadcast: ``spark.bounceback.broadcastRows``."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
+
+
 def fits_broadcast(spark: SparkSession, rows: int) -> bool:
-    """Whether so many short rows are within ``spark.bounceback.broadcastRows``."""
-    return rows <= int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
+    """Whether so many short rows may be broadcast."""
+    return rows <= broadcast_limit(spark)
 
 
 def broadcast_if_small(narrow: DataFrame, most_rows: int) -> DataFrame:

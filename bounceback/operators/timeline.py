@@ -31,6 +31,11 @@ def days_before(key: str, days: int) -> WindowSpec:
     return Window.partitionBy(key).orderBy(F.unix_date(DAY)).rangeBetween(-days, -1)
 
 
+def days_from(key: str, days: int) -> WindowSpec:
+    """The frame from a timeline row's own day to ``days`` days after it."""
+    return Window.partitionBy(key).orderBy(F.unix_date(DAY)).rangeBetween(0, days)
+
+
 def up_to_day(key: str) -> WindowSpec:
     """The frame from the start of a timeline through a row's own day."""
     return Window.partitionBy(key).orderBy(DAY).rowsBetween(Window.unboundedPreceding, Window.currentRow)

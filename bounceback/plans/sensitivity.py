@@ -1,20 +1,15 @@
 """How much the study's figures depend on its age limit, its exclusions and its look-backs."""
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from bounceback.clinical.feature_table import standard_cohort, standard_features
 from bounceback.clinical.spec import CARDIAC_STUDY, StudySpec
-from bounceback.clinical.utilization import ED_VISITS, MISSED_VISITS
+from bounceback.clinical.variants import VARIANT_TABLES, variant_figures
 from bounceback.clinical.warehouse import Warehouse, warehouse_paths
-from bounceback.columns import LABEL, PATIENT
-from bounceback.operators.frames import literal_frame, union_all
-from bounceback.session import in_parallel
+from bounceback.operators.frames import literal_frame
 from bounceback.sources.schemas import ddl
-from bounceback.sources.storage import JobOutput, scratch_folder, staged
+from bounceback.sources.storage import JobOutput, scratch_folder
 
 # What each setting changes in the study.
 VARIATIONS = {
@@ -39,31 +34,15 @@ def run_sensitivity_study(
 ) -> DataFrame:
     """Write ``comparison``: the size, rate and mean look-backs of the feature table under five settings.
 
-    Each row also has its setting's parameters. The feature blocks that no figure uses are pruned from the plan.
+    Each row also has its setting's parameters. All settings share one cohort selection and one pass over the visits.
     """
-    output = JobOutput(spark, output_folder, warehouse_paths(folder), "sensitivity study", spec)
-    warehouse = Warehouse.at(spark, folder)
+    output = JobOutput(spark, output_folder, warehouse_paths(folder, VARIANT_TABLES), "sensitivity study", spec)
     settings = {name: replace(spec, **changes) for name, changes in VARIATIONS.items()}
 
-    def figures(name: str) -> DataFrame:
-        table = standard_features(warehouse, standard_cohort(warehouse, settings[name]), settings[name])
-        summary = table.select(
-            F.lit(name).alias("setting_name"),
-            F.count("*").alias("stay_count"),
-            F.count_distinct(PATIENT).alias("patient_count"),
-            F.count_if(F.col(LABEL) == 1).alias("readmit_count"),
-            F.avg(LABEL).alias("readmit_rate"),
-            F.avg("total_admits_within_last_year").alias("mean_other_admits"),
-            F.avg(ED_VISITS).alias("mean_ed_visits"),
-            F.avg(MISSED_VISITS).alias("mean_missed_visits"),
-        )
-        return staged(summary, "setting")
-
     def compare() -> DataFrame:
         rows = [(name, *(getattr(setting, field) for field in _PARAMETERS)) for name, setting in settings.items()]
         parameters = literal_frame(spark, rows, f"setting_name string, {ddl(_PARAMETERS)}")
-        summaries = in_parallel(spark, *(partial(figures, name) for name in settings))
-        return union_all(summaries).join(parameters, "setting_name")
+        return variant_figures(Warehouse.at(spark, folder), settings).join(parameters, "setting_name")
 
     return output.table("comparison", compare)
 

@@ -86,6 +86,23 @@ WAREHOUSE_TABLES = {
 }
 TABLES = {**WAREHOUSE_TABLES, "stay_extract": EXTRACT}
 
+# In a database, each kind of lookup is a dimension table of its own.
+DIMENSION_KINDS = {
+    "departments": "department",
+    "coverages": "coverage",
+    "durations": "duration",
+    "procedures": "procedure",
+    "flowsheet_rows": "flowsheet_row",
+    "flowsheet_templates": "flowsheet_template",
+}
+_DIMENSION = {"lookup_key": "bigint", "entry_name": "string"}
+NAMED_TABLES = {
+    **{name: columns for name, columns in WAREHOUSE_TABLES.items() if name != "lookups"},
+    **dict.fromkeys(DIMENSION_KINDS, _DIMENSION),
+    "departments": _DIMENSION | {"specialty": "string"},
+    "durations": _DIMENSION | {"age_years": "int"},
+}
+
 
 class SchemaError(ValueError):
     """An input lacks a declared column or holds it with another type."""

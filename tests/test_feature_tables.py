@@ -1,5 +1,6 @@
 """The extraction jobs on a few made-up patients whose features can be worked out by hand."""
 
+import re
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -89,11 +90,11 @@ def test_a_stopped_extraction_is_completed_and_its_export_reads_back(spark, fold
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(extraction, "write_csv", stop_halfway)
         extraction.run_extraction(spark, folder, str(output))
-    assert not (output / "feature_table_csv").exists()
-    first_files = sorted((output / "feature_table").iterdir())
+    assert not any(path.is_file() for path in (output / "feature_table_csv").rglob("*"))
+    first_files = sorted((output / "feature_table").rglob("*"))
 
     main(["extract", folder, str(output), "--as-of", "2020-01-15"])
-    assert sorted((output / "feature_table").iterdir()) == first_files
+    assert sorted((output / "feature_table").rglob("*")) == first_files
     table = read_extract(spark, str(output / "feature_table"))
     assert dict(table.dtypes) == FEATURE_TABLE
     assert {row[7]: row[:7] for row in rows_of(table)} == {
@@ -174,7 +175,8 @@ def test_the_plans_use_only_equi_joins_and_push_their_filters_down(spark, folder
     for day in ("date_key", "score_date_key", "procedure_start_date_key"):
         assert f"GreaterThanOrEqual({day},20160101)" in table_plan and f"LessThan({day},20191216)" in table_plan
     assert table_plan.count("flowsheet_values.parquet") == 1
-    assert "BroadcastExchange" not in table_plan
+    broadcast = re.findall(r"\) BroadcastExchange\nInput \S+ (.*)", re.sub(r"#\w+", "", table_plan))
+    assert set(broadcast) == {"[_word, _bits]"}
 
 
 def test_a_refresh_reads_only_the_period_and_the_keys_of_its_stays(spark, folder, capsys):
@@ -187,11 +189,11 @@ def test_a_refresh_reads_only_the_period_and_the_keys_of_its_stays(spark, folder
 
 
 def test_each_setting_gives_its_own_cohort_history_and_visits(spark, tmp_path):
-    tables = hospital()
+    tables, unused = hospital(), ("procedure_events", "flowsheet_values", "acuity_scores")
     stays = {row[ENCOUNTER]: row for row in tables["admissions"]}
     stays[202]["age_key"], stays[402]["discharge_disposition"] = 2, None
     assert_same_rows(
-        rows_of(sensitivity.cohort_sensitivity_study(spark, write_tables(tmp_path, **tables))),
+        rows_of(sensitivity.cohort_sensitivity_study(spark, write_tables(tmp_path, unused, **tables))),
         [
             ("default", 7, 4, 1, 1 / 7, 14 / 7, 24 / 7, 0.0),
             ("age_65", 6, 3, 0, 0.0, 13 / 6, 24 / 6, 0.0),
