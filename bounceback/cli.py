@@ -13,10 +13,12 @@ from bounceback.clinical.spec import StudySpec
 from bounceback.models.spec import ModelSpec
 from bounceback.plans import (
     classification,
+    database,
     deployment,
     end_to_end,
     exploration,
     extraction,
+    groups,
     preparation,
     regression,
     sensitivity,
@@ -32,6 +34,8 @@ from bounceback.streaming.batches import Pace
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "extract": extraction.run_extraction,
     "extract-point-in-time": extraction.run_point_in_time_extraction,
+    "extract-named": database.run_named_extraction,
+    "bucket": database.run_bucketing,
     "refresh": extraction.run_refresh,
     "sensitivity": sensitivity.run_sensitivity_study,
     "import-csv": deliveries.run_csv_import,
@@ -43,6 +47,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "early-stop": classification.run_early_stop_study,
     "rank-features": classification.run_long_booster_ranking,
     "regress": regression.run_regression,
+    "predict-days": regression.run_days_forest,
+    "adjust-rates": groups.run_risk_adjustment,
+    "audit-groups": groups.run_subgroup_audit,
     "study": end_to_end.run_full_study,
     "score": end_to_end.run_risk_scoring,
     "score-at-discharge": end_to_end.run_discharge_model,
@@ -77,6 +84,12 @@ _INPUTS = {
     "folder": "the folder that holds each table as <name>.parquet",
     "path": "the extract or feature table: Parquet, or the table that import-csv or refresh maintains",
     "csv_folder": "the folder in which CSV files are delivered",
+    "sources": "the database that holds the warehouse's sixteen tables",
+}
+_OUTPUTS = {
+    "output_folder": "the folder for this run's results; a rerun completes it",
+    "target_table": "the table to publish, as database.table",
+    "target_database": "the database for the bucketed warehouse; a rerun completes it",
 }
 # For each kind of settings that a job can take, the fields that have an option. Defaults are the job's own.
 _SETTINGS = {
@@ -103,6 +116,7 @@ _SETTINGS = {
         "files_per_batch": (int, "the most files in one micro-batch"),
         "interval": (str, "keep running and look for new files this often, such as '1 minute'"),
     },
+    database.Layout: {"buckets": (int, "the number of buckets of each fact table")},
     CsvStyle: {"dates": (_date_style, "the dates of the CSV export: 'short' for M/d/yy, or 'iso'")},
 }
 
@@ -112,9 +126,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
-        _, source, _, *settings = inspect.signature(job).parameters.values()
+        _, source, target, *settings = inspect.signature(job).parameters.values()
         command.add_argument("input", help=_INPUTS[source.name])
-        command.add_argument("output", help="the folder for this run's results; a rerun completes it")
+        command.add_argument("output", help=_OUTPUTS[target.name])
         for parameter in settings:
             for field, (parse, meaning) in _SETTINGS[parameter.annotation].items():
                 flag, default = f"--{field.replace('_', '-')}", getattr(parameter.default, field)

@@ -36,9 +36,9 @@ def in_fit_period() -> Column:
     return F.col(ADMIT_KEY) < FIT_PERIOD_END
 
 
-def random_stays(stays: DataFrame, size: int | Fraction, seed: int, purpose: str) -> Column:
+def random_stays(stays: DataFrame, size: int | Fraction, seed: int, purpose: str, key: str = ENCOUNTER) -> Column:
     """The condition that picks exactly this number, or this share rounded up, of the stays."""
-    return draw(stays, ticket(seed, purpose, ENCOUNTER), size).includes
+    return draw(stays, ticket(seed, purpose, key), size).includes
 
 
 def balancing(stays: DataFrame, seed: int, negatives: int | None = None) -> Column:
@@ -83,7 +83,7 @@ def class_balance(stays: DataFrame) -> DataFrame:
     )
 
 
-def fold_numbers(stays: DataFrame, folds: int, seed: int) -> Column:
-    """Each stay's fold, counted from 0. The folds are random, and their sizes differ by at most one."""
-    within_first = (random_stays(stays, Fraction(count, folds), seed, "folds") for count in range(1, folds))
+def fold_numbers(rows: DataFrame, folds: int, seed: int, key: str = ENCOUNTER) -> Column:
+    """The fold of each of the rows' distinct keys, from 0. Folds are random, and their sizes differ by at most one."""
+    within_first = (random_stays(rows, Fraction(count, folds), seed, "folds", key) for count in range(1, folds))
     return sum((flag(~within) for within in within_first), F.lit(0))
