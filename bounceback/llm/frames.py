@@ -70,7 +70,7 @@ def text_job(spark: SparkSession, arrow_batch_bytes: int | None = None) -> Itera
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_totals(rows: DataFrame, totals: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows with an aggregate of one row per key, such that a hot key is spread over many tasks.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, so the

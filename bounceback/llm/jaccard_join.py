@@ -4,16 +4,20 @@ Under any one order of all shingles, similar sets must share one of their first
 
 1. Documents with equal sets collapse into one *node*.
 2. The first order puts rare shingles first, and its prefixes are the index: nodes that share a prefix shingle meet in
-   a *bucket*. Sizes and positions prune the buckets, and what is left gathers in *neighbourhoods*, each named after
-   the lowest node of its buckets.
+   a *bucket*. A shingle's position bounds the size of the largest *partner* that its node can link with through it,
+   and a node *leads* if that may be as large as itself. The smaller of two linked nodes always leads. So a bucket is
+   cut into bands of size, each with its leaders and the nodes that can reach the smallest of them. What is left
+   gathers in *neighbourhoods*, each named after the lowest leader of its bands.
 3. Only those nodes get their whole sets. Within a neighbourhood, a pair must share a prefix shingle under each of the
    three orders, and only the pairs in the intersection of these filters are verified.
 
 A large neighbourhood, such as the near copies of one page, is cut into blocks. Each block is first searched from the
-most central node, which settles most of it as one *core*. Only the remaining *strays* then meet the other blocks. So
-no pair is overlooked, no task holds more than two blocks, and a connected group costs about as much as it is large.
+most central node, which settles most of it as one *core*. Only the remaining *strays* then meet other blocks, and two
+nodes of which neither leads never do. So no pair is overlooked, no task holds more than two blocks, and the cost is
+about linear both for a connected group and for pages that share a template without linking.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -39,6 +43,8 @@ _FREQUENCY_CELLS = 1 << 22
 _SHARED_IN_INDEX = 3
 # In a bucket of at most so many nodes, each pair is pruned by its own sizes and positions.
 _SMALL_BUCKET = 48
+_LEADS = "partner >= size"
+_NARROWEST_BAND = 0.01
 _SHINGLES_PER_BLOCK = 500_000
 # Searching a tile takes several times its size, which is worth releasing from here on.
 _LARGE_TILE_BYTES = 512 << 10
@@ -88,7 +94,9 @@ class JaccardJoin:
         """Every link between different sets, and the documents that have each set.
 
         The first table has ``left`` < ``right`` and ``similarity``; the second has ``doc_id`` and ``node`` per row.
-        Near copies make quadratically many links; ``components`` does without them.
+        Near copies make quadratically many links; ``components`` does without them. A row without words is a node of
+        its own, shared only with its repeats. Null and repeated ids are listed as they are, and other columns are
+        dropped. An empty table gives two empty tables.
         """
         with scratch_scope(docs.sparkSession):
             members, nodes, links = self._search(docs, every_pair=True)
@@ -190,7 +198,8 @@ class JaccardJoin:
         seats = self._of_small_buckets(shared.where("is_small")).unionByName(
             self._of_large_buckets(shared.where("NOT is_small"))
         )
-        return seats.groupBy("anchor", "node", "size").agg(F.count("*").alias("ties"))
+        members = seats.groupBy("anchor", "node", "size")
+        return members.agg(F.count("*").alias("ties"), F.max("partner").alias("partner"))
 
     def _of_small_buckets(self, postings: DataFrame) -> DataFrame:
         entries = F.col("entries")
@@ -212,36 +221,67 @@ class JaccardJoin:
         met = buckets.select(entries[0]["node"].alias("anchor"), fitting)
         needed = F.least(self._overlap_needed(F.col("size"), F.col("other_size")), F.lit(_SHARED_IN_INDEX))
         pairs = met.groupBy(*ends).agg(F.min("anchor").alias("anchor"), F.count("*").alias("shared"))
-        both_ends = F.stack(F.lit(2), *ends).alias("node", "size")
+        both_ends = F.expr("stack(2, node, size, other_size, other, other_size, size) AS (node, size, partner)")
         return pairs.where(F.col("shared") >= needed).select("anchor", both_ends)
 
     def _of_large_buckets(self, postings: DataFrame) -> DataFrame:
-        totals = postings.groupBy("shingle").agg(F.min("node").alias("anchor"), F.min("size").alias("smallest"))
-        can_link = F.col("reach") >= self._overlap_needed(F.col("size"), F.col("smallest"))
-        return join_totals(postings, totals, "shingle").where(can_link).select("anchor", "node", "size")
+        """A pair meets in the band of its smaller node, so a set that is far smaller than the others widens nothing."""
+
+        def band(size: str) -> Column:
+            return F.floor(F.log(size) / max(-math.log(self.threshold), _NARROWEST_BAND))
+
+        shared, whole = self._ratio.as_integer_ratio()
+        postings = postings.withColumns(
+            {
+                "partner": F.expr(f"reach * {shared + whole} DIV {shared} - size"),
+                "least_partner": F.expr(f"(size * {shared} + {whole - 1}) DIV {whole}"),
+            }
+        )
+        leaders = postings.where(_LEADS).groupBy("shingle", band("size").alias("band"))
+        bands = leaders.agg(F.min("node").alias("anchor"), F.min("size").alias("smallest"))
+        probes = postings.withColumn("band", F.explode(F.sequence(band("least_partner"), band("size"))))
+        met = join_totals(probes, bands, ["shingle", "band"])
+        partner = F.least("partner", F.when(F.col("band") < band("size"), F.col("size") - 1))
+        can_link = met.where("greatest(smallest, least_partner) <= least(partner, size)")
+        return can_link.select("anchor", "node", "size", partner.alias("partner"))
+
+    def _block_count(self) -> Column:
+        return F.ceil(F.greatest(F.count("*") / self.block_nodes, F.sum("size") / _SHINGLES_PER_BLOCK))
 
     def _links(self, neighbours: DataFrame, sets: DataFrame, every_pair: bool) -> DataFrame:
-        blocks = F.ceil(F.greatest(F.count("*") / self.block_nodes, F.sum("size") / _SHINGLES_PER_BLOCK))
-        centre = F.max_by("node", F.struct("ties", -F.col("node")))
-        totals = neighbours.groupBy("anchor").agg(blocks.alias("blocks"), centre.alias("centre"))
-        seated = staged(join_totals(neighbours, totals, "anchor").withColumn("block", _own("blocks")), "blocks")
+        centre = F.max_by("node", F.struct(F.expr(_LEADS), "ties", -F.col("node")))
+        totals = neighbours.groupBy("anchor").agg(self._block_count().alias("blocks"), centre.alias("centre"))
+        seated = staged(join_totals(neighbours, totals, "anchor"), "blocks")
         is_centre = F.col("node") == F.col("centre")
-        with_centre = F.explode(F.when(is_centre, _each("blocks")).otherwise(F.array("block")))
-        seats = seated.select("anchor", "node", with_centre.alias("block"), is_centre.alias("in_core"))
-        inside = staged(self._verified(seats.withColumn("visit", F.lit(0)), sets, every_pair), "links")
+        with_centre = F.explode(F.when(is_centre, _each("blocks")).otherwise(F.array(_own("blocks"))))
+        seats = seated.select("anchor", "node", "partner", with_centre.alias("tile"), is_centre.alias("in_core"))
+        inside = staged(self._verified(seats, sets, every_pair), "links")
 
         core = inside.where("in_core").select("anchor", F.col("right").alias("node"), "in_core").distinct()
         split = seated.where("blocks > 1").join(core, ["anchor", "node"], "left")
-        split = split.withColumn("in_core", (is_centre | F.col("in_core").isNotNull()) & F.lit(not every_pair))
-        split = staged(split, "split-neighbourhoods")
-        visits = split.where("NOT in_core").groupBy("anchor").agg(blocks.alias("visits"))
-        split = join_totals(split, visits, "anchor")
-        hosts = split.select("anchor", "node", "block", "in_core", F.explode(_each("visits")).alias("visit"))
-        other_blocks = F.explode(F.array_remove(_each("blocks"), F.col("block")))
-        strays = split.where("NOT in_core").select(
-            "anchor", "node", other_blocks.alias("block"), "in_core", _own("visits").alias("visit")
-        )
-        return inside.unionByName(staged(self._verified(hosts.unionByName(strays), sets, every_pair), "links"))
+        in_core = (is_centre | F.col("in_core").isNotNull()) & F.lit(not every_pair)
+        split = staged(split.select("anchor", "node", "size", "partner", in_core.alias("in_core")), "strays")
+        if split.where("NOT in_core").isEmpty():
+            return inside
+        return inside.unionByName(staged(self._verified(self._visits(split), sets, every_pair), "links"))
+
+    def _visits(self, split: DataFrame) -> DataFrame:
+        """Seats at which the strays that lead meet all nodes, and the other strays meet the leaders of the core."""
+        meeting = ["anchor", "of_leaders"]
+        strays = split.where("NOT in_core").withColumn("of_leaders", F.expr(_LEADS))
+        visits = strays.groupBy(meeting).agg(self._block_count().alias("visits"), F.max("partner").alias("wanted"))
+        meetings = F.expr(f"IF(in_core AND {_LEADS}, array(true, false), array(true))")
+        invited = split.withColumn("of_leaders", F.explode(meetings))
+        hosts = staged(join_totals(invited, visits, meeting).where("size <= wanted"), "hosts")
+        grids = hosts.groupBy(*meeting, "visits").agg(self._block_count().alias("blocks"))
+
+        def seats(nodes: DataFrame, stays_in: str, tours: str) -> DataFrame:
+            placed = join_totals(nodes, grids, meeting).withColumn(stays_in, _own(stays_in))
+            toured = placed.withColumn(tours, F.explode(_each(tours)))
+            tile = F.struct("of_leaders", "blocks", "visits").alias("tile")
+            return toured.select("anchor", "node", "partner", tile, "in_core")
+
+        return seats(hosts.drop("visits"), "blocks", "visits").union(seats(strays, "visits", "blocks")).distinct()
 
     def _verified(self, seats: DataFrame, sets: DataFrame, every_pair: bool) -> DataFrame:
         """The links among the nodes of each block and its visitors."""
@@ -250,7 +290,7 @@ class JaccardJoin:
             tile = tile.sort_by("node")
             shingles, nodes = tile["shingles"].combine_chunks(), tile["node"].to_pylist()
             own = np.split(shingles.flatten().to_numpy().view(np.uint64), shingles.offsets.to_numpy()[1:-1])
-            links = list(verified_links(own, tile["in_core"].to_numpy(), ratio, every_pair))
+            links = list(verified_links(own, tile["in_core"].to_numpy(), ratio, every_pair, tile["partner"].to_numpy()))
             if shingles.nbytes >= _LARGE_TILE_BYTES:
                 release_memory()
             return pa.table(
@@ -264,7 +304,7 @@ class JaccardJoin:
             )
 
         ratio = self._ratio
-        tiles = seats.join(sets, "node").groupBy("anchor", "block", "visit")
+        tiles = seats.join(sets, "node").groupBy("anchor", "tile")
         return tiles.applyInArrow(search, f"anchor bigint, {_LINK_FIELDS}")
 
 

@@ -73,15 +73,21 @@ def candidate_matrix(sets: Sequence[np.ndarray], threshold: Fraction) -> np.ndar
 
 
 def verified_links(
-    sets: Sequence[np.ndarray], in_core: np.ndarray, threshold: Fraction, every_pair: bool
+    sets: Sequence[np.ndarray],
+    in_core: np.ndarray,
+    threshold: Fraction,
+    every_pair: bool,
+    largest_partners: np.ndarray | float = np.inf,
 ) -> Iterator[tuple[int, int, float, bool]]:
     """Links between the sets by position, with their similarity and whether they lead to the core.
 
     The search spreads from the core, whose sets are known to be connected. Unless ``every_pair`` is asked for, it
-    verifies no candidate that has been reached already, and so gives fewer links than there are sets.
+    verifies no candidate that has been reached already, and so gives fewer links than there are sets. No set is
+    compared with one beyond the size of its largest partner.
     """
-    candidates = candidate_matrix(sets, threshold)
     sizes = np.array([len(own) for own in sets])
+    in_reach = sizes[:, None] <= largest_partners
+    candidates = candidate_matrix(sets, threshold) & in_reach & in_reach.T
     distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
     coded, holder = np.split(codes, np.cumsum(sizes)[:-1]), np.full(len(distinct), -1)
     unreached, unvisited = ~in_core, np.ones(len(sets), bool)

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -44,13 +45,36 @@ def test_components_equal_brute_force_when_groups_are_split_into_blocks(spark, m
 
 
 def test_pairs_are_exactly_the_links_between_different_sets(spark):
-    texts = near_copies()
+    texts = near_copies() + [row[1] for row in odd_rows()]
     pairs, membership = JaccardJoin(2, 0.75, block_nodes=40).pairs(documents(spark, enumerate(texts)))
     sets = {node: shingles_of(texts[doc_id], 2) for doc_id, node in rows_of(membership)}
     found = [(frozenset((sets[left], sets[right])), similarity) for left, right, similarity in rows_of(pairs)]
     expected = jaccard_links({shingles_of(text, 2) for text in texts}, Fraction(3, 4))
     assert dict(found) == expected and len(found) == len(expected) > 1000
-    assert 0.75 in expected.values()
+    assert 0.75 in expected.values() and membership.count() == len(texts)
+
+
+def test_pages_of_one_template_cost_in_proportion_whatever_shorter_texts_share_it(spark, monkeypatch):
+    def site(name: str, pages: int) -> list[str]:
+        template = [f"{name}{n}" for n in range(300)]
+        own = ([f"{name}-{page}-{n}" for n in range(22)] for page in range(pages))
+        outliers = [template[:size] for size in (40, 150, 250, 280, 292)] + [template[9:]]
+        return [" ".join(words) for words in (*(template + words for words in own), *outliers)]
+
+    def counting(join, seats, sets, every_pair):
+        sent.update(node for (node,) in rows_of(seats.select("node")))
+        return verified(join, seats, sets, every_pair)
+
+    sent, verified = Counter(), JaccardJoin._verified
+    monkeypatch.setattr(JaccardJoin, "_verified", counting)
+    small, large = site("a", 150), site("b", 300)
+    rows = list(enumerate(small + large))
+    # In one partition, a node is its row's number.
+    docs = literal_frame(spark, rows, "doc_id bigint, text string").coalesce(1)
+    found = Counter(rows_of(JaccardJoin(3, 0.9, block_nodes=16).components(docs)))
+    assert found == jaccard_components(rows, 3, Fraction(9, 10))
+    of_small = sum(seats for node, seats in sent.items() if node < len(small))
+    assert 0 < sent.total() - of_small <= 2.3 * of_small and sent.total() <= 6 * len(rows)
 
 
 def test_further_orders_prune_pairs_that_share_a_first_prefix():
@@ -73,6 +97,7 @@ def test_a_chain_and_a_hub_end_as_stars(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert records_of(JaccardJoin().components(documents(spark, []))) == []
+    assert list(map(rows_of, JaccardJoin().pairs(documents(spark, [])))) == [[], []]
 
 
 def test_an_impossible_threshold_is_refused():
