@@ -1,9 +1,11 @@
 """BPE encoding through a table of distinct words, and decoding through the table of pieces.
 
 Spark splits the texts into words and counts them, and each distinct word of the corpus is encoded once. Its ids are
-then joined back to every position that holds it. The frequent words, which would be the hot keys of a shuffle, are
-broadcast up to a fixed number of bytes and joined on the map side, where a text's words never leave its row. The
-words that do not fit take a shuffle join and return to their text by position.
+then joined back to every position that holds it, in the same way for a corpus of any size.
+
+The most frequent words would be the hot keys of a shuffle, so they are broadcast, up to a fixed number of bytes. Each
+text is stored as their ranks, about two bytes a word, with a hole for every other word. Those words take a shuffle
+join with the table, and their ids return to the holes by row number and position. The texts themselves never move.
 """
 
 from collections.abc import Iterator
@@ -11,23 +13,27 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bounceback.llm.buffers import flat_bytes, read_ahead, row_slices
-from bounceback.llm.expressions import document_key, matches, whole_text
-from bounceback.llm.frames import CARRIED, Workspace, join_totals
+from bounceback.llm.buffers import cut_bytes, flat_bytes, read_ahead, releasing_memory, row_slices, with_columns
+from bounceback.llm.expressions import matches, whole_text
+from bounceback.llm.frames import CARRIED, Workspace
 from bounceback.llm.vocabulary import STOPS, TOKEN, Vocabulary
 from bounceback.sources.storage import staged
 
 # A word ends before white space, or between a letter or digit and a stop. No token crosses either place, whichever
 # version of Unicode the tokenizer knows; it makes the finer cuts itself.
 _WORD = rf"(?U)\s*+(?:[{STOPS}]*+[^\s{STOPS}]++(?<=[\p{{L}}\p{{N}}])|\S++)|\s++"
+_CODED_FIELDS = "codes binary, rare_words array<string>"
 _WORDS_PER_SLICE = 400_000
 _ROW_OVERHEAD_BYTES = 8
+# A word that is used less often is never broadcast.
+_FEWEST_USES = 4
+# A code is written seven bits to a byte, lowest first. The eighth bit says that another byte follows.
+_CODE_BITS, _CODE_BYTES, _MORE = 7, 4, 128
 
 
 def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -38,46 +44,40 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return vocabulary.encode_words(words)
 
     counted = docs.select(F.explode(_words()).alias("word")).groupBy("word").count()
-    return staged(counted.withColumn("ids", encode("word")), "word-table")
+    return staged(counted.withColumn("ids", encode("word")), "word-table", "zstd")
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: Vocabulary, broadcast_bytes: int = 128 << 20, round_trip: bool = False
+    docs: DataFrame, vocabulary: Vocabulary, broadcast_bytes: int = 16 << 20, round_trip: bool = False
 ) -> DataFrame:
     """Replace ``text`` by ``tokens``: the ids that the tokenizer gives the whole text, with none added.
 
     A special token that is spelled out in a text gets its own id. A null or empty text has no tokens.
     ``broadcast_bytes`` bounds the part of the word table that each task holds; the result does not depend on it.
-    The session's Arrow batches are limited to 16 MB from here on. ``round_trip`` adds the ``text`` of
-    ``decode_documents`` in the same step, which needs half as many Python workers as calling that afterwards.
+    ``round_trip`` adds the ``text`` of ``decode_documents`` in the same step, which needs half as many Python workers
+    as calling that afterwards.
     """
-    table = word_table(docs, vocabulary)
-    fewest_uses = _fewest_uses_to_broadcast(table, broadcast_bytes)
-    is_frequent = F.col("count") >= fewest_uses
-    frequent = _broadcast(table.where(is_frequent))
-    space = Workspace(docs, "doc_id", "text")
-    if fewest_uses > 1:
-        rows = _with_rare_ids(space.rows, table.where(~is_frequent), frequent)
-    else:
-        rows = space.rows.withColumn("rare_ids", F.array().cast("array<binary>"))
 
+    @releasing_memory
     def join_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in read_ahead(batches):
-            entries, ids = _looked_up(batch["words"].flatten(), frequent.value)
-            # The positions without a frequent word take the rare words' ids, which come in the same order.
-            rare_ids = batch["rare_ids"].flatten().cast(ids.type)
-            entries[entries < 0] = len(ids) + np.arange(len(rare_ids))
-            ids, first_words = pa.concat_arrays([ids, rare_ids]), _first_items(batch["words"])
-            for part in row_slices(first_words, _WORDS_PER_SLICE):
-                starts = first_words[part.start : part.stop + 1]
-                tokens = vocabulary.concatenated(ids.take(entries[starts[0] : starts[-1]]), starts - starts[0])
-                done = batch[part].select(["doc_id", CARRIED]).append_column("tokens", tokens)
-                yield done.append_column("text", _join_pieces(tokens, pieces.value)) if pieces else done
-
+            for part in row_slices(flat_bytes(batch["codes"])[1], _WORDS_PER_SLICE):
+                codes, first_words = _unpacked(batch["codes"][part])
+                # The holes take the rare words' ids, which come in the same order.
+                rare_ids, entries = batch["rare_ids"][part].flatten().cast(pa.binary()), codes - 1
+                entries[codes == 0] = len(frequent_ids.value) + np.arange(len(rare_ids))
+                ids = pa.concat_arrays([frequent_ids.value, rare_ids]).take(entries)
+                done = with_columns(batch[part].select([CARRIED]), tokens=vocabulary.concatenated(ids, first_words))
+                yield with_columns(done, text=_join_pieces(done["tokens"], pieces.value)) if pieces else done
+
+    space, table = Workspace(docs, "text", row=F.monotonically_increasing_id()), word_table(docs, vocabulary)
+    is_frequent = F.col("count") >= _fewest_uses_to_broadcast(table, broadcast_bytes)
+    frequent_words, frequent_ids = _broadcast_by_rank(table.where(is_frequent))
     pieces = docs.sparkSession.sparkContext.broadcast(vocabulary.pieces()) if round_trip else None
+    coded = staged(_coded(space.rows, frequent_words), "coded-texts", "zstd")
+    rows = coded.join(_rare_ids(coded, table.where(~is_frequent)), "row", "left").select(CARRIED, "codes", "rare_ids")
     added = StructType.fromDDL("tokens binary, text string" if round_trip else "tokens binary")
-    schema = StructType([*rows.select("doc_id", CARRIED).schema, *added])
-    encoded = rows.select("doc_id", CARRIED, _words().alias("words"), "rare_ids").mapInArrow(join_ids, schema)
+    encoded = rows.mapInArrow(join_ids, StructType([rows.schema[CARRIED], *added]))
     return space.result(encoded, *added.names, without=("text",))
 
 
@@ -111,51 +111,66 @@ def _words() -> Column:
     return matches(whole_text(), _WORD)
 
 
-def _first_items(lists: pa.ListArray) -> np.ndarray:
-    offsets = lists.offsets.to_numpy()
-    return offsets - offsets[0]
-
-
 def _fewest_uses_to_broadcast(table: DataFrame, most_bytes: int) -> int:
     """The lowest power of two such that the words used at least so often fit into the bytes."""
     size = F.sum(F.octet_length("word") + F.length("ids") + _ROW_OVERHEAD_BYTES)
     for doublings, held in sorted(table.groupBy(F.length(F.bin("count"))).agg(size).collect(), reverse=True):
         most_bytes -= held
         if most_bytes < 0:
-            return 1 << doublings
-    return 1
-
-
-def _broadcast(table: DataFrame) -> Broadcast:
-    """A word table as Parquet in memory, which is a third of its size and can be read a part at a time."""
-    packed, words = pa.BufferOutputStream(), table.select("word", "ids").sortWithinPartitions("word").toArrow()
-    pq.write_table(words, packed, _WORDS_PER_SLICE, compression="zstd", use_dictionary=False, write_statistics=False)
-    return table.sparkSession.sparkContext.broadcast(packed.getvalue().to_pybytes())
-
-
-def _looked_up(words: pa.Array, packed_table: bytes) -> tuple[np.ndarray, pa.Array]:
-    """A hash join of words with the word table: each word's entry in the ids that match, or -1, and those ids."""
-    coded = words.dictionary_encode()
-    entries, ids = np.full(len(coded.dictionary), -1, np.int32), pa.array([], pa.binary())
-    for part in pq.ParquetFile(pa.BufferReader(packed_table)).iter_batches(_WORDS_PER_SLICE, use_threads=False):
-        codes = pc.index_in(part["word"], value_set=coded.dictionary.cast(part["word"].type))
-        matched = part["ids"].filter(codes.is_valid()).cast(ids.type)
-        entries[codes.drop_null().to_numpy()] = len(ids) + np.arange(len(matched))
-        ids = pa.concat_arrays([ids, matched])
-    return entries[coded.indices.to_numpy()], ids
-
-
-def _with_rare_ids(docs: DataFrame, rare: DataFrame, frequent: Broadcast) -> DataFrame:
-    """Add the ids of a text's words that are not broadcast, in the order of their positions."""
-
-    @F.arrow_udf("array<string>")
-    def rare_words(words: pa.Array) -> pa.Array:
-        is_rare = _looked_up(words.flatten(), frequent.value)[0] < 0
-        starts = np.searchsorted(np.flatnonzero(is_rare), _first_items(words))
-        return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), words.flatten().filter(is_rare))
-
-    keyed = docs.withColumn("key", document_key())
-    positions = keyed.select("key", F.posexplode_outer(rare_words(_words())).alias("position", "word"))
-    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-    gathered = positions.join(rare, "word").groupBy("key").agg(in_order.alias("rare_ids"))
-    return join_totals(keyed, staged(gathered, "rare-words"), "key", "left")
+            return max(1 << doublings, _FEWEST_USES)
+    return _FEWEST_USES
+
+
+def _broadcast_by_rank(frequent: DataFrame) -> tuple[Broadcast, Broadcast]:
+    """The words and their ids, most used first."""
+    ranked, context = frequent.toArrow().sort_by([("count", "descending")]), frequent.sparkSession.sparkContext
+    words, ids = (context.broadcast(ranked[name].cast(pa.binary()).combine_chunks()) for name in ("word", "ids"))
+    return words, ids
+
+
+def _coded(rows: DataFrame, frequent_words: Broadcast) -> DataFrame:
+    """Each text as ``codes``, which are its words' ranks from 1 or else 0, and the ``rare_words`` behind the zeros."""
+
+    @releasing_memory
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in read_ahead(batches):
+            words, offsets = batch["words"].flatten(), batch["words"].offsets.to_numpy()
+            codes = pc.index_in(words.cast(pa.binary()), value_set=frequent_words.value).fill_null(-1).to_numpy() + 1
+            holes, first_words = np.flatnonzero(codes == 0), offsets - offsets[0]
+            rare = pa.ListArray.from_arrays(np.searchsorted(holes, first_words).astype(np.int32), words.take(holes))
+            for part in row_slices(first_words, _WORDS_PER_SLICE):
+                starts = first_words[part.start : part.stop + 1]
+                packed = _packed(codes[starts[0] : starts[-1]], starts - starts[0])
+                yield with_columns(batch[part].drop_columns("words"), codes=packed, rare_words=rare[part])
+
+    schema = StructType([*rows.select("row", CARRIED).schema, *StructType.fromDDL(_CODED_FIELDS)])
+    return rows.select("row", CARRIED, _words().alias("words")).mapInArrow(code, schema)
+
+
+def _rare_ids(coded: DataFrame, rare: DataFrame) -> DataFrame:
+    """The ids of each row's rare words, in the order of their positions."""
+    positions = coded.select("row", F.posexplode("rare_words").alias("position", "word"))
+    # A row's words are scattered over all tasks of the join, so combining them before the shuffle would gain nothing.
+    by_row = positions.join(rare, "word").select("row", "position", "ids").repartition("row").groupBy("row")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
+    return staged(by_row.agg(in_order.alias("rare_ids")), "rare-ids", "zstd")
+
+
+def _packed(codes: np.ndarray, first_words: np.ndarray) -> pa.Array:
+    sizes = 1 + sum(codes >> (_CODE_BITS * byte) > 0 for byte in range(1, _CODE_BYTES))
+    starts = np.cumulative_sum(sizes, include_initial=True)
+    rest = np.repeat(codes, sizes) >> _shifts(starts)
+    return cut_bytes(np.where(rest < _MORE, rest, rest | _MORE).astype(np.uint8), starts[first_words])
+
+
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of all texts in a row, and the one at which each text starts."""
+    content, offsets = flat_bytes(packed)
+    starts = np.append(0, np.flatnonzero(content < _MORE) + 1)
+    sums = np.cumulative_sum((content % _MORE) << _shifts(starts), include_initial=True)
+    return np.diff(sums[starts]), np.searchsorted(starts, offsets)
+
+
+def _shifts(starts: np.ndarray) -> np.ndarray:
+    """For each byte, the bits of its code that come before it."""
+    return _CODE_BITS * (np.arange(starts[-1]) - np.repeat(starts[:-1], np.diff(starts)))
