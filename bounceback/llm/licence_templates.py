@@ -4,25 +4,39 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a licence: its text, its standard header or a one-line notice."""
+    """One wording of a licence: its text, its title, its standard header or a one-line notice.
+
+    A matching passage must hold the ``required`` phrases, which tell the licence from its relatives, and for a
+    ``verbatim`` template nothing but the wording. A text with one of the phrases in ``unless`` is not named after it.
+    """
 
     licence: str
     text: str
-
-
+    required: tuple[str, ...] = ()
+    verbatim: bool = False
+    unless: tuple[str, ...] = ()
+
+
+# The GNU licences: name, version and the date in the title.
+_GNU = {
+    "GPL-1.0": ("GNU General Public License", "1", "February 1989"),
+    "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
+    "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
+    "GFDL-1.2": ("GNU Free Documentation License", "1.2", "November 2002"),
+    "GFDL-1.3": ("GNU Free Documentation License", "1.3", "3 November 2008"),
+}
 # The names by which one-line notices refer to a licence.
 _NAMES = {
     "MIT": ["the MIT License"],
     "ISC": ["the ISC License"],
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
-    "BSD-2-Clause": ["the BSD 2-Clause License"],
-    "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "MPL-2.0": ["the Mozilla Public License, Version 2.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2"],
-    "GPL-3.0": ["the GNU General Public License, version 3"],
-    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
+    **{f"BSD-{clauses}-Clause": [f"the BSD {clauses}-Clause License"] for clauses in (2, 3, 4)},
+    **{f"MPL-{version}": [f"the Mozilla Public License, Version {version}"] for version in ("1.1", "2.0")},
+    **{licence: [f"the {name}, version {version}"] for licence, (name, version, _) in _GNU.items()},
     "CC0-1.0": ["CC0 1.0"],
 }
 # The Creative Commons licences: the short and the long form of their conditions.
@@ -39,6 +53,11 @@ _NAMES |= {
     for short, long in _CREATIVE_COMMONS.items()
 }
 _OPENINGS = ("Licensed under", "Released under", "This work is licensed under")
+# Words with which a text grants something, so that it does not reserve all rights even if it says so.
+_GRANTS = (
+    "hereby granted", "is granted", "are permitted", "is permitted", "licensed under", "released under",
+    "this license", "the license", "public license", "license identifier",
+)
 
 # The public texts of short licences, and the standard headers of long ones.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -71,7 +90,7 @@ disclaimer.
 
 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
 disclaimer in the documentation and/or other materials provided with the distribution.
-{third_clause}
+{more_clauses}
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
 INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
 DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
@@ -80,10 +99,11 @@ SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSE
 WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
 THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
-_BSD_THIRD_CLAUSE = """
-3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
-products derived from this software without specific prior written permission.
-"""
+_NO_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse
+or promote products derived from this software without specific prior written permission."""
+
+_ADVERTISING = """All advertising materials mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by the copyright holder."""
 
 _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
@@ -94,33 +114,71 @@ Unless required by applicable law or agreed to in writing, software distributed
 "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
 specific language governing permissions and limitations under the License."""
 
-_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+_GNU_HEADER = """This {work} is free software: you can redistribute it and/or modify it under the terms of the
 {name} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any
 later version.
 
-This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
-warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details."""
+This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details."""
+
+_GNU_DOCUMENT_HEADER = """Permission is granted to copy, distribute and/or modify this document under the terms of the
+{name}, Version {version} or any later version published by the Free Software Foundation; with no Invariant Sections,
+no Front-Cover Texts, and no Back-Cover Texts."""
+
+_OLD_MPL_HEADER = """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License");
+you may not use this file except in compliance with the License. You may obtain a copy of the License at
+http://www.mozilla.org/MPL/"""
 
 _MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
+
+def _gnu_templates(licence: str, name: str, version: str, date: str) -> list[Template]:
+    header = _GNU_DOCUMENT_HEADER if licence.startswith("GFDL") else _GNU_HEADER
+    work, required = "library" if licence.startswith("LGPL") else "program", (name, f"version {version}")
+    return [
+        Template(licence, f"{name} Version {version}, {date}", required),
+        Template(licence, header.format(work=work, name=name, version=version), required),
+        *(_tag(licence, suffix) for suffix in ("-only", "-or-later")),
+    ]
+
+
+def _tag(licence: str, suffix: str = "") -> Template:
+    return Template(licence, f"SPDX-License-Identifier: {licence}{suffix}", verbatim=True)
+
+
+def _title(licence: str, name: str, wording: str = "{}") -> Template:
+    return Template(licence, wording.format(name), (name.removeprefix("the ").removeprefix("a "),))
+
+
 TEMPLATES = (
     *(
-        Template(licence, f"{opening} {name}.")
+        _title(licence, name, opening + " {}.")
         for licence, names in _NAMES.items()
         for name in names
         for opening in _OPENINGS
     ),
-    *(Template(licence, f"SPDX-License-Identifier: {licence}") for licence in _NAMES),
-    Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
-    Template("MIT", _MIT),
-    Template("ISC", _ISC),
-    Template("BSD-2-Clause", _BSD.format(third_clause="")),
-    Template("BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
-    Template("Apache-2.0", _APACHE_HEADER),
-    Template("MPL-2.0", _MPL_HEADER),
-    Template("GPL-2.0", _GNU_HEADER.format(name="General Public License", version=2)),
-    Template("GPL-3.0", _GNU_HEADER.format(name="General Public License", version=3)),
-    Template("LGPL-3.0", _GNU_HEADER.format(name="Lesser General Public License", version=3)),
-    Template("AGPL-3.0", _GNU_HEADER.format(name="Affero General Public License", version=3)),
+    *map(_tag, _NAMES),
+    *(template for licence, details in _GNU.items() for template in _gnu_templates(licence, *details)),
+    *(
+        _title(f"CC-{short}-4.0", f"Creative Commons {long} 4.0", "{} International Public License")
+        for short, long in _CREATIVE_COMMONS.items()
+    ),
+    _title("CC0-1.0", "CC0 1.0", "Creative Commons Legal Code {} Universal"),
+    _title("Apache-2.0", "Apache License Version 2.0", "{}, January 2004"),
+    _title("MPL-1.1", "Mozilla Public License Version 1.1"),
+    _title("MPL-2.0", "Mozilla Public License Version 2.0"),
+    Template("LicenseRef-All-Rights-Reserved", "All rights reserved.", ("all rights reserved",), unless=_GRANTS),
+    Template("MIT", _MIT, ("without restriction", "notice shall be included")),
+    Template("ISC", _ISC, ("with or without fee", "notice appear in all copies")),
+    Template("BSD-2-Clause", _BSD.format(more_clauses=""), ("must retain", "must reproduce")),
+    Template("BSD-3-Clause", _BSD.format(more_clauses=f"3. {_NO_ENDORSEMENT}"), ("must reproduce", "to endorse")),
+    Template(
+        "BSD-4-Clause",
+        _BSD.format(more_clauses=f"3. {_ADVERTISING}\n4. {_NO_ENDORSEMENT}"),
+        ("advertising materials", "to endorse"),
+    ),
+    Template("Apache-2.0", _APACHE_HEADER, ("Apache License", "Version 2.0")),
+    Template("MPL-1.1", _OLD_MPL_HEADER, ("Mozilla Public License Version 1.1",)),
+    Template("MPL-2.0", _MPL_HEADER, ("Mozilla Public License Version 2.0",)),
 )

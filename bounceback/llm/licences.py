@@ -5,6 +5,9 @@ sentences, where a line break also ends a sentence. Sets of sizes a <= b can rea
 a >= b * t / (2 - t). That bound prunes twice and loses no match: a template is dropped for a document that holds too
 few of its bigrams, and for a passage that is too small or too large. A text is read once, and only runs that are not
 yet too large stay open, so the time is linear in its length. The scan is one expression without a shuffle.
+
+Related licences differ in a word or two, which a coefficient barely notices. So a passage must also hold the bigrams
+of a template's name and version.
 """
 
 import json
@@ -22,39 +25,47 @@ _WORD = r"[\p{L}\p{N}]++(?:\.\p{N}++)*+"
 # A statement of who holds the copyright differs from copy to copy and is no part of a licence.
 _HOLDER = r"copyright (?:\(c\)|©|[0-9]{4})[^\n]{0,80}?(?=all rights reserved|\.\s|\n|\z)"
 _SPELLINGS = {"licenc": "licens", "https:": "http:"}
+# "v2", "v. 2.0" and "version 2.0" all become "version 2".
+_VERSIONS = {r"\.(?<=[0-9]\.)0(?!\.?[0-9])": "", r"v(?<!\wv)\.? ?(?=[0-9])": "version "}
 _SENTENCE_BREAK = r"[.!?]\s++|\n"
-_TEMPLATE_TYPE = "array<struct<licence: string, bigrams: array<bigint>>>"
-_MATCHES_TYPE = "array<struct<minus_dice: double, minus_size: int, licence: string, shared: array<bigint>>>"
+_TEMPLATE_TYPE = """array<struct<
+    licence: string, bigrams: array<bigint>, required: array<bigint>, verbatim: boolean, unless: array<bigint>>>"""
+_MATCHES_TYPE = """array<struct<
+    minus_dice: double, minus_size: int, licence: string, shared: array<bigint>, unless: array<bigint>>>"""
 
 
 def scan_licences(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
-    """Add ``licences``: each licence that a passage matches best, with its highest ``dice``, best first.
+    """Add ``licences``: each licence that a passage matches best, with its highest ``dice``.
+
+    They are ordered by the weight of their evidence, which is a match's shared bigrams times its coefficient, so a
+    whole licence comes before a stray notice. Ties go to the higher coefficient, the longer template, and the name.
+    ``licence`` and ``dice`` repeat the first entry. They are null where there is none, as in a null or empty text, and
+    where the text says what its template rules out.
 
-    ``licence`` and ``dice`` repeat the first entry, and are null where no passage reaches the threshold, as in a
-    null or empty text. Case, punctuation, comment marks, line wrapping and copyright holders are ignored. Of
-    equal coefficients the longer template comes first, and then the licence that comes first by name. A match
-    does not count if a better one rests on all the same bigrams, so part of a licence does not pass for a related one.
+    Case, punctuation, comment marks, line wrapping and copyright holders are ignored. A match does not count if a
+    better one rests on all the same bigrams, so part of a licence does not pass for a related one.
     """
     if not 0 < threshold <= 1 or not templates:
         raise ValueError("a scan needs templates and a threshold above 0 and at most 1")
     compiled = _compiled(docs.sparkSession, templates)
     catalogue = F.from_json(F.lit(json.dumps(compiled)), _TEMPLATE_TYPE)
-    vocabulary = sorted({bigram for template in compiled for bigram in template["bigrams"]})
+    vocabulary = sorted({bigram for template in compiled for bigram in template["bigrams"] + template["unless"]})
 
     def can_reach(smaller: Column, larger: Column) -> Column:
         return 2 * smaller / (smaller + larger) >= threshold
 
     def possible_templates(held: Column) -> Column:
         def is_possible(template: Column) -> Column:
-            size = F.size(template["bigrams"])
-            return can_reach(F.size(held), size) & can_reach(F.size(F.array_intersect(held, template["bigrams"])), size)
+            shared = F.size(F.array_intersect(held, template["bigrams"]))
+            return _holds_required(held, template) & can_reach(shared, F.size(template["bigrams"]))
 
         return F.filter(catalogue, is_possible)
 
     def best_match(bigrams: Column, possible: Column) -> Column:
         def fits(template: Column) -> Column:
-            sizes = F.size(bigrams), F.size(template["bigrams"])
-            return can_reach(F.least(*sizes), F.greatest(*sizes))
+            size, own_size = F.size(bigrams), F.size(template["bigrams"])
+            in_bounds = can_reach(F.least(size, own_size), F.greatest(size, own_size))
+            return in_bounds & (~template["verbatim"] | (size == own_size)) & _holds_required(bigrams, template)
 
         return F.array_min(F.transform(F.filter(possible, fits), lambda template: _ranked(bigrams, template)))
 
@@ -75,27 +86,48 @@ def scan_licences(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
         def among(held: Column, possible: Column) -> Column:
             sizes = F.transform(possible, lambda template: F.size(template["bigrams"]))
             found = let(F.array_max(sizes), lambda largest: search(_sentences(text, held), possible, largest))
-            return F.when(F.size(possible) > 0, found).otherwise(F.array())
+            return let(F.when(F.size(possible) > 0, found).otherwise(F.array()), lambda ranked: _report(ranked, held))
 
         known = F.filter(_bigrams(text), lambda bigram: bigram.isin(vocabulary))
         return let(known, lambda held: let(possible_templates(held), lambda possible: among(held, possible)))
 
-    return with_fields(docs, let(let(_normalised(whole_text()), found_in), _report))
+    return with_fields(docs, let(_normalised(whole_text()), found_in))
 
 
 def _compiled(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
     """The bigrams of each template, made by the very expressions that read the documents."""
-    texts = F.from_json(F.lit(json.dumps([template.text for template in templates])), "array<string>")
+    phrases = sorted({phrase for own in templates for phrase in (own.text, *own.required, *own.unless)})
+    texts = F.from_json(F.lit(json.dumps(phrases)), "array<string>")
     [sets] = spark.range(1).select(F.transform(texts, lambda text: _bigrams(_normalised(text)))).first()
     if not all(sets):
-        raise ValueError("a template needs at least two words")
-    return [{"licence": template.licence, "bigrams": own} for template, own in zip(templates, sets, strict=True)]
+        raise ValueError("a template and each of its phrases need at least two words")
+    known = dict(zip(phrases, sets, strict=True))
+
+    def bigrams_of(wordings: Sequence[str]) -> list[int]:
+        return [bigram for wording in wordings for bigram in known[wording]]
+
+    return [
+        {
+            "licence": own.licence,
+            "bigrams": known[own.text],
+            "required": bigrams_of([own.text] if own.verbatim else own.required),
+            "verbatim": own.verbatim,
+            "unless": bigrams_of(own.unless),
+        }
+        for own in templates
+    ]
+
+
+def _holds_required(bigrams: Column, template: Column) -> Column:
+    return F.forall(template["required"], lambda bigram: F.array_contains(bigrams, bigram))
 
 
 def _normalised(text: Column) -> Column:
     text = F.regexp_replace(F.lower(text), _HOLDER, "")
     for variant, spelling in _SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(spelling))
+    for variant, spelling in _VERSIONS.items():
+        text = F.regexp_replace(text, variant, spelling)
     return text
 
 
@@ -150,7 +182,7 @@ def _ranked(bigrams: Column, template: Column) -> Column:
         size = F.size(template["bigrams"])
         dice = 2 * F.size(shared) / (F.size(bigrams) + size)
         order = (-dice).alias("minus_dice"), (-size).alias("minus_size"), template["licence"].alias("licence")
-        return F.struct(*order, shared.alias("shared"))
+        return F.struct(*order, shared.alias("shared"), template["unless"].alias("unless"))
 
     return let(F.array_intersect(bigrams, template["bigrams"]), match)
 
@@ -167,10 +199,19 @@ def _merged(found: Column, added: Column) -> Column:
     return let(F.sort_array(F.concat(found, added)), uncovered)
 
 
-def _report(ranked: Column) -> Column:
+def _report(ranked: Column, held: Column) -> Column:
+    def weighed(match: Column) -> Column:
+        own = F.filter(ranked, lambda other: other["licence"] == match["licence"])
+        minus_weight = F.array_min(F.transform(own, lambda other: other["minus_dice"] * F.size(other["shared"])))
+        return F.struct(minus_weight.alias("minus_weight"), match.alias("match"))
+
     def entry(match: Column) -> list[Column]:
         return [match["licence"].alias("licence"), (-match["minus_dice"]).alias("dice")]
 
+    def reported(ordered: Column) -> Column:
+        first = F.get(ordered, 0)
+        listed = F.transform(ordered, lambda match: F.struct(*entry(match)))
+        return F.struct(*entry(F.when(~F.arrays_overlap(held, first["unless"]), first)), listed.alias("licences"))
+
     firsts = F.filter(ranked, lambda match, i: F.array_position(ranked["licence"], match["licence"]) == i + 1)
-    listed = F.transform(firsts, lambda match: F.struct(*entry(match)))
-    return F.struct(*entry(F.get(ranked, 0)), listed.alias("licences"))
+    return let(F.sort_array(F.transform(firsts, weighed))["match"], reported)

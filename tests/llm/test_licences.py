@@ -2,6 +2,7 @@ import random
 import textwrap
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,34 @@ from bounceback.llm.licence_templates import TEMPLATES, Template
 from bounceback.llm.licences import scan_licences
 from tests.llm.support import documents, odd_rows, prose, records_of, tally
 
+# The licence texts that Debian ships, by file name. The Artistic licence is not in the catalogue.
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
+WHOLE_TEXTS = {
+    **{name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0")},
+    **{name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+    "BSD": "BSD-3-Clause",
+    "Artistic": None,
+}
+NOTICES = {
+    "Licensed under the Eclipse Public License, Version 2.0.": None,
+    "This work is licensed under the Eclipse Public License, Version 2.0.": None,
+    "This work is licensed under the Apache License, Version 1.1.": None,
+    "This work is licensed under CC BY-NC 3.0.": None,
+    "All rights reserved. Licensed under the Eclipse Public License, Version 2.0.": None,
+    "SPDX-License-Identifier:": None,
+    "SPDX-License-Identifier: MIT-0": None,
+    "// SPDX-License-Identifier: BSD-3-Clause-Clear": None,
+    "// SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+    "Distributed under the GNU Lesser General Public License v3.0.": "LGPL-3.0",
+}
+
+
+def closest(row: dict, templates: list[Template]) -> tuple:
+    """The match of the highest coefficient, and among equals that of the longest template."""
+    sizes = {own.licence: len(set(pairwise(own.text.split()))) for own in templates}
+    matches = (tuple(match.values()) for match in row["licences"])
+    return min(matches, key=lambda match: (-match[1], -sizes[match[0]], match[0]), default=(None, None))
+
 
 def scanned(spark, texts, **options) -> list[dict]:
     rows = records_of(scan_licences(documents(spark, enumerate(texts)), **options))
@@ -24,7 +53,20 @@ def test_every_template_finds_its_own_licence_inside_a_text(spark):
 def test_a_licence_needs_no_blank_lines_around_it(spark, gap, width):
     wrapped = (textwrap.fill(template.text, width, break_long_words=False) for template in TEMPLATES)
     rows = scanned(spark, [gap.join([prose(600, 1), text, prose(600, 2)]) for text in wrapped])
-    assert [row["licences"] for row in rows] == [[{"licence": licence, "dice": 1.0}] for licence, _ in TEMPLATES]
+    assert [row["licences"] for row in rows] == [[{"licence": own.licence, "dice": 1.0}] for own in TEMPLATES]
+
+
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="this system has no folder of licence texts")
+def test_whole_licence_files_are_named_exactly(spark):
+    rows = scanned(spark, [(SYSTEM_LICENCES / name).read_text() for name in WHOLE_TEXTS])
+    assert dict(zip(WHOLE_TEXTS, (row["licence"] for row in rows), strict=True)) == WHOLE_TEXTS
+    assert {match["licence"] for row in rows for match in row["licences"][1:]} == {"LicenseRef-All-Rights-Reserved"}
+
+
+def test_a_licence_outside_the_catalogue_is_not_named_after_its_relative(spark):
+    mit = max((template.text for template in TEMPLATES if template.licence == "MIT"), key=len)
+    expected = NOTICES | {"\n".join(mit.split("\n\n")[::2]): None}
+    assert {row["text"]: row["licence"] for row in scanned(spark, expected)} == expected
 
 
 def test_adjacent_and_repeated_licences_are_all_listed(spark):
@@ -55,7 +97,7 @@ def test_the_best_of_all_runs_of_lines_is_found(spark):
     expected = list(map(best, texts))
     assert 30 < expected.count((None, None)) < 270
     rows = scanned(spark, map("\n".join, texts), templates=templates, threshold=0.5)
-    assert [(row["licence"], row["dice"]) for row in rows] == expected
+    assert [closest(row, templates) for row in rows] == expected
 
 
 def test_layout_holders_and_small_edits_do_not_hide_a_licence(spark):
@@ -90,7 +132,7 @@ def test_size_bounds_lose_no_match(spark):
     expected = list(map(best, texts[30:]))
     assert 50 < expected.count((None, None)) < 250
     rows = scanned(spark, texts[30:], templates=templates, threshold=0.6)
-    assert [(row["licence"], row["dice"]) for row in rows] == expected
+    assert [closest(row, templates) for row in rows] == expected
 
 
 def test_odd_rows_have_no_licence_and_an_empty_table_stays_empty(spark):
