@@ -1,4 +1,4 @@
-"""Learning from votes without true labels, on a small table of how often each pattern of evidence occurs."""
+"""Learning from votes without true labels, on small tables of the patterns of evidence that occur."""
 
 import numpy as np
 
@@ -8,7 +8,9 @@ _PRIOR_VOTES = 10
 # Votes cannot tell a good labeler from its mirror image, so each is taken to beat chance, and none to be perfect.
 _RELIABILITY_RANGE = (0.65, 0.99)
 # The log-odds of a candidate on which the labelers are silent or evenly split.
-_DOUBT = -0.5
+DOUBT = -0.5
+# Labelers miss most true spans, so their silence is only this weak an example of what is none.
+_SILENCE = 0.04
 _RIDGE = 1.0
 _MOST_STEPS = 200
 
@@ -23,7 +25,7 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     counts = counts * (cast.sum(axis=1) > 1)
     reliabilities = np.full(votes.shape[1], _PRIOR_RELIABILITY)
     for _ in range(_MOST_STEPS):
-        positive = _sigmoid(votes @ _log_odds(reliabilities))[:, None]
+        positive = _sigmoid(votes @ log_odds(reliabilities))[:, None]
         right = counts @ (cast * np.where(votes > 0, positive, 1 - positive))
         estimate = (right + _PRIOR_VOTES * _PRIOR_RELIABILITY) / (counts @ cast + _PRIOR_VOTES)
         reliabilities, before = estimate.clip(*_RELIABILITY_RANGE), reliabilities
@@ -32,37 +34,31 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return reliabilities
 
 
-def train_classifier(evidence: np.ndarray, counts: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
-    """The intercept and weights of a logistic model of the weighted vote, in which a clear vote counts for more.
+def weighted_vote(votes: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
+    """The log-odds that each row of votes gives."""
+    return DOUBT + votes @ log_odds(reliabilities)
 
-    The first columns of ``evidence`` are the votes. The penalty pulls towards the weighted vote itself, which is
-    therefore the model where there are no examples.
-    """
-    features = np.column_stack([np.ones(len(evidence)), evidence])
-    start = np.zeros(features.shape[1])
-    start[: 1 + len(reliabilities)] = [_DOUBT, *_log_odds(reliabilities)]
-    belief = _sigmoid(features @ start)
-    labels, counts = belief > 0.5, counts * np.abs(2 * belief - 1)
 
-    def loss(weights: np.ndarray) -> float:
-        margins = np.where(labels, 1, -1) * (features @ weights)
-        return counts @ np.logaddexp(0, -margins) + _RIDGE / 2 * np.sum((weights - start) ** 2)
+def train_classifier(features: np.ndarray, margins: np.ndarray, counts: np.ndarray, cells: int) -> np.ndarray:
+    """Logistic weights, one per column and cell, that predict the weighted votes from features which are no votes.
 
-    weights = start
+    ``features`` holds a cell per example and column. A clear vote counts for more than a narrow one. Each step
+    minimises a quadratic bound of the penalised loss in one column, whose cells share no example.
+    """
+    labels = margins > 0
+    counts = counts * np.where(margins == DOUBT, _SILENCE, np.abs(2 * _sigmoid(margins) - 1))
+    weights, fitted = np.zeros((features.shape[1], cells)), np.full(len(features), DOUBT)
+    curvatures = [np.bincount(column, counts / 4, cells) + _RIDGE for column in features.T]
     for _ in range(_MOST_STEPS):
-        fitted = _sigmoid(features @ weights)
-        gradient = features.T @ (counts * (fitted - labels)) + _RIDGE * (weights - start)
-        curvature = (features.T * (counts * fitted * (1 - fitted))) @ features + _RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(curvature, gradient)
-        while loss(weights - step) > loss(weights):
-            step /= 2
-        weights = weights - step
-        if np.abs(step).max() < 1e-9:
-            break
+        for own, column, curvature in zip(weights, features.T, curvatures, strict=True):
+            step = (np.bincount(column, counts * (_sigmoid(fitted) - labels), cells) + _RIDGE * own) / curvature
+            own -= step
+            fitted -= step[column]
     return weights
 
 
-def _log_odds(probability: np.ndarray) -> np.ndarray:
+def log_odds(probability: np.ndarray) -> np.ndarray:
+    """What a vote of this reliability weighs."""
     return np.log(probability / (1 - probability))
 
 

@@ -1,11 +1,13 @@
 """Finding and masking personal data by weak supervision.
 
 Loose patterns propose spans, and regex, gazetteer and context labelers vote on each. One pass over the corpus counts
-the patterns of evidence. From those counts, expectation-maximisation estimates how reliable each labeler is, and
-the weighted votes train a logistic span classifier per kind. A second pass applies the classifiers as column
-expressions. Neither pass shuffles a text or a span.
+the patterns of evidence. From those counts, expectation-maximisation estimates how reliable each labeler is. The
+weighted votes then label the examples of a logistic span classifier that sees no vote, only the hashed wording in and
+around a span, and so learns to find spans that every labeler misses. A second pass applies votes and classifier as
+column expressions. Neither pass shuffles a text.
 """
 
+import json
 import operator
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -16,43 +18,65 @@ from pyspark.sql import functions as F
 
 from bounceback.llm.expressions import let, matches, running, whole_text
 from bounceback.llm.frames import with_fields
-from bounceback.llm.label_model import estimate_reliabilities, train_classifier
+from bounceback.llm.label_model import DOUBT, estimate_reliabilities, log_odds, train_classifier, weighted_vote
 from bounceback.llm.span_labelers import KINDS, LABELERS, Kind, passes
 from bounceback.operators.frames import text_array
+from bounceback.sources.storage import scratch_scope, staged
 
 _CONTEXT_CHARS = 48
-# What the classifiers see besides the votes: whether a span is quoted, follows a label, or is part of a path.
-_SETTINGS = (r"""["'<]\z""", r"[:=]\W*+\z", r"[/\\]\z")
+# What the classifier sees of a span. Each feature is hashed, together with the kind, into so many cells.
+FEATURES = ("word_before", "two_words_before", "word_after", "last_word", "shape")
+_CELLS = 1 << 13
 
 
 @dataclass(frozen=True)
 class SpanModel:
-    """Per kind: the reliability of each labeler, and the classifier's intercept and weights."""
+    """The reliability of each kind's labelers, and the classifier's weight for each feature and cell."""
 
     reliabilities: Mapping[str, Mapping[str, float]]
-    weights: Mapping[str, tuple[float, ...]]
+    weights: np.ndarray
 
     def probability(self, candidate: Column) -> Column:
-        """How likely a candidate is to be personal data."""
-        weights = F.array(*(F.lit(list(self.weights[kind.name])) for kind in KINDS))[candidate["kind"]]
-        terms = F.transform(candidate["evidence"], lambda value, i: value * weights[i + 1])
-        return 1 / (1 + F.exp(-F.aggregate(terms, weights[0], lambda so_far, term: so_far + term)))
-
-
-def fit_span_model(docs: DataFrame) -> SpanModel:
-    """Learn from every candidate of every text. A kind without candidates is decided by the majority of votes."""
-    candidates = docs.select(F.inline(_candidates(whole_text())))
-    # Three votes and three settings: 216 patterns per kind at most, however large the corpus is.
-    patterns = sorted(candidates.groupBy("kind", "evidence").count().collect())
-    reliabilities, weights = {}, {}
-    for number, kind in enumerate(KINDS):
-        own = [pattern for pattern in patterns if pattern["kind"] == number]
-        evidence = np.array([pattern["evidence"] for pattern in own], float).reshape(-1, len(LABELERS) + len(_SETTINGS))
-        counts = np.array([pattern["count"] for pattern in own], float)
-        estimated = estimate_reliabilities(evidence[:, : len(LABELERS)], counts)
-        reliabilities[kind.name] = dict(zip(LABELERS, estimated.tolist(), strict=True))
-        weights[kind.name] = tuple(train_classifier(evidence, counts, estimated).tolist())
-    return SpanModel(reliabilities, weights)
+        """How likely a candidate is to be personal data.
+
+        The classifier learnt what is no span mostly from silence, which cannot overrule a vote. So its margin only
+        ever adds to that of the votes, and only where no labeler objects.
+        """
+
+        def total(terms: Column) -> Column:
+            return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+
+        trust = _matrix(log_odds(np.array([list(self.reliabilities[kind.name].values()) for kind in KINDS])))
+        by_votes = total(F.zip_with(candidate["votes"], trust[candidate["kind"]], lambda vote, weight: vote * weight))
+        by_wording = total(F.transform(candidate["wording"], lambda cell, i: _matrix(self.weights)[i][cell]))
+        added = F.greatest(F.when(F.array_min(candidate["votes"]) >= 0, by_wording), F.lit(0.0))
+        return 1 / (1 + F.exp(-(DOUBT + by_votes + added)))
+
+
+def fit_span_model(docs: DataFrame, most_examples: int = 10_000) -> SpanModel:
+    """Estimate the reliabilities from every candidate of every text, and train the classifier.
+
+    Its examples are the distinct wordings, so copies teach nothing new. Of each kind and row of votes it takes about
+    ``most_examples`` at most, drawn by their hash and weighted up. Without candidates, the majority of votes decides.
+    """
+    with scratch_scope(docs.sparkSession):
+        candidates = docs.select(F.inline(_candidates(whole_text())))
+        patterns = staged(candidates.groupBy("kind", "votes", "wording").count(), "span-patterns")
+        thinning = F.ceil(F.count("*") / most_examples).alias("thinning")
+        # Three votes make 27 rows per kind at most, however large the corpus is.
+        ballots = patterns.groupBy("kind", "votes").agg(F.sum("count").alias("spans"), thinning)
+        worded = patterns.dropna().join(F.broadcast(ballots), ["kind", "votes"])
+        examples = sorted(worded.where(F.pmod(F.xxhash64("wording"), "thinning") == 0).collect())
+        tallies = sorted(ballots.collect())
+    estimates = []
+    for number in range(len(KINDS)):
+        own = np.reshape([[*row.votes, row.spans] for row in tallies if row.kind == number], (-1, len(LABELERS) + 1))
+        estimates.append(estimate_reliabilities(own[:, :-1], own[:, -1]))
+    features = np.array([row.wording for row in examples], int).reshape(-1, len(FEATURES))
+    margins = np.array([weighted_vote(np.array(row.votes), estimates[row.kind]) for row in examples])
+    weights = train_classifier(features, margins, np.array([row.thinning for row in examples]), _CELLS)
+    by_labeler = (dict(zip(LABELERS, estimate.tolist(), strict=True)) for estimate in estimates)
+    return SpanModel({kind.name: own for kind, own in zip(KINDS, by_labeler, strict=True)}, weights)
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel | None = None, threshold: float = 0.5) -> DataFrame:
@@ -61,7 +85,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None, threshol
     A span has ``kind``, ``start`` and ``end`` (code points from 0, the end excluded), ``certain`` and
     ``probability``. Spans are ordered by start, and at one start as in ``KINDS``. Certain spans (well-formed email
     and IP addresses, card numbers that pass the Luhn test, international phone numbers) are always reported. The
-    classifiers add other candidates from the threshold on, unless they lie inside an earlier span.
+    model adds other candidates from the threshold on, unless they lie inside an earlier span.
 
     ``masked_text`` has a marker such as ``[EMAIL]`` for each span, and one for spans that overlap. A null or empty
     text has no spans and stays as it is.
@@ -78,11 +102,16 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None, threshol
     return with_fields(docs, let(accepted, report))
 
 
+def _matrix(values: np.ndarray) -> Column:
+    return F.from_json(F.lit(json.dumps(values.round(4).tolist())), "array<array<double>>")
+
+
 def _candidates(text: Column) -> Column:
     def of_kinds(marked: bool) -> Column:
         return F.concat(*(_of_kind(text, number, kind) for number, kind in enumerate(KINDS) if kind.marked == marked))
 
-    return F.concat(F.when(text.rlike("[0-9@]"), of_kinds(True)).otherwise(F.array()), of_kinds(False))
+    found = F.concat(F.when(text.rlike("[0-9@]"), of_kinds(True)).otherwise(F.array()), of_kinds(False))
+    return F.transform(found, lambda span: span.withField("wording", F.when(~span["certain"], _features(span))))
 
 
 def _of_kind(text: Column, number: int, kind: Kind) -> Column:
@@ -101,7 +130,8 @@ def _of_kind(text: Column, number: int, kind: Kind) -> Column:
                 (end["bytes"][i] - F.octet_length(value)).alias("byte_start"),
                 end["bytes"][i].alias("byte_end"),
                 passes(value, kind.certain).alias("certain"),
-                let(before, lambda context: _evidence(kind, value, context)).alias("evidence"),
+                F.array(kind.regex.vote(value), kind.gazetteer.vote(value), kind.context.vote(before)).alias("votes"),
+                F.array(before, value, F.substring(gaps[i + 1], 1, _CONTEXT_CHARS)).alias("wording"),
             )
 
         both_ends = F.struct(ends(F.length).alias("chars"), ends(F.octet_length).alias("bytes"))
@@ -114,9 +144,13 @@ def _of_kind(text: Column, number: int, kind: Kind) -> Column:
     return let(matches(text, kind.pattern), if_any)
 
 
-def _evidence(kind: Kind, value: Column, before: Column) -> Column:
-    votes = kind.regex.vote(value), kind.gazetteer.vote(value), kind.context.vote(before)
-    return F.array(*votes, *(before.rlike(setting).cast("int") for setting in _SETTINGS))
+def _features(span: Column) -> Column:
+    """The cells of a span's ``FEATURES``. Its first word is none, or the classifier would only learn the gazetteers."""
+    before, value, after = (F.lower(F.trim(F.translate(span["wording"][part], "\n", " "))) for part in range(3))
+    places = (before, -1), (before, -2), (after, 1), (value, -1)
+    words = (F.substring_index(text, " ", count) for text, count in places)
+    shape = F.regexp_replace(F.regexp_replace(value, r"\p{L}++", "a"), "[0-9]", "9")
+    return F.array(*(F.pmod(F.hash(span["kind"], feature), F.lit(_CELLS)) for feature in (*words, shape)))
 
 
 def _listed(spans: Column, reach: Column) -> Column:
