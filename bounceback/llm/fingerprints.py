@@ -6,9 +6,9 @@ changes that hash, so the text is also signed under random subsets of the lexico
 the edited terms keeps its signature. The subsets come in several densities, so that for a text of any length some
 of them hold just a few of its terms.
 
-A large group of near copies lifts its own terms out of the band, which then holds only the words in which they differ.
-So a text with few of its terms in the band is signed a second time, together with a secondary lexicon of all the more
-frequent terms. It keeps its subsets of the band, to stay comparable with a near copy that has just enough terms there.
+A large group of near copies would lift its own terms out of the band. So texts that agree on their lowest shingle
+form a family, and no family weighs more than a ten-thousandth of the corpus in the frequencies. Terms that are too
+frequent for the band are a secondary lexicon, from which a text takes one term for each that it lacks in the band.
 """
 
 import math
@@ -17,19 +17,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bounceback.llm.expressions import let, matches, whole_text
+from bounceback.llm.expressions import let, matches, whole_text, window_hashes
 from bounceback.llm.frames import CARRIED, Workspace
 from bounceback.operators.skew import broadcast_if_small
 from bounceback.sources.storage import staged
 
 _TERM = r"[\p{L}\p{N}]+"
 _SUBSETS_PER_DENSITY = 16
-# A subset holds one in so many terms of the lexicon. Each density reads its own 16 bits of a term's hash.
-_THINNINGS = (16, 64, 256, 1024)
-_SUBSETS = _SUBSETS_PER_DENSITY * len(_THINNINGS)
+# Ten bits of a term's hash give it one subset. The upper six choose the density, which takes this range of them.
+_DENSITIES = (range(21, 64), range(5, 21), range(1, 5), range(1))
 _COMPARED_SUBSETS = 19
-# Fewer than this share of a text's distinct terms are too few to stand for it.
-_LEAST_SHARE = 1 / 3
+# At least one in so many of a text's terms of either lexicon stands for it.
+_KNOWN_PER_SIGNED = 3
+_FAMILY_SHINGLE = 5
+_LARGE_FAMILIES = 10_000
+# Weights are whole parts of a text, so that their sums do not depend on their order.
+_WHOLE_TEXT = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -50,12 +53,23 @@ def build_lexicon(
 ) -> Lexicon:
     """The lower-cased runs of letters and digits with ``ln(texts / texts that have the term)`` in or below the band.
 
-    Equal texts count once, which takes one shuffle of the texts. However large the corpus is, there are at most
-    ``exp(highest_idf)`` times as many terms as an average text has.
+    Copies and near copies share the weight of their family, and no text is shuffled. However large the corpus is,
+    there are at most ``exp(highest_idf)`` times as many terms as an average text has.
     """
-    texts = docs.select(whole_text().alias("text"))
-    frequencies = texts.distinct().select(F.explode(_distinct_terms(seed)).alias("term")).groupBy("term").count()
-    idf = F.log(F.lit(texts.select(F.xxhash64("text")).distinct().count()) / F.col("count"))
+
+    def described(terms: Column) -> Column:
+        return F.struct(_family(terms).alias("family"), F.array_distinct(terms).alias("terms"))
+
+    families = staged(docs.groupBy(let(_terms(seed), _family).alias("family")).count(), "families")
+    heaviest = max(docs.count() // _LARGE_FAMILIES, 1)
+    [texts] = families.selectExpr(f"sum(least(count, {heaviest}))").first()
+    # Each of these holds over a ten-thousandth of the rows, so they are fewer than ten thousand.
+    large = families.where(F.col("count") > heaviest)
+    shares = large.selectExpr("family", f"greatest({heaviest * _WHOLE_TEXT} DIV count, 1) AS share")
+    weighted = docs.select(F.inline(F.array(let(_terms(seed), described)))).join(F.broadcast(shares), "family", "left")
+    uses = weighted.selectExpr("explode(terms) AS term", f"coalesce(share, {_WHOLE_TEXT}) AS share")
+    frequencies = uses.groupBy("term").agg((F.sum("share") / _WHOLE_TEXT).alias("texts"))
+    idf = F.log(F.lit(texts) / F.col("texts"))
     kept = frequencies.where(idf <= highest_idf).select("term", (idf >= lowest_idf).alias("in_band"))
     terms = staged(kept, "lexicon")
     return Lexicon(terms, *terms.selectExpr("count_if(in_band)", "count_if(NOT in_band)").first(), seed)
@@ -64,24 +78,24 @@ def build_lexicon(
 def fingerprint_documents(docs: DataFrame, lexicon: Lexicon, key: str = "doc_id") -> DataFrame:
     """Replace ``text`` by ``n_terms`` (its distinct terms in the band) and ``signatures`` (``array<bigint>``).
 
-    The first signature is of all the terms that stand for the text. The next 64 are of subsets of the band, and null
-    where one holds no term of the text. If under a third of its terms are in the band, its secondary terms stand for
-    it as well, and if those are still too few, so do its rare ones; 64 signatures of subsets of all these follow.
-    A text without any terms, such as an empty one, is signed by its own hash and so matches only its copies.
+    Every text is signed by its terms in the band, filled up with its secondary terms of the lowest hashes to a third
+    of both together. The first signature is of all these. The next 64 are of subsets, and null where one holds none
+    of them. A text without any, such as an empty one, is signed by its own hash and so matches only its copies.
     Texts are never shuffled, and nor are their terms if ``docs`` is partitioned by ``key``.
     """
     space = Workspace(docs, key, "text", text_hash=F.xxhash64(whole_text()), partition=F.spark_partition_id())
     # Copies meet only within their partition, so no group can outgrow a task.
     group = (key, "partition", "text_hash")
     # A leading null stands for the row itself: it brings the other columns along, also when no term is left.
-    row_and_terms = F.concat(F.array(F.lit(None).cast("bigint")), _distinct_terms(lexicon.seed))
+    row_and_terms = F.concat(F.array(F.lit(None).cast("bigint")), F.array_distinct(_terms(lexicon.seed)))
     entries = space.rows.select(*group, CARRIED, F.explode(row_and_terms).alias("term"))
     known = broadcast_if_small(lexicon.terms, lexicon.size + lexicon.secondary_size)
     is_row, in_band = F.col("term").isNull(), F.col("in_band")
-    kinds = {"terms": in_band, "secondary": ~in_band, "rare": in_band.isNull()}
+    kinds = {"terms": in_band, "secondary": ~in_band}
     by_kind = (F.collect_set(F.when(is_kind, F.col("term"))).alias(name) for name, is_kind in kinds.items())
     gathered = (
         entries.join(known, "term", "left")
+        .where(is_row | in_band.isNotNull())
         .withColumn(CARRIED, F.when(is_row, F.col(CARRIED)))
         .groupBy(*group)
         .agg(*by_kind, F.collect_list(CARRIED).alias("rows"))
@@ -99,18 +113,15 @@ def likeness(left: Column, right: Column) -> Column:
     """The share of equal signatures, over the whole lexicon and the thinnest subsets that either text has terms in.
 
     Those subsets hold about one term each, so the share is near the Jaccard similarity of the texts' terms whatever
-    their length: 1 only for the same terms, and about 0 for unrelated texts. Two texts that are both signed beyond
-    the band are compared on those wider terms, so there the common words that they share count too.
+    their length: 1 only for the same terms, and about 0 for unrelated texts.
     """
-    first_subset = F.when(F.least(F.size(left), F.size(right)) > 1 + _SUBSETS, 2 + _SUBSETS).otherwise(2)
 
     def share_equal(agreements: Column) -> Column:
         compared = F.filter(agreements, lambda _, i: (i == 0) | (i >= F.size(agreements) - _COMPARED_SUBSETS))
         return F.size(F.array_remove(compared, False)) / F.size(compared)
 
     by_subset = F.zip_with(left, right, lambda a, b: F.when(F.coalesce(a, b).isNotNull(), a.eqNullSafe(b)))
-    chosen = let(by_subset, lambda every: F.concat(F.slice(every, 1, 1), F.slice(every, first_subset, _SUBSETS)))
-    return let(F.array_compact(chosen), share_equal)
+    return let(F.array_compact(by_subset), share_equal)
 
 
 def as_text(signatures: Column) -> Column:
@@ -118,20 +129,21 @@ def as_text(signatures: Column) -> Column:
     return F.lower(F.array_join(F.transform(signatures, lambda signature: F.hex(signature)), ":", ""))
 
 
-def _distinct_terms(seed: int) -> Column:
-    terms = matches(F.lower(whole_text()), _TERM)
-    return F.array_distinct(F.transform(terms, lambda term: F.xxhash64(F.lit(seed), term)))
+def _terms(seed: int) -> Column:
+    return F.transform(matches(F.lower(whole_text()), _TERM), lambda term: F.xxhash64(F.lit(seed), term))
+
+
+def _family(terms: Column) -> Column:
+    """The lowest hash of a text's shingles. Two texts share it as often as they are similar."""
+    return F.coalesce(F.array_min(window_hashes(terms, _FAMILY_SHINGLE)), F.xxhash64(terms))
 
 
-def _signatures(in_band: Column, secondary: Column, rare: Column) -> Column:
-    def signed(terms: Column, *between: Column) -> Column:
-        return F.concat(F.array(F.coalesce(_signature(terms), "text_hash")), *between, _of_subsets(terms))
+def _signatures(in_band: Column, secondary: Column) -> Column:
+    def signed(terms: Column) -> Column:
+        return F.concat(F.array(F.coalesce(_signature(terms), "text_hash")), _of_subsets(terms))
 
-    known = F.size(in_band) + F.size(secondary)
-    enough = _LEAST_SHARE * (known + F.size(rare))
-    wider = F.concat(in_band, secondary, F.when(known < enough, rare).otherwise(F.array()))
-    twice = let(F.sort_array(wider), lambda terms: signed(terms, let(F.sort_array(in_band), _of_subsets)))
-    return F.when(F.size(in_band) < enough, twice).otherwise(let(F.sort_array(in_band), signed))
+    wanted = F.greatest(F.size(in_band), F.ceil((F.size(in_band) + F.size(secondary)) / _KNOWN_PER_SIGNED).cast("int"))
+    return let(F.sort_array(F.slice(F.concat(in_band, F.sort_array(secondary)), 1, wanted)), signed)
 
 
 def _signature(terms: Column) -> Column:
@@ -139,14 +151,13 @@ def _signature(terms: Column) -> Column:
 
 
 def _of_subsets(terms: Column) -> Column:
-    def of_density(level: int, thinning: int) -> Column:
-        def subset_of(term: Column) -> Column:
-            return F.shiftright(term, 16 * level).bitwiseAND(thinning - 1)
+    def signed(drawn: Column) -> Column:
+        def of_subset(number: Column) -> Column:
+            return let(F.filter(drawn, lambda term: term.bitwiseAND(_SUBSETS_PER_DENSITY - 1) == number), _signature)
 
-        def signed(drawn: Column) -> Column:
-            numbers = F.sequence(F.lit(0), F.lit(_SUBSETS_PER_DENSITY - 1).cast("bigint"))
-            return F.transform(numbers, lambda n: let(F.filter(drawn, lambda term: subset_of(term) == n), _signature))
+        return F.transform(F.sequence(F.lit(0), F.lit(_SUBSETS_PER_DENSITY - 1).cast("bigint")), of_subset)
 
-        return let(F.filter(terms, lambda term: subset_of(term) < _SUBSETS_PER_DENSITY), signed)
+    def of_density(draws: range) -> Column:
+        return F.filter(terms, lambda term: F.shiftright(term, 4).bitwiseAND(63).between(draws[0], draws[-1]))
 
-    return F.concat(*(of_density(level, thinning) for level, thinning in enumerate(_THINNINGS)))
+    return F.flatten(F.transform(F.array(*map(of_density, _DENSITIES)), signed))

@@ -1,5 +1,6 @@
 """What the text operators must return, computed in the plainest way."""
 
+import math
 import re
 from collections import Counter
 from fractions import Fraction
@@ -9,6 +10,7 @@ from itertools import accumulate, combinations, pairwise
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
 _BASE_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -166,3 +168,76 @@ def run_summary(words: list[str]) -> tuple:
     written = "".join(f"{start},{length},{period}\n" for start, length, period in runs), collapsed(words, runs)
     strongest = (*best, 1000 * best[1] // best[2]) if best else (None,) * 4
     return len(runs), *strongest, *(sha256(text.encode()).hexdigest() for text in written)
+
+
+def spark_hash(*values: str | int | np.int32) -> int:
+    """Spark's xxhash64, in which each value is hashed with the hash of those before it as the seed."""
+    state = 42
+    for value in values:
+        state = xxh64_intdigest(value.encode() if isinstance(value, str) else np.array(value).tobytes(), state)
+    return state - (state >> 63 << 64)
+
+
+def best_bidder(key: int | None, weights: list[float]) -> int:
+    def bid(shard: int) -> float:
+        bits = spark_hash(*([] if key is None else [str(key)]), np.int32(shard)) % 2**64 >> 12
+        return ((bits + 0.5) / 2**52) ** (1 / weights[shard])
+
+    return max((shard for shard, weight in enumerate(weights) if weight), key=bid)
+
+
+def signatures(text: str, frequencies: Counter, band: range) -> list[int | None]:
+    """The I-Match fingerprint of a text, given in how many texts each term occurs."""
+    known = {spark_hash(np.int32(0), term): frequencies[term] for term in re.findall(r"\w+", text.lower())}
+    in_band = [term for term, count in known.items() if count in band]
+    secondary = sorted(term for term, count in known.items() if count > band[-1])
+    terms = sorted(in_band + secondary[: max(math.ceil((len(in_band) + len(secondary)) / 3) - len(in_band), 0)])
+    subsets = (
+        [term for term in terms if term % 16 == number and low <= term // 16 % 64 < high]
+        for high, low in pairwise((64, 21, 5, 1, 0))
+        for number in range(16)
+    )
+    return [spark_hash(*terms or [text]), *(spark_hash(*subset) if subset else None for subset in subsets)]
+
+
+def likeness(left: list[int | None], right: list[int | None]) -> float:
+    whole, *subsets = (a == b for a, b in zip(left, right, strict=True) if (a, b) != (None, None))
+    return float(np.mean([whole, *subsets[-19:]]))
+
+
+def without_widespread_lines(docs: list[dict], fewest_sites: int) -> list[tuple[int, int, str]]:
+    seen = {(line.strip(), doc["source"]) for doc in docs for line in doc["text"].split("\n")}
+    sites, rows = Counter(line for line, _ in seen), []
+    for doc in docs:
+        lines = doc["text"].split("\n")
+        kept = [line for line in lines if not line.strip() or sites[line.strip()] < fewest_sites]
+        rows.append((doc["doc_id"], len(lines) - len(kept), "\n".join(kept)))
+    return rows
+
+
+def is_kept(text: str, navigation: tuple[str, ...], boilerplate: tuple[str, ...]) -> bool:
+    """The verdict of the quality rules at their default limits."""
+
+    def fails(line: str) -> bool:
+        words = words_of(line)
+        separators = sum(word in "| > >> » › · • / ::".split() for word in words)
+        is_sentence = line.rstrip().rstrip("\"'”’»)]").endswith(tuple(".!?…。！？"))
+        return (
+            separators >= max(0.2 * len(words), 2)
+            or (len(words) <= 8 and (not is_sentence or re.sub(r"^\W+|\W+$", "", line.lower()) in navigation))
+            or (len(words) <= 30 and any(re.search(rf"\b{phrase}\b", line.lower()) for phrase in boilerplate))
+            or len(re.findall(r"[#*$%&|<>~^]+|[!?]{2,}", line)) > 0.4 * len(words)
+        )
+
+    _, chars, *_, base_failed = quality_measures(text)
+    return not base_failed and len("".join(words_of(" ".join(filter(fails, text.split("\n")))))) / chars <= 0.3
+
+
+def text_statistics(text: str) -> tuple[float, ...]:
+    words, lines = words_of(text), list(filter(words_of, text.split("\n")))
+    if not words:
+        return (0.0,) * 11
+    kinds = ("#*$%&|<>~^=_@", set(filter(str.isupper, text)), "0123456789", ".?。", ",;:", "!")
+    per_word = (len("".join(words)), len(set(words)), *(sum(map(text.count, kind)) for kind in kinds))
+    length, distinct, *counted = (count / len(words) for count in per_word)
+    return float(len(words)), length, distinct, len(words) / len(lines), len(set(lines)) / len(lines), *counted

@@ -4,9 +4,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bounceback.llm.fingerprints import as_text, build_lexicon, fingerprint_documents, likeness
+from tests.llm import brute_force
 from tests.llm.support import documents, odd_rows, prose, records_of, tally
 from tests.support import AS_IF_HUGE, rows_of, settings
 
@@ -90,10 +92,20 @@ def test_near_copies_stay_near_however_many_of_their_terms_are_in_the_band(spark
     assert longer.min() > 0.75 and misspelt.min() > 0.9 and set(misspelt[:40]) == {1.0}
 
 
-def test_a_text_of_rare_terms_stays_near_its_edit(spark, lexicon):
-    own, edited, other = ([" ".join(f"w{n}" for n in range(start, start + 200))] for start in (0, 5, 200))
-    [near], [far] = likenesses(spark, lexicon, own, edited, other)
-    assert near > 0.7 and far == 0
+def test_a_text_of_rare_terms_alone_matches_only_its_copies(spark, lexicon):
+    own, edited = ([" ".join(f"w{n}" for n in range(start, start + 200))] for start in (0, 5))
+    assert likenesses(spark, lexicon, own, own, edited).tolist() == [[1.0], [0.0]]
+
+
+def test_signatures_and_likeness_equal_brute_force(spark, lexicon):
+    frequencies = Counter(term for text in TEXTS for term in set(re.findall(r"\w+", text)))
+    texts = [*TEXTS[::3], *(prose(words, 1, vocabulary=300) for words in range(1, 200, 7)), "", "unheard of"]
+    expected = [brute_force.signatures(text, frequencies, range(2, 21)) for text in texts]
+    signed = fingerprint_documents(documents(spark, enumerate(texts)), lexicon)
+    previous = F.coalesce(F.lag("signatures").over(Window.orderBy("doc_id")), "signatures")
+    found = signed.withColumn("other", previous).select("signatures", likeness(F.col("signatures"), F.col("other")))
+    pairs = zip(expected, expected[:1] + expected[:-1], strict=True)
+    assert rows_of(found) == [(own, brute_force.likeness(own, other)) for own, other in pairs]
 
 
 def test_odd_rows_keep_their_places_and_equal_texts_their_fingerprint(spark, lexicon):
