@@ -64,6 +64,19 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     return with_fields(docs, let(lines, lambda judged: _judged_document(judged, rules)))
 
 
+def keeps_enough(text: Column, remains: Column, rules: QualityRules = QualityRules()) -> Column:
+    """Whether what a later step leaves of a text meets the limits on words and on lost characters."""
+
+    def chars(words: Column) -> Column:
+        return F.length(F.concat_ws("", words))
+
+    def judged(words: Column) -> Column:
+        lost_share = let(chars(matches(text, WORD)), lambda whole: (whole - chars(words)) / F.greatest(whole, F.lit(1)))
+        return (F.size(words) >= rules.fewest_words) & (lost_share <= rules.most_lost_share)
+
+    return let(matches(remains, WORD), judged)
+
+
 def _judged_line(line: Column, rules: QualityRules) -> Column:
     def judged(words: Column) -> Column:
         count = F.size(words)

@@ -57,12 +57,19 @@ def assign_shards(rows: DataFrame, weights: Sequence[float], key: str = "doc_id"
     return space.result(slotted, "shard", "slot")
 
 
-def write_shards(rows: DataFrame, path: str, weights: Sequence[float], key: str = "doc_id") -> None:
-    """Publish rows as Parquet under ``path/shard=<n>``. A shard's files, by name, hold its rows in slot order."""
+def write_shards(rows: DataFrame, path: str, weights: Sequence[float], key: str = "doc_id") -> DataFrame:
+    """Publish rows as Parquet with a folder ``shard=<n>`` per shard, and return them as they were stored.
+
+    A shard's files, by name, hold its rows in slot order. Null and repeated keys are placed as in ``assign_shards``,
+    and ``shard`` replaces a column of that name. An empty table is one empty file that has all the columns.
+    """
     record = column_named(key)
-    order = (F.col("shard"), _order(record))
-    ranges = rows.withColumn("shard", shard_of(record, weights)).repartitionByRange(*order)
-    publish(rows.sparkSession, path, ranges.sortWithinPartitions(*order).write.partitionBy("shard").parquet)
+    sharded, order = rows.withColumn("shard", shard_of(record, weights)), (F.col("shard"), _order(record))
+    # The hash of the whole row lets the rows of a hot key spread over several ranges.
+    tie = F.xxhash64(*(column_named(name).cast("string") for name in rows.columns))
+    writer = sharded.repartitionByRange(*order, tie).sortWithinPartitions(*order).write
+    write = writer.parquet if rows.isEmpty() else writer.partitionBy("shard").parquet
+    return rows.sparkSession.read.parquet(publish(rows.sparkSession, path, write))
 
 
 def _order(key: Column) -> Column:

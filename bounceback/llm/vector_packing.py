@@ -85,7 +85,7 @@ def _within(limits: Limits) -> Column:
             )
 
         loss_tokens = F.octet_length(F.replace(example["mask"].cast("string"), F.lit("\x00")))
-        most = F.when(loss_tokens <= limits.loss_tokens, limits.tokens).otherwise(min(limits.tokens, limits.loss_tokens))
+        most = F.least(F.lit(limits.tokens), F.when(loss_tokens > limits.loss_tokens, limits.loss_tokens))
         return let(most, lambda size: F.transform(F.sequence(F.lit(0), length - 1, size), lambda at: part(at, size)))
 
     mask = F.rpad(F.coalesce("loss_mask", F.lit(b"")), length, F.lit(b"\x01"))

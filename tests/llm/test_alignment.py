@@ -69,5 +69,6 @@ def test_texts_without_tokens_give_zeros_and_an_empty_table_no_rows(spark, encod
 def test_tied_links_are_all_best(spark):
     links = [[(1, 7), (2, 7), (3, 7)], [(1, 7), (2, 7), (3, 8)], None]
     aligned = literal_frame(spark, enumerate(map(as_stored, links)), "n int, links binary")
-    assert sorted(rows_of(count_links(aligned))) == [(1, 7, 2, True), (2, 7, 2, True), (3, 7, 1, False), (3, 8, 1, True)]
+    counted = sorted(rows_of(count_links(aligned)))
+    assert counted == [(1, 7, 2, True), (2, 7, 2, True), (3, 7, 1, False), (3, 8, 1, True)]
     assert sorted(rows_of(score_links(aligned))) == [(0, 3, 2, 5), (1, 3, 3, 5), (2, 0, 0, 0)]

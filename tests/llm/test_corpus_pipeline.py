@@ -4,7 +4,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.brute_force import sequence_fills, token_bytes
 from tests.llm.support import CLASHING, documents, odd_rows, prose, records_of, tally
-from tests.support import Stop
+from tests.support import Stop, files_of, rows_of
 
 FOOTER = "Thanks for reading this page."
 
@@ -31,7 +31,7 @@ def test_each_stage_takes_effect_and_a_stopped_run_resumes(spark, tokenizer, tmp
     monkeypatch.setattr(corpus_pipeline, "apply_quality_rules", stop)
     pieces = corpus_pipeline.run_into(spark, str(tmp_path), str(tmp_path / "out")).toArrow().to_pylist()
 
-    stages = [pq.read_table(tmp_path / "out" / name).to_pylist() for name, _ in corpus_pipeline.STAGES[:-1]]
+    stages = [pq.read_table(files_of(tmp_path / "out" / name)).to_pylist() for name, _ in corpus_pipeline.STAGES[:-1]]
     assert [len(kept) for kept in stages] == [9, 9, 7, 7]
     for row in (row for kept in stages for row in kept):
         assert list(row) == ["doc_id", "text", "lang", "source", "n_chars"] and row["n_chars"] == len(row["text"])
@@ -44,6 +44,14 @@ def test_each_stage_takes_effect_and_a_stopped_run_resumes(spark, tokenizer, tmp
         assert b"".join(tokens for _, tokens in own) == token_bytes(tokenizer, text, 2)
 
 
+def test_near_copies_on_five_sources_leave_one_document_and_no_stubs(spark):
+    article = "\n".join(prose(100, n) for n in range(5))
+    rows = [(n, f"{article}\n{prose(8 * n, 50 + n)}", "en", f"site {n}") for n in range(5)]
+    rows += [(10 + n, f"{prose(18 + n, 10 + n)}\n{FOOTER}", "en", f"site {n}") for n in range(5)]
+    kept = corpus_pipeline.remove_boilerplate(spark, documents(spark, rows), "").select("doc_id", "text")
+    assert sorted(rows_of(kept)) == [rows[0][:2], rows[5][:2], *((10 + n, prose(18 + n, 10 + n)) for n in (2, 3, 4))]
+
+
 @pytest.mark.parametrize(
     ("name", "row_count"), [("quality_rules", 6), ("line_dedup", 12), ("near_duplicates", 10), ("personal_data", 12)]
 )

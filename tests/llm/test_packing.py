@@ -68,4 +68,5 @@ def test_sequences_hold_every_token_of_odd_rows(spark, vocabulary, tokenizer):
 
 
 def test_an_empty_table_stays_empty(spark, vocabulary):
-    assert records_of(pack_pieces(cut_into_pieces(documents(spark, []), vocabulary, 8, 2), 8)) == []
+    pieces = pack_pieces(cut_into_pieces(documents(spark, []), vocabulary, 8, 2), 8)
+    assert records_of(pieces) == records_of(assemble_sequences(pieces)) == []

@@ -3,9 +3,12 @@ from collections import Counter
 
 import pytest
 
-from bounceback.llm.quality_classifier import Condition, RuleEnsemble, fit_rule_ensemble
+from bounceback.llm.expressions import whole_text
+from bounceback.llm.quality_classifier import Condition, RuleEnsemble, fit_rule_ensemble, text_statistics
 from bounceback.operators.frames import literal_frame
+from tests.llm import brute_force
 from tests.llm.support import CLASHING, documents, odd_rows, prose, records_of, tally
+from tests.support import assert_same_rows, rows_of
 
 LABELS = "doc_id bigint, quality int"
 
@@ -27,6 +30,13 @@ def test_few_rules_learn_a_conjunction_and_hold_on_unseen_texts(spark):
     assert len(ensemble.weighted_rules) < 25 and any(len(rule) > 1 for _, rule in ensemble.weighted_rules)
 
 
+def test_statistics_equal_brute_force(spark, sample_texts):
+    rows = odd_rows() + list(sample_texts.items())
+    measured = documents(spark, rows).select("doc_id", text_statistics(whole_text()).alias("all"))
+    expected = [(row[0], *brute_force.text_statistics(row[1] or "")) for row in rows]
+    assert_same_rows(rows_of(measured.select("doc_id", "all.*")), expected)
+
+
 def test_rules_compile_to_the_sum_of_their_weights(spark):
     long_and_plain = (Condition("words", True, 2.0), Condition("symbols_per_word", False, 0.0))
     ensemble = RuleEnsemble(-1.0, ((3.0, long_and_plain), (-0.5, (Condition("word_length", False, 1.0),))))

@@ -6,9 +6,10 @@ from fractions import Fraction
 from hashlib import sha256
 
 import duckdb
+import pandas as pd
 import pytest
 
-from bounceback.llm import queries
+from bounceback.llm import quality_rules, queries
 from tests.llm import brute_force
 from tests.support import assert_same_rows, pairwise_auc, rows_of
 
@@ -28,9 +29,18 @@ def test_results_equal_their_sql(spark, medium_folder, query, statement):
         assert_same_rows(rows_of(query(spark, medium_folder).select(expected.columns)), expected.fetchall())
 
 
-def test_line_rules_keep_good_documents_and_reject_junk(spark, medium_folder, sample_labels):
-    verdicts = queries.quality_verdicts(spark, medium_folder)
-    kept = dict(rows_of(verdicts.where("NOT base_failed").select("doc_id", "kept")))
+def test_line_removal_equals_brute_force(spark, medium_folder):
+    docs = pd.read_parquet(f"{medium_folder}/documents.parquet").to_dict("records")
+    expected = brute_force.without_widespread_lines(docs, 5)
+    assert any(removed for _, removed, _ in expected)
+    assert_same_rows(rows_of(queries.cross_site_line_removal(spark, medium_folder)), expected)
+
+
+def test_line_rules_keep_good_documents_and_reject_junk(spark, medium_folder, sample_texts, sample_labels):
+    verdicts = rows_of(queries.quality_verdicts(spark, medium_folder).select("doc_id", "kept", "base_failed"))
+    phrases = quality_rules._NAVIGATION, quality_rules._BOILERPLATE
+    assert all(is_kept == brute_force.is_kept(sample_texts[doc_id], *phrases) for doc_id, is_kept, _ in verdicts)
+    kept = {doc_id: is_kept for doc_id, is_kept, base_failed in verdicts if not base_failed}
     outcomes = Counter((label, kept[doc_id]) for doc_id, label in sample_labels.items() if doc_id in kept)
     assert outcomes[1, False] <= 0.01 * outcomes[1, True] and outcomes[0, True] <= 0.1 * outcomes[0, False]
 
@@ -91,13 +101,20 @@ def test_sequences_are_nearly_full(spark, medium_folder, sample_texts, tokenizer
     assert len(fills) <= 1.005 * brute_force.best_fit_decreasing([piece["length"] for piece in pieces], 1024)
 
 
-def test_scores_separate_the_held_out_labels(spark, medium_folder, sample_texts, sample_labels):
+def test_scores_separate_the_held_out_labels(spark, medium_folder, sample_texts, sample_labels, tmp_path):
     scores = queries.quality_scores(spark, medium_folder).toPandas()
     assert sorted(scores.doc_id) == sorted(sample_texts) and (scores.predicted == (scores.score >= 0.3)).all()
     assert list(scores.held_out) == [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in scores.doc_id]
     unseen = scores.assign(label=scores.doc_id.map(sample_labels)).query("held_out").dropna()
     assert pairwise_auc(unseen.label, unseen.score) > 0.95 and (unseen.label == unseen.predicted).mean() > 0.95
 
+    labels = pd.read_parquet(f"{medium_folder}/labels.parquet")
+    flipped = labels.quality.mask(labels.doc_id.isin(unseen.doc_id), 1 - labels.quality)
+    labels.assign(quality=flipped).to_parquet(tmp_path / "labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{medium_folder}/documents.parquet")
+    again = queries.quality_scores(spark, str(tmp_path)).toPandas()
+    assert list(again.score) == pytest.approx(list(scores.score))
+
 
 def test_long_sequences_hold_every_id_once_with_little_padding(spark, medium_folder, sample_texts, tokenizer):
     segments = queries.vector_packed_sequences(spark, medium_folder).toArrow().to_pylist()

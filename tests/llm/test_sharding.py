@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from bounceback.llm.sharding import assign_shards, shard_of, write_shards
+from tests.llm.brute_force import best_bidder
 from tests.llm.support import CLASHING, documents, odd_rows, records_of, tally
-from tests.support import rows_of
+from tests.support import files_of, rows_of
 
 
 def test_shares_follow_the_weights_and_a_change_moves_only_what_it_must(spark):
@@ -32,13 +33,21 @@ def test_written_shards_hold_their_rows_in_slot_order(spark, tmp_path):
     write_shards(docs, str(tmp_path / "shards"), [1, 1, 2])
     written = [
         (int(file.parent.name.removeprefix("shard=")), doc_id)
-        for file in sorted(tmp_path.glob("shards/shard=*/*.parquet"))
+        for file in sorted(files_of(tmp_path / "shards").glob("shard=*/*.parquet"))
         for doc_id in pq.read_table(file)["doc_id"].to_pylist()
     ]
     manifest = assign_shards(docs.withColumn("doc_id", F.col("doc_id").cast("int")).repartition(5), [1, 1, 2])
     assert written == rows_of(manifest.orderBy("shard", "slot").select("shard", "doc_id"))
 
 
+@pytest.mark.parametrize("rows", [odd_rows() + [(n, "x") for n in range(10, 300)], []], ids=["odd", "empty"])
+def test_each_written_row_lies_in_the_shard_of_the_best_bid(spark, tmp_path, rows):
+    weights = [1, 0, 2.5, 0.5]
+    written = write_shards(documents(spark, rows, (*CLASHING, "shard")), str(tmp_path), weights)
+    expected = Counter((*row[:2], best_bidder(row[0], weights)) for row in rows)
+    assert "shard" in written.columns and tally(records_of(written), "doc_id", "text", "shard") == expected
+
+
 def test_an_empty_table_stays_empty(spark):
     assert records_of(assign_shards(documents(spark, []), [1, 1])) == []
 

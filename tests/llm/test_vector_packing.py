@@ -118,11 +118,11 @@ def test_documents_are_packed_whole(spark, vocabulary, tokenizer, rows):
 def test_only_answers_bear_loss_and_an_endless_conversation_comes_in_parts(spark, vocabulary, tokenizer):
     def joined(*turns: str) -> tuple[bytes, bytes]:
         tokens = [token_bytes(tokenizer, turn, 1) for turn in turns]
-        masks = (bytes([turn.startswith("assistant")]) * (len(own) // 4) for turn, own in zip(turns, tokens, strict=True))
+        masks = (bytes(["assistant" in turn]) * (len(own) // 4) for turn, own in zip(turns, tokens, strict=True))
         return b"".join(tokens), b"".join(masks)
 
-    turns = [(1, 1, "assistant", "Blue."), (1, 0, "user", "Which colour?"), (1, None, None, None), (None, 0, "user", "")]
-    turns += [(2, 5, "assistant", "Yes")] * 300
+    turns = [(1, 1, "assistant", "Blue."), (1, 0, "user", "Which colour?"), (1, None, None, None)]
+    turns += [(None, 0, "user", "")] + [(2, 5, "assistant", "Yes")] * 300
     with settings(spark, AS_IF_HUGE):
         table = literal_frame(spark, [(*turn, "extra") for turn in turns], TURNS)
         part_tokens = 100 * len(joined("assistant: Yes")[1])
