@@ -14,13 +14,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bounceback.llm.expressions import WORD
 from bounceback.llm.frames import Workspace, text_job
 from bounceback.llm.jaccard_join import JaccardJoin
 from bounceback.llm.line_dedup import remove_widespread_lines
 from bounceback.llm.packing import cut_into_pieces, pack_pieces
 from bounceback.llm.personal_data import find_personal_data
-from bounceback.llm.quality_rules import apply_quality_rules
+from bounceback.llm.quality_rules import apply_quality_rules, keeps_enough
 from bounceback.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, read_documents
 from bounceback.llm.vocabulary import Vocabulary, default_tokenizer
 from bounceback.session import start_session
@@ -42,15 +41,17 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each line that five sources share from all but its first document, and drop what loses every word.
+    """Remove each line that five sources share from all but its first document, and drop the stubs that this leaves.
 
-    Null and empty texts have nothing to lose and stay. Repeated rows are cleaned alike.
+    A document that loses lines meets the quality rules' limits on words and on lost text again. So a mirrored article
+    with a line of its own goes here, since its remains would no longer pass for a near copy. Null and empty texts have
+    nothing to lose and stay. Repeated rows are cleaned alike.
     """
     space = Workspace(docs, "doc_id", "text", "source")
     with text_job(spark):
         cleaned = remove_widespread_lines(space.rows, keep_first=True)
-    has_content = (F.col("n_removed_lines") == 0) | F.col("clean_text").rlike(WORD)
-    return _rewritten(space, cleaned.where(has_content), "clean_text")
+    is_whole = (F.col("n_removed_lines") == 0) | keeps_enough(F.col("text"), F.col("clean_text"))
+    return _rewritten(space, cleaned.where(is_whole), "clean_text")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
