@@ -6,7 +6,7 @@ as ``M/d/yy`` and leave nulls empty. Each file has its own line end (CRLF, LF or
 large table as many files.
 
 Headers are read by tasks too, each to the end of its record however long that is, and compared as a table. Only
-the few files that cannot be read along with the others are ever singled out by name.
+the files that cannot be read in the same way as most are singled out by name.
 """
 
 import csv
@@ -14,6 +14,7 @@ import re
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -121,15 +122,16 @@ def _literal(paths: Iterable[str]) -> list[str]:
 def _headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Each ``source_file`` that is not empty, with the ``names`` in its header and the ``line_end`` to read it with.
 
-    Left to find the line end, the reader would rewrite the line breaks in fields. Given CRLF it accepts LF too.
-    Only the first lines of each file are read, and more of them for as long as some header may go on.
+    Left to find the line end, the reader would rewrite the line breaks in fields. Only the first lines of each file
+    are read, and more of them for as long as some header may go on.
     """
 
     def header_in(opening: bytes) -> tuple[list[str], str, bool]:
         lines = opening.splitlines(keepends=True)
         records = csv.reader(line.decode("utf-8-sig", "replace") for line in lines)
         names = next(filter(None, records), [])
-        return names, "\r" if lines[records.line_num - 1].endswith(b"\r") else "\r\n", records.line_num == len(lines)
+        line = lines[records.line_num - 1]
+        return names, line.removeprefix(line.rstrip(b"\r\n")).decode(), records.line_num == len(lines)
 
     @F.arrow_udf("names array<string>, line_end string, is_last boolean")
     def parsed(openings: pa.Array) -> pa.Array:
@@ -170,7 +172,7 @@ def _read(
     unusual = dict(headers.where(~F.col("line_end").eqNullSafe(usual)).select("source_file", "line_end").collect())
     options = {**_READ_OPTIONS, "maxColumns": len(schema) + _SPARE_FIELDS, **options}
     for line_end in filter(None, line_ends):
-        rows = spark.read.csv(_literal(paths), schema, lineSep=line_end, **options)
-        file = rows.metadataColumn("_metadata")["file_path"]
-        own = file.isin([name for name, its_end in unusual.items() if its_end == line_end])
-        yield rows.where(~file.isin(list(unusual)) if line_end == usual else own).select("*", *more)
+        own_paths = paths if line_end == usual else [unquote(file) for file, end in unusual.items() if end == line_end]
+        rows = spark.read.csv(_literal(own_paths), schema, lineSep=line_end, **options)
+        others = list(unusual) if line_end == usual else []
+        yield rows.where(~rows.metadataColumn("_metadata")["file_path"].isin(others)).select("*", *more)

@@ -88,4 +88,4 @@ def test_other_encounters_are_not_shuffled_and_a_hot_stay_is_reduced_first(spark
     dates = ("DATE '2019-01-02' AS admit_date", "DATE '2019-01-03' AS discharge_date")
     stays = spark.range(0, 300_000, 101).selectExpr(f"id AS {ENCOUNTER}", *dates)
     (plain, all_moved), (sieved, moved) = summed(False), summed(True)
-    assert sieved == plain and moved < 6000 and all_moved > 200_000
+    assert sieved == plain and 0 < moved < 0.02 * all_moved
