@@ -26,7 +26,7 @@ _WORD = r"[\p{L}\p{N}]++(?:\.\p{N}++)*+"
 _HOLDER = r"copyright (?:\(c\)|©|[0-9]{4})[^\n]{0,80}?(?=all rights reserved|\.\s|\n|\z)"
 _SPELLINGS = {"licenc": "licens", "https:": "http:"}
 # "v2", "v. 2.0" and "version 2.0" all become "version 2".
-_VERSIONS = {r"\.(?<=[0-9]\.)0(?!\.?[0-9])": "", r"v(?<!\wv)\.? ?(?=[0-9])": "version "}
+_VERSIONS = {r"\.(?<=[0-9]\.)0(?!\.?[0-9])": "", r"v(?<!\wv)\W*+(?=[0-9])": "version "}
 _SENTENCE_BREAK = r"[.!?]\s++|\n"
 _TEMPLATE_TYPE = """array<struct<
     licence: string, bigrams: array<bigint>, required: array<bigint>, verbatim: boolean, unless: array<bigint>>>"""
