@@ -1,10 +1,13 @@
 """Linear models of the days between a patient's stays."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bounceback.columns import CATEGORIES, ENCOUNTER, GAP, numeric_features
 from bounceback.models import splits
+from bounceback.models.absorption import AbsorbingDesign
 from bounceback.models.encoding import Encoder
 from bounceback.models.least_squares import Design, LinearFit
 from bounceback.models.spec import DEFAULT_MODELS, ModelSpec
@@ -12,6 +15,9 @@ from bounceback.operators.metrics import error_measures
 from bounceback.session import computed_once
 from bounceback.sources.storage import checkpointed
 
+ABSORB_SETTING = "spark.bounceback.absorbedValues"
+_DEFAULT_ABSORBED_VALUES = 500
+
 
 class RegressionStudy:
     """The fits on one extract, each computed on first use. The label and identifiers are no inputs."""
@@ -22,7 +28,7 @@ class RegressionStudy:
         self._rows = known.selectExpr(ENCOUNTER, GAP, *numeric_features(extract), *CATEGORIES)
 
     @computed_once
-    def design(self) -> Design:
+    def design(self) -> Design | AbsorbingDesign:
         """All stays that have a number of days, for fits that explain rather than predict."""
         return _design(self._rows)
 
@@ -47,8 +53,14 @@ class RegressionStudy:
         return predicted.withColumn("absolute_residual", F.abs(F.col(GAP) - F.col("predicted_days")))
 
 
-def _design(rows: DataFrame) -> Design:
-    return Design.of(rows.distinct(), Encoder.fit(rows, numeric_features(rows)), GAP)
+def _design(rows: DataFrame) -> Design | AbsorbingDesign:
+    """The widest category is absorbed once it has ``spark.bounceback.absorbedValues`` values. The fits are the same."""
+    encoder = Encoder.fit(rows, numeric_features(rows))
+    fewest = int(rows.sparkSession.conf.get(ABSORB_SETTING, str(_DEFAULT_ABSORBED_VALUES)))
+    for category, values in Counter(slot.column for slot in encoder.slots if slot.value is not None).most_common(1):
+        if values >= fewest:
+            return AbsorbingDesign.of(rows.distinct(), encoder, GAP, category)
+    return Design.of(rows.distinct(), encoder, GAP)
 
 
 def prediction_errors(predictions: DataFrame, *by: str) -> DataFrame:
