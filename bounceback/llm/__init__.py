@@ -1,4 +1,4 @@
-"""Preparing text for language-model training: cleaning, deduplication, tokenising, packing and sharding.
+"""Preparing text for language-model training: cleaning, deduplication, tokenising, alignment, packing and sharding.
 
 The operators take a table of documents with ``doc_id`` (an integer) and ``text``. Unless its docstring says
 otherwise, each of them

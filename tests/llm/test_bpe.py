@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from bounceback.llm.bpe import decode_documents, encode_documents, word_table
+from bounceback.llm.frames import text_job
 from bounceback.llm.vocabulary import Vocabulary
 from bounceback.operators.frames import literal_frame
 from tests.llm.brute_force import token_bytes
@@ -22,6 +23,15 @@ def test_ids_equal_the_tokenizers_and_decode_to_the_text(spark, vocabulary, toke
     assert tally(result, "doc_id", "tokens", "text") == tally(result, "doc_id", "tokens", "at_once") == expected
 
 
+def test_operators_leave_the_session_as_it_was(spark, vocabulary):
+    before = spark.conf.getAll
+    with text_job(spark):
+        tuned = spark.conf.getAll
+        assert encode_documents(documents(spark, [(1, "a cat")]), vocabulary).count() == 1
+        assert spark.conf.getAll == tuned != before
+    assert before.items() <= spark.conf.getAll.items()
+
+
 def test_each_distinct_word_is_in_the_table_once(spark, vocabulary):
     table = word_table(documents(spark, [(1, "a cat, a cat"), (2, "a cat")]), vocabulary)
     assert sorted(rows_of(table.select("word", "count"))) == [(" a", 1), (" cat", 3), (",", 1), ("a", 2)]
