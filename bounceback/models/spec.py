@@ -27,7 +27,7 @@ class ModelSpec:
 
     forest_trees: int = 5
     top_forest_trees: int = 100
-    # Forests and the feature sweep learn from a random draw of at most this many labelled stays. A deep tree has
+    # Forest classifiers and the feature sweep learn from a draw of at most this many labelled stays. A deep tree has
     # a leaf for every few stays and the sweep 360 margins per stay, so this bounds their memory.
     most_fit_rows: int = 200_000
     # The forest that predicts days. Its targets are noisy, so its leaves average over many stays.
