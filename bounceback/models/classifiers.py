@@ -30,7 +30,7 @@ from bounceback.functions.numbers import constants, flag
 from bounceback.models.encoding import Encoder
 from bounceback.models.spec import ModelSpec
 from bounceback.models.splits import labelled_stays, random_stays
-from bounceback.operators.frames import unpivoted
+from bounceback.operators.frames import literal_frame, unpivoted
 from bounceback.operators.metrics import roc_auc
 from bounceback.sources.storage import checkpointed, resolved
 
@@ -47,6 +47,11 @@ def tasks_for(rows: int) -> int:
     return max(1, math.ceil(math.sqrt(rows / 1000)), math.ceil(rows / _MOST_ROWS_PER_TASK))
 
 
+def laid_out(stays: DataFrame, count: int) -> DataFrame:
+    """So many stays, stored for a fit. MLlib draws by position, so the keys fix the layout."""
+    return checkpointed(stays.repartition(tasks_for(count), ENCOUNTER).sortWithinPartitions(ENCOUNTER))
+
+
 @dataclass(frozen=True)
 class EncodedSet:
     """Labelled stays as ``label`` and ``features``, stored for the many passes that fitting takes."""
@@ -58,12 +63,11 @@ class EncodedSet:
 
     @classmethod
     def of(cls, rows: DataFrame, encoder: Encoder) -> Self:
-        """Encode each stay of the rows once. MLlib draws by position, so the keys fix the layout."""
+        """Encode each stay of the rows once."""
         size, positives = labelled_stays(rows).selectExpr("count(*)", f"count_if({LABEL} = 1)").first()
-        stays = labelled_stays(rows, encoder.columns)
-        laid_out = stays.repartition(tasks_for(size), ENCOUNTER).sortWithinPartitions(ENCOUNTER)
         label = F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES)
-        return cls(encoder, checkpointed(encoder.encode(laid_out, ENCOUNTER, label)), size, positives)
+        encoded = encoder.encode(labelled_stays(rows, encoder.columns), ENCOUNTER, label)
+        return cls(encoder, laid_out(encoded, size), size, positives)
 
     def where(self, condition: Column) -> Self:
         """The stays that meet a condition on their key."""
@@ -75,8 +79,7 @@ class EncodedSet:
         if self.size <= stays:
             return self
         drawn = self.where(random_stays(self.rows, stays, seed, "fitted"))
-        laid_out = drawn.rows.repartition(tasks_for(stays), ENCOUNTER).sortWithinPartitions(ENCOUNTER)
-        return replace(drawn, rows=checkpointed(laid_out))
+        return replace(drawn, rows=laid_out(drawn.rows, stays))
 
     def keeping(self, indexes: Sequence[int]) -> Self:
         """The same stays with only these slots, in their present order."""
@@ -107,8 +110,8 @@ class Classifier:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the encoding, and the model in MLlib's own format."""
-        self.encoder.save(spark, f"{path}/encoding")
-        PipelineModel([self.model] if self.model else []).save(f"{path}/model")
+        self.encoder.save(f"{path}/encoding")
+        PipelineModel([self.model] if self.model else []).write().session(spark).save(f"{path}/model")
 
     @property
     def tree_count(self) -> int:
@@ -118,7 +121,13 @@ class Classifier:
     def importances(self) -> list[float]:
         """Each slot's share of the split gain; all 0 if no tree has a split."""
         shares = self.model.featureImportances.toArray().tolist() if self.model else []
-        return shares + [0.0] * (len(self.encoder.slots) - len(shares))
+        return shares + [0.0] * (self.encoder.size - len(shares))
+
+    def used_slots(self) -> DataFrame:
+        """The ``slot_name`` and ``importance`` of each slot that a tree splits on."""
+        used = [(index, share) for index, share in enumerate(self.importances()) if share]
+        shares = literal_frame(self.encoder.table.sparkSession, used, "slot_index int, importance double")
+        return self.encoder.named(shares).select("slot_name", "importance")
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Each stay once, with the ``probability`` of label 1 and a ``prediction`` that is 1 above a half.

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 
 from bounceback.columns import ENCOUNTER, GAP, PATIENT, numeric_features
 from bounceback.models import splits
-from bounceback.models.classifiers import BINS, tasks_for
+from bounceback.models.classifiers import BINS, laid_out
 from bounceback.models.encoding import Encoder
 from bounceback.models.spec import DEFAULT_MODELS, ModelSpec
-from bounceback.sources.storage import checkpointed
 
 _SHOWN = (ENCOUNTER, PATIENT, "set_name", GAP)
 
@@ -26,9 +25,7 @@ def predict_days(stays: DataFrame, spec: ModelSpec = DEFAULT_MODELS) -> DataFram
     days = F.lit(None).cast("double")
     if size:
         encoder = Encoder.fit(train, numeric_features(train))
-        # MLlib draws by position, so the keys fix the layout.
-        laid_out = train.repartition(tasks_for(size), ENCOUNTER).sortWithinPartitions(ENCOUNTER)
-        forest = _forest(spec).fit(checkpointed(encoder.encode(laid_out, GAP)))
+        forest = _forest(spec).fit(laid_out(encoder.encode(train, ENCOUNTER, GAP), size))
         returning = forest.transform(encoder.encode(returning, *_SHOWN))
         # A mean of leaves can leave the range of its targets only by rounding.
         days = F.least(F.greatest("prediction", F.lit(fewest)), F.lit(most))

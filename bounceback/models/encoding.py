@@ -2,101 +2,168 @@
 
 Null and non-finite numbers become 0. Values are exact text, ordered by code point, and a null or unseen
 value leaves all slots of its category 0. MLlib's indexer and encoder are not used because they reject
-empty text and order values by UTF-16 units. A value finds its slot in a hash table and rows are sparse
-vectors, so a row costs the same however many slots there are.
+empty text, order values by UTF-16 units and hold every value on the driver. Here the slots stay a table,
+a value finds its slot by a join, and rows are sparse vectors, however many slots there are.
 """
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple, Self
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bounceback.columns import CATEGORIES, NUMERIC_FEATURES
 from bounceback.functions.numbers import constants, doubles, finite_or_zero, is_finite
-from bounceback.functions.text import sql_name, sql_text
+from bounceback.functions.text import sql_name
 from bounceback.operators.frames import literal_frame, name_at, union_all, unpivoted
 from bounceback.operators.ordered import numbered
 from bounceback.operators.profiling import text_values
+from bounceback.operators.skew import fits_broadcast
 from bounceback.session import computed_once
 from bounceback.sources.storage import staged
 
+_STORED_COLUMNS = ("slot_index", "source_column", "category_value")
+_SHORT_ROW_BYTES = 32
 
-class Slot(NamedTuple):
-    """One column of the design matrix: a numeric feature, or one value of a category."""
 
-    column: str
-    value: str | None = None
+class Block(NamedTuple):
+    """The consecutive slots that one column fills. In ``short_rows``, a long value counts as several rows."""
 
-    @property
-    def name(self) -> str:
-        """``column`` or ``column=value``."""
-        return self.column if self.value is None else f"{self.column}={self.value}"
+    column: str
+    slots: range
+    is_category: bool
+    short_rows: int
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Encoder:
-    """The slots that a model was trained on, numeric ones first. Like the model, it has one entry per slot."""
+    """The slots that a model was trained on, numeric ones first, as a ``table`` on shared storage.
+
+    The table has ``slot_index``, ``source_column``, ``category_value`` and ``slot_name``. The driver knows one
+    ``Block`` per column, and no value. A fitted table is scratch data, so ``save`` it to use it in another job.
+    """
 
-    slots: tuple[Slot, ...]
+    table: DataFrame
+    blocks: tuple[Block, ...]
 
     @classmethod
     def fit(
         cls, rows: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES, categories: Sequence[str] = CATEGORIES
     ) -> Self:
         """Learn the category values from the given rows. None is left out, however rare."""
-        values = text_values(rows, categories).distinct().collect()
-        return cls((*map(Slot, numeric), *(Slot(categories[position], value) for position, value in sorted(values))))
+        return cls._of(staged(vocabulary(rows, numeric, categories).select(*_STORED_COLUMNS), "slots"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        """The encoder that ``save`` wrote."""
-        return cls(tuple(Slot(column, value) for _, column, value in sorted(spark.read.parquet(path).collect())))
+        """The encoder that ``save`` wrote. It goes on reading its table from there."""
+        return cls._of(spark.read.parquet(path))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the slots as a small table."""
-        rows = [(index, *slot) for index, slot in enumerate(self.slots)]
-        schema = "slot_index int, source_column string, category_value string"
-        literal_frame(spark, rows, schema).coalesce(1).write.parquet(path)
+    @classmethod
+    def _of(cls, stored: DataFrame) -> Self:
+        table = stored.withColumn("slot_name", F.concat_ws("=", "source_column", "category_value"))
+        per_column = table.groupBy("source_column").agg(
+            F.min("slot_index"),
+            F.max("slot_index") + 1,
+            F.count("category_value") > 0,
+            F.sum(F.ceil(F.octet_length("slot_name") / _SHORT_ROW_BYTES)),
+        )
+        blocks = (Block(column, range(start, stop), *rest) for column, start, stop, *rest in per_column.collect())
+        return cls(table, tuple(sorted(blocks, key=lambda block: block.slots.start)))
+
+    def save(self, path: str) -> None:
+        """Write a lasting copy of the table."""
+        self.table.select(*_STORED_COLUMNS).write.parquet(path)
 
     @property
-    def names(self) -> list[str]:
-        """The slots' names, in order."""
-        return [slot.name for slot in self.slots]
+    def size(self) -> int:
+        """The number of slots."""
+        return sum(len(block.slots) for block in self.blocks)
 
     @property
     def columns(self) -> list[str]:
         """The columns that the slots are filled from."""
-        return list(dict.fromkeys(slot.column for slot in self.slots))
+        return [block.column for block in self.blocks]
+
+    @property
+    def category_slots(self) -> dict[str, range]:
+        """The slot indexes of each category that has a value."""
+        return {block.column: block.slots for block in self.blocks if block.is_category}
+
+    @computed_once
+    def names(self) -> list[str]:
+        """Every slot's name, in order, for models that hold a term per slot on the driver. Others use ``named``."""
+        return [name for _, name in sorted(self.table.select("slot_index", "slot_name").collect())]
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """Rows that have a ``slot_index``, with its ``slot_name``: ``column`` or ``column=value``."""
+        return rows.join(self.table.select("slot_index", "slot_name"), "slot_index")
 
     def keeping(self, indexes: Iterable[int]) -> Self:
         """An encoder of only these slots, in their present order."""
-        return type(self)(tuple(self.slots[index] for index in sorted(indexes)))
+        places = literal_frame(self.table.sparkSession, enumerate(sorted(indexes)), "place int, slot_index int")
+        kept = self.table.join(places, "slot_index").withColumn("slot_index", F.col("place"))
+        return self._of(staged(kept.select(*_STORED_COLUMNS), "slots"))
 
     def encode(self, rows: DataFrame, *keep: Column | str) -> DataFrame:
-        """The ``keep`` columns, and each row's slots as the MLlib vector ``features``."""
-        numeric = [slot.column for slot in self.slots if slot.value is None]
-        categories = [column for column in self.columns if column not in numeric]
-        named_values = ", ".join(f"{sql_text(column + '=')} || {sql_name(column)}" for column in categories)
+        """The ``keep`` columns, and each row's slots as the MLlib vector ``features``, in no particular order.
+
+        The smallest categories share one broadcast, as far as ``spark.bounceback.broadcastRows`` allows. Each
+        other one takes a shuffle of both sides, in which adaptive execution splits the rows of frequent values.
+        """
+        numeric = [block.column for block in self.blocks if not block.is_category]
+        starts = {column: slots.start for column, slots in self.category_slots.items()}
+        keys = [_key(F.lit(column), F.col(sql_name(column))).alias(f"_key_{start}") for column, start in starts.items()]
+        # As one vector, the numbers pass through the joins far faster than as a column each.
         numbers = array_to_vector(F.transform(doubles(numeric), finite_or_zero))
-        parts = rows.select(
-            *keep,
-            numbers.alias("_numbers", metadata={"ml_attr": {"num_attrs": len(numeric)}}),
-            F.expr(f"array_compact(CAST(array({named_values}) AS array<string>)) AS _values"),
-        )
-        if categories:
-            parts = self._indicators.transform(parts)
-        blocks = ["_numbers"] * bool(numeric) + ["_indicators"] * bool(categories)
-        assembled = VectorAssembler(inputCols=blocks, outputCol="features").transform(parts)
-        return assembled.drop("_numbers", "_values", "_indicators")
-
-    @computed_once
-    def _indicators(self) -> CountVectorizerModel:
-        names = [slot.name for slot in self.slots if slot.value is not None]
-        return CountVectorizerModel.from_vocabulary(names, inputCol="_values", outputCol="_indicators")
+        rows = rows.select(*keep, _sized(numbers, "_numbers", len(numeric)), *keys)
+        kept = [sql_name(name) for name in rows.columns[: len(keep)]]
+        for block, lookup in self._lookups():
+            key = f"_key_{block.slots.start}"
+            rows = rows.join(lookup.toDF(key, f"_slot_{block.slots.start}"), key, "left")
+        if starts:
+            found = F.array(*(F.col(f"_slot_{start}") - len(numeric) for start in starts.values()))
+            values = self.size - len(numeric)
+            rows = rows.select(*kept, "_numbers", _sized(_ones_at(found, values), "_indicators", values))
+        parts = ["_numbers"] * bool(numeric) + ["_indicators"] * bool(starts)
+        assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(rows)
+        return assembled.select(*kept, _sized(F.col("features"), "features", self.size))
+
+    def _lookups(self) -> list[tuple[Block, DataFrame]]:
+        """Each category with its side of the join. Broadcast ones come first, so that no shuffle moves their text."""
+
+        def lookup(blocks: Sequence[Block]) -> DataFrame:
+            values = self.table.where(F.col("source_column").isin([block.column for block in blocks]))
+            return values.select(_key(F.col("source_column"), F.col("category_value")), "slot_index")
+
+        categories = sorted((block for block in self.blocks if block.is_category), key=lambda block: block.short_rows)
+        totals = accumulate(block.short_rows for block in categories)
+        small = [block for block, total in zip(categories, totals) if fits_broadcast(self.table.sparkSession, total)]
+        shared = F.broadcast(lookup(small))
+        return [(block, shared if block in small else lookup([block])) for block in categories]
+
+
+def _key(column: Column, value: Column) -> Column:
+    """A text that only this value of this column has, whatever characters the two hold."""
+    return F.concat(F.concat_ws(":", F.length(column), column), value.cast("string"))
+
+
+def _sized(vector: Column, name: str, size: int) -> Column:
+    return vector.alias(name, metadata={"ml_attr": {"num_attrs": size}})
+
+
+def _ones_at(indexes: Column, size: int) -> Column:
+    """A sparse vector that is 1 at the ascending indexes that are not null. In SQL, only the JSON reader builds one."""
+    places = F.array_join(indexes.cast("array<string>"), ",")
+    ones = F.array_join(F.transform(indexes, lambda index: F.when(index.isNotNull(), "1")), ",")
+    opening = f'{{"vector":{{"type":0,"size":{size},"indices":['
+    written = F.concat(F.lit(opening), places, F.lit('],"values":['), ones, F.lit("]}}"))
+    return F.from_json(written, StructType().add("vector", VectorUDT()), {"mode": "FAILFAST"})["vector"]
 
 
 def stored_entries() -> tuple[Column, Column]:

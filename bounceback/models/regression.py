@@ -1,7 +1,5 @@
 """Linear models of the days between a patient's stays."""
 
-from collections import Counter
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,9 +55,9 @@ def _design(rows: DataFrame) -> Design | AbsorbingDesign:
     """The widest category is absorbed once it has ``spark.bounceback.absorbedValues`` values. The fits are the same."""
     encoder = Encoder.fit(rows, numeric_features(rows))
     fewest = int(rows.sparkSession.conf.get(ABSORB_SETTING, str(_DEFAULT_ABSORBED_VALUES)))
-    for category, values in Counter(slot.column for slot in encoder.slots if slot.value is not None).most_common(1):
-        if values >= fewest:
-            return AbsorbingDesign.of(rows.distinct(), encoder, GAP, category)
+    wide = {category: len(slots) for category, slots in encoder.category_slots.items() if len(slots) >= fewest}
+    if wide:
+        return AbsorbingDesign.of(rows.distinct(), encoder, GAP, max(wide, key=wide.get))
     return Design.of(rows.distinct(), encoder, GAP)
 
 

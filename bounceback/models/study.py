@@ -160,7 +160,7 @@ class ClassifierStudy:
     def fit_facts(self, model_names: Sequence[str]) -> DataFrame:
         """Each named model's number of slots and trees, and the seconds that it took to fit."""
         models = self.models(model_names)
-        rows = [(name, len(model.encoder.slots), model.tree_count, model.fit_seconds) for name, model in models.items()]
+        rows = [(name, model.encoder.size, model.tree_count, model.fit_seconds) for name, model in models.items()]
         return literal_frame(self.spark, rows, "model_name string, slot_count int, stage_count int, fit_seconds double")
 
     def validation_curve(self) -> DataFrame:
@@ -177,20 +177,16 @@ class ClassifierStudy:
 
     def kept_slots(self) -> DataFrame:
         """The slots of the refitted models, by rank."""
-        names, importances = self.encoder.names, self.booster.importances()
-        kept = enumerate(self._top_slots, start=1)
-        rows = [(rank, index, names[index], importances[index]) for rank, index in kept]
-        schema = "importance_rank int, slot_index int, slot_name string, importance double"
-        return literal_frame(self.spark, rows, schema)
+        importances = self.booster.importances()
+        rows = [(rank, index, importances[index]) for rank, index in enumerate(self._top_slots, start=1)]
+        kept = literal_frame(self.spark, rows, "importance_rank int, slot_index int, importance double")
+        named = self.encoder.named(kept).select("importance_rank", "slot_index", "slot_name", "importance")
+        return named.orderBy("importance_rank")
 
     def importances(self, model_names: Sequence[str]) -> DataFrame:
         """Every slot of the labelled stays, ranked for each named model; 0 for those it never saw."""
-        shares = [
-            (name, slot, share)
-            for name, model in self.models(model_names).items()
-            for slot, share in zip(model.encoder.names, model.importances(), strict=True)
-        ]
-        known = literal_frame(self.spark, shares, "model_name string, slot_name string, importance double")
+        models = self.models(model_names)
+        known = union_all(model.used_slots().withColumn("model_name", F.lit(name)) for name, model in models.items())
         each_model = F.explode(F.lit(list(model_names))).alias("model_name")
         slots = vocabulary(self._labelled, self._numeric).select(each_model, "slot_name")
         rated = slots.join(known, ["model_name", "slot_name"], "left").fillna(0.0, ["importance"])

@@ -79,7 +79,8 @@ def test_a_cut_booster_is_the_shorter_booster_and_survives_saving(spark, stays,
     cut = long.cut_at(3)
     cut.save(spark, str(tmp_path))
     reloaded = Classifier.load(spark, str(tmp_path))
-    assert (reloaded.tree_count, reloaded.encoder) == (3, encoded.encoder)
+    assert (reloaded.tree_count, reloaded.encoder.blocks) == (3, encoded.encoder.blocks)
+    assert sorted(rows_of(reloaded.encoder.table)) == sorted(rows_of(encoded.encoder.table))
     assert scores_of(reloaded, stays)[1] == pytest.approx(scores_of(short, stays)[1], abs=1e-12)
     assert cut.importances() == pytest.approx(short.importances())
 
