@@ -117,10 +117,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def staged(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute wide rows once and keep them as Parquet, so that each reader takes only its columns."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
+    return staged_at(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows", compression)
+
+
+def staged_at(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    """``staged`` at a new path of the caller's, for rows that must outlast the ``scratch_scope`` that computes them."""
     rows.write.parquet(path, compression=compression)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def published(spark: SparkSession, path: str) -> str | None:

@@ -18,6 +18,7 @@ from bounceback.sources.storage import (
     scratch_folder,
     scratch_scope,
     staged,
+    staged_at,
 )
 from bounceback.sources.tables import read_parquet, read_table
 from bounceback.sources.versioned import VersionedTable
@@ -135,6 +136,13 @@ def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
     assert (before.exists(), inside.exists()) == (True, False)
 
 
+def test_rows_staged_in_an_earlier_folder_outlast_the_scope_of_their_inputs(spark):
+    lasting = scratch_folder(spark, "lasting")
+    with scratch_scope(spark):
+        doubled = staged_at(staged(spark.range(3), "numbers").selectExpr("2 * id AS id"), f"{lasting}/doubled")
+    assert sorted(rows_of(doubled)) == [(0,), (2,), (4,)]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
