@@ -22,7 +22,7 @@ from bounceback.llm.buffers import cut_bytes, flat_bytes, read_ahead, releasing_
 from bounceback.llm.expressions import matches, whole_text
 from bounceback.llm.frames import CARRIED, Workspace
 from bounceback.llm.vocabulary import STOPS, TOKEN, Vocabulary
-from bounceback.sources.storage import staged
+from bounceback.sources.storage import scratch_folder, scratch_scope, staged, staged_at
 
 # A word ends before white space, or between a letter or digit and a stop. No token crosses either place, whichever
 # version of Unicode the tokenizer knows; it makes the finer cuts itself.
@@ -70,12 +70,17 @@ def encode_documents(
                 done = with_columns(batch[part].select([CARRIED]), tokens=vocabulary.concatenated(ids, first_words))
                 yield with_columns(done, text=_join_pieces(done["tokens"], pieces.value)) if pieces else done
 
-    space, table = Workspace(docs, "text", row=F.monotonically_increasing_id()), word_table(docs, vocabulary)
-    is_frequent = F.col("count") >= _fewest_uses_to_broadcast(table, broadcast_bytes)
-    frequent_words, frequent_ids = _broadcast_by_rank(table.where(is_frequent))
-    pieces = docs.sparkSession.sparkContext.broadcast(vocabulary.pieces()) if round_trip else None
-    coded = staged(_coded(space.rows, frequent_words), "coded-texts", "zstd")
-    rows = coded.join(_rare_ids(coded, table.where(~is_frequent)), "row", "left").select(CARRIED, "codes", "rare_ids")
+    spark, space = docs.sparkSession, Workspace(docs, "text", row=F.monotonically_increasing_id())
+    lasting = scratch_folder(spark, "coded-texts")
+    # The word table and the joined positions give up their room before the last join needs it.
+    with scratch_scope(spark):
+        table = word_table(docs, vocabulary)
+        is_frequent = F.col("count") >= _fewest_uses_to_broadcast(table, broadcast_bytes)
+        frequent_words, frequent_ids = _broadcast_by_rank(table.where(is_frequent))
+        coded = staged_at(_coded(space.rows, frequent_words), f"{lasting}/codes", "zstd")
+        fillings = staged_at(_rare_ids(coded, table.where(~is_frequent)), f"{lasting}/rare-ids", "zstd")
+    pieces = spark.sparkContext.broadcast(vocabulary.pieces()) if round_trip else None
+    rows = coded.join(fillings, "row", "left").select(CARRIED, "codes", "rare_ids")
     added = StructType.fromDDL("tokens binary, text string" if round_trip else "tokens binary")
     encoded = rows.mapInArrow(join_ids, StructType([rows.schema[CARRIED], *added]))
     return space.result(encoded, *added.names, without=("text",))
@@ -150,10 +155,11 @@ def _coded(rows: DataFrame, frequent_words: Broadcast) -> DataFrame:
 def _rare_ids(coded: DataFrame, rare: DataFrame) -> DataFrame:
     """The ids of each row's rare words, in the order of their positions."""
     positions = coded.select("row", F.posexplode("rare_words").alias("position", "word"))
-    # A row's words are scattered over all tasks of the join, so combining them before the shuffle would gain nothing.
-    by_row = positions.join(rare, "word").select("row", "position", "ids").repartition("row").groupBy("row")
+    # Storing the join lets its two shuffles go before the third is written.
+    joined = staged(positions.join(rare, "word").select("row", "position", "ids"), "rare-positions", "zstd")
     in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
-    return staged(by_row.agg(in_order.alias("rare_ids")), "rare-ids", "zstd")
+    # A row's words are scattered over all tasks of the join, so combining them before the shuffle would gain nothing.
+    return joined.repartition("row").groupBy("row").agg(in_order.alias("rare_ids"))
 
 
 def _packed(codes: np.ndarray, first_words: np.ndarray) -> pa.Array:

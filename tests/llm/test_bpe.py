@@ -9,6 +9,7 @@ from bounceback.llm.bpe import decode_documents, encode_documents, word_table
 from bounceback.llm.frames import text_job
 from bounceback.llm.vocabulary import Vocabulary
 from bounceback.operators.frames import literal_frame
+from bounceback.sources.storage import checkpoint_folder, children
 from tests.llm.brute_force import token_bytes
 from tests.llm.support import documents, odd_rows, records_of, tally, tricky_texts
 from tests.support import rows_of
@@ -32,6 +33,14 @@ def test_operators_leave_the_session_as_it_was(spark, vocabulary):
     assert before.items() <= spark.conf.getAll.items()
 
 
+def test_only_the_coded_texts_stay_on_disk_for_the_last_join(spark, vocabulary, tokenizer):
+    shared = checkpoint_folder(spark)
+    before = set(children(spark, shared))
+    encoded = encode_documents(documents(spark, [(1, "a cat, a cat")]), vocabulary)
+    assert [name.rpartition("-")[0] for name in set(children(spark, shared)) - before] == ["coded-texts"]
+    assert rows_of(encoded.select("tokens")) == [(token_bytes(tokenizer, "a cat, a cat"),)]
+
+
 def test_each_distinct_word_is_in_the_table_once(spark, vocabulary):
     table = word_table(documents(spark, [(1, "a cat, a cat"), (2, "a cat")]), vocabulary)
     assert sorted(rows_of(table.select("word", "count"))) == [(" a", 1), (" cat", 3), (",", 1), ("a", 2)]
