@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from bounceback.llm.buffers import cut_bytes, flat_bytes, release_memory, row_slices
@@ -28,6 +29,13 @@ _ASCII_STOPS = STOPS.encode("ascii", "ignore")
 _WIDE_SPACE_BYTES = b"\xc2\x9a\x80\x81"
 # A SentencePiece model is a protocol buffer, in which a later field wins: normalizer_spec { add_dummy_prefix: false }.
 _NO_LEADING_SPACE = b"\x1a\x02\x18\x00"
+# How byte-level BPE splits a text before it merges.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Blocks on whose letters, digits and spaces all recent versions of Unicode agree: Latin to Cyrillic, punctuation,
+# kana, the common ideographs, Hangul and the full-width forms.
+_SETTLED_CHARACTERS = r"\x00-\u052f\u2000-\u206f\u3000-\u30ff\u4e00-\u9fa5\uac00-\ud7a3\uff00-\uffef"
+# Merging by rank takes time quadratic in the length of a word.
+_LONGEST_BY_RANK = 256
 _WORDS_PER_CALL = 2000
 _SLICE_BYTES = 512 << 10
 
@@ -77,6 +85,8 @@ class Vocabulary(WordEncoder):
 
     Its texts must be encodable word by word, so a file that normalises texts or splits them in another way than
     byte-level BPE does is refused. Without ``special_tokens``, their strings in a text are plain text.
+
+    Where that is sure to give the same ids, ordinary words are merged by ``tiktoken``, which costs far less per word.
     """
 
     def __init__(self, spark: SparkSession, path: str, special_tokens: bool = True):
@@ -89,6 +99,9 @@ class Vocabulary(WordEncoder):
         tokenizer.no_padding()
         super().__init__(max(tokenizer.get_vocab().values()))
         self._tokenizer = spark.sparkContext.broadcast(tokenizer)
+        added = [token["content"] for token in definition["added_tokens"]]
+        self._unusual = re.compile("|".join([f"[^{_SETTLED_CHARACTERS}]", *map(re.escape, added)]))
+        self._by_rank = spark.sparkContext.broadcast(_rank_encoder(tokenizer, definition["model"], self.pieces()))
 
     def pieces(self) -> pa.Table:
         """In the file, printable bytes stand for themselves and the others are numbered from code point 256."""
@@ -100,6 +113,14 @@ class Vocabulary(WordEncoder):
         return pa.table({"id": pa.array(ids.values(), pa.uint32()), "piece": pa.array(spelled, pa.binary())})
 
     def _ids_of(self, words: list[str]) -> list[list[int]]:
+        if self._by_rank.value is None:
+            return self._ids_by_merges(words)
+        by_rank, unusual = self._by_rank.value.encode_ordinary, self._unusual.search
+        ids = [None if len(word) > _LONGEST_BY_RANK or unusual(word) else by_rank(word) for word in words]
+        others = iter(self._ids_by_merges([word for word, own in zip(words, ids, strict=True) if own is None]))
+        return [next(others) if own is None else own for own in ids]
+
+    def _ids_by_merges(self, words: list[str]) -> list[list[int]]:
         # A task has one core; a thread pool in every worker would only hold memory.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return [word.ids for word in self._tokenizer.value.encode_batch_fast(words, add_special_tokens=False)]
@@ -160,6 +181,26 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return cut_bytes(content, cuts), np.searchsorted(cuts, offsets)
 
 
+def _rank_encoder(tokenizer: Tokenizer, model: dict, pieces: pa.Table) -> Encoding | None:
+    """An encoder that joins the neighbours which spell the lowest id; None unless that equals following the merges.
+
+    It does if ids ascend with the merges and each merged token encodes to itself. Two neighbours that spell a token
+    have then grown as they would have on their own, so they are the very pair that its merge names.
+    """
+    merged = ["".join(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
+    ids = [model["vocab"][token] for token in merged]
+    byte_ids = [number for token, number in model["vocab"].items() if len(token) == 1]
+    spelling = dict(zip(pieces["id"].to_pylist(), pieces["piece"].to_pylist(), strict=True))
+    has_every_byte = sorted(spelling[number] for number in byte_ids) == [bytes([byte]) for byte in range(256)]
+    has_affixes = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
+    if has_affixes or not has_every_byte or ids != sorted(set(ids)):
+        return None
+    if any(len(tokenizer.model.tokenize(token)) > 1 for token in merged):
+        return None
+    ranks = {spelling[number]: number for number in byte_ids + ids}
+    return Encoding("by-rank", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 def _require_plain_byte_level(definition: dict, path: str) -> None:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     plain_added_tokens = not any(

@@ -1,9 +1,12 @@
+import json
 import os
 import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from bounceback.llm.bpe import decode_documents, encode_documents, word_table
 from bounceback.llm.frames import text_job
@@ -61,6 +64,26 @@ def test_a_corpus_without_words_has_no_tokens(spark, vocabulary, rows):
     assert [(row["tokens"], row["text"]) for row in result] == [(b"", "")] * len(rows)
 
 
+def ids_of_words(vocabulary: Vocabulary, words: list[str]) -> list[list[int]]:
+    return [np.frombuffer(ids, "<u2").tolist() for ids in vocabulary.encode_words(pa.array(words)).to_pylist()]
+
+
+def test_words_of_any_characters_get_the_tokenizers_ids(vocabulary, tokenizer):
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x10400)])
+    words = [f" a{c}'s 1{c}1  {c}{c}." for c in characters] + ["", " " * 300, "ab" * 200, "a<|endoftext|>b"]
+    expected = tokenizer.encode_batch_fast(words, add_special_tokens=False)
+    assert ids_of_words(vocabulary, words) == [word.ids for word in expected]
+
+
+def test_merges_that_are_not_in_the_order_of_their_ids_are_followed(spark, tokenizer, tmp_path):
+    definition, path = json.loads(tokenizer.to_str()), tmp_path / "reversed.json"
+    definition["model"]["merges"].reverse()
+    path.write_text(json.dumps(definition))
+    words = [" information", " the", " readmissions"]
+    expected = [word.ids for word in Tokenizer.from_file(str(path)).encode_batch(words, add_special_tokens=False)]
+    assert ids_of_words(Vocabulary(spark, str(path)), words) == expected != [tokenizer.encode(w).ids for w in words]
+
+
 def test_a_tokenizer_that_cannot_go_word_by_word_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         Vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
