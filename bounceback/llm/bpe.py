@@ -27,6 +27,8 @@ from bounceback.sources.storage import scratch_folder, scratch_scope, staged, st
 # A word ends before white space, or between a letter or digit and a stop. No token crosses either place, whichever
 # version of Unicode the tokenizer knows; it makes the finer cuts itself.
 _WORD = rf"(?U)\s*+(?:[{STOPS}]*+[^\s{STOPS}]++(?<=[\p{{L}}\p{{N}}])|\S++)|\s++"
+# The words of plain prose, cut exactly as above but without looking up Unicode properties.
+_PLAIN_WORD = r"[ \n][@-z]*[a-z](?=[ \n.,])|[.,](?=[ \n])"
 _CODED_FIELDS = "codes binary, rare_words array<string>"
 _WORDS_PER_SLICE = 400_000
 _ROW_OVERHEAD_BYTES = 8
@@ -113,7 +115,7 @@ def _join_pieces(tokens: pa.Array, pieces: pa.Table) -> pa.Array:
 
 
 def _words() -> Column:
-    return matches(whole_text(), _WORD)
+    return matches(whole_text(), f"{_PLAIN_WORD}|{_WORD}")
 
 
 def _fewest_uses_to_broadcast(table: DataFrame, most_bytes: int) -> int:
