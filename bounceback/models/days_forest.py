@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from bounceback.columns import ENCOUNTER, GAP, PATIENT, numeric_features
 from bounceback.models import splits
-from bounceback.models.classifiers import BINS, laid_out
+from bounceback.models.binning import BINS
+from bounceback.models.classifiers import laid_out
 from bounceback.models.encoding import Encoder
 from bounceback.models.spec import DEFAULT_MODELS, ModelSpec
 
