@@ -131,21 +131,28 @@ def features_of_some_patients(warehouse: Warehouse, stays: DataFrame, spec: Stud
 
 
 def point_in_time_features(
-    warehouse: Warehouse, spec: StudySpec = CARDIAC_STUDY, criterion: Column | str = "true"
+    warehouse: Warehouse, spec: StudySpec = CARDIAC_STUDY, criterion: Column | str = "true", only: Column | None = None
 ) -> DataFrame:
     """The table for real prediction: the label looks forward, and no feature sees a later encounter.
 
     It also leaves out deaths and acute transfers, flags every comorbidity group of a code (lymphoma is
     a 71st column), tells an unknown LACE band from a high one, and merges spelling variants.
-    ``criterion`` is a further one that the cohort's stays must meet.
+    ``criterion`` is a further one that the cohort's stays must meet. ``only`` picks the stays to build, with the
+    values that they have in the whole table. If they are few enough to broadcast, other patients' rows do not move.
     """
     warehouse.open(*WAREHOUSE_TABLES)
     cohort = _observable_cohort(warehouse, spec).where(criterion)
+    counted = cohort.select(ENCOUNTER, PATIENT, *DATES)
+    if only is not None:
+        cohort = cohort.where(only)
+        if fits_broadcast(cohort.sparkSession, cohort.count()):
+            warehouse = warehouse.only(cohort, PATIENT, "admissions", "ed_visits", "outpatient_visits")
+            counted = counted.join(F.broadcast(cohort.select(PATIENT)), PATIENT, "left_semi")
     # The joins by patient move these four columns only; the wide rows shuffle once, by encounter.
     dated = cohort.select(ENCOUNTER, PATIENT, *DATES)
     by_admission = utilization.with_recent_visits(utilization.visits_in_reach(warehouse, spec), dated, spec)
     by_admission = utilization.with_prior_year(warehouse, by_admission, spec)
-    by_discharge = procedures.with_transplants_so_far(warehouse, utilization.with_admits_so_far(warehouse, dated))
+    by_discharge = procedures.with_transplants_so_far(warehouse, utilization.with_admits_so_far(warehouse, counted))
     blocks = [
         readmissions.forward_labels(warehouse, spec).select(ENCOUNTER, *TARGETS),
         by_admission.drop(PATIENT, *DATES),

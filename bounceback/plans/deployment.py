@@ -99,8 +99,8 @@ def run_worklist(
     admitted_in_time = F.col("admit_date") <= F.when(is_open, today).otherwise(study_spec.last_admission)
 
     def rank() -> DataFrame:
-        features = point_in_time_features(Warehouse.at(spark, folder), wider, admitted_in_time)
-        recent = staged(features.where(is_open).drop(GAP).withColumnRenamed(LABEL, "readmitted_so_far"), "recent")
+        features = point_in_time_features(Warehouse.at(spark, folder), wider, admitted_in_time, only=is_open)
+        recent = staged(features.drop(GAP).withColumnRenamed(LABEL, "readmitted_so_far"), "recent")
         risks = Classifier.load(spark, output.path("model/classifier")).score(recent, [ENCOUNTER]).drop("prediction")
         tested = scores.where("set_name = 'test'").withColumn("model_name", F.lit("booster"))
         area = evaluation.summary(tested, {"booster": ["test"]}).first()["auc"]
