@@ -2,8 +2,9 @@
 
 import pytest
 from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import functions as F
 
-from bounceback.models import boosting
+from bounceback.models import boosting, classifiers
 from bounceback.models.classifiers import Classifier, fit_booster
 from bounceback.models.spec import ModelSpec
 from tests.tree_support import encoded_set, jobs_of, made_up_stays, risks
@@ -20,6 +21,11 @@ def encoded(stays):
     return encoded_set(stays)
 
 
+@pytest.fixture(autouse=True)
+def as_if_large(monkeypatch):
+    monkeypatch.setattr(classifiers, "_MOST_MLLIB_BOOSTED_STAYS", 0)
+
+
 def trees_of(booster: Classifier) -> str:
     return booster.model.toDebugString.partition("\n")[2]
 
@@ -37,6 +43,12 @@ def test_a_long_fit_takes_fewer_passes_than_its_trees_have_levels(spark, encoded
     assert len(jobs_of(spark, lambda: fit_booster(encoded, 30, ModelSpec(slot_share=1.0)))) < 30 * 3
 
 
+@pytest.mark.parametrize("condition", ["label = 1", "encounter_key = 0"])
+def test_stays_that_cannot_be_told_apart_give_bare_trees(encoded, condition):
+    bare = fit_booster(encoded.where(F.expr(condition)), 3, ModelSpec())
+    assert bare.tree_count == bare.model.totalNumNodes == 3 and not any(bare.importances())
+
+
 def test_guesses_partitions_and_lost_blocks_change_no_tree(encoded, monkeypatch):
     undisturbed, add_tree = trees_of(fit_booster(encoded, 6, ModelSpec())), boosting._Booster.add_tree
 
