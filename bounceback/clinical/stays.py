@@ -8,7 +8,6 @@ from bounceback.columns import ADMIT_KEY, DISCHARGE_KEY, ENCOUNTER, PATIENT
 from bounceback.functions.dates import is_real_date, key_to_date
 from bounceback.functions.text import is_not_excluded
 from bounceback.operators.bloom import probably_among
-from bounceback.operators.skew import fits_broadcast
 
 
 def with_dates(admissions: DataFrame) -> DataFrame:
@@ -46,10 +45,7 @@ def during_stays(
     selection, ``sieve`` drops most events of other encounters before they are summarised and shuffled.
     """
     dated = events.where(F.col(ENCOUNTER).isNotNull() & is_real_date(date_key))
-    if sieve and fits_broadcast(stays.sparkSession, stays.count()):
-        # So few keys are no larger than their Bloom filter, which would take a shuffle to build.
-        dated = dated.join(F.broadcast(stays.select(ENCOUNTER)), ENCOUNTER, "left_semi")
-    elif sieve:
+    if sieve:
         dated = probably_among(dated, stays, ENCOUNTER)
     days = dated.groupBy(ENCOUNTER, date_key).agg(*summaries).withColumn("day", key_to_date(date_key))
     matched = days.join(stays.select(ENCOUNTER, "admit_date", "discharge_date"), ENCOUNTER)
