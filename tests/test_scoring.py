@@ -5,11 +5,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from bounceback.columns import ENCOUNTER
-from bounceback.models.classifiers import EncodedSet, fit_booster
+from bounceback.models import classifiers
+from bounceback.models.classifiers import EncodedSet, fit_booster, fit_forest, probabilities
 from bounceback.models.encoding import Encoder
 from bounceback.models.spec import ModelSpec
-from tests.support import AS_IF_HUGE, rows_of, settings
-from tests.tree_support import NUMBERS, made_up_stays
+from bounceback.sources.storage import staged
+from tests.support import AS_IF_HUGE, rows_of, rows_read, settings
+from tests.tree_support import NUMBERS, encoded_set, made_up_stays
 
 
 @pytest.mark.parametrize(
@@ -30,3 +32,15 @@ def test_a_booster_gives_mllibs_scores_without_building_vectors(spark, monkeypat
         with settings(spark, values):
             found = rows_of(booster.score(stays.union(stays), [ENCOUNTER]).drop("prediction"))
         assert len(found) == len(expected) and dict(found) == pytest.approx(expected, abs=1e-14)
+
+
+def test_a_forest_and_a_booster_share_one_pass_over_the_stays(spark, monkeypatch):
+    monkeypatch.setattr(classifiers, "_MOST_MLLIB_TREE_STAYS", 0)
+    known = made_up_stays(spark, 2000)
+    stays, train = staged(known.union(known), "stays"), encoded_set(known)
+    models = {"forest": fit_forest(train, 2, ModelSpec()), "booster": fit_booster(train, 2, ModelSpec())}
+    before = rows_read(spark)
+    together = probabilities(models, stays, [ENCOUNTER])
+    assert 4000 <= (rows_read(spark) - before).total() < 4100
+    for found, model in zip(together, models.values(), strict=True):
+        assert sorted(rows_of(found)) == sorted(rows_of(model.score(stays, [ENCOUNTER]).drop("prediction")))
