@@ -15,7 +15,9 @@ from bounceback.columns import CATEGORIES, ENCOUNTER, LABEL, PATIENT
 from bounceback.models.groups import CASE_MIX, accuracy_by_group, adjusted_rates, group_names, out_of_fold_scores
 from bounceback.models.spec import DEFAULT_MODELS, ModelSpec
 from bounceback.plans.extraction import one_row_per_stay, publish_feature_table
+from bounceback.session import for_wide_rows
 from bounceback.sources.storage import JobOutput, scratch_folder
+from bounceback.sources.tables import read_parquet
 
 _PROVIDERS = ("hospital_service", "discharge_department_type")
 
@@ -45,8 +47,10 @@ def run_subgroup_audit(
     The groups are all stays, those that the study's services include and exclude, and every value of every category.
     """
     output = JobOutput(spark, output_folder, warehouse_paths(folder), "subgroup audit", study_spec, spec)
-    warehouse = Warehouse.at(spark, folder)
-    stays = publish_feature_table(output, warehouse, replace(study_spec, excluded_services=()))
+    wide = for_wide_rows(spark)
+    warehouse = Warehouse.at(wide, folder)
+    publish_feature_table(output, warehouse, replace(study_spec, excluded_services=()))
+    stays = read_parquet(wide, output.path("feature_table"))
 
     def score() -> DataFrame:
         standing = F.when(counts_for_readmission(study_spec), "included").otherwise("excluded").alias("standing")

@@ -67,6 +67,19 @@ def test_every_stay_is_scored_without_its_patient_and_counted_in_its_groups(spar
     assert_same_rows(rows_of(audit), [(name, *figures(own[LABEL], own.probability)) for name, own in members.items()])
 
 
+def test_the_audit_reads_its_stays_without_fusing_their_columns(spark, empty_folder, tmp_path, monkeypatch, capsys):
+    def explained(stays, *arguments):
+        stays.explain()
+        return out_of_fold_scores(stays, *arguments)
+
+    out_of_fold_scores, own_settings = groups.out_of_fold_scores, spark.conf.getAll
+    monkeypatch.setattr(groups, "out_of_fold_scores", explained)
+    audit = groups.run_subgroup_audit(spark, empty_folder, str(tmp_path))
+    plan = capsys.readouterr().out
+    assert "FileScan parquet" in plan and "*(" not in plan
+    assert audit.sparkSession is spark and spark.conf.getAll == own_settings
+
+
 def test_the_forest_predicts_every_return_and_is_tested_on_other_patients(spark, awkward_folder, tmp_path):
     days = regression.run_days_forest(spark, awkward_folder, str(tmp_path)).toPandas()
     columns, returns = [ENCOUNTER, PATIENT, GAP], defined(awkward_folder, "point_in_time_feature_table")
