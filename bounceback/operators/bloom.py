@@ -11,6 +11,8 @@ from bounceback.functions.text import sql_name
 from bounceback.operators.skew import broadcast_limit
 
 _BITS_PER_KEY = 4
+# So few keys hardly share a word, so a shuffle would move a row for each. One task sets their bits instead.
+_MOST_UNSHUFFLED_KEYS = 50_000
 
 
 def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -18,7 +20,10 @@ def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     The filter has ``spark.bounceback.broadcastRows`` words at most, however many keys there are. Up to eight keys a
     word it lets about one other key in thirty pass; with far more it lets all pass, and it never loses one.
+    ``wanted`` is counted first, so it should be stored.
     """
+    if wanted.count() <= _MOST_UNSHUFFLED_KEYS:
+        wanted = wanted.coalesce(1)
     hashed = f"xxhash64(bigint({sql_name(key)}))"
     word = F.expr(f"pmod({hashed}, {max(broadcast_limit(rows.sparkSession), 1)})")
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(_mask(hashed)).alias("_bits"))
