Stop document fingerprints from spilling to disk

Symptom: The document_fingerprints query spilled more than it read: 644 MB on 0.51 GB of text.
Evidence: All spill was in the signing stage, where Spark sorted a row for every lexicon term of every text (263 a text) to gather them into arrays again.
Fix: A text keeps its terms as one array. An anti join with the lexicon passes on only the unknown terms (46 a text), which are then taken out of it. Fingerprints are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1384 -> 1062 s, shuffle 0.83 -> 0.83 GB, spill 2.26 -> 0.00 GB, read 2.43 -> 2.43 GB, longest task 72 -> 48 s, peak JVM execution memory of a task 175 -> 175 MB; at 6 GB of input CPU 9895 -> 8634 s, shuffle 7.95 -> 7.95 GB, spill 17.55 -> 0.00 GB, read 24.24 -> 24.24 GB, longest task 63 -> 54 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 632 -> 572 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 106 -> 105 MB.

@@ -86,24 +86,28 @@ def fingerprint_documents(docs: DataFrame, lexicon: Lexicon, key: str = "doc_id"
     space = Workspace(docs, key, "text", text_hash=F.xxhash64(whole_text()), partition=F.spark_partition_id())
     # Copies meet only within their partition, so no group can outgrow a task.
     group = (key, "partition", "text_hash")
-    # A leading null stands for the row itself: it brings the other columns along, also when no term is left.
-    row_and_terms = F.concat(F.array(F.lit(None).cast("bigint")), F.array_distinct(_terms(lexicon.seed)))
-    entries = space.rows.select(*group, CARRIED, F.explode(row_and_terms).alias("term"))
-    known = broadcast_if_small(lexicon.terms, lexicon.size + lexicon.secondary_size)
-    is_row, in_band = F.col("term").isNull(), F.col("in_band")
-    kinds = {"terms": in_band, "secondary": ~in_band}
-    by_kind = (F.collect_set(F.when(is_kind, F.col("term"))).alias(name) for name, is_kind in kinds.items())
+    split = space.rows.select(*group, CARRIED, F.array_distinct(_terms(lexicon.seed)).alias("terms"))
+    # A leading null stands for the row itself: it alone brings the other columns and the text's terms along.
+    row_and_terms = F.concat(F.array(F.lit(None).cast("bigint")), "terms")
+    zipped = F.arrays_zip(row_and_terms, F.array("terms"), F.array(CARRIED))
+    entries = split.select(*group, F.inline(zipped).alias("term", "terms", CARRIED))
+    known = broadcast_if_small(lexicon.terms.selectExpr("term AS known"), lexicon.size + lexicon.secondary_size)
+    # The rows themselves go by their texts' hashes, or a shuffled join would send them all to one task.
+    is_known = F.col("term").isNotNull() & (F.coalesce("term", "text_hash") == F.col("known"))
+    # Spark sorts all that a task gathers into arrays. Most of a text's terms are known, so the others are gathered.
+    known_terms = F.array_except(F.flatten(F.collect_set("terms")), F.collect_set("term"))
     gathered = (
-        entries.join(known, "term", "left")
-        .where(is_row | in_band.isNotNull())
-        .withColumn(CARRIED, F.when(is_row, F.col(CARRIED)))
+        entries.join(known, is_known, "left_anti")
         .groupBy(*group)
-        .agg(*by_kind, F.collect_list(CARRIED).alias("rows"))
+        .agg(known_terms.alias("terms"), F.collect_list(CARRIED).alias("rows"))
     )
-    signed = gathered.select(
+    # However large the corpus is, these are at most ``exp(lowest_idf)`` times the terms of an average text.
+    too_frequent = lexicon.terms.where("NOT in_band").agg(F.collect_list("term")).scalar()
+    with_secondary = gathered.withColumn("secondary", F.array_intersect("terms", too_frequent))
+    signed = with_secondary.withColumn("terms", F.array_except("terms", "secondary")).select(
         key,
         F.size("terms").cast("bigint").alias("n_terms"),
-        _signatures(*map(F.col, kinds)).alias("signatures"),
+        _signatures(F.col("terms"), F.col("secondary")).alias("signatures"),
         F.explode("rows").alias(CARRIED),
     )
     return space.result(signed, "n_terms", "signatures", without=("text",))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bounceback.llm.fingerprints import as_text, build_lexicon, fingerprint_documents, likeness
 from tests.llm import brute_force
 from tests.llm.support import documents, odd_rows, prose, records_of, tally
-from tests.support import AS_IF_HUGE, rows_of, settings
+from tests.support import AS_IF_HUGE, assert_same_rows, rows_of, settings
 
 TEXTS = [prose(30 + 7 * n, n) for n in range(100)]
 
@@ -116,6 +116,35 @@ def test_odd_rows_keep_their_places_and_equal_texts_their_fingerprint(spark, lex
     assert len(tally(result, "original")) == len(tally(result, "written")) == len(tally(result, "original", "written"))
 
 
+@pytest.mark.parametrize("values", [{}, AS_IF_HUGE])
+def test_odd_rows_are_signed_as_by_brute_force_with_either_join(spark, lexicon, values):
+    frequencies = Counter(term for text in TEXTS for term in set(re.findall(r"\w+", text)))
+    # More texts than Spark gathers in a task before it starts to sort them, and each of them twice.
+    rows = odd_rows() + [(n % 3 or None, f"{prose(n % 40, n)} typoo{n}") for n in range(400)] * 2
+    with settings(spark, values):
+        signed = rows_of(fingerprint_documents(documents(spark, rows), lexicon).select("doc_id", "signatures"))
+    expected = [(row[0], brute_force.signatures(row[1] or "", frequencies, range(2, 21))) for row in rows]
+    assert_same_rows(signed, expected)
+
+
+def test_terms_of_the_lexicon_are_not_gathered_row_by_row(spark, lexicon):
+    texts = [" ".join([*sorted(terms), "typoo"]) for terms in in_band(TEXTS)]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        signed = fingerprint_documents(documents(spark, enumerate(texts)), lexicon)
+        assert sum(row.n_terms for row in signed.collect()) == sum(map(len, in_band(TEXTS)))
+    step = signed._jdf.queryExecution().executedPlan()
+    while "Join" not in step.nodeName():
+        step = step.children().head()
+    # Each text itself, and its one unknown term.
+    assert step.metrics().apply("numOutputRows").value() == 2 * len(texts)
+
+
+def test_without_any_lexicon_terms_texts_are_signed_by_their_own_hashes(spark):
+    signed = fingerprint_documents(documents(spark, enumerate(TEXTS[:3])), build_lexicon(documents(spark, [])))
+    expected = [(0, brute_force.signatures(text, Counter(), range(2, 21))) for text in TEXTS[:3]]
+    assert_same_rows(rows_of(signed.select("n_terms", "signatures")), expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     nothing = documents(spark, [])
     assert records_of(fingerprint_documents(nothing, build_lexicon(nothing))) == []
