Shuffle only possible copies when writing training sets

Symptom: balanced_training_sets wrote and read 108 MB of shuffle for a 13 MB extract.
Evidence: 105 MB of it was one distinct() over all 70 columns, although a row can only have a copy if its key repeats.
Fix: The key pass that the draws need now also counts rows. Only rows that pass a Bloom filter of the repeated keys, of bounded size, are shuffled; the rest go straight to their set's file, unsorted. train_test_stay_split shares this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 775 -> 468 s, shuffle 1.11 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.32 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 386 -> 50 MB; at 6 GB of input CPU 1707 -> 1216 s, shuffle 6.70 -> 0.32 GB, spill 4.68 -> 0.00 GB, read 1.20 -> 1.88 GB, longest task 45 -> 39 s, peak JVM execution memory of a task 1107 -> 268 MB; with hot keys, at 1 GB of input CPU 714 -> 366 s, shuffle 1.11 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.32 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 386 -> 50 MB.

@@ -31,6 +31,20 @@ def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return probed.where(F.col("_bits").bitwiseAND(_mask(hashed)) == _mask(hashed)).drop("_word", "_bits")
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose integer key is probably in ``wanted``, and those whose key is surely not. Null counts as a key.
+
+    Rows of one key are all on the same side. The filter has a quarter of the words of ``probably_among``, so by
+    default it takes about 20 MB at most, however many keys there are, and is good for four million of them.
+    """
+    hashed = f"xxhash64(bigint({sql_name(key)}))"
+    word = F.expr(f"pmod({hashed}, {max(broadcast_limit(rows.sparkSession) // 4, 1)})")
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(_mask(hashed)).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(_mask(hashed)).eqNullSafe(_mask(hashed))
+    return probed.where(passes).drop(*words.columns), probed.where(~passes).drop(*words.columns)
+
+
 def _mask(hashed: str) -> Column:
     """Each bit is chosen by its own six bits of the hash, from the top."""
     bits = (f"shiftleft(1L, int(shiftright({hashed}, {58 - 6 * n}) & 63))" for n in range(_BITS_PER_KEY))

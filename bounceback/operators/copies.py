@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bounceback.functions.text import sql_name
+from bounceback.operators.bloom import sieved
 from bounceback.operators.skew import fits_broadcast
 from bounceback.sources.storage import staged
 
@@ -19,3 +21,18 @@ def without_copies(rows: DataFrame, key: str) -> DataFrame:
         return staged(rows.distinct(), "distinct")
     alone, others = (hashed.join(F.broadcast(repeated), "_hash", how).drop("_hash") for how in ("anti", "semi"))
     return alone.union(staged(others.distinct(), "distinct"))
+
+
+def each_once(rows: DataFrame, key: str, counts: DataFrame) -> DataFrame:
+    """The result of ``rows.distinct()`` for one reader, without shuffling the rows whose integer key occurs once.
+
+    ``counts`` is the stored ``count`` of the rows per key, or per key and further columns. The rows are read twice,
+    and only a Bloom filter of bounded size is broadcast. Keys may be null, and rows of a key may differ.
+    """
+    [most_repeat] = counts.selectExpr("sum(count) > 2 * count_if(count = 1)").first()
+    if most_repeat:
+        return rows.distinct()
+    doubtful, alone = sieved(rows, counts.where("count > 1"), key)
+    # Like ``distinct``, adding 0 turns -0.0 into 0.0.
+    floats = {name: F.expr(f"{sql_name(name)} + 0F") for name, kind in rows.dtypes if kind in ("float", "double")}
+    return alone.withColumns(floats).union(doubtful.distinct())

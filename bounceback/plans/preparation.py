@@ -11,11 +11,15 @@ from bounceback.columns import ENCOUNTER, FEATURES, LABEL, PATIENT
 from bounceback.functions.numbers import flag
 from bounceback.models import encoding, splits
 from bounceback.models.spec import DEFAULT_MODELS, ModelSpec
+from bounceback.operators.copies import each_once
 from bounceback.operators.sampling import draw, shuffled, ticket
+from bounceback.session import session_with
 from bounceback.sources.storage import JobOutput, checkpointed, scratch_folder
 from bounceback.sources.tables import extract_in, extract_path, read_extract
 
 NEGATIVE_SAMPLE_SIZE = 9100
+# Unless a task may keep more files open than there are sets, it sorts all its rows by set before it writes them.
+_A_WRITER_PER_SET = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 _log = logging.getLogger(__name__)
 
@@ -33,8 +37,9 @@ def _stored_sets(output: JobOutput, stays: DataFrame, assign: Callable[[DataFram
     """Write whole rows as ``sets``, a table per set. The draws read only keys and labels."""
 
     def write(path: str) -> None:
-        set_name = assign(checkpointed(stays.select(ENCOUNTER, LABEL).distinct()))
-        stays.distinct().withColumn("set_name", set_name).write.partitionBy("set_name").parquet(path)
+        counts = checkpointed(stays.groupBy(ENCOUNTER, LABEL).count())
+        sets = each_once(stays, ENCOUNTER, counts).withColumn("set_name", assign(counts.drop("count")))
+        sets.write.partitionBy("set_name").parquet(path)
 
     schema = stays.withColumn("set_name", F.lit("")).schema
     return output.spark.read.schema(schema).parquet(output.files("sets", write))
@@ -45,6 +50,7 @@ def run_train_test_split(
 ) -> DataFrame:
     """Write each stay of the extract once, in the ``set_name`` partition ``train`` or ``test`` of ``sets``."""
     output = JobOutput(spark, output_folder, [path], "train and test", spec.seed)
+    spark = session_with(spark, _A_WRITER_PER_SET)
     return _stored_sets(output, read_extract(spark, path), partial(splits.train_or_test, seed=spec.seed))
 
 
@@ -53,6 +59,7 @@ def run_balanced_split(
 ) -> DataFrame:
     """Write each labelled stay once, under ``sets``, as the classifiers' fit, validation and holdout sets."""
     output = JobOutput(spark, output_folder, [path], "balanced sets", spec.seed, spec.negatives)
+    spark = session_with(spark, _A_WRITER_PER_SET)
     labelled = splits.labelled_rows(read_extract(spark, path))
     return _stored_sets(output, labelled, partial(splits.balanced_sets, seed=spec.seed, negatives=spec.negatives))
 

@@ -169,6 +169,14 @@ def _extract_row(dice: _Dice, encounter: int) -> dict:
     }
 
 
+def rarely_repeated_extract() -> list[dict]:
+    """An extract of 5,000 stays, in which a few rows come again, share a key but differ, or have no key."""
+    dice = _Dice(2)
+    stays = [_extract_row(dice, encounter) for encounter in range(5000)]
+    odd = [stays[0] | {"age": 99}, *(row | {ENCOUNTER: None, LABEL: 1} for row in stays[1:3])]
+    return odd + stays + stays[:50] + odd
+
+
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     """All twelve input tables."""
     dice = _Dice(seed)

@@ -6,12 +6,12 @@ import pytest
 
 from bounceback.columns import ENCOUNTER, EXTRACT, LABEL, PATIENT
 from bounceback.models.spec import DEFAULT_MODELS
-from bounceback.models.splits import fold_numbers
+from bounceback.models.splits import fold_numbers, labelled_rows
 from bounceback.models.study import ClassifierStudy
 from bounceback.plans import preparation
 from bounceback.sources.tables import extract_in, extract_path
-from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, files_of, rows_of
+from tests.awkward import awkward_tables, rarely_repeated_extract
+from tests.support import assert_same_rows, files_of, rows_of, rows_read, write_table
 
 STAYS = {row[ENCOUNTER]: row for row in awkward_tables()["stay_extract"]}
 
@@ -63,6 +63,16 @@ def test_balanced_sets_have_their_exact_sizes(spark, awkward_folder, tmp_path, n
     assert size("fit", "validation", labels=[0]) == min(wanted, size("fit", "validation", "unused", labels=[0]))
 
 
+def test_whole_rows_reach_their_sets_and_few_of_them_are_shuffled(spark, tmp_path):
+    write_table(tmp_path / "stay_extract.parquet", "stay_extract", rarely_repeated_extract())
+    before = rows_read(spark, "shuffleWriteBytes")
+    expected = rows_of(labelled_rows(extract_in(spark, str(tmp_path))).distinct())
+    between = rows_read(spark, "shuffleWriteBytes")
+    sets = preparation.run_balanced_split(spark, extract_path(str(tmp_path)), str(tmp_path / "out"))
+    assert_same_rows(rows_of(sets.drop("set_name")), expected)
+    assert (rows_read(spark, "shuffleWriteBytes") - between).total() < (between - before).total() / 4
+
+
 def test_the_sets_depend_on_the_seed_but_not_on_order_or_repeats(spark, awkward_folder):
     expected = rows_of(preparation.balanced_training_sets(spark, awkward_folder))
     extract = extract_in(spark, awkward_folder)
