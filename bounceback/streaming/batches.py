Shuffle only possible repeats when ingesting extracts

Symptom: stream_extract_ingest wrote and read 105 MB of shuffle for 13 MB of deliveries.
Evidence: Nearly all of it was one distinct() over the batch's 70 columns, although a row whose key is new and comes once needs no comparing.
Fix: Each batch counts its keys first. Only rows that pass a Bloom filter of the repeated or already stored keys, of bounded size, are shuffled. The rest are sorted and stored where they are read, half an input split per task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 552 -> 802 s, shuffle 1.08 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.56 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 394 -> 180 MB; at 6 GB of input CPU 1581 -> 1404 s, shuffle 6.52 -> 0.25 GB, spill 4.71 -> 0.00 GB, read 0.86 -> 3.36 GB, longest task 56 -> 24 s, peak JVM execution memory of a task 1107 -> 581 MB; with hot keys, at 1 GB of input CPU 514 -> 639 s, shuffle 1.08 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.57 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 394 -> 180 MB.

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.columns import ENCOUNTER, PATIENT
+from bounceback.operators.copies import possible_copies
+from bounceback.operators.frames import union_all
 from bounceback.operators.ranges import around_days, around_keys
 from bounceback.operators.skew import find_hot_keys, salted_join
 from bounceback.sources.storage import JobOutput, require_input, scratch_scope, staged
@@ -73,8 +75,23 @@ def unseen(rows: DataFrame, table: VersionedTable, key: str) -> DataFrame:
     if not table.versions():
         return rows
     rows = staged(rows, "batch")
-    known = table.read().select(key).where(around_keys(rows, key)).join(rows, key, "left_semi")
-    return rows.join(known, key, "left_anti")
+    return rows.join(_stored_keys(rows, table, key), key, "left_anti")
+
+
+def unseen_once(rows: DataFrame, table: VersionedTable, key: str) -> DataFrame:
+    """``unseen`` of a wide batch's distinct rows. A row whose key is new and comes once need not be shuffled."""
+    counts = staged(rows.groupBy(key).count(), "batch")
+    if table.versions():
+        # A stored key occurs at least twice: in the table, and in the batch.
+        counts = counts.union(staged(_stored_keys(counts, table, key), "batch").withColumn("count", F.lit(2)))
+    doubtful, alone = possible_copies(rows, key, counts)
+    # The table sorts what a task writes. Two tasks share each input split, so that none holds all of its rows.
+    halves = (alone.where(F.hash(key).bitwiseAND(1) == half) for half in (0, 1))
+    return union_all([*halves, unseen(doubtful.distinct(), table, key)])
+
+
+def _stored_keys(rows: DataFrame, table: VersionedTable, key: str) -> DataFrame:
+    return table.read().select(key).where(around_keys(rows, key)).join(rows, key, "left_semi")
 
 
 def with_neighbours(rows: DataFrame, log: VersionedTable, number: int, days: Sequence[str], reach: int) -> DataFrame:

@@ -20,7 +20,7 @@ from bounceback.sources.schemas import ddl
 from bounceback.sources.storage import published, scratch_folder, staged
 from bounceback.sources.tables import read_table, stream_table
 from bounceback.sources.versioned import VersionedTable
-from bounceback.streaming.batches import CATCH_UP, Pace, consume, stream_output, unseen
+from bounceback.streaming.batches import CATCH_UP, Pace, consume, stream_output, unseen, unseen_once
 
 _SCORES = f"{ENCOUNTER} bigint, in_training int, probability double, prediction int"
 
@@ -54,7 +54,7 @@ def run_extract_stream(spark: SparkSession, folder: str, output_folder: str, pac
     output = stream_output(spark, output_folder, folder, "extract stream")
     table = VersionedTable(spark, output.path("stays"), ddl(EXTRACT), order=[ENCOUNTER])
     deliveries = stream_table(spark, folder, "stay_extract", pace.files_per_batch)
-    return consume(deliveries, output, table, lambda batch, _: unseen(batch.distinct(), table, ENCOUNTER), pace)
+    return consume(deliveries, output, table, lambda batch, _: unseen_once(batch, table, ENCOUNTER), pace)
 
 
 def monthly_class_balance(stays: DataFrame) -> DataFrame:

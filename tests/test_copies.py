@@ -29,7 +29,9 @@ def test_each_row_is_kept_as_distinct_would_keep_it(spark, given, values):
 
 def test_rows_are_not_sieved_when_most_of_them_repeat(spark):
     rows = literal_frame(spark, ALONE + ALONE[:150], SCHEMA)
-    assert each_once(rows, "key", counts_of(rows)).sameSemantics(rows.distinct())
+    frames = (each_once(rows, "key", counts_of(rows)), rows.distinct())
+    own, plain = (frame._jdf.queryExecution().optimizedPlan() for frame in frames)
+    assert own.sameResult(plain)
 
 
 @pytest.mark.parametrize("limit, most_others", [(2_000_000, 10), (5000, 4500), (0, 90_000)])

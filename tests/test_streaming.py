@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -19,11 +20,12 @@ from bounceback.sources.tables import read_table
 from bounceback.sources.versioned import VersionedTable
 from bounceback.streaming import bedside, deliveries, returns
 from bounceback.streaming.batches import Pace
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, rarely_repeated_extract
 from tests.support import (
     Stop,
     assert_as_defined,
     assert_same_rows,
+    files_of,
     rows_of,
     rows_read,
     settings,
@@ -113,6 +115,24 @@ def test_a_stream_with_an_interval_waits_for_its_first_file(spark, tmp_path):
     assert sum(month.stay_count for month in job.result().collect()) == delivered.count()
 
 
+def test_each_delivery_stores_its_new_rows_in_order_and_shuffles_few_of_them(spark, tmp_path):
+    rows, expected = rarely_repeated_extract(), []
+    # The second delivery repeats some stored rows, one of them with a change, and the rows without a key.
+    for number, delivery in enumerate((rows[:2500] + rows[:20], [rows[70] | {"age": 99}, *rows[2500:]])):
+        write_table(path := tmp_path / "stay_extract.parquet" / f"{number}.parquet", "stay_extract", delivery)
+        known = {row[ENCOUNTER] for row in expected} - {None}
+        before = rows_read(spark, "shuffleWriteBytes")
+        expected += [row for row in spark.read.parquet(str(path)).distinct().collect() if row[ENCOUNTER] not in known]
+        between = rows_read(spark, "shuffleWriteBytes")
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            stays = deliveries.run_extract_stream(spark, str(tmp_path), str(tmp_path / "out"))
+        assert_same_rows(rows_of(stays), expected)
+        assert (rows_read(spark, "shuffleWriteBytes") - between).total() < (between - before).total() / 4
+        for part in files_of(tmp_path / "out" / "stays" / "changes" / f"{number:012d}").glob("*.parquet"):
+            keys = pq.read_table(part)[ENCOUNTER].drop_null().to_pylist()
+            assert keys == sorted(keys)
+
+
 def test_streamed_scores_equal_batch_scores_of_the_first_saved_model(spark, tmp_path):
     folder, output = tmp_path / "in", str(tmp_path / "out")
     spec = replace(DEFAULT_MODELS, rounds=3)
