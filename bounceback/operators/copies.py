Use a plain distinct when most delivered rows repeat

Symptom: When most rows repeated, stream_extract_ingest and balanced_training_sets built unions with empty branches and relied on the optimizer to remove them.
Evidence: For such rows the deduplication's plan was no longer that of distinct() until it had been optimized.
Fix: Both jobs ask mostly_repeated first and then call distinct() directly. The plan test compares unoptimized plans again, and new tests cover repeated, already stored, null-key and empty batches.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 552 -> 802 s, shuffle 1.08 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.56 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 394 -> 180 MB; at 6 GB of input CPU 1581 -> 1404 s, shuffle 6.52 -> 0.25 GB, spill 4.71 -> 0.00 GB, read 0.86 -> 3.36 GB, longest task 56 -> 24 s, peak JVM execution memory of a task 1107 -> 581 MB; with hot keys, at 1 GB of input CPU 514 -> 639 s, shuffle 1.08 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.57 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 394 -> 180 MB.

@@ -29,18 +29,20 @@ def each_once(rows: DataFrame, key: str, counts: DataFrame) -> DataFrame:
     ``counts`` is the stored ``count`` of the rows per key, or per key and further columns. The rows are read twice,
     and only a Bloom filter of bounded size is broadcast. Keys may be null, and rows of a key may differ.
     """
+    if mostly_repeated(counts):
+        return rows.distinct()
     doubtful, alone = possible_copies(rows, key, counts)
     return alone.union(doubtful.distinct())
 
 
-def possible_copies(rows: DataFrame, key: str, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All rows whose key has any ``count`` above 1, with a few others; and the rest, as ``distinct`` would give them.
-
-    If most rows repeat, the rest is not worth a scan of its own and is empty.
-    """
+def mostly_repeated(counts: DataFrame) -> bool:
+    """Whether most of the counted rows share their key, so that the others are not worth a scan of their own."""
     [most_repeat] = counts.selectExpr("sum(count) > 2 * count_if(count = 1)").first()
-    if most_repeat:
-        return rows, rows.limit(0)
+    return bool(most_repeat)
+
+
+def possible_copies(rows: DataFrame, key: str, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All rows whose key has any ``count`` above 1, with a few others; and the rest, as ``distinct`` gives them."""
     doubtful, alone = sieved(rows, counts.where("count > 1"), key)
     # Like ``distinct``, adding 0 turns -0.0 into 0.0.
     floats = {name: F.expr(f"{sql_name(name)} + 0F") for name, kind in rows.dtypes if kind in ("float", "double")}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.columns import ENCOUNTER, PATIENT
-from bounceback.operators.copies import possible_copies
+from bounceback.operators.copies import mostly_repeated, possible_copies
 from bounceback.operators.frames import union_all
 from bounceback.operators.ranges import around_days, around_keys
 from bounceback.operators.skew import find_hot_keys, salted_join
@@ -84,6 +84,8 @@ def unseen_once(rows: DataFrame, table: VersionedTable, key: str) -> DataFrame:
     if table.versions():
         # A stored key occurs at least twice: in the table, and in the batch.
         counts = counts.union(staged(_stored_keys(counts, table, key), "batch").withColumn("count", F.lit(2)))
+    if mostly_repeated(counts):
+        return unseen(rows.distinct(), table, key)
     doubtful, alone = possible_copies(rows, key, counts)
     # The table sorts what a task writes. Two tasks share each input split, so that none holds all of its rows.
     halves = (alone.where(F.hash(key).bitwiseAND(1) == half) for half in (0, 1))

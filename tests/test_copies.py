@@ -5,6 +5,8 @@ from bounceback.operators.copies import each_once
 from bounceback.operators.frames import literal_frame
 from bounceback.operators.skew import BROADCAST_SETTING
 from bounceback.sources.storage import staged
+from bounceback.sources.versioned import VersionedTable
+from bounceback.streaming.batches import unseen, unseen_once
 from tests.support import AS_IF_HUGE, rows_of, settings
 
 SCHEMA = "key bigint, note string, score double, weight float"
@@ -29,9 +31,21 @@ def test_each_row_is_kept_as_distinct_would_keep_it(spark, given, values):
 
 def test_rows_are_not_sieved_when_most_of_them_repeat(spark):
     rows = literal_frame(spark, ALONE + ALONE[:150], SCHEMA)
-    frames = (each_once(rows, "key", counts_of(rows)), rows.distinct())
-    own, plain = (frame._jdf.queryExecution().optimizedPlan() for frame in frames)
-    assert own.sameResult(plain)
+    assert each_once(rows, "key", counts_of(rows)).sameSemantics(rows.distinct())
+
+
+def test_a_batch_is_not_sieved_when_most_of_its_rows_repeat(spark, tmp_path):
+    rows = literal_frame(spark, ALONE + ALONE[:150], SCHEMA)
+    assert unseen_once(rows, VersionedTable(spark, str(tmp_path), SCHEMA), "key").sameSemantics(rows.distinct())
+
+
+@pytest.mark.parametrize("given", [ALONE + COPIED + DIFFERING, ALONE * 2 + COPIED, ALONE[:20], ALONE[20:], []])
+def test_a_later_batch_gives_its_distinct_rows_whose_keys_are_not_stored(spark, tmp_path, given):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, order=["key"])
+    table.write(literal_frame(spark, ALONE[:20] + COPIED[:1], SCHEMA), 0)
+    rows = staged(literal_frame(spark, given, SCHEMA).repartition(3), "rows")
+    kept, expected = unseen_once(rows, table, "key"), unseen(rows.distinct(), table, "key")
+    assert sorted(map(repr, rows_of(kept))) == sorted(map(repr, rows_of(expected)))
 
 
 @pytest.mark.parametrize("limit, most_others", [(2_000_000, 10), (5000, 4500), (0, 90_000)])
